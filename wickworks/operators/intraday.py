@@ -148,7 +148,7 @@ def opening_range_breakouts(session_bars: DataFrame, opening_minutes: int = 30)
     breakouts = (
         sessions.join(bars, [*SYMBOL_DAY, "minute"], "left")
         .groupBy(*SYMBOL_DAY, *opening_range, "last_close")
-        .agg(F.min(outside_at).alias("breakout_time"), F.max_by("close", outside_at).alias("close"))
+        .agg(F.min(outside_at).alias("breakout_time"), F.min_by("close", outside_at).alias("close"))
     )
     direction = F.when(F.col("close") > F.col("range_high"), "up").when(F.col("close").isNotNull(), "down")
     return breakouts.select(
