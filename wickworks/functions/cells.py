@@ -9,8 +9,8 @@ MINUTE_FILE_SUFFIX = "_minute.csv"
 
 _ASCII_SPACE = " \t\n\x0b\f\r"
 _DECIMAL = r"^\s*[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?\s*\z"
-_CLOCK_TIME = r"^\s*(?!0000)\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(?:\.\d{1,6})?"
-_ZONED_TIME = _CLOCK_TIME + r"(?:Z|[+-]\d\d:\d\d)\s*\z"
+_CLOCK_TIME = r"^\s*(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?"
+_ZONED_TIME = _CLOCK_TIME + r"(?:Z|[+-][0-9]{2}:[0-9]{2})\s*\z"
 _UNZONED_TIME = _CLOCK_TIME + r"\s*\z"
 
 

@@ -4,7 +4,12 @@ A symbol has at most one row per date, so these partitions are bounded by the ca
 trades. Series without such a bound go through :mod:`wickworks.operators.ordered`.
 """
 
-from pyspark.sql import Window, WindowSpec
+from collections.abc import Callable
+
+from pyspark.sql import Column, Window, WindowSpec
+from pyspark.sql import functions as F
+
+BLOCK_ROWS = 10
 
 
 def by_date(*keys: str) -> WindowSpec:
@@ -25,3 +30,27 @@ def preceding(window: WindowSpec, rows: int | None = None) -> WindowSpec:
 def so_far(window: WindowSpec) -> WindowSpec:
     """All rows up to and including the current one."""
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+def in_blocks(
+    aggregate: Callable[[WindowSpec], Column], window: WindowSpec, rows: int, skip: int = 0, size: int = BLOCK_ROWS
+) -> list[Column]:
+    """``aggregate(frame)`` for each block of the latest ``rows`` rows, after skipping the latest ``skip``.
+
+    Spark aggregates a sliding frame afresh for every row. Here one short block is aggregated per row and
+    its earlier values are looked up, so 200 rows take 30 steps; and unlike a difference of running totals,
+    a misprinted price leaves no rounding error behind. Blocks have ``size`` rows, latest first, and the
+    last has whatever is left. One that lies before the start of the series is null or empty.
+    """
+    full, rest = divmod(rows, size)
+    block = aggregate(trailing(window, size))
+    blocks = [F.lag(block, skip + number * size).over(window) for number in range(full)]
+    oldest = 1 - skip - rows
+    return [*blocks, aggregate(window.rowsBetween(oldest, oldest + rest - 1))] if rest else blocks
+
+
+def rolling_mean(value: Column | str, window: WindowSpec, rows: int) -> Column:
+    """The same as ``avg(value)`` over the latest ``rows`` rows, at a fraction of the cost if they are many."""
+    total = sum(F.zeroifnull(block) for block in in_blocks(F.sum(value).over, window, rows))
+    expired = window.rowsBetween(Window.unboundedPreceding, -rows)
+    return F.try_divide(total, F.count(value).over(so_far(window)) - F.count(value).over(expired))

@@ -20,9 +20,9 @@ from wickworks.functions.prices import as_double, simple_return, true_range
 from wickworks.functions.statistics import clamp, median_of_sorted
 from wickworks.functions.windows import by_date, trailing
 from wickworks.operators.bars import with_prev_close
-from wickworks.operators.indicators import with_bollinger_bands, with_rsi
+from wickworks.operators.indicators import rsi, with_bollinger_bands
 from wickworks.operators.signals import with_earlier_days
-from wickworks.session import literal_rows, materialize
+from wickworks.session import literal_rows, materialize_measuring
 from wickworks.sinks.parquet import Table
 
 HISTORY_DAYS = 20
@@ -67,12 +67,12 @@ def _model_table(spark: SparkSession, path: str) -> Table:
 
 def _split(days: DataFrame, measures: Mapping[str, Column]) -> tuple[DataFrame, DataFrame]:
     """The training examples and the examples to score, with the given measures of each day."""
-    measured = materialize(
+    measured, latest = materialize_measuring(
         with_earlier_days(days)
         .withColumns({**measures, "next_date": F.lead("date").over(by_date())})
-        .select("symbol", "date", "next_date", "earlier_days", *measures)
+        .select("symbol", "date", "next_date", "earlier_days", *measures),
+        F.max("date"),
     )
-    latest = measured.agg(F.max("date")).first()[0]
     cut = F.date_sub(F.lit(latest).cast("date"), HOLDOUT.days)
     examples = measured.where((F.col("earlier_days") >= HISTORY_DAYS) & F.col("next_date").isNotNull())
     return examples.where(F.col("next_date") < cut), examples.where(F.col("date") >= cut)
@@ -89,7 +89,7 @@ def next_day_direction(days: DataFrame, model_path: str) -> DataFrame:
         "went_up": F.lead("close").over(by_date()) > F.col("close"),
         "day_return": simple_return("close", "prev_close"),
         "week_return": simple_return("prev_close", F.lag("close", 5).over(by_date())),
-        "rsi": F.col("rsi_14"),
+        "rsi": rsi(),
         "band_position": _ratio_or_zero(close - F.col("bollinger_middle"), F.col("bollinger_offset")),
         "range_position": _ratio_or_zero(2 * close - high - low, high - low),
     }
@@ -101,7 +101,7 @@ def next_day_direction(days: DataFrame, model_path: str) -> DataFrame:
         "range_position": clamp(F.col("range_position"), -1.0, 1.0),
         "unchanged": (F.col("day_return") == 0).cast("double"),
     }
-    training, recent = _split(with_bollinger_bands(with_rsi(with_prev_close(days))), measures)
+    training, recent = _split(with_bollinger_bands(with_prev_close(days)), measures)
     estimator = LogisticRegression(regParam=1e-3, tol=1e-5, maxIter=50)
     LinearModel.fit(estimator, training, features, F.col("went_up")).save(days.sparkSession, model_path)
     log_odds = clamp(LinearModel.load(days.sparkSession, model_path).score(features), -10.0, 10.0)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from wickworks.functions.prices import TOLERANCE, as_double, exceeds, simple_return
 from wickworks.functions.windows import by_date, preceding, so_far
 from wickworks.operators.bars import with_prev_close
-from wickworks.operators.indicators import moving_average, with_atr
+from wickworks.operators.indicators import atr, moving_average
 from wickworks.operators.per_symbol import Arrays, per_symbol
 from wickworks.operators.signals import with_earlier_days
 
@@ -19,45 +19,52 @@ from wickworks.operators.signals import with_earlier_days
 def crossover_backtest(
     days: DataFrame, fast_periods: Sequence[int] = (5, 10, 20), slow_periods: Sequence[int] = (50, 100, 200)
 ) -> DataFrame:
-    """For each pair of periods, hold a symbol on the day after its fast average lay above its slow one."""
-    averages = {f"average_{period}": moving_average(period) for period in sorted({*fast_periods, *slow_periods})}
-    rules = [
-        F.struct(
-            F.lit(fast).alias("fast_period"),
-            F.lit(slow).alias("slow_period"),
-            exceeds(f"average_{fast}", f"average_{slow}").alias("trending"),
+    """For each pair of periods, hold a symbol on the day after its fast average lay above its slow one.
+
+    Each rule has columns of its own and not rows, so the days are sorted once however large the grid.
+    """
+    rules = {f"{fast}_{slow}": (fast, slow) for fast, slow in itertools.product(fast_periods, slow_periods)}
+    window = by_date()
+    history = so_far(window)
+    averages = {f"average_{period}": moving_average(period, window) for period in {*fast_periods, *slow_periods}}
+    holdings, equities, ratios, outcomes = {}, {}, {}, []
+    for rule, (fast, slow) in rules.items():
+        held, entered, equity, ratio = (f"{name}_{rule}" for name in ("held", "entered", "equity", "ratio"))
+        holdings[held] = F.lag(exceeds(f"average_{fast}", f"average_{slow}"), 1, False).over(window)
+        equities[entered] = F.col(held) & ~F.lag(held, 1, False).over(window)
+        equities[equity] = F.product(F.when(F.col(held), F.col("growth")).otherwise(1.0)).over(history)
+        ratios[ratio] = F.col(equity) / F.max(equity).over(history)
+        outcomes.append(
+            F.struct(
+                F.lit(fast).alias("fast_period"),
+                F.lit(slow).alias("slow_period"),
+                F.count_if(held).cast("int").alias("days_held"),
+                F.count_if(entered).cast("int").alias("entry_count"),
+                F.max_by(equity, "date").alias("final_equity"),
+                F.min(ratio).alias("worst_ratio"),
+            )
         )
-        for fast, slow in itertools.product(fast_periods, slow_periods)
-    ]
-    growth = F.coalesce(as_double("close") / F.lag("close").over(by_date()), F.lit(1.0))
-    keys = ["symbol", "fast_period", "slow_period"]
-    run = by_date(*keys)
+    buy_and_hold = as_double(F.max_by("close", "date")) / F.min_by("close", "date")
     return (
-        days.withColumns({**averages, "growth": growth})
-        .select("symbol", "date", "close", "growth", F.inline(F.array(*rules)))
-        .withColumns({"held": F.lag("trending", 1, False).over(run), "was_held": F.lag("trending", 2, False).over(run)})
-        .withColumn("equity", F.product(F.when(F.col("held"), F.col("growth")).otherwise(1.0)).over(so_far(run)))
-        .withColumn("peak", F.max("equity").over(so_far(run)))
-        .groupBy(*keys)
-        .agg(
-            F.count_if("held").cast("int").alias("days_held"),
-            F.count_if(F.col("held") & ~F.col("was_held")).cast("int").alias("entry_count"),
-            F.max_by("equity", "date").alias("final_equity"),
-            F.min(F.col("equity") / F.col("peak")).alias("worst_ratio"),
-            (as_double(F.max_by("close", "date")) / F.min_by("close", "date")).alias("buy_hold_equity"),
-        )
+        days.withColumns({**averages, "growth": as_double("close") / F.lag("close").over(window)})
+        .withColumns(holdings)
+        .withColumns(equities)
+        .withColumns(ratios)
+        .groupBy("symbol")
+        .agg(F.array(*outcomes).alias("outcomes"), buy_and_hold.alias("buy_hold_equity"))
+        .select("symbol", F.inline("outcomes"), "buy_hold_equity")
     )
 
 
 def trailing_stop_trades(days: DataFrame, breakout_days: int = 20, atr_multiple: float = 3) -> DataFrame:
     """Buy a new closing high and sell when the close falls through a stop that trails it by some ATRs."""
     is_new_high = F.col("close") > F.max("close").over(preceding(by_date(), breakout_days))
-    setups = with_atr(with_earlier_days(with_prev_close(days))).select(
+    setups = with_earlier_days(with_prev_close(days)).select(
         "symbol",
         "date",
         "close",
         ((F.col("earlier_days") >= breakout_days) & is_new_high).alias("breakout"),
-        (as_double("close") - atr_multiple * F.col("atr")).alias("stop"),
+        (as_double("close") - atr_multiple * atr()).alias("stop"),
     )
     trades = per_symbol(
         setups, _walk_trades, "entry_date date, entry_close float, exit_date date, exit_close float, last_stop double"

@@ -5,30 +5,28 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wickworks.functions.cells import parse_instant, parse_number, symbol_of_file
+from wickworks.functions.cells import file_of_symbol, parse_instant, parse_number
 from wickworks.functions.clock import utc_date
 from wickworks.functions.prices import OHLCV, has_valid_prices, simple_return, traded_volume
 from wickworks.functions.windows import by_date
 
 
-def typed_lines(lines: DataFrame, *kept: Column | str) -> DataFrame:
-    """Every minute line with its symbol, time and numbers read; what cannot be read is null."""
+def typed_lines(lines: DataFrame, numbers: Sequence[str] = OHLCV) -> DataFrame:
+    """Every minute line with its ``datetime``, UTC ``date`` and ``numbers`` read; what cannot be read is null."""
     # Spark would copy the parsing into any later filter on the time. It cannot push a filter through a
     # generator, so the one-element explode has each time parsed exactly once.
     timed = lines.withColumn("datetime", F.explode(F.array(parse_instant(F.col("date")))))
-    return timed.select(
-        "row_id",
-        symbol_of_file(F.col("file_name")).alias("symbol"),
-        "datetime",
-        utc_date("datetime").alias("date"),
-        *[parse_number(F.col(name)).alias(name) for name in OHLCV],
-        *kept,
-    )
+    return timed.withColumns({"date": utc_date("datetime"), **{name: parse_number(F.col(name)) for name in numbers}})
+
+
+def timed_lines(lines: DataFrame, numbers: Sequence[str] = OHLCV) -> DataFrame:
+    """The typed lines that have a readable time, whatever their file."""
+    return typed_lines(lines, numbers).where(F.col("datetime").isNotNull())
 
 
-def timed_lines(lines: DataFrame, *kept: Column | str) -> DataFrame:
-    """The typed lines that have a readable time, whether or not their symbol is known."""
-    return typed_lines(lines, *kept).where(F.col("datetime").isNotNull())
+def stock_files(stocks: DataFrame, *attributes: str) -> DataFrame:
+    """The ``file_name`` under which each stock's minute bars are delivered, its symbol and other attributes."""
+    return stocks.select(file_of_symbol(F.col("symbol")).alias("file_name"), "symbol", *attributes)
 
 
 def known_symbols(rows: DataFrame, stocks: DataFrame) -> DataFrame:
@@ -45,9 +43,10 @@ def with_industry(rows: DataFrame, stocks: DataFrame) -> DataFrame:
     return rows.join(stocks.select("symbol", "industry"), "symbol")
 
 
-def minute_bars(lines: DataFrame, stocks: DataFrame) -> DataFrame:
+def minute_bars(lines: DataFrame, stocks: DataFrame, *attributes: str) -> DataFrame:
     """One bar per line of a known symbol's file with a readable time; repeated lines all stay."""
-    return known_symbols(timed_lines(lines), stocks)
+    bars = timed_lines(lines).join(stock_files(stocks, *attributes), "file_name")
+    return bars.select("row_id", "symbol", "datetime", "date", *OHLCV, *attributes)
 
 
 def latest_versions(rows: DataFrame, keys: Sequence[str], version: str, *measures: Column) -> DataFrame:

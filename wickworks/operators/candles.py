@@ -10,9 +10,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wickworks.functions.cells import parse_number
 from wickworks.functions.clock import HOUR, MINUTE, each_period, interval_start
 from wickworks.functions.prices import OHLCV, bar_changes
-from wickworks.operators.bars import timed_lines, with_industry, with_prev_close
+from wickworks.operators.bars import stock_files, timed_lines, with_prev_close
 
 SUMMARY_COLUMNS = ("symbol", "date", *OHLCV, "prev_close", "absolute_change", "percentage_change")
 PART_SCHEMA = (
@@ -58,9 +59,15 @@ def day_parts(lines: DataFrame, stocks: DataFrame, *apart_by: str) -> DataFrame:
     """One part per known symbol, UTC date and any further line columns, with the stock's industry.
 
     The lines are rolled up where they are read and meet the stock table afterwards, so no minute line is
-    ever shuffled, however large the stock table or the busiest file.
+    ever shuffled, however large the stock table or the busiest file. Only a day's first open and last
+    close count, so those cells stay text until they are picked.
     """
-    return with_industry(roll_up(timed_lines(lines, *apart_by), ["symbol", "date", *apart_by]), stocks)
+    parts = roll_up(timed_lines(lines, ["high", "low", "volume"]), ["file_name", "date", *apart_by])
+    ends = {
+        "first_bar": F.col("first_bar").withField("open", parse_number(F.col("first_bar.open"))),
+        "last_bar": F.col("last_bar").withField("close", parse_number(F.col("last_bar.close"))),
+    }
+    return parts.withColumns(ends).join(stock_files(stocks, "industry"), "file_name").drop("file_name")
 
 
 def summarize_days(parts: DataFrame) -> DataFrame:

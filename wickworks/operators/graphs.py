@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from wickworks.session import materialize
+from wickworks.session import materialize, materialize_measuring
 
 EDGES_PER_TASK = 500_000
 
@@ -22,22 +22,22 @@ def follow_to_end(links: DataFrame) -> DataFrame:
 
     Every pass doubles the distance covered, so a chain of n links takes log n joins.
     """
-    paths = materialize(
-        links.select(
-            "node",
-            F.coalesce("next", "node").alias("end"),
-            F.col("next").isNotNull().cast("int").alias("hops"),
-            F.col("next").isNull().alias("arrived"),
-        )
+    starts = links.select(
+        "node",
+        F.coalesce("next", "node").alias("end"),
+        F.col("next").isNotNull().cast("int").alias("hops"),
+        F.col("next").isNull().alias("arrived"),
     )
-    while not (travelling := paths.where(~F.col("arrived"))).isEmpty():
-        onward = paths.toDF("end", "further", "more_hops", "arrived")
+    under_way = ~F.col("arrived")
+    paths, unfinished = materialize_measuring(starts, F.max(under_way))
+    while unfinished:
         advanced = (
-            travelling.drop("arrived")
-            .join(onward, "end")
+            paths.where(under_way)
+            .drop("arrived")
+            .join(paths.toDF("end", "further", "more_hops", "arrived"), "end")
             .selectExpr("node", "further as end", "hops + more_hops as hops", "arrived")
         )
-        paths = materialize(paths.where("arrived").unionByName(advanced))
+        paths, unfinished = materialize_measuring(paths.where("arrived").unionByName(advanced), F.max(under_way))
     return paths.drop("arrived")
 
 

@@ -1,6 +1,6 @@
 """The five technical indicators.
 
-Each adds columns to bars that have ``high``, ``low``, ``close``, ``volume`` and ``prev_close``. Windows
+Each is a column over bars that have ``high``, ``low``, ``close``, ``volume`` and ``prev_close``. Windows
 count rows, not calendar days; a short history uses the rows there are; a null takes a place in its
 window but stays out of the mean. ``window`` defaults to each symbol's days, and all five share one
 shuffle and one sort.
@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from wickworks.functions.prices import as_double, signed_volume, true_range
-from wickworks.functions.windows import by_date, so_far, trailing
+from wickworks.functions.windows import by_date, rolling_mean, so_far, trailing
 
 # The customary periods, and the width of the bands in standard deviations.
 MOVING_AVERAGE_PERIOD = 50
@@ -29,23 +29,26 @@ INDICATOR_COLUMNS = ("moving_average", "rsi_14", "bollinger_upper", "bollinger_l
 
 def moving_average(period: int = MOVING_AVERAGE_PERIOD, window: WindowSpec | None = None) -> Column:
     """The mean close of this row and the ``period`` rows before it: ``period + 1`` rows in all."""
-    return F.avg("close").over(trailing(window or by_date(), period + 1))
+    return rolling_mean("close", window or by_date(), period + 1)
 
 
-def with_moving_average(
-    bars: DataFrame, period: int = MOVING_AVERAGE_PERIOD, window: WindowSpec | None = None
-) -> DataFrame:
-    """Add ``moving_average``."""
-    return bars.withColumn("moving_average", moving_average(period, window))
-
-
-def with_rsi(bars: DataFrame, period: int = RSI_PERIOD, window: WindowSpec | None = None) -> DataFrame:
-    """Add ``rsi_<period>``, from simple means of gains and losses; it is 100 when nothing was lost."""
+def rsi(period: int = RSI_PERIOD, window: WindowSpec | None = None) -> Column:
+    """The relative strength index, from simple means of gains and losses; 100 when nothing was lost."""
     frame = trailing(window or by_date(), period)
     change = as_double("close") - as_double("prev_close")
     gains = F.sum(F.greatest(change, F.lit(0.0))).over(frame)
     losses = F.sum(F.greatest(-change, F.lit(0.0))).over(frame)
-    return bars.withColumn(f"rsi_{period}", F.coalesce(100 - 100 / (1 + F.try_divide(gains, losses)), F.lit(100.0)))
+    return F.coalesce(100 - 100 / (1 + F.try_divide(gains, losses)), F.lit(100.0))
+
+
+def atr(period: int = ATR_PERIOD, window: WindowSpec | None = None) -> Column:
+    """The average true range, as a simple mean."""
+    return F.avg(true_range()).over(trailing(window or by_date(), period))
+
+
+def obv(window: WindowSpec | None = None) -> Column:
+    """On-balance volume: the running total of volume signed by each row's direction. It starts at 0."""
+    return F.sum(signed_volume()).over(so_far(window or by_date()))
 
 
 def with_bollinger_bands(
@@ -61,31 +64,21 @@ def with_bollinger_bands(
         "bollinger_offset": BOLLINGER_DEVIATIONS * F.stddev_samp("close").over(frame),
     }
     middle, offset = map(F.col, moments)
-    return bars.withColumns(moments).withColumns(
-        {"bollinger_upper": middle + offset, "bollinger_lower": middle - offset}
-    )
+    bands = {"bollinger_upper": middle + offset, "bollinger_lower": middle - offset}
+    return bars.withColumns(moments).withColumns(bands)
 
 
-def with_atr(bars: DataFrame, period: int = ATR_PERIOD, window: WindowSpec | None = None) -> DataFrame:
-    """Add ``atr``, the simple mean of the true range."""
-    return bars.withColumn("atr", F.avg(true_range()).over(trailing(window or by_date(), period)))
-
-
-def with_obv(days: DataFrame) -> DataFrame:
-    """Add ``obv``, the running total of volume signed by the day's direction; it starts at 0."""
-    return days.withColumn("obv", F.sum(signed_volume()).over(so_far(by_date())))
-
-
-def with_trailing_indicators(bars: DataFrame, window: WindowSpec | None = None) -> DataFrame:
-    """Add the four indicators that look back no further than ``LOOKBACK`` rows."""
-    for add in (with_moving_average, with_rsi, with_bollinger_bands, with_atr):
-        bars = add(bars, window=window)
-    return bars.drop("bollinger_middle", "bollinger_offset")
-
-
-def with_indicators(days: DataFrame) -> DataFrame:
+def with_indicators(bars: DataFrame, window: WindowSpec | None = None) -> DataFrame:
     """Add all of ``INDICATOR_COLUMNS``. Spark computes only those that are selected afterwards."""
-    return with_obv(with_trailing_indicators(days))
+    window = window or by_date()
+    # Columns that are added together share one pass over the rows.
+    together = {
+        "moving_average": moving_average(window=window),
+        "rsi_14": rsi(window=window),
+        "atr": atr(window=window),
+        "obv": obv(window),
+    }
+    return with_bollinger_bands(bars, window=window).withColumns(together).drop("bollinger_middle", "bollinger_offset")
 
 
 def moving_averages(days: DataFrame, periods: Sequence[int]) -> DataFrame:
@@ -93,11 +86,12 @@ def moving_averages(days: DataFrame, periods: Sequence[int]) -> DataFrame:
     periods = sorted(set(periods))
     if not periods or periods[0] < 0:
         raise ValueError(f"periods must be given and not negative, got {periods}")
+    window = by_date()
     wide = days.select(
         "symbol",
         "date",
-        F.row_number().over(by_date()).alias("position"),
-        *[moving_average(period).alias(f"average_{period}") for period in periods],
+        F.row_number().over(window).alias("position"),
+        *[moving_average(period, window).alias(f"average_{period}") for period in periods],
     )
     per_period = [
         F.struct(

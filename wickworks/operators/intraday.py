@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from wickworks.functions.clock import MINUTE, interval_start, seconds_between, shifted
 from wickworks.functions.prices import as_double, signed_volume, simple_return
-from wickworks.operators.indicators import INDICATOR_COLUMNS, LOOKBACK, with_trailing_indicators
+from wickworks.operators.indicators import INDICATOR_COLUMNS, LOOKBACK, with_indicators
 from wickworks.operators.ordered import SplitSeries, running_max, running_min, running_sum
 from wickworks.session import materialize
 
@@ -27,7 +27,7 @@ def intraday_indicators(bars: DataFrame, pieces: int | None = None) -> DataFrame
     """The five indicators bar by bar, running on across days. ``bars`` has one row per symbol and time."""
 
     def trailing_indicators(rows: DataFrame, window: WindowSpec) -> DataFrame:
-        return with_trailing_indicators(rows.withColumn("prev_close", F.lag("close").over(window)), window)
+        return with_indicators(rows.withColumn("prev_close", F.lag("close").over(window)), window).drop("obv")
 
     needed = bars.select("symbol", "datetime", "high", "low", "close", "volume")
     series = SplitSeries(needed, ["symbol"], ["datetime"], pieces)

@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wickworks.functions.windows import so_far
-from wickworks.session import materialize
+from wickworks.session import materialize, materialize_measuring
+
+BROADCAST_BYTES = 32 * 2**20
 
 
 def as_of_join(
@@ -38,11 +40,19 @@ def as_of_join(
     )
 
 
-def with_group_totals(rows: DataFrame, keys: Sequence[str], *totals: Column) -> DataFrame:
-    """Add aggregates of each row's group, without a window that would gather the group in one task.
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """The rows computed and measured, and marked for broadcast if they take at most ``BROADCAST_BYTES``.
 
-    The rows are computed once. The totals come back by a join that Spark broadcasts if they are small
-    enough, and otherwise shuffles.
+    Spark overestimates whatever is derived from a large table, and shuffles the other side of the join
+    before it finds out. Beyond the limit the join does shuffle, and Spark splits its hot keys. Columns
+    must be text or of a fixed size.
     """
+    texts = [F.zeroifnull(F.octet_length(name)) for name, kind in rows.dtypes if kind == "string"]
+    stored, size = materialize_measuring(rows, F.sum(sum(texts, F.lit(16 * len(rows.columns)))))
+    return F.broadcast(stored) if (size or 0) <= BROADCAST_BYTES else stored
+
+
+def with_group_totals(rows: DataFrame, keys: Sequence[str], *totals: Column) -> DataFrame:
+    """Add aggregates of each row's group, without a window that would gather the group in one task."""
     rows = materialize(rows)
-    return rows.join(rows.groupBy(*keys).agg(*totals), list(keys))
+    return rows.join(broadcast_if_small(rows.groupBy(*keys).agg(*totals)), list(keys))

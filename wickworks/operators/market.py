@@ -7,7 +7,7 @@ from wickworks.functions.prices import as_double, exceeds, simple_return, turnov
 from wickworks.functions.windows import preceding, so_far
 from wickworks.operators.bars import with_prev_close
 from wickworks.operators.candles import close_months_ago, month_closes
-from wickworks.operators.indicators import INDICATOR_COLUMNS, with_indicators, with_moving_average
+from wickworks.operators.indicators import INDICATOR_COLUMNS, moving_average, with_indicators
 from wickworks.operators.ordered import SplitSeries, running_count
 from wickworks.operators.signals import rsi_zone
 from wickworks.session import materialize
@@ -17,7 +17,8 @@ def market_breadth(days: DataFrame) -> DataFrame:
     """Per date: how many symbols rose and fell, their volumes, and the advance-decline line."""
     rose, fell = F.col("close") > F.col("prev_close"), F.col("close") < F.col("prev_close")
     dates = (
-        with_moving_average(with_prev_close(days))
+        with_prev_close(days)
+        .withColumn("moving_average", moving_average())
         .groupBy("date")
         .agg(
             F.count("*").alias("symbol_count"),

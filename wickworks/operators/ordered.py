@@ -13,10 +13,12 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wickworks.functions.windows import preceding, so_far
+from wickworks.operators.joins import broadcast_if_small
 from wickworks.session import materialize
 
 PIECE = "_piece"
 _BORROWED = "_borrowed"
+_PIECES_PER_PARTITION = 3
 
 
 @dataclass(frozen=True)
@@ -48,13 +50,14 @@ def running_min(value: Column | str) -> Running:
 class SplitSeries:
     """The rows of each key, in an order without ties, cut into pieces. Keys must not be null.
 
-    ``pieces`` defaults to Spark's own choice of the number of shuffle partitions.
+    ``pieces`` defaults to a few per shuffle partition, so that a long series spreads evenly over them.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], pieces: int | None = None):
         self.keys = list(keys)
         self.order = list(order)
-        ranged = rows.repartitionByRange(*([pieces] if pieces else []), *keys, *order)
+        pieces = pieces or _PIECES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        ranged = rows.repartitionByRange(pieces, *keys, *order)
         # The cuts come from a sample, so they are fixed here for everything that reads the pieces.
         self.rows = materialize(ranged.withColumn(PIECE, F.spark_partition_id()))
 
@@ -138,7 +141,7 @@ def exact_medians(rows: DataFrame, keys: Sequence[str], value: str, *measures: C
     bracket = F.percentile_approx(value, [0.495, 0.505], 1000)
     # In a small group that margin is less than one rank, and there is nothing to save.
     small = F.count("*") < 1000
-    groups = materialize(
+    groups = broadcast_if_small(
         rows.groupBy(*keys).agg(
             F.count("*").alias("count"),
             F.when(small, F.array(F.min(value), F.max(value))).otherwise(bracket).alias("_bracket"),

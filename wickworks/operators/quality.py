@@ -3,11 +3,12 @@
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from wickworks.functions.cells import file_of_symbol, symbol_of_file
+from wickworks.functions.cells import symbol_of_file
 from wickworks.functions.clock import utc_date
 from wickworks.functions.prices import OHLCV, PRICES, as_double
 from wickworks.functions.statistics import median_of_sorted
-from wickworks.operators.bars import latest_versions, typed_lines
+from wickworks.operators.bars import latest_versions, stock_files, typed_lines
+from wickworks.operators.joins import broadcast_if_small
 from wickworks.operators.ordered import SplitSeries
 from wickworks.session import materialize
 
@@ -23,7 +24,7 @@ def audit_files(lines: DataFrame, stocks: DataFrame) -> DataFrame:
         "bad_number_cells": sum(F.count("*") - F.count(name) for name in OHLCV),
     }
     files = (
-        typed_lines(lines, "file_name")
+        typed_lines(lines)
         .groupBy("file_name")
         .agg(
             *[count.alias(name) for name, count in counts.items()],
@@ -31,16 +32,16 @@ def audit_files(lines: DataFrame, stocks: DataFrame) -> DataFrame:
             F.max("datetime").alias("last_datetime"),
         )
     )
-    symbol = symbol_of_file(F.col("file_name"))
+    named_symbol = symbol_of_file(F.col("file_name"))
     status = (
         F.when(F.col("line_count").isNull(), "no_file")
-        .when(symbol.isNull(), "bad_name")
-        .when(F.col("expected").isNull(), "unknown_symbol")
+        .when(named_symbol.isNull(), "bad_name")
+        .when(F.col("symbol").isNull(), "unknown_symbol")
         .otherwise("loaded")
     )
-    return files.join(_expected_files(stocks), "file_name", "full").select(
+    return files.join(stock_files(stocks), "file_name", "full").select(
         "file_name",
-        symbol.alias("symbol"),
+        named_symbol.alias("symbol"),
         status.alias("status"),
         *[F.coalesce(name, F.lit(0)).alias(name) for name in counts],
         "first_datetime",
@@ -48,24 +49,20 @@ def audit_files(lines: DataFrame, stocks: DataFrame) -> DataFrame:
     )
 
 
-def _expected_files(stocks: DataFrame) -> DataFrame:
-    return stocks.select(file_of_symbol(F.col("symbol")).alias("file_name"), F.lit(True).alias("expected"))
-
-
 def validate_lines(lines: DataFrame, stocks: DataFrame) -> DataFrame:
     """Every line typed, with its ``raw`` cells and the comma-separated ``reasons`` why it fails, if any."""
     open_, high, low, close = map(F.col, PRICES)
     checks = {
-        "unknown_file": F.col("expected").isNull(),
+        "unknown_file": F.col("symbol").isNull(),
         "bad_time": F.col("datetime").isNull(),
         "bad_number": sum(F.col(name).isNull().cast("int") for name in OHLCV) > 0,
         "bad_price": F.least(*PRICES) <= 0,
         "bad_volume": F.col("volume") < 0,
         "bad_range": (high < F.greatest(low, open_, close)) | (low > F.least(open_, close)),
     }
-    typed = typed_lines(lines.withColumn("raw", F.struct("date", *OHLCV, "extra")), "file_name", "raw")
+    typed = typed_lines(lines.withColumn("raw", F.struct("date", *OHLCV, "extra")))
     reasons = F.concat_ws(",", *[F.when(failed, name) for name, failed in checks.items()])
-    return typed.join(_expected_files(stocks), "file_name", "left").withColumn("reasons", reasons).drop("expected")
+    return typed.join(stock_files(stocks), "file_name", "left").withColumn("reasons", reasons)
 
 
 def unique_bars(bars: DataFrame) -> DataFrame:
@@ -78,7 +75,7 @@ def repeated_bars(bars: DataFrame, unique: DataFrame) -> DataFrame:
     repeated = unique.where(F.col("line_count") > 1).select(*BAR_KEY, F.col("row_id").alias("kept_row_id"))
     dropped_volume = F.when(F.col("row_id") != F.col("kept_row_id"), F.col("volume"))
     versions = (
-        bars.join(repeated, BAR_KEY)
+        bars.join(broadcast_if_small(repeated), BAR_KEY)
         .groupBy(*BAR_KEY, "kept_row_id", F.struct(*OHLCV))
         .agg(F.count("*").alias("copies"), F.sum(dropped_volume).alias("dropped_volume"))
     )
@@ -164,10 +161,13 @@ def price_spikes(
         closes = [F.lag("close", offset).over(window) for offset in range(-reach, reach + 1) if offset]
         return rows.withColumn("neighbours", F.array(*closes))
 
-    priced = bars.select("symbol", "date", "datetime", "row_id", "close").where(F.col("close") > 0)
-    series = SplitSeries(priced, ["symbol", "date"], ["datetime", "row_id"], pieces)
+    day, order = ["symbol", "date"], ["datetime", "row_id"]
     close, median = as_double("close"), F.col("neighbour_median")
-    # The median lies between the extremes, so this spares nearly every bar the sort.
+    priced = materialize(bars.select(*day, *order, "close")).where(close > 0)
+    # A median lies between the extremes. So only days whose closes lie that far apart are shuffled, and
+    # only the bars that are that far from a neighbour have their neighbours sorted.
+    uneven_days = priced.groupBy(*day).agg((F.max(close) > ratio * F.min(close)).alias("uneven")).where("uneven")
+    series = SplitSeries(priced.join(broadcast_if_small(uneven_days), day, "left_semi"), day, order, pieces)
     suspect = (close > ratio * F.array_min("neighbours")) | (F.array_max("neighbours") > ratio * close)
     return (
         series.sliding(with_neighbours, before=reach, after=reach)

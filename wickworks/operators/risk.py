@@ -1,27 +1,51 @@
 """Per-symbol risk measures over a daily history."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wickworks.functions.prices import as_double
 from wickworks.functions.statistics import pearson
-from wickworks.functions.windows import by_date, preceding, so_far, trailing
+from wickworks.functions.windows import BLOCK_ROWS, by_date, in_blocks, preceding, so_far
 
 
 def yearly_highs_lows(days: DataFrame, calendar_days: int = 364) -> DataFrame:
-    """The high and low of the past 52 calendar weeks, and whether the day itself set a new one."""
-    earlier = Window.partitionBy("symbol").orderBy(F.unix_date("date")).rangeBetween(-calendar_days, -1)
-    past = days.withColumns(
-        {"best": F.max(F.struct("high", "date")).over(earlier), "lowest": F.min("low").over(earlier)}
+    """The high and low of the past 52 calendar weeks, and whether the day itself set a new one.
+
+    Time is cut into laps of that length. A day's past is then the start of its own lap and the end of the
+    lap before, so two running extremes replace a sliding frame that would rescan a year for every day.
+    """
+    day, borrowed = F.unix_date("date"), F.col("borrowed")
+    laps = (
+        days.repartition("symbol")
+        .withColumn("borrowed", F.explode(F.lit([False, True])))
+        .withColumns({"lap": F.floor(day / calendar_days) + borrowed.cast("int"), "lap_day": F.pmod(day, calendar_days)})
     )
-    return past.select(
-        "symbol",
-        "date",
-        F.greatest("high", "best.high").alias("high_52w"),
-        F.least("low", "lowest").alias("low_52w"),
-        F.when(F.col("best.high") > F.col("high"), F.col("best.date")).otherwise(F.col("date")).alias("high_date"),
-        F.coalesce(F.col("high") > F.col("best.high"), F.lit(False)).alias("new_high"),
-        F.coalesce(F.col("low") < F.col("lowest"), F.lit(False)).alias("new_low"),
+    lap = Window.partitionBy("symbol", "lap")
+    own_start = preceding(lap.orderBy("lap_day", borrowed))
+    previous_end = preceding(lap.orderBy(F.desc("lap_day"), borrowed.desc()))
+
+    def over_past(extreme: Callable[[Column], Column], value: Column) -> tuple[Column, Column]:
+        return extreme(F.when(~borrowed, value)).over(own_start), extreme(F.when(borrowed, value)).over(previous_end)
+
+    past = {
+        "best": F.greatest(*over_past(F.max, F.struct("high", "date"))),
+        "lowest": F.least(*over_past(F.min, F.col("low"))),
+    }
+    high_date = F.when(F.col("best.high") > F.col("high"), F.col("best.date")).otherwise(F.col("date"))
+    return (
+        laps.withColumns(past)
+        .where(~borrowed)
+        .select(
+            "symbol",
+            "date",
+            F.greatest("high", "best.high").alias("high_52w"),
+            F.least("low", "lowest").alias("low_52w"),
+            high_date.alias("high_date"),
+            F.coalesce(F.col("high") > F.col("best.high"), F.lit(False)).alias("new_high"),
+            F.coalesce(F.col("low") < F.col("lowest"), F.lit(False)).alias("new_low"),
+        )
     )
 
 
@@ -53,41 +77,67 @@ def max_drawdown(days: DataFrame) -> DataFrame:
 def rolling_beta(returns: DataFrame, length: int = 60) -> DataFrame:
     """Slope, intercept and correlation of a symbol's latest returns against the equal-weighted market."""
     market = returns.groupBy("date").agg(F.avg("daily_return").alias("market_return"))
-    frame = trailing(by_date(), length)
-    moments = {
+    # The market series has one row per date.
+    paired = returns.join(F.broadcast(market), "date")
+    beta = F.try_divide("cov_xy", "cov_xx")
+    return _rolling_moments(paired, "market_return", "daily_return", length).select(
+        "symbol",
+        "date",
+        beta.alias("beta"),
+        (F.col("mean_y") - beta * F.col("mean_x")).alias("alpha"),
+        pearson(F.col("cov_xy"), F.col("cov_xx"), F.col("cov_yy")).alias("correlation"),
+    )
+
+
+def _rolling_moments(days: DataFrame, x: str, y: str, length: int) -> DataFrame:
+    """The means and covariances of two columns over each full frame of ``length`` days.
+
+    A covariance is the mean of those within equal blocks plus that of the blocks' means. The means are
+    measured from the first block's, so that a constant column gives exactly 0.
+    """
+    size = length if length % BLOCK_ROWS else BLOCK_ROWS
+    moments = {"x": F.avg(x), "y": F.avg(y), "xx": F.var_pop(x), "yy": F.var_pop(y), "xy": F.covar_pop(x, y)}
+    blocks = [F.col("blocks")[number] for number in range(length // size)]
+
+    def block_moments(frame: WindowSpec) -> Column:
+        return F.named_struct(*[part for name, moment in moments.items() for part in (F.lit(name), moment.over(frame))])
+
+    def mean(terms: list[Column]) -> Column:
+        return sum(terms) / len(terms)
+
+    def covariance(a: str, b: str) -> Column:
+        of_a, of_b = ([block[side] - blocks[0][side] for block in blocks] for side in (a, b))
+        between = mean([u * v for u, v in zip(of_a, of_b, strict=True)]) - mean(of_a) * mean(of_b)
+        return mean([block[a + b] for block in blocks]) + between
+
+    history = {
         "position": F.row_number().over(by_date()),
-        "own_mean": F.avg("daily_return").over(frame),
-        "market_mean": F.avg("market_return").over(frame),
-        "own_variance": F.var_pop("daily_return").over(frame),
-        "market_variance": F.var_pop("market_return").over(frame),
-        "covariance": F.covar_pop("daily_return", "market_return").over(frame),
+        "blocks": F.array(*in_blocks(block_moments, by_date(), length, size=size)),
     }
-    beta = F.try_divide("covariance", "market_variance")
-    # The market series has one row per date.
     return (
-        returns.join(F.broadcast(market), "date")
-        .withColumns(moments)
+        days.withColumns(history)
         .where(F.col("position") >= length)
-        .select(
-            "symbol",
-            "date",
-            beta.alias("beta"),
-            (F.col("own_mean") - beta * F.col("market_mean")).alias("alpha"),
-            pearson(F.col("covariance"), F.col("own_variance"), F.col("market_variance")).alias("correlation"),
-        )
+        .withColumns({f"mean_{side}": mean([block[side] for block in blocks]) for side in "xy"})
+        .withColumns({f"cov_{a}{b}": covariance(a, b) for a, b in ("xx", "yy", "xy")})
     )
 
 
 def value_at_risk(returns: DataFrame, length: int = 100, tail: int = 5) -> DataFrame:
     """Historical value at risk and expected shortfall: the ``tail`` worst of the ``length`` earlier returns."""
-    earlier = F.collect_list("daily_return").over(preceding(by_date(), length))
+
+    def worst_in(frame: WindowSpec) -> Column:
+        return F.slice(F.sort_array(F.collect_list("daily_return").over(frame)), 1, tail)
+
+    history = {
+        "position": F.row_number().over(by_date()),
+        "worst": F.sort_array(F.concat(*in_blocks(worst_in, by_date(), length, skip=1))),
+    }
     threshold = F.col("worst")[tail - 1]
     # Averaging the distances to the threshold keeps the shortfall from rounding to below the value at risk.
     beyond = sum(threshold - F.col("worst")[index] for index in range(tail)) / tail
     return (
-        returns.withColumn("earlier", earlier)
-        .where(F.size("earlier") == length)
-        .withColumn("worst", F.sort_array("earlier"))
+        returns.withColumns(history)
+        .where(F.col("position") > length)
         .select(
             "symbol",
             "date",

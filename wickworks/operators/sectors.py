@@ -9,9 +9,8 @@ from wickworks.functions.windows import by_date, so_far
 from wickworks.operators.bars import latest_versions, with_industry
 from wickworks.operators.candles import close_months_ago, month_closes
 from wickworks.operators.indicators import MOVING_AVERAGE_PERIOD, moving_average
-from wickworks.operators.joins import as_of_join, with_group_totals
+from wickworks.operators.joins import as_of_join, broadcast_if_small, with_group_totals
 from wickworks.operators.ordered import SplitSeries, running_count, running_sum
-from wickworks.session import materialize
 
 SECTOR_DAY = ["industry", "date"]
 INDEX_BASE = 1000
@@ -84,9 +83,9 @@ def capped_weights(caps: DataFrame, multiple: float = 2, pieces: int | None = No
     )
     size = F.col("size")
     left_over = (size - multiple * (size - F.col("uncapped"))) / size
-    scales = materialize(
+    scales = broadcast_if_small(
         series.running(uncapped=running_count(), uncapped_total=running_sum("market_cap"))
-        .join(sectors, SECTOR_DAY)
+        .join(broadcast_if_small(sectors), SECTOR_DAY)
         .groupBy(*SECTOR_DAY, "size")
         .agg(F.max("sector_cap").alias("sector_cap"), F.max(left_over / F.col("uncapped_total")).alias("scale"))
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wickworks.functions.prices import exceeds, simple_return
 from wickworks.functions.statistics import median_of_sorted
-from wickworks.functions.windows import by_date, preceding
+from wickworks.functions.windows import by_date, in_blocks, preceding
 from wickworks.operators import indicators
 from wickworks.operators.bars import with_prev_close
 from wickworks.operators.ordered import exact_medians
@@ -46,7 +46,8 @@ def moving_average_crossovers(days: DataFrame, fast: int = 50, slow: int = 200)
 def rsi_extreme_episodes(days: DataFrame) -> DataFrame:
     """The unbroken runs of days on which a symbol's RSI stayed overbought or oversold."""
     extreme_days = (
-        indicators.with_rsi(with_earlier_days(with_prev_close(days)))
+        with_earlier_days(with_prev_close(days))
+        .withColumn("rsi_14", indicators.rsi())
         .withColumns({"zone": rsi_zone(F.round("rsi_14", 6)), "is_last": F.lead("date").over(by_date()).isNull()})
         .where((F.col("earlier_days") >= indicators.RSI_PERIOD) & (F.col("zone") != "neutral"))
     )
@@ -75,7 +76,7 @@ def bollinger_squeezes(days: DataFrame, lookback: int = 60, lookahead: int = 20)
     )
     ahead = by_date().rowsBetween(1, lookahead)
     context = {
-        "narrowest_before": F.min("bandwidth").over(preceding(by_date(), lookback)),
+        "narrowest_before": F.array_min(F.array(*in_blocks(F.min("bandwidth").over, by_date(), lookback, skip=1))),
         "breakout_date": F.min(F.when(F.col("side").isNotNull(), F.col("date"))).over(ahead),
         "direction": F.first("side", ignorenulls=True).over(ahead),
     }
@@ -98,7 +99,8 @@ def obv_divergences(days: DataFrame, lookback: int = 20) -> DataFrame:
     bearish = F.expr("close > highest_close and obv < highest_obv")
     bullish = F.expr("close < lowest_close and obv > lowest_obv")
     return (
-        indicators.with_obv(with_earlier_days(with_prev_close(days)))
+        with_earlier_days(with_prev_close(days))
+        .withColumn("obv", indicators.obv())
         .withColumns(extremes)
         .where((F.col("earlier_days") >= lookback) & (bearish | bullish))
         .select(

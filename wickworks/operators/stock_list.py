@@ -1,16 +1,17 @@
 """Loading editions of the stock list: into the stock table, and into a versioned history."""
 
 import datetime as dt
+import itertools
 import operator
 from collections.abc import Iterator, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wickworks.functions.windows import so_far
-from wickworks.session import materialize
+from wickworks.session import materialize, materialize_measuring
 
 ATTRIBUTES = ("company_name", "industry", "series", "isin_code")
 STOCK_COLUMNS = ("symbol", *ATTRIBUTES)
@@ -30,9 +31,9 @@ def new_stocks(lines: DataFrame, stocks: DataFrame, lines_per_task: int = 100_00
     """The rows that inserting the lines one by one, in ``row_id`` order, would add to ``stocks``.
 
     A line is skipped if its symbol or its security code is already held, and a skipped line blocks
-    nothing. Each pass admits, in parallel, every line that is the earliest claim on both its keys. That
+    nothing. A pass admits, in parallel, every line that is the earliest claim on both its keys. That
     settles all but chains of lines that each share a key with the one before. So that a long chain does
-    not cost a pass per link, each pass also walks the earliest ``lines_per_task`` open lines in order.
+    not cost a pass per link, every second pass walks the earliest ``lines_per_task`` open lines in order.
     """
     claims = (
         complete_lines(lines)
@@ -40,16 +41,14 @@ def new_stocks(lines: DataFrame, stocks: DataFrame, lines_per_task: int = 100_00
         .agg(F.min(F.struct("row_id", "company_name", "industry", "series")).alias("first"))
         .select(*UNIQUE_KEYS, "first.*")
     )
-    undecided = materialize(_unblocked(claims, stocks))
-    admitted = undecided.limit(0)
-    while not undecided.isEmpty():
-        earliest = materialize(_earliest_on_both_keys(undecided))
-        contested = _unblocked(undecided, earliest)
-        head = contested.orderBy("row_id").limit(lines_per_task).coalesce(1).sortWithinPartitions("row_id")
-        walked = materialize(head.mapInArrow(_admit_in_order, head.schema))
-        admitted = admitted.unionByName(earliest).unionByName(walked)
-        undecided = materialize(_unblocked(contested, walked))
-    return admitted.select(*STOCK_COLUMNS)
+    passes = itertools.cycle([_earliest_on_both_keys, partial(_walk_earliest, count=lines_per_task)])
+    undecided, remaining = materialize_measuring(_unblocked(claims, stocks), F.count("row_id"))
+    inserted = undecided.limit(0)
+    while remaining:
+        admitted = materialize(next(passes)(undecided))
+        inserted = inserted.unionByName(admitted)
+        undecided, remaining = materialize_measuring(_unblocked(undecided, admitted), F.count("row_id"))
+    return inserted.select(*STOCK_COLUMNS)
 
 
 def _unblocked(claims: DataFrame, holders: DataFrame) -> DataFrame:
@@ -65,6 +64,11 @@ def _earliest_on_both_keys(claims: DataFrame) -> DataFrame:
     return earliest
 
 
+def _walk_earliest(claims: DataFrame, count: int) -> DataFrame:
+    earliest = claims.orderBy("row_id").limit(count).coalesce(1).sortWithinPartitions("row_id")
+    return earliest.mapInArrow(_admit_in_order, earliest.schema)
+
+
 def _admit_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     symbols, codes = set(), set()
     for batch in batches:

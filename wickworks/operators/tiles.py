@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from wickworks.session import materialize
+from wickworks.operators.joins import broadcast_if_small
 
 # A tile of two such blocks works on a handful of 8 MB matrices.
 BLOCK_SIZE = 1000
@@ -88,7 +88,7 @@ def map_tiles(
                 results.append(pa.table([*keys, *arrays], schema=arrow_schema))
         return pa.concat_tables(results)
 
-    sizes = materialize(series.groupBy(*group).agg(F.ceil(F.count("*") / block_size).alias("blocks")))
+    sizes = broadcast_if_small(series.groupBy(*group).agg(F.ceil(F.count("*") / block_size).alias("blocks")))
     placed = (
         series.join(sizes, list(group))
         .withColumn("block", F.pmod(F.xxhash64("symbol"), F.col("blocks")))

@@ -13,7 +13,7 @@ from wickworks.sinks.parquet import store
 
 def _replace_result(name: str, spark: SparkSession, data_dir: str, output_dir: str | None) -> DataFrame:
     warehouse = Warehouse(spark, output_dir)
-    warehouse.replace_result(name, with_indicators(Market(spark, data_dir).daily_summary))
+    warehouse.replace_result(name, Market(spark, data_dir).daily_summary)
     return warehouse.results[name].read()
 
 

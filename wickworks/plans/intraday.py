@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wickworks.operators import candles, intraday, sketches
-from wickworks.operators.bars import timed_lines, with_industry, within_sessions
+from wickworks.operators.bars import minute_bars, within_sessions
 from wickworks.operators.quality import unique_bars
 from wickworks.plans.inputs import Market
 from wickworks.sinks.parquet import store
 
 
 def _sector_bars(market: Market) -> DataFrame:
-    return with_industry(timed_lines(market.minute_lines), market.stocks)
+    return minute_bars(market.minute_lines, market.stocks, "industry")
 
 
 def intraday_candles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

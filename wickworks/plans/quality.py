@@ -7,8 +7,8 @@ from wickworks.functions.prices import OHLCV
 from wickworks.operators import quality
 from wickworks.operators.bars import known_symbols
 from wickworks.plans.inputs import Market
-from wickworks.session import materialize
-from wickworks.sinks.parquet import Partitioning, store
+from wickworks.session import materialize, output_folder
+from wickworks.sinks.parquet import Partitioning, Table, store
 
 
 def minute_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,16 +32,17 @@ def quarantine_bad_lines(spark: SparkSession, data_dir: str, output_dir: str | N
         *[F.when(~clean, F.col(name)).alias(name) for name in ("raw", "reasons")],
         F.when(clean, "clean").otherwise("quarantine").alias("verdict"),
     )
-    stored = store(judged, output_dir, "validated_lines", [Partitioning("verdict", "verdict", gather=False)])
-    offered, written = market.minute_lines.count(), stored.count()
+    path = f"{output_folder(spark, output_dir)}/validated_lines"
+    table = Table(spark, path, judged.schema, [Partitioning("verdict", "verdict")])
+    offered, written = market.minute_lines.count(), table.replace(judged, gather=False).row_count
     if written != offered:
         raise RuntimeError(f"{offered} lines were offered, but the clean and quarantine tables hold {written}")
-    return stored.where(F.col("verdict") == "quarantine").select("row_id", "file_name", "reasons")
+    return table.read().where(F.col("verdict") == "quarantine").select("row_id", "file_name", "reasons")
 
 
 def deduplicate_minute_bars(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store one bar per symbol and time, and report the repeats and conflicts that inflate daily volume."""
-    bars = Market(spark, data_dir).minute_bars
+    bars = materialize(Market(spark, data_dir).minute_bars)
     return quality.repeated_bars(bars, store(quality.unique_bars(bars), output_dir, "unique_minute_bars"))
 
 

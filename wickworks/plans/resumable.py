@@ -1,13 +1,15 @@
 """A run of the six result tables that can be stopped at any point and taken up again."""
 
+import threading
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickworks.operators.bars import with_industry
 from wickworks.operators.candles import daily_summary
-from wickworks.operators.indicators import with_indicators
-from wickworks.plans.warehouse import RESULTS, Warehouse, digest
-from wickworks.session import literal_rows
+from wickworks.plans.results import RESULTS, digest
+from wickworks.plans.warehouse import Warehouse
+from wickworks.session import literal_rows, run_concurrently
 from wickworks.sinks.parquet import Table
 
 
@@ -26,6 +28,7 @@ class ResumableRun:
         self.warehouse = warehouse
         # A row without a table name marks the start of an attempt.
         self.ledger = Table(warehouse.spark, f"{warehouse.folder}/run_ledger", "attempt int, table_name string")
+        self._ledger_lock = threading.Lock()
 
     def completed(self) -> dict[str, int]:
         """The completed tables, each with the attempt that completed it."""
@@ -42,13 +45,16 @@ class ResumableRun:
         number = max(entries.values(), default=0) + 1
         if outstanding:
             self._enter(number, None)
-        for name in outstanding:
-            if name == "daily_summary":
-                days = daily_summary(lines, stocks)
-            else:
-                days = with_indicators(with_industry(self.warehouse.results["daily_summary"].read(), stocks))
-            self.warehouse.replace_result(name, days)
+
+        def complete(name: str, summary: DataFrame) -> None:
+            self.warehouse.replace_result(name, summary)
             self._enter(number, name)
+
+        if "daily_summary" in outstanding:
+            complete("daily_summary", daily_summary(lines, stocks))
+        stored = with_industry(self.warehouse.results["daily_summary"].read(), stocks)
+        indicators = [name for name in outstanding if name != "daily_summary"]
+        run_concurrently(self.warehouse.spark, lambda name: complete(name, stored), indicators)
         return outstanding
 
     def report(self) -> DataFrame:
@@ -63,7 +69,10 @@ class ResumableRun:
         return self.warehouse.results[name].read()
 
     def _latest_entries(self) -> dict[str | None, int]:
-        return {name: attempt for attempt, name in sorted(self.ledger.read().collect(), key=lambda row: row.attempt)}
+        entries = sorted(self.ledger.read().collect(), key=lambda entry: entry.attempt)
+        return {entry.table_name: entry.attempt for entry in entries}
 
     def _enter(self, attempt: int, name: str | None) -> None:
-        self.ledger.append(literal_rows(self.warehouse.spark, [(attempt, name)], self.ledger.schema))
+        # Two appends to one folder would share its staging area.
+        with self._ledger_lock:
+            self.ledger.append(literal_rows(self.warehouse.spark, [(attempt, name)], self.ledger.schema))

@@ -2,61 +2,30 @@
 
 import logging
 import re
-from collections.abc import Callable, Iterable, Mapping
-from dataclasses import dataclass
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wickworks.functions.cells import file_of_symbol
-from wickworks.operators import candles, indicators
-from wickworks.operators.bars import known_symbols
+from wickworks.operators import candles
+from wickworks.operators.bars import known_symbols, stock_files
+from wickworks.operators.indicators import with_indicators
 from wickworks.operators.stock_list import new_stocks
+from wickworks.plans.metrics import RunMetrics
+from wickworks.plans.results import DAY_KEY, RESULTS
 from wickworks.session import cached, literal_rows, materialize, output_folder, run_concurrently
 from wickworks.sinks.parquet import Partitioning, Table
 from wickworks.sources.tables import SCHEMAS
 
 log = logging.getLogger(__name__)
 
-DAY_KEY = ["symbol", "date"]
-
 # Every update works with either layout. By month, a delivery rewrites only the months from its first
 # date on; by sector, a rebuild rewrites only the sectors of its symbols.
 BY_MONTH = Partitioning("month", "trunc(date, 'month')")
 BY_SECTOR = Partitioning("sector", "pmod(xxhash64(industry), 65536)")
 
 
-@dataclass(frozen=True)
-class Result:
-    """A result table: its columns after the key, the one that stands for it, and its constant period."""
-
-    values: str
-    headline: str
-    period: int | None = None
-
-    @property
-    def schema(self) -> str:
-        return f"symbol string, date date, {self.values}" + (", period int" if self.period else "")
-
-    def labelled(self, days: DataFrame) -> DataFrame:
-        return days.withColumn("period", F.lit(self.period)) if self.period else days
-
-
-RESULTS = {
-    "daily_summary": Result(
-        "open float, high float, low float, close float, volume double, prev_close float, "
-        "absolute_change float, percentage_change double",
-        "close",
-    ),
-    "moving_average_50": Result("moving_average double", "moving_average", indicators.MOVING_AVERAGE_PERIOD),
-    "rsi_14": Result("rsi_14 double", "rsi_14", indicators.RSI_PERIOD),
-    "bollinger_20": Result("bollinger_upper double, bollinger_lower double", "bollinger_upper"),
-    "atr_14": Result("atr double", "atr", indicators.ATR_PERIOD),
-    "obv": Result("obv double", "obv"),
-}
-
-
 class Warehouse:
     """The tables under one folder; each is created by its first write.
 
@@ -67,6 +36,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, output_dir: str | None = None, layout: Partitioning = BY_MONTH):
         self.spark = spark
         self.folder = output_folder(spark, output_dir)
+        self.layout = layout
         self.stocks = Table(spark, f"{self.folder}/stocks", SCHEMAS["stocks"])
         self.deliveries = Table(spark, f"{self.folder}/deliveries", "delivery string")
         self.parts = Table(
@@ -98,22 +68,20 @@ class Warehouse:
         self.deliveries.replace(self._delivery_rows(written.partitions))
         return self.parts.read().agg(F.sum("bar_count")).first()[0] or 0
 
-    def days(self) -> DataFrame:
-        """The summary and indicators of everything loaded, computed from the stored parts."""
-        return _days_from(self.parts.read())
+    def replace_result(self, name: str, summary: DataFrame) -> int:
+        """Replace one result table from a daily summary; return the number of rows written."""
+        result = RESULTS[name]
+        return self.results[name].replace(result.labelled(result.calculate(summary))).row_count
 
-    def replace_result(self, name: str, days: DataFrame) -> int:
-        """Replace one result table from days with its columns; return the number of rows written."""
-        return self.results[name].replace(RESULTS[name].labelled(days)).row_count
+    def replace_results(self, metrics: RunMetrics | None = None) -> None:
+        """Replace all result tables from the stored parts. One calculation and one shuffle serve all six."""
+        metrics = metrics or RunMetrics()
+        days = materialize(self.layout.gathered(with_indicators(_summary_from(self.parts.read()))))
 
-    def replace_results(self) -> None:
-        """Replace all result tables from the stored parts."""
-        with cached(self.days()) as days:
-            self.for_each_result(lambda name: self.replace_result(name, days))
+        def write(name: str) -> int:
+            return self.results[name].replace(RESULTS[name].labelled(days), gather=False).row_count
 
-    def for_each_result(self, action: Callable[[str], object]) -> None:
-        """Call ``action`` with the name of each result table, all at the same time."""
-        run_concurrently(self.spark, action, RESULTS)
+        run_concurrently(self.spark, lambda name: metrics.measure(name, write, name), RESULTS)
 
     def merge_delivery(self, delivery: str, lines: DataFrame, stocks: DataFrame) -> bool:
         """Fold in a delivery and record it; return False, changing nothing, if it is already on record."""
@@ -133,24 +101,27 @@ class Warehouse:
             raise ValueError(f"a delivery's name may hold letters, digits, '_', '.' and '-', got {delivery!r}")
         self.parts.replace_partitions(candles.day_parts(lines, stocks).withColumn("delivery", F.lit(delivery)))
         touched = self.parts.read([delivery]).groupBy("symbol").agg(F.min("date").alias("first_touched"))
-        histories = _days_from(self.parts.read().join(touched, "symbol"), "first_touched")
+        histories = with_indicators(_summary_from(self.parts.read().join(touched, "symbol"), "first_touched"))
         with cached(histories.where(F.col("date") >= F.col("first_touched"))) as restated:
             partitions = self.results["daily_summary"].partitions_of(restated)
-            scope = restated.select(*DAY_KEY)
-            self.for_each_result(lambda name: self.results[name].upsert(RESULTS[name].labelled(restated), scope, partitions))
+
+            def upsert(name: str) -> None:
+                self.results[name].upsert(RESULTS[name].labelled(restated), restated.select(*DAY_KEY), partitions)
+
+            run_concurrently(self.spark, upsert, RESULTS)
 
     def rebuild(self, symbols: DataFrame | Iterable[str], lines: DataFrame, stocks: DataFrame) -> None:
         """Recompute the chosen stocks from ``lines`` in every table that exists; others' rows stay as they are."""
         if not isinstance(symbols, DataFrame):
             symbols = literal_rows(self.spark, [[symbol] for symbol in symbols], "symbol string")
         chosen = known_symbols(stocks, symbols)
-        files = chosen.select(file_of_symbol(F.col("symbol")).alias("file_name"))
-        parts = materialize(_delivery_parts(lines.join(files, "file_name", "left_semi"), chosen))
-        with cached(_days_from(parts)) as days:
-            updates = [(self.parts, parts), *[(self.results[name], RESULTS[name].labelled(days)) for name in RESULTS]]
-            for table, rows in updates:
-                if table.exists():
-                    table.upsert(rows, chosen.select("symbol"))
+        parts = materialize(_delivery_parts(lines.join(stock_files(chosen), "file_name", "left_semi"), chosen))
+        summary = materialize(_summary_from(parts))
+        updates = {self.parts: parts} if self.parts.exists() else {}
+        for name, result in RESULTS.items():
+            if self.results[name].exists():
+                updates[self.results[name]] = result.labelled(result.calculate(summary))
+        run_concurrently(self.spark, lambda table: table.upsert(updates[table], chosen.select("symbol")), updates)
 
     def side_by_side(self) -> DataFrame:
         """The six stored results joined into one row per symbol and date."""
@@ -162,28 +133,11 @@ class Warehouse:
 
 
 def _delivery_parts(lines: DataFrame, stocks: DataFrame) -> DataFrame:
-    return candles.day_parts(lines, stocks, "delivered_on").withColumn("delivery", F.col("delivered_on").cast("string"))
+    parts = candles.day_parts(lines, stocks, "delivered_on")
+    return parts.withColumn("delivery", F.col("delivered_on").cast("string"))
 
 
-def _days_from(parts: DataFrame, *per_symbol: str) -> DataFrame:
+def _summary_from(parts: DataFrame, *per_symbol: str) -> DataFrame:
     # Parts are already rolled up, so one shuffle by symbol serves both their merge and the windows.
-    merged = candles.merge_parts(parts.repartition("symbol"), [*DAY_KEY, *per_symbol], F.max("industry").alias("industry"))
-    return indicators.with_indicators(candles.summarize_days(merged))
-
-
-def digest(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Per result table and symbol: its rows, their date range and a checksum, for comparing copies."""
-    headlines = [
-        rows.select(F.lit(name).alias("table_name"), *DAY_KEY, F.col(RESULTS[name].headline).cast("double").alias("value"))
-        for name, rows in tables.items()
-    ]
-    return (
-        reduce(DataFrame.unionByName, headlines)
-        .groupBy("table_name", "symbol")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.min("date").alias("first_date"),
-            F.max("date").alias("last_date"),
-            F.coalesce(F.sum(F.abs("value")), F.lit(0.0)).alias("abs_sum"),
-        )
-    )
+    by_symbol, industry = parts.repartition("symbol"), F.max("industry").alias("industry")
+    return candles.summarize_days(candles.merge_parts(by_symbol, [*DAY_KEY, *per_symbol], industry))

@@ -17,13 +17,15 @@ log = logging.getLogger(__name__)
 class Partitioning:
     """A level of folders: its column, and the SQL expression that derives it from a row.
 
-    Values must be non-null and safe in a path, like dates, integers and plain labels. Rows are shuffled
-    to ``gather`` each value into few files, which a level with just a couple of values can do without.
+    Values must be non-null and safe in a path, like dates, integers and plain labels.
     """
 
     column: str
     expression: str
-    gather: bool = True
+
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """The rows shuffled so that a small partition lies in one task and a large one in many."""
+        return rows.withColumn(self.column, F.expr(self.expression)).hint("rebalance", self.column)
 
 
 @dataclass(frozen=True)
@@ -80,9 +82,13 @@ class Table:
         value = F.expr(self.partition_by[0].expression).cast("string")
         return frozenset(rows.agg(F.collect_set(value)).first()[0])
 
-    def replace(self, rows: DataFrame) -> Written:
-        """Make ``rows`` the whole contents of the table."""
-        return self._write(self._laid_out(rows), "overwrite", "static")
+    def replace(self, rows: DataFrame, gather: bool = True) -> Written:
+        """Make ``rows`` the whole contents of the table.
+
+        A shuffle first gathers each partition into few files. Rows that are gathered already, or that fall
+        in just a couple of partitions, can do without.
+        """
+        return self._write(self._laid_out(rows), "overwrite", "static", gather)
 
     def append(self, rows: DataFrame) -> Written:
         return self._write(self._laid_out(rows), "append", "static")
@@ -140,13 +146,11 @@ class Table:
         derived = [level for level in self.partition_by if level.column not in self.columns]
         return rows.select(*self.columns, *[F.expr(level.expression).alias(level.column) for level in derived])
 
-    def _write(self, rows: DataFrame, mode: str, overwrite_mode: str) -> Written:
+    def _write(self, rows: DataFrame, mode: str, overwrite_mode: str, gather: bool = True) -> Written:
         levels = [level.column for level in self.partition_by]
         measures = [F.count(F.lit(1)).alias("row_count")]
-        if any(level.gather for level in self.partition_by):
-            # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-            rows = rows.hint("rebalance", *levels)
         if levels:
+            rows = rows.hint("rebalance", *levels) if gather else rows
             measures.append(F.collect_set(F.col(levels[0]).cast("string")).alias("partitions"))
         observation = Observation()
         rows = rows.observe(observation, *measures)
@@ -159,11 +163,9 @@ class Table:
         return Written(observed["row_count"], frozenset(observed.get("partitions", ())))
 
 
-def store(
-    rows: DataFrame, output_dir: str | None, name: str, partition_by: Sequence[Partitioning] = ()
-) -> DataFrame:
+def store(rows: DataFrame, output_dir: str | None, name: str) -> DataFrame:
     """Replace the table ``<output_dir>/<name>``, log its row count, and return it as read back."""
     spark = rows.sparkSession
-    table = Table(spark, f"{output_folder(spark, output_dir)}/{name}", rows.schema, partition_by)
+    table = Table(spark, f"{output_folder(spark, output_dir)}/{name}", rows.schema)
     table.replace(rows)
     return table.read()
