@@ -1,5 +1,8 @@
 """Comparing Spark results with DuckDB's and with each other."""
 
+import contextlib
+import io
+
 import duckdb
 import numpy as np
 import pandas as pd
@@ -22,6 +25,31 @@ def defined(data_dir: str, name: str) -> pd.DataFrame:
     return run_sql(data_dir, definition(name)).to_pandas()
 
 
+def return_vectors(data_dir: str) -> pd.DataFrame:
+    """By symbol and date: centred returns of length 1, for the symbols that have 60 and not all equal."""
+    returns = defined(data_dir, "daily_returns").pivot(index="date", columns="symbol", values="daily_return")
+    returns = returns.loc[:, (returns.count() >= 60) & (returns.min() < returns.max())].dropna(how="all")
+    centred = (returns - returns.mean()).fillna(0.0)
+    return (centred / np.linalg.norm(centred, axis=0)).T
+
+
+def inserted_one_by_one(lines: pa.Table, stocks: pa.Table) -> pa.Table:
+    """The stock list lines that a table with unique symbols and codes takes when they are offered in order."""
+    symbols, codes, inserted = set(stocks["symbol"].to_pylist()), set(stocks["isin_code"].to_pylist()), []
+    for line in lines.sort_by("row_id").select(stocks.column_names).to_pylist():
+        if all(line.values()) and line["symbol"] not in symbols and line["isin_code"] not in codes:
+            symbols.add(line["symbol"])
+            codes.add(line["isin_code"])
+            inserted.append(line)
+    return pa.Table.from_pylist(inserted, stocks.schema)
+
+
+def physical_plan(rows: DataFrame) -> str:
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, tolerance: float = 1e-9) -> None:
     """Same columns, types and rows in any order; doubles may differ by the tolerance."""
     actual, expected = _in_order(actual), _in_order(expected)

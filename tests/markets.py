@@ -6,9 +6,12 @@ import random
 from collections.abc import Iterable, Sequence
 from pathlib import Path
 
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 
+from wickworks.session import literal_rows
 from wickworks.sources.tables import SCHEMAS
 
 UTC = dt.timezone.utc
@@ -57,6 +60,27 @@ def arrow_table(name: str, rows: Iterable[Sequence]) -> pa.Table:
     return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
 
 
+def stock_table(spark: SparkSession, *symbols: str) -> DataFrame:
+    rows = [(symbol, f"{symbol} Ltd.", "Mills", "EQ", f"code {symbol}") for symbol in symbols]
+    return literal_rows(spark, rows, SCHEMAS["stocks"])
+
+
+def minute_lines(spark: SparkSession, bars: Iterable[Sequence]) -> DataFrame:
+    """The lines, in this order, for bars given as symbol, time text, open, high, low, close and volume."""
+    lines = [
+        (f"{symbol}_minute.csv", *[None if cell is None else str(cell) for cell in cells], None, dt.date(2024, 6, 1))
+        for symbol, *cells in bars
+    ]
+    return literal_rows(spark, numbered(lines), SCHEMAS["minute_lines"])
+
+
+def archive_of(closes: pd.DataFrame, ranges: pd.DataFrame | float = 0.01) -> list[tuple]:
+    """Archive rows for closes by date and symbol, with days whose range is that fraction of the close."""
+    halves = (closes * ranges / 2).stack()
+    bars = zip(closes.stack().items(), halves, strict=True)
+    return numbered((symbol, date, close, close + half, close - half, close, 1000) for ((date, symbol), close), half in bars)
+
+
 def at(date: dt.date, hour: int, minute: int = 0, second: float = 0) -> dt.datetime:
     return dt.datetime.combine(date, dt.time(), UTC) + dt.timedelta(hours=hour, minutes=minute, seconds=second)
 

@@ -48,6 +48,11 @@ class LinearModel:
         model = estimator.fit(training)
         return cls({"intercept": model.intercept} | dict(zip(features, model.coefficients.toArray(), strict=True)))
 
+    def centred_on_median(self, examples: DataFrame, features: Mapping[str, Column], label: Column) -> "LinearModel":
+        """The model shifted so that it is as often too high as too low, which minimises its absolute error."""
+        shift = examples.agg(F.percentile_approx(label - self.score(features), 0.5, 1000)).first()[0] or 0.0
+        return LinearModel({**self.coefficients, "intercept": self.coefficients["intercept"] + shift})
+
     def save(self, spark: SparkSession, path: str) -> None:
         table = _model_table(spark, path)
         table.replace(literal_rows(spark, self.coefficients.items(), table.schema).coalesce(1))
@@ -128,7 +133,8 @@ def range_forecast(days: DataFrame, model_path: str) -> DataFrame:
     surprise = clamp(F.log(F.col("actual_range") + _RANGE_FLOOR) - baseline, -2.0, 2.0)
     training, recent = _split(ranges, measures)
     estimator = LinearRegression(regParam=1e-3, solver="normal")
-    LinearModel.fit(estimator, training, features, surprise).save(days.sparkSession, model_path)
+    model = LinearModel.fit(estimator, training, features, surprise)
+    model.centred_on_median(training, features, surprise).save(days.sparkSession, model_path)
     correction = LinearModel.load(days.sparkSession, model_path).score(features)
     forecast = F.greatest(F.exp(baseline + correction) - _RANGE_FLOOR, F.lit(0.0))
     return recent.select("symbol", "date", "actual_range", "baseline_range", forecast.alias("forecast_range"))

@@ -5,7 +5,7 @@ import time
 from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickworks.session import literal_rows
@@ -14,6 +14,7 @@ from wickworks.sinks.parquet import Table
 log = logging.getLogger(__name__)
 
 _STEP_SCHEMA = "step string, row_count bigint, seconds double"
+METRICS_SCHEMA = f"run_started_at timestamp, {_STEP_SCHEMA}"
 
 
 class Step(NamedTuple):
@@ -37,11 +38,28 @@ class RunMetrics:
         self.steps.append(done)
         log.info("%s: %d rows in %.2f s", *done)
 
-    def append_to(self, spark: SparkSession, path: str) -> DataFrame:
+    def append_to(self, table: Table) -> DataFrame:
         """Append the steps and their ``total`` to the metrics table, and return this run's rows from it."""
         total = Step("total", sum(step.row_count for step in self.steps), time.perf_counter() - self._clock)
         started_at = F.timestamp_micros(F.lit(self._started_at))
-        table = Table(spark, path, f"run_started_at timestamp, {_STEP_SCHEMA}")
-        rows = literal_rows(spark, [*self.steps, total], _STEP_SCHEMA)
+        rows = literal_rows(table.spark, [*self.steps, total], _STEP_SCHEMA)
         table.append(rows.withColumn("run_started_at", started_at).coalesce(1))
         return table.read().where(F.col("run_started_at") == started_at).drop("run_started_at")
+
+
+def exposition_text(recorded: DataFrame) -> str:
+    """Each step's totals over the recorded runs, as a row counter and a time summary in Prometheus text."""
+    steps = (
+        recorded.groupBy("step")
+        .agg(F.sum("row_count").alias("rows"), F.sum("seconds").alias("seconds"), F.count("*").alias("runs"))
+        .orderBy("step")
+        .collect()
+    )
+    lines = [
+        "# TYPE wickworks_rows_total counter",
+        *[f'wickworks_rows_total{{step="{row.step}"}} {row.rows}' for row in steps],
+        "# TYPE wickworks_step_seconds summary",
+        *[f'wickworks_step_seconds_sum{{step="{row.step}"}} {row.seconds}' for row in steps],
+        *[f'wickworks_step_seconds_count{{step="{row.step}"}} {row.runs}' for row in steps],
+    ]
+    return "\n".join(lines) + "\n"

@@ -12,7 +12,7 @@ from wickworks.operators import candles
 from wickworks.operators.bars import known_symbols, stock_files
 from wickworks.operators.indicators import with_indicators
 from wickworks.operators.stock_list import new_stocks
-from wickworks.plans.metrics import RunMetrics
+from wickworks.plans.metrics import METRICS_SCHEMA, RunMetrics
 from wickworks.plans.results import DAY_KEY, RESULTS
 from wickworks.session import cached, literal_rows, materialize, output_folder, run_concurrently
 from wickworks.sinks.parquet import Partitioning, Table
@@ -39,6 +39,7 @@ class Warehouse:
         self.layout = layout
         self.stocks = Table(spark, f"{self.folder}/stocks", SCHEMAS["stocks"])
         self.deliveries = Table(spark, f"{self.folder}/deliveries", "delivery string")
+        self.metrics = Table(spark, f"{self.folder}/run_metrics", METRICS_SCHEMA)
         self.parts = Table(
             spark,
             f"{self.folder}/day_parts",
@@ -83,6 +84,11 @@ class Warehouse:
 
         run_concurrently(self.spark, lambda name: metrics.measure(name, write, name), RESULTS)
 
+    def numbered_on(self, lines: DataFrame) -> DataFrame:
+        """Lines that are numbered from 0, such as those of a new download, renumbered to follow the stored ones."""
+        highest = self.parts.read().agg(F.max(F.greatest("first_bar.row_id", "last_bar.row_id"))).first()[0]
+        return lines.withColumn("row_id", F.col("row_id") + (highest or 0) + 1)
+
     def merge_delivery(self, delivery: str, lines: DataFrame, stocks: DataFrame) -> bool:
         """Fold in a delivery and record it; return False, changing nothing, if it is already on record."""
         if not self.deliveries.read().where(F.col("delivery") == delivery).isEmpty():
