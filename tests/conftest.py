@@ -43,3 +43,9 @@ def empty(tmp_path_factory) -> str:
 def sample() -> str:
     """A lifelike market of about forty companies."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+
+
+@pytest.fixture(params=["awkward", "sample"])
+def data_dir(request) -> str:
+    """Each of the two markets that have rows."""
+    return request.getfixturevalue(request.param)

@@ -77,8 +77,10 @@ def minute_lines(spark: SparkSession, bars: Iterable[Sequence]) -> DataFrame:
 def archive_of(closes: pd.DataFrame, ranges: pd.DataFrame | float = 0.01) -> list[tuple]:
     """Archive rows for closes by date and symbol, with days whose range is that fraction of the close."""
     halves = (closes * ranges / 2).stack()
-    bars = zip(closes.stack().items(), halves, strict=True)
-    return numbered((symbol, date, close, close + half, close - half, close, 1000) for ((date, symbol), close), half in bars)
+    return numbered(
+        (symbol, date, close, close + half, close - half, close, 1000)
+        for ((date, symbol), close), half in zip(closes.stack().items(), halves, strict=True)
+    )
 
 
 def at(date: dt.date, hour: int, minute: int = 0, second: float = 0) -> dt.datetime:
@@ -102,6 +104,7 @@ def awkward_tables() -> dict[str, list[tuple]]:
     recent = weekdays(dt.date(2024, 1, 1), dt.date(2024, 3, 29))
     feed = _feed(chance, recent[-3:])
     sessions = [date for date in sorted({*archive, *recent}) if date.day != 17]
+    share_counts = [None, 0, -5, *[10**power for power in range(3, 9)]]
     return {
         "stocks": [
             (symbol, f"{symbol} Ltd.", industry, "EQ" if len(symbol) % 2 else "BE", f"code {symbol}")
@@ -116,7 +119,7 @@ def awkward_tables() -> dict[str, list[tuple]]:
         "daily_bars": numbered(_daily_bars(chance, archive)),
         "stock_list": numbered(_stock_list(chance)),
         "share_counts": numbered(
-            (symbol, chance.choice(archive[::40] + recent[::20]), chance.choice([None, 0, -5, *[10**k for k in range(3, 9)]]))
+            (symbol, chance.choice(archive[::40] + recent[::20]), chance.choice(share_counts))
             for symbol in TRADED[1:] * 7
         ),
         "corporate_actions": numbered(_corporate_actions(chance, archive)),
@@ -168,7 +171,8 @@ def _feed(chance: random.Random, dates: list[dt.date]) -> list[tuple]:
             for _ in range(250 if symbol == "HOT" else chance.choice([4, 60, 90])):
                 time = at(date, 0, chance.choice(minutes), chance.choice([0, 0.5, 20, 40]) if symbol == "HOT" else 0)
                 delay = dt.timedelta(seconds=chance.choice([61.25] * 12 + [-0.5, 0, 600, 600.000001, 170_000]))
-                messages.append((symbol, time, *_spoilt(chance, _bar(chance, 98 + time.hour % 3 * 2), 0.08), time + delay))
+                bar = _spoilt(chance, _bar(chance, 98 + time.hour % 3 * 2), 0.08)
+                messages.append((symbol, time, *bar, time + delay))
     chance.shuffle(messages)
     messages = numbered(messages)
     return sorted(messages + messages[::30] + messages[:1] * 200, key=lambda message: message[-1])
@@ -202,7 +206,8 @@ def _stock_list(chance: random.Random) -> list[tuple]:
             if chance.random() < 0.15 or edition == dt.date(2022, 1, 1):
                 cells[chance.randrange(5)] = chance.choice([None, ""])
             rows.append((edition, *cells))
-    return rows + [(edition, "Chain", "Mills", f"LINK{step // 2}", "EQ", f"link {(step + 1) // 2}") for step in range(15)]
+    chain = [(edition, "Chain", "Mills", f"LINK{step // 2}", "EQ", f"link {(step + 1) // 2}") for step in range(15)]
+    return rows + chain
 
 
 def _corporate_actions(chance: random.Random, dates: list[dt.date]) -> list[tuple]:

@@ -46,7 +46,8 @@ def test_peers_and_groups_do_not_depend_on_the_tiling(spark, awkward):
 def test_the_spanning_tree_is_the_greedy_one(spark, request, market, tiled):
     source = Market(spark, request.getfixturevalue(market))
     if tiled:
-        tree = correlations.correlation_spanning_tree(source.archive_days, source.stocks, block_size=3, edges_per_task=2)
+        limits = {"block_size": 3, "edges_per_task": 2}
+        tree = correlations.correlation_spanning_tree(source.archive_days, source.stocks, **limits)
     else:
         tree = correlation_spanning_tree(spark, source.data_dir)
     pairs = defined(source.data_dir, "stock_correlations").query("symbol < peer").set_index(["symbol", "peer"])
@@ -72,9 +73,7 @@ def test_long_and_merging_chains_are_followed_to_their_ends(spark):
     assert sorted(map(tuple, ends.collect())) == [(-2, -2, 0), (-1, 100, 3), *[(n, 100, 100 - n) for n in range(101)]]
 
 
-@pytest.mark.parametrize("market", ["awkward", "sample"])
-def test_a_small_market_is_searched_exhaustively(spark, request, market):
-    data_dir = request.getfixturevalue(market)
+def test_a_small_market_is_searched_exhaustively(spark, data_dir):
     found = {(pair.symbol_a, pair.symbol_b): pair.similarity for pair in similar_stock_pairs(spark, data_dir).collect()}
     assert found and found == pytest.approx(alike_pairs(data_dir), abs=1e-12)
 

@@ -9,10 +9,8 @@ from wickworks.plans.sql import FOLDER, definition
 DEFINED = [name for name in JOBS if (FOLDER / f"{name}.sql").exists()]
 
 
-@pytest.mark.parametrize("market", ["awkward", "sample"])
 @pytest.mark.parametrize("name", DEFINED)
-def test_job_matches_its_definition(spark, request, name, market):
-    data_dir = request.getfixturevalue(market)
+def test_job_matches_its_definition(spark, data_dir, name):
     expected = run_sql(data_dir, definition(name))
     assert len(expected), "the market gives this job nothing to find"
     assert_same_rows(JOBS[name](spark, data_dir), expected)

@@ -24,7 +24,13 @@ def indicator_days(spark, bars):
 
 
 def test_five_days_worked_by_hand(spark):
-    bars = [(10, 12, 9, 11, 100), (11, 13, 10, 12, 200), (0, 12, 9, 12, 50), (12, 12, 9, 10, None), (10, 10.1, 9, 9.1, 7)]
+    bars = [
+        (10, 12, 9, 11, 100),
+        (11, 13, 10, 12, 200),
+        (0, 12, 9, 12, 50),
+        (12, 12, 9, 10, None),
+        (10, 10.1, 9, 9.1, 7),
+    ]
     expected = {
         "prev_close": [np.nan, 11, 12, 12, 10],
         "absolute_change": [1, 1, 12, -2, -0.9],
@@ -78,8 +84,9 @@ def test_neither_other_symbols_nor_the_order_of_lines_matter(spark, awkward):
 
 @pytest.mark.parametrize("rows", [1, 9, 10, 11, 40, 57])
 def test_blocks_give_the_same_as_one_sliding_frame(spark, rows):
-    closes = [(f"S{day % 2}", START + dt.timedelta(day), day * 37 % 101 if day % 60 > 24 else None) for day in range(260)]
-    days = literal_rows(spark, closes, "symbol string, date date, close float")
+    closes = [day * 37 % 101 if day % 60 > 24 else None for day in range(260)]
+    dated = [(f"S{day % 2}", START + dt.timedelta(day), close) for day, close in enumerate(closes)]
+    days = literal_rows(spark, dated, "symbol string, date date, close float")
     blockwise = {
         "mean": rolling_mean("close", by_date(), rows),
         "earlier_low": F.array_min(F.array(*in_blocks(F.min("close").over, by_date(), rows, skip=2))),

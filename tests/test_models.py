@@ -15,11 +15,6 @@ from wickworks.plans import learning
 DATES = weekdays(dt.date(2022, 1, 3), dt.date(2023, 12, 29))
 
 
-@pytest.fixture(params=["awkward", "sample"])
-def data_dir(request):
-    return request.getfixturevalue(request.param)
-
-
 def by_symbol(values: np.ndarray) -> pd.DataFrame:
     return pd.DataFrame(values, DATES).add_prefix("S")
 
@@ -33,7 +28,8 @@ def scored_examples(data_dir: str) -> pd.DataFrame:
     days = defined(data_dir, "archive_days").sort_values(["symbol", "date"])
     high, low, close = (days[name].astype(float) for name in ("high", "low", "close"))
     previous, following = (close.groupby(days.symbol).shift(step) for step in (1, -1))
-    ranges = (np.maximum(high - low, np.maximum(abs(high - previous), abs(low - previous))) / previous).groupby(days.symbol)
+    true_range = np.maximum(high - low, np.maximum(abs(high - previous), abs(low - previous)))
+    ranges = (true_range / previous).groupby(days.symbol)
     days = days.assign(
         went_up=following > close,
         actual_range=ranges.shift(-1),
@@ -90,7 +86,8 @@ def test_garch_fits_are_consistent_and_beat_a_grid(spark, data_dir):
     closes = defined(data_dir, "archive_days").sort_values("date").groupby("symbol").close
     squares = {symbol: np.diff(np.log(own.astype(float))) ** 2 for symbol, own in closes}
     fits = learning.garch_volatility(spark, data_dir).collect()
-    assert sorted(fit.symbol for fit in fits) == [name for name, own in squares.items() if len(own) >= 100 and own.any()]
+    eligible = [symbol for symbol, own in squares.items() if len(own) >= 100 and own.any()]
+    assert sorted(fit.symbol for fit in fits) == eligible
     for fit in fits:
         own = squares[fit.symbol]
         assert fit.omega > 0 and min(fit.alpha, fit.beta) >= 0 and fit.alpha + fit.beta < 1
@@ -100,6 +97,10 @@ def test_garch_fits_are_consistent_and_beat_a_grid(spark, data_dir):
             assert fit.log_likelihood > garch_path(own, own.mean() * (1 - alpha - beta), alpha, beta)[0] - 1e-6
 
 
+def scatter(points: pd.DataFrame, groups: pd.Series) -> float:
+    return ((points - points.groupby(groups).transform("mean")) ** 2).values.sum()
+
+
 def test_clusters_are_settled_and_tighter_than_volatility_quartiles(spark, data_dir, tmp_path):
     days = defined(data_dir, "archive_days").sort_values("date").astype(dict.fromkeys(["high", "low", "close"], float))
     days = days.groupby("symbol").filter(lambda own: len(own) >= 61)
@@ -118,8 +119,7 @@ def test_clusters_are_settled_and_tighter_than_volatility_quartiles(spark, data_
     assert list(means.index) == [0, 1, 2, 3]
     assert list(((points.values[:, None] - means.values) ** 2).sum(axis=2).argmin(axis=1)) == list(members.cluster)
     quartiles = pd.qcut(traits.volatility.rank(method="first"), 4, labels=False)
-    found, naive = (((points - points.groupby(by).transform("mean")) ** 2).values.sum() for by in (members.cluster, quartiles))
-    assert found <= naive
+    assert scatter(points, members.cluster) <= scatter(points, quartiles)
     centres = pd.read_parquet(tmp_path / "cluster_centres").set_index("cluster").sort_index()
     np.testing.assert_allclose(centres, traits.groupby(members.cluster).mean(), atol=1e-9)
 
@@ -145,8 +145,9 @@ def test_industries_are_recovered_for_unlabelled_and_mislabelled_stocks(spark, t
     labels |= {"S3": "Sector 2", "S4": "Its own"}
     stocks = [(symbol, symbol, industry, "EQ", symbol) for symbol, industry in labels.items()]
     data_dir = write_market(tmp_path, daily_bars=archive_of(closes), stocks=stocks)
-    predictions = {symbol: (label, predicted) for symbol, label, predicted in learning.infer_missing_industry(spark, data_dir).collect()}
-    assert predictions == {symbol: (labels.get(symbol), right) for symbol, right in (truth | {"FLAT": "Sector 2"}).items()}
+    commonest_label = "Sector 2"
+    expected = [(symbol, labels.get(symbol), right) for symbol, right in (truth | {"FLAT": commonest_label}).items()]
+    assert sorted(map(tuple, learning.infer_missing_industry(spark, data_dir).collect())) == sorted(expected)
 
 
 def test_hidden_regimes_are_recovered(spark, tmp_path):

@@ -21,9 +21,7 @@ def redistributed(caps: pd.Series) -> pd.Series:
     return weights
 
 
-@pytest.mark.parametrize("market", ["awkward", "sample"])
-def test_capped_weights_equal_repeated_redistribution(spark, request, market):
-    data_dir = request.getfixturevalue(market)
+def test_capped_weights_equal_repeated_redistribution(spark, data_dir):
     caps = defined(data_dir, "sector_market_cap").dropna(subset="market_cap").set_index(["symbol", "date"]).sort_index()
     sectors = caps.groupby(["industry", "date"]).market_cap
     weights = capped_sector_weights(spark, data_dir).toPandas().set_index(["symbol", "date"]).sort_index()
@@ -41,9 +39,7 @@ def test_a_sector_spread_over_many_pieces_is_capped_as_a_whole(spark):
     assert weights == pytest.approx(redistributed(caps).to_dict(), rel=1e-9, abs=0)
 
 
-@pytest.mark.parametrize("market", ["awkward", "sample"])
-def test_every_sector_contributes_the_same_risk(spark, request, market):
-    data_dir = request.getfixturevalue(market)
+def test_every_sector_contributes_the_same_risk(spark, data_dir):
     returns = defined(data_dir, "sector_returns")
     allocations = sector_risk_parity(spark, data_dir).toPandas().set_index(["year", "industry"]).sort_index()
     for year, rows in returns.groupby([date.year for date in returns.date]):

@@ -23,8 +23,8 @@ def list_lines(spark, keys):
 
 
 def test_a_skipped_or_incomplete_line_blocks_nothing(spark):
-    lines = list_lines(spark, [("A", ""), (None, "1"), ("A", "1"), ("A", "2"), ("B", "2"), ("C", "code OLD"), ("C", "3")])
-    inserted = stock_list.new_stocks(lines, stock_table(spark, "OLD"))
+    keys = [("A", ""), (None, "1"), ("A", "1"), ("A", "2"), ("B", "2"), ("C", "code OLD"), ("C", "3")]
+    inserted = stock_list.new_stocks(list_lines(spark, keys), stock_table(spark, "OLD"))
     assert dict(inserted.select("symbol", "isin_code").collect()) == {"A": "1", "B": "2", "C": "3"}
 
 
@@ -39,9 +39,8 @@ def test_tangled_lines_load_as_if_one_by_one(spark, lines_per_task):
     assert_same_rows(inserted, inserted_one_by_one(lines.toArrow(), stocks.toArrow()))
 
 
-@pytest.mark.parametrize("market", ["awkward", "sample"])
-def test_whole_lists_load_as_if_one_by_one(spark, request, market):
-    source = Market(spark, request.getfixturevalue(market))
+def test_whole_lists_load_as_if_one_by_one(spark, data_dir):
+    source = Market(spark, data_dir)
     tables = [pq.read_table(f"{source.data_dir}/{name}.parquet") for name in ("stock_list", "stocks")]
     assert_same_rows(stock_list.new_stocks(source.table("stock_list"), source.stocks), inserted_one_by_one(*tables))
 

@@ -4,6 +4,7 @@ import datetime as dt
 import math
 from functools import partial
 
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
@@ -12,9 +13,9 @@ from tests.markets import arrow_table, at, awkward_tables, stock_table
 from wickworks.plans.inputs import Market
 from wickworks.plans.sql import definition
 from wickworks.session import literal_rows
-from wickworks.sources.tables import stream_table
 from wickworks.streaming.alerts import BandAlerts, PriceJumps
 from wickworks.streaming.bars import BarUpsert, LiveDailySummary, SectorTurnover
+from wickworks.streaming.charts import LiveCandles, LiveMacd
 from wickworks.streaming.indicators import IndicatorRefresh
 from wickworks.streaming.monitoring import FeedHealth, TradingSpells
 
@@ -42,14 +43,14 @@ def play(spark, tmp_path):
         landing.mkdir()
         for number, batch in enumerate(batches):
             pq.write_table(arrow_table(table, batch), landing / f"{number}.parquet")
-            new_job().start(stream_table(spark, str(landing), table)).awaitTermination()
+            new_job().follow(str(landing)).awaitTermination()
         # Without its commit record, the last batch looks as if the job had died just after writing it.
         commits = tmp_path / "job" / "progress" / "commits"
         last = max(int(record.name) for record in commits.glob("[0-9]*"))
         for name in (f"{last}", f".{last}.crc"):
             (commits / name).unlink()
         job = new_job()
-        replay = job.start(stream_table(spark, str(landing), table))
+        replay = job.follow(str(landing))
         replay.awaitTermination()
         assert replay.recentProgress[0].batchId == last
         return job
@@ -67,9 +68,10 @@ def test_the_highest_message_is_the_bar_whenever_it_arrives(spark, play):
 
 
 def test_a_corrected_bar_leaves_no_trace_in_the_day(spark, play):
+    redelivered = message(2, 6, close=110.0)
     batches = [
-        [message(1, 5, close=999.0), message(2, 6, close=110.0), message(3, MIDNIGHT), message(4, 5, symbol="GHOST")],
-        [message(5, 5, close=90.0, volume=-1), message(6, MIDNIGHT, close=0.0), message(7, 4), message(2, 6, close=110.0)],
+        [message(1, 5, close=999.0), redelivered, message(3, MIDNIGHT), message(4, 5, symbol="GHOST")],
+        [message(5, 5, close=90.0, volume=-1), message(6, MIDNIGHT, close=0.0), message(7, 4), redelivered],
     ]
     days = play(LiveDailySummary, batches, stock_table(spark, "A")).result()
     assert values(days, "*") == [("A", MONDAY, 100, 110, 90, 110, 20, 3, 10, 0.1)]
@@ -97,7 +99,8 @@ def test_band_alerts_use_the_last_bands_before_the_date(spark, play):
         [message(1, 9, close=102.0), message(2, 1, close=101.0), message(3, MIDNIGHT, close=500.0)],
         [message(1, 9, close=102.0), message(4, 8, close=103.0), message(5, 8, close=98.0), message(6, 0, symbol="B")],
     ]
-    alerts = values(play(BandAlerts, batches, bands).result(), "side", "message_count", "first_close", "band", "band_date")
+    job = play(BandAlerts, batches, bands)
+    alerts = values(job.result(), "side", "message_count", "first_close", "band", "band_date")
     assert alerts == [("above", 2, 103, 101, friday), ("below", 1, 98, 99, friday)]
 
 
@@ -134,3 +137,27 @@ def test_refreshed_indicators_equal_the_batch_results(spark, awkward, play):
     batches = [lines[len(lines) // 2 :], [], lines[: len(lines) // 2]]
     job = play(IndicatorRefresh, batches, Market(spark, awkward).stocks, table="minute_lines")
     assert_same_rows(job.result(), run_sql(awkward, definition("all_indicators")).drop_columns("true_range"))
+
+
+def test_a_candle_takes_timely_corrections_and_is_written_once_the_watermark_passes(play):
+    from_the_future, too_late = message(4, 900, delay=-50_000), message(7, 2, close=1.0, delay=601)
+    batches = [
+        [message(1, 0, close=999.0), message(2, 4, close=101.0), message(3, 7), from_the_future],
+        [message(5, 0, close=99.0, delay=540), message(2, 4, close=101.0), message(6, 3, close=math.nan, delay=420)],
+        [too_late, message(8, 15)],
+    ]
+    assert values(play(LiveCandles, batches).result(), "*") == [("A", time(0), 99, 101, 99, 101, 20, 2)]
+
+
+def test_live_macd_carries_its_averages_over_a_restart(spark, tmp_path):
+    closes = pd.Series([100.0 + step * 7 % 11 for step in range(40)])
+    messages = [message(step, 5 * step, close) for step, close in closes.items()]
+    candles, macd = LiveCandles(spark), LiveMacd(spark)
+    for number, batch in enumerate([messages[:15], messages[15:]]):
+        pq.write_table(arrow_table("bar_feed", batch), tmp_path / f"{number}.parquet")
+        candles.follow(str(tmp_path)).awaitTermination()
+        macd.follow(candles.table.path).awaitTermination()
+    fast, slow = (closes[:-3].ewm(span=span, adjust=False).mean() for span in (12, 26))
+    lines = macd.result().orderBy("candle_start").toPandas()
+    assert list(lines.macd) == pytest.approx(list(fast - slow))
+    assert list(lines.macd_signal) == pytest.approx(list((fast - slow).ewm(span=9, adjust=False).mean()))

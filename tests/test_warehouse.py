@@ -48,7 +48,8 @@ def test_a_full_run_covers_newly_listed_stocks_and_can_be_repeated(spark, awkwar
         "ingest_minute_bars": len(run_sql(loaded, definition("minute_bars"))),
         **dict.fromkeys(RESULTS, len(expected)),
     }
-    assert sorted((step.step, step.row_count) for step in steps) == sorted({**counts, "total": sum(counts.values())}.items())
+    counts["total"] = sum(counts.values())
+    assert sorted((step.step, step.row_count) for step in steps) == sorted(counts.items())
     assert all(step.seconds > 0 for step in steps)
     assert warehouse.metrics.read().count() == 2 * len(steps)
 

@@ -64,8 +64,8 @@ def job_command(spark: SparkSession, options: Options) -> None:
 def stream_command(spark: SparkSession, options: Options) -> None:
     """Run one streaming job on a landing folder of Parquet files, carrying on from its stored progress."""
     warehouse = _existing_warehouse(spark, options)
-    output_dir = f"{warehouse.folder}/live/{options.name}"
-    STREAMS[options.name].start(warehouse, options.landing, output_dir, options.interval).awaitTermination()
+    job = STREAMS[options.name].create(warehouse, f"{warehouse.folder}/live/{options.name}")
+    job.follow(options.landing, options.interval).awaitTermination()
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -22,7 +22,9 @@ def parse_number(cell: Column) -> Column:
     """
     usual = cell.between("1", ":") & F.substring(cell, -1, 1).between("0", "9") & ~cell.contains(",")
     number = F.when(usual | cell.rlike(_DECIMAL), cell.try_cast("float"))
-    return F.nullif(F.nullif(number, F.lit(math.inf)), F.lit(-math.inf))
+    # Modulo infinity, a finite number is itself and an overflow is NaN. A comparison would name the number
+    # twice, and Spark would then parse it even for the lines that a later filter or join drops.
+    return F.nanvl(number % F.lit(math.inf).cast("float"), F.lit(None).cast("float"))
 
 
 def parse_instant(cell: Column) -> Column:

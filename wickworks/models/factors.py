@@ -42,7 +42,8 @@ def return_factors(days: DataFrame, count: int = 3) -> tuple[DataFrame, DataFram
     values = [
         (int(dates[row]), factor + 1, value, shares[factor]) for (row, factor), value in np.ndenumerate(directions)
     ]
-    factors = literal_rows(days.sparkSession, values, "date int, factor int, factor_value double, explained_share double")
+    schema = "date int, factor int, factor_value double, explained_share double"
+    factors = literal_rows(days.sparkSession, values, schema)
     loadings = series.select("symbol", F.posexplode_outer(project("points")).alias("factor", "loading"))
     return factors.withColumn("date", F.date_from_unix_date("date")), loadings.withColumn("factor", F.col("factor") + 1)
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from wickworks.functions.statistics import pearson
 from wickworks.operators.bars import daily_returns
+from wickworks.operators.joins import broadcast_if_small
 from wickworks.operators.tiles import collect_series
 from wickworks.session import materialize
 
@@ -30,7 +31,7 @@ def infer_industries(days: DataFrame, stocks: DataFrame, min_returns: int = 60)
     correlation = pearson(F.covar_pop("value", "peers"), F.var_pop("value"), F.var_pop("peers"))
     closest = (
         series.select("symbol", "industry", F.inline("points"))
-        .join(sector_days, "step")
+        .join(broadcast_if_small(sector_days), "step")
         .withColumn("peers", peers)
         .where(F.col("peers").isNotNull())
         .groupBy("symbol", "candidate")

@@ -95,3 +95,10 @@ def daily_returns(days: DataFrame) -> DataFrame:
     return days.select("symbol", "date", daily_return.alias("daily_return")).where(
         F.col("daily_return").isNotNull()
     )
+
+
+def with_market_return(returns: DataFrame) -> DataFrame:
+    """Add ``market_return``, the plain mean of all symbols' returns on the date."""
+    market = returns.groupBy("date").agg(F.avg("daily_return").alias("market_return"))
+    # The market series has one row per date.
+    return returns.join(F.broadcast(market), "date")

@@ -5,6 +5,7 @@ bar. Parts of one period can therefore be merged in any order, which is how late
 into stored days and how long candles are made from short ones.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -80,17 +81,36 @@ def daily_summary(lines: DataFrame, stocks: DataFrame) -> DataFrame:
     return summarize_days(day_parts(lines, stocks)).select(*SUMMARY_COLUMNS, "industry")
 
 
+def candle_measures(order: str) -> list[Column]:
+    """The aggregates that make one candle of shorter ones, which ``order`` ranks without ties."""
+    return [
+        F.min_by("open", order).alias("open"),
+        F.max("high").alias("high"),
+        F.min("low").alias("low"),
+        F.max_by("close", order).alias("close"),
+        F.sum("volume").alias("volume"),
+    ]
+
+
 def intraday_candles(bars: DataFrame, widths: Sequence[int] = (5, 15, 60)) -> DataFrame:
     """Candles of several widths in minutes, each a multiple of the narrowest, from one pass over the bars."""
     narrowest = min(widths)
     if any(width % narrowest for width in widths):
         raise ValueError(f"every width must be a multiple of the narrowest, got {list(widths)}")
-    start = interval_start("datetime", narrowest * MINUTE, USUAL_OPENING)
-    parts = roll_up(bars, ["symbol", start.alias("part_start")])
-    parts = parts.withColumn("width_minutes", F.explode(F.lit(sorted(set(widths)))))
-    start = interval_start("part_start", F.col("width_minutes") * MINUTE, USUAL_OPENING)
-    candles = as_candles(merge_parts(parts, ["symbol", "width_minutes", start.alias("candle_start")]))
-    return candles.select("symbol", "width_minutes", "candle_start", *OHLCV, "bar_count")
+
+    def start(instant: str, minutes: Column | int) -> Column:
+        return interval_start(instant, minutes * MINUTE, USUAL_OPENING)
+
+    narrow = as_candles(roll_up(bars, ["symbol", start("datetime", narrowest).alias("narrow_start")]))
+    # No candle crosses a span, so the narrow ones are shuffled once and only then copied for each width.
+    return (
+        narrow.withColumn("span", start("narrow_start", math.lcm(*widths)))
+        .repartition("symbol", "span")
+        .withColumn("width_minutes", F.explode(F.lit(sorted(set(widths)))))
+        .groupBy("symbol", "span", "width_minutes", start("narrow_start", F.col("width_minutes")).alias("candle_start"))
+        .agg(*candle_measures("narrow_start"), F.sum("bar_count").alias("bar_count"))
+        .drop("span")
+    )
 
 
 def period_bars(days: DataFrame, grains: Sequence[str] = ("week", "month", "quarter", "year")) -> DataFrame:
@@ -100,14 +120,7 @@ def period_bars(days: DataFrame, grains: Sequence[str] = ("week", "month", "quar
         days.repartition("symbol")
         .select("*", each_period("date", grains))
         .groupBy("symbol", "grain", "period_start")
-        .agg(
-            F.min_by("open", "date").alias("open"),
-            F.max("high").alias("high"),
-            F.min("low").alias("low"),
-            F.max_by("close", "date").alias("close"),
-            F.sum("volume").alias("volume"),
-            F.count("*").cast("int").alias("day_count"),
-        )
+        .agg(*candle_measures("date"), F.count("*").cast("int").alias("day_count"))
     )
     prev_close = F.lag("close").over(Window.partitionBy("symbol", "grain").orderBy("period_start"))
     return bars.withColumns({"prev_close": prev_close, "percentage_change": bar_changes()["percentage_change"]})

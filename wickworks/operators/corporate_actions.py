@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wickworks.functions.prices import PRICES, finite_positive
-from wickworks.functions.windows import preceding
-from wickworks.operators.bars import latest_versions
+from wickworks.functions.prices import OHLCV, PRICES, as_double, finite_positive
+from wickworks.functions.windows import by_date, preceding, so_far
+from wickworks.operators.bars import daily_returns, latest_versions, with_market_return, with_prev_close
 from wickworks.operators.graphs import follow_to_end
 from wickworks.operators.joins import as_of_join
 from wickworks.session import materialize
@@ -78,3 +78,79 @@ def symbol_lineage(actions: DataFrame) -> DataFrame:
     return renames.join(chains, ["new_symbol", "ex_date"]).select(
         "symbol", "ex_date", "new_symbol", "current_symbol", "last_ex_date", "rename_count"
     )
+
+
+def company_history(days: DataFrame, actions: DataFrame) -> DataFrame:
+    """The days under each company's current ``symbol``, with the one it ``traded_as`` and ``prev_close``.
+
+    Where chains of renames merge and several symbols traded on one date, the one fewest renames away counts.
+    """
+    renames = symbol_lineage(actions).select("symbol", "ex_date", "current_symbol", "rename_count")
+    claim = F.struct(F.zeroifnull("rename_count").alias("renames"), F.col("symbol").alias("traded_as"), *OHLCV)
+    return with_prev_close(
+        as_of_join(days, renames, "symbol", "date", "ex_date", strict=True, forward=True)
+        .groupBy(F.coalesce("current_symbol", "symbol").alias("symbol"), "date")
+        .agg(F.min(claim).alias("day"))
+        .select("symbol", "date", "day.*")
+        .drop("renames")
+    )
+
+
+def audit_splits(days: DataFrame, actions: DataFrame, leeway: float = 1.25, jump: float = 1.8) -> DataFrame:
+    """Announced split ratios beside the ratio that the overnight move implies, with a ``status``.
+
+    A split is ``confirmed`` if the two agree within a factor of ``leeway``, and else ``contradicted``. A
+    move by a factor of ``jump`` or more without a split is ``unannounced``.
+    """
+    splits = splits_and_dividends(actions).where(F.col("ratio").isNotNull()).drop("amount")
+    is_day = F.col("close").isNotNull()
+    # Going back in time, each split follows the first day on which it had effect.
+    backwards = so_far(Window.partitionBy("symbol").orderBy(F.desc("date"), is_day.desc()))
+    implied, announced = F.col("implied_ratio"), F.col("announced_ratio")
+    status = (
+        F.when((implied / announced).between(1 / leeway, leeway), "confirmed")
+        .when(announced.isNotNull(), "contradicted")
+        .when((implied >= jump) | (implied <= 1 / jump), "unannounced")
+    )
+    return (
+        days.unionByName(splits, allowMissingColumns=True)
+        .withColumn("date", F.min(F.when(is_day, F.col("date"))).over(backwards))
+        .groupBy("symbol", "date")
+        .agg(F.product("ratio").alias("announced_ratio"), F.max("open").alias("open"), F.max("close").alias("close"))
+        .withColumn("implied_ratio", F.lag(as_double("close")).over(by_date()) / F.col("open"))
+        .select("symbol", "date", announced, implied, status.alias("status"))
+        .dropna(subset=["implied_ratio", "status"])
+    )
+
+
+def event_study(days: DataFrame, actions: DataFrame, reach: int = 5, max_wait_days: int = 7) -> DataFrame:
+    """Per kind of action and day around its ex-date: the mean adjusted return in excess of the market's.
+
+    Day 0 is the symbol's first day with a return from the ex-date on, if that comes within ``max_wait_days``.
+    """
+    returns = materialize(daily_returns(adjusted_prices(days, actions).withColumn("close", F.col("adjusted_close"))))
+    excess = with_market_return(returns).withColumn("excess", F.col("daily_return") - F.col("market_return"))
+    around = F.array(*[F.lead("excess", offset).over(by_date()) for offset in range(-reach, reach + 1)])
+    announced = actions.select("symbol", "kind", "ex_date").distinct()
+    ex_days = as_of_join(
+        announced.drop("kind").distinct(),
+        excess.select("symbol", "date", around.alias("around")),
+        "symbol",
+        "ex_date",
+        "date",
+        forward=True,
+    )
+    cumulative = F.sum("mean_excess").over(so_far(Window.partitionBy("kind").orderBy("day_offset")))
+    return (
+        ex_days.where(F.datediff("date", "ex_date") <= max_wait_days)
+        .join(announced, ["symbol", "ex_date"])
+        .select("kind", F.posexplode("around").alias("position", "excess"))
+        .where(F.col("excess").isNotNull())
+        .groupBy("kind", (F.col("position") - reach).alias("day_offset"))
+        .agg(
+            F.count("*").alias("event_count"),
+            F.avg("excess").alias("mean_excess"),
+            (F.stddev_samp("excess") / F.sqrt(F.count("*"))).alias("standard_error"),
+        )
+        .withColumn("cumulative_excess", cumulative)
+    )

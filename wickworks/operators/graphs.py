@@ -82,7 +82,9 @@ def _hook_best_edges(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
         .agg(F.min_by(F.struct(*edges.columns), "rank").alias("edge"))
     )
     # An edge that is the best of both its ends is the one cycle of its tree; the lesser end becomes the root.
-    chosen = materialize(best.groupBy("edge.rank").agg(F.first("edge").alias("edge"), F.collect_list("node").alias("nodes")))
+    chosen = materialize(
+        best.groupBy("edge.rank").agg(F.first("edge").alias("edge"), F.collect_list("node").alias("nodes"))
+    )
     node, u, v = F.col("node"), F.col("edge.u"), F.col("edge.v")
     is_root = (F.size("nodes") == 2) & (node == F.least(u, v))
     links = chosen.withColumn("node", F.explode("nodes")).select(

@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wickworks.functions.clock import MINUTE, interval_start, seconds_between, shifted
-from wickworks.functions.prices import as_double, signed_volume, simple_return
+from wickworks.functions.prices import as_double, signed_volume, simple_return, turnover
+from wickworks.functions.windows import so_far
 from wickworks.operators.indicators import INDICATOR_COLUMNS, LOOKBACK, with_indicators
 from wickworks.operators.ordered import SplitSeries, running_max, running_min, running_sum
 from wickworks.session import materialize
@@ -31,18 +32,16 @@ def intraday_indicators(bars: DataFrame, pieces: int | None = None) -> DataFrame
 
     needed = bars.select("symbol", "datetime", "high", "low", "close", "volume")
     series = SplitSeries(needed, ["symbol"], ["datetime"], pieces)
-    trailing = series.sliding(trailing_indicators, before=LOOKBACK)
-    return series.running(trailing, obv=running_sum(signed_volume())).select(
-        "symbol", "datetime", "close", "prev_close", *INDICATOR_COLUMNS
-    )
+    calculated = series.sliding(trailing_indicators, before=LOOKBACK, obv=running_sum(signed_volume()))
+    return calculated.select("symbol", "datetime", "close", "prev_close", *INDICATOR_COLUMNS)
 
 
 def session_vwap(bars: DataFrame, pieces: int | None = None) -> DataFrame:
     """At every bar: the date's volume, volume-weighted typical price, high and low so far."""
     typical_price = (as_double("high") + as_double("low") + as_double("close")) / 3
     value = (typical_price * F.col("volume")).alias("value")
-    series = SplitSeries(bars.select(*SYMBOL_DAY, "datetime", "high", "low", "volume", value), SYMBOL_DAY, ["datetime"], pieces)
-    running = series.running(
+    needed = bars.select(*SYMBOL_DAY, "datetime", "high", "low", "volume", value)
+    running = SplitSeries(needed, SYMBOL_DAY, ["datetime"], pieces).running(
         cumulative_volume=running_sum("volume"),
         cumulative_value=running_sum("value"),
         day_high=running_max("high"),
@@ -67,15 +66,16 @@ def minute_grid(session_bars: DataFrame) -> DataFrame:
         "first": F.when(F.row_number().over(in_order) == 1, 0).otherwise(F.col("traded_minute")).cast("long"),
         "last": F.coalesce(F.lead("traded_minute").over(in_order), session_minutes) - 1,
     }
-    minute, traded_minute = F.col("minute"), F.col("traded_minute")
+    minute = F.col("minute")
+    has_bars, has_price = minute == F.col("traded_minute"), minute >= F.col("traded_minute")
     return (
         traded.withColumns(reach)
         .withColumn("minute", F.explode(F.sequence("first", "last")))
         .select(
             *SYMBOL_DAY,
             shifted("opens_at", minute * MINUTE).alias("minute_start"),
-            *[F.when(minute == traded_minute, F.col(name)).otherwise(0).alias(name) for name in ("bar_count", "volume")],
-            *[F.when(minute >= traded_minute, F.col(name)).alias(name) for name in ("close", "price_time")],
+            *[F.when(has_bars, F.col(name)).otherwise(0).alias(name) for name in ("bar_count", "volume")],
+            *[F.when(has_price, F.col(name)).alias(name) for name in ("close", "price_time")],
         )
     )
 
@@ -142,7 +142,10 @@ def opening_range_breakouts(session_bars: DataFrame, opening_minutes: int = 30)
         minutes.withColumns(opening_range)
         .where(F.col("range_high").isNotNull())
         .groupBy(*SYMBOL_DAY, *opening_range)
-        .agg(F.min(F.when(breaks_out, F.col("minute"))).alias("minute"), F.max_by("close", "minute").alias("last_close"))
+        .agg(
+            F.min(F.when(breaks_out, F.col("minute"))).alias("minute"),
+            F.max_by("close", "minute").alias("last_close"),
+        )
     )
     outside_at = F.when(F.expr("close > range_high or close < range_low"), F.col("datetime"))
     breakouts = (
@@ -158,3 +161,33 @@ def opening_range_breakouts(session_bars: DataFrame, opening_minutes: int = 30)
         direction.alias("direction"),
         simple_return("last_close", "close").alias("return_to_close"),
     )
+
+
+def volume_at_price(bars: DataFrame, level_width: float = 0.002, tail: float = 0.15) -> DataFrame:
+    """Where each day's shares changed hands: the mean price of its busiest level, and its value area.
+
+    Closes are grouped into levels about ``level_width`` apart, as a fraction of the price. The value area
+    is what remains when up to ``tail`` of the volume is cut off, in whole levels, at either end.
+    """
+    levels = (
+        bars.where((F.col("close") > 0) & (F.col("volume") > 0))
+        .groupBy(*SYMBOL_DAY, F.floor(F.log("close") / level_width).alias("level"))
+        .agg(
+            F.sum("volume").alias("volume"),
+            F.sum(turnover()).alias("turnover"),
+            F.min("close").alias("lowest"),
+            F.max("close").alias("highest"),
+        )
+    )
+    day, volume = Window.partitionBy(*SYMBOL_DAY), F.col("volume")
+    share_up_to = F.sum(volume).over(so_far(day.orderBy("level"))) / F.sum(volume).over(day)
+    return (
+        levels.withColumn("share_up_to", share_up_to)
+        .groupBy(*SYMBOL_DAY)
+        .agg(
+            F.sum(volume).alias("volume"),
+            F.max_by(F.col("turnover") / volume, F.struct(volume, "level")).alias("busiest_price"),
+            F.min(F.when(F.col("share_up_to") > tail, F.col("lowest"))).alias("value_low"),
+            F.min(F.when(F.col("share_up_to") >= 1 - tail, F.col("highest"))).alias("value_high"),
+        )
+    )

@@ -5,7 +5,7 @@ bars. Here Spark's range partitioner cuts the sorted rows into pieces of similar
 by piece, and only what crosses a cut is passed on: a few border rows, or one subtotal.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -14,11 +14,10 @@ from pyspark.sql import functions as F
 
 from wickworks.functions.windows import preceding, so_far
 from wickworks.operators.joins import broadcast_if_small
-from wickworks.session import materialize
+from wickworks.session import materialize, materialize_measuring
 
 PIECE = "_piece"
 _BORROWED = "_borrowed"
-_PIECES_PER_PARTITION = 3
 
 
 @dataclass(frozen=True)
@@ -50,50 +49,58 @@ def running_min(value: Column | str) -> Running:
 class SplitSeries:
     """The rows of each key, in an order without ties, cut into pieces. Keys must not be null.
 
-    ``pieces`` defaults to a few per shuffle partition, so that a long series spreads evenly over them.
+    ``pieces`` defaults to Spark's own choice of the number of shuffle partitions.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], pieces: int | None = None):
         self.keys = list(keys)
         self.order = list(order)
-        pieces = pieces or _PIECES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        ranged = rows.repartitionByRange(pieces, *keys, *order)
+        self._piece_keys = [*keys, PIECE]
+        ranged = rows.repartitionByRange(*([pieces] if pieces else []), *keys, *order)
         # The cuts come from a sample, so they are fixed here for everything that reads the pieces.
-        self.rows = materialize(ranged.withColumn(PIECE, F.spark_partition_id()))
+        self.rows, last_piece = materialize_measuring(ranged.withColumn(PIECE, F.spark_partition_id()), F.max(PIECE))
+        self.pieces = (last_piece or 0) + 1
 
     @property
     def window(self) -> WindowSpec:
-        return Window.partitionBy(*self.keys, PIECE).orderBy(*self.order)
+        return Window.partitionBy(*self._piece_keys).orderBy(*self.order)
 
     def sliding(
-        self, calculate: Callable[[DataFrame, WindowSpec], DataFrame], before: int = 0, after: int = 0
+        self, calculate: Callable[[DataFrame, WindowSpec], DataFrame], before: int, after: int = 0, **totals: Running
     ) -> DataFrame:
-        """Apply ``calculate(rows, window)``, whose frames reach at most so many rows back and ahead."""
-        padded = self.rows.withColumn(_BORROWED, F.lit(False))
-        if before:
-            padded = padded.unionByName(self._border(before, F.desc, (1, before)))
-        if after:
-            padded = padded.unionByName(self._border(after, F.asc, (-after, -1)))
-        return calculate(padded, self.window).where(~F.col(_BORROWED)).drop(_BORROWED)
-
-    def running(self, rows: DataFrame | None = None, **totals: Running) -> DataFrame:
-        """Add running aggregates over the whole series, to its rows or to a result of :meth:`sliding`."""
-        piece_keys = [*self.keys, PIECE]
-        if rows is None:
-            rows = contributing = self.rows
-        else:
-            # Spark pushes this join below the sliding windows, so only the cut series are computed twice.
-            contributing = rows.join(F.broadcast(self._cut_pieces), piece_keys, "left_semi")
-        subtotals = contributing.groupBy(*piece_keys).agg(
+        """Apply ``calculate(rows, window)``, whose frames reach at most so many rows back and ahead.
+
+        Any ``totals`` are then added as by :meth:`running`, and may use the calculated columns.
+        """
+        borders = self._border(before, F.desc, (1, before))
+        borders = materialize(borders.unionByName(self._border(after, F.asc, (-after, -1))) if after else borders)
+
+        def slide(rows: DataFrame) -> DataFrame:
+            padded = self._by_piece(rows.withColumn(_BORROWED, F.lit(False)).unionByName(borders))
+            return calculate(padded, self.window).where(~F.col(_BORROWED)).drop(_BORROWED)
+
+        return self._with_totals(slide(self.rows), slide(self._cut_rows), totals) if totals else slide(self.rows)
+
+    def running(self, **totals: Running) -> DataFrame:
+        """Add running aggregates over each whole series."""
+        return self._with_totals(self._by_piece(self.rows), self.rows, totals)
+
+    def _by_piece(self, rows: DataFrame) -> DataFrame:
+        """One piece for each task; hashing would give some tasks several."""
+        return rows.repartitionById(self.pieces, F.col(PIECE))
+
+    def _with_totals(self, rows: DataFrame, contributing: DataFrame, totals: Mapping[str, Running]) -> DataFrame:
+        """``contributing`` holds at least those of the rows whose series is cut."""
+        subtotals = contributing.groupBy(*self._piece_keys).agg(
             *[total.aggregate(total.value).alias(name) for name, total in totals.items()]
         )
         earlier = preceding(self._piece_order)
         carried = subtotals.select(
-            *piece_keys,
+            *self._piece_keys,
             *[total.aggregate(name).over(earlier).alias(f"_carried_{name}") for name, total in totals.items()],
         ).dropna()
         # A piece continues at most one series, so there are no more carried rows than pieces.
-        joined = rows.join(F.broadcast(carried), piece_keys, "left")
+        joined = rows.join(F.broadcast(carried), self._piece_keys, "left")
         own = so_far(self.window)
         results = {
             name: total.combine(total.aggregate(total.value).over(own), F.col(f"_carried_{name}"))
@@ -108,10 +115,14 @@ class SplitSeries:
     @cached_property
     def _cut_pieces(self) -> DataFrame:
         """The pieces of the series that have more than one: at most two rows for each cut."""
-        pieces = self.rows.select(*self.keys, PIECE).distinct()
+        pieces = self.rows.select(*self._piece_keys).distinct()
         counted = pieces.withColumn("_pieces", F.count("*").over(Window.partitionBy(*self.keys)))
         return materialize(counted.where(F.col("_pieces") > 1).drop("_pieces"))
 
+    @property
+    def _cut_rows(self) -> DataFrame:
+        return self.rows.join(F.broadcast(self._cut_pieces), self._piece_keys, "left_semi")
+
     def _border(self, count: int, direction: Callable[[str], Column], reach: tuple[int, int]) -> DataFrame:
         """Copies of each piece's outermost rows for its neighbours.
 
@@ -119,13 +130,11 @@ class SplitSeries:
         """
         neighbours = F.collect_list(PIECE).over(self._piece_order.rowsBetween(*reach))
         lenders = self._cut_pieces.withColumn("_neighbours", neighbours)
-        piece_keys = [*self.keys, PIECE]
-        outermost_first = Window.partitionBy(*piece_keys).orderBy(*map(direction, self.order))
+        outermost_first = Window.partitionBy(*self._piece_keys).orderBy(*map(direction, self.order))
         border = (
-            self.rows.join(F.broadcast(self._cut_pieces), piece_keys, "left_semi")
-            .withColumn("_depth", F.row_number().over(outermost_first))
+            self._cut_rows.withColumn("_depth", F.row_number().over(outermost_first))
             .where(F.col("_depth") <= count)
-            .join(F.broadcast(lenders), piece_keys)
+            .join(F.broadcast(lenders), self._piece_keys)
         )
         copies = border.withColumn(PIECE, F.explode("_neighbours")).drop("_depth", "_neighbours")
         return copies.withColumn(_BORROWED, F.lit(True))

@@ -57,7 +57,8 @@ def cointegrated_pairs(
     group = ["industry", "trading_start"]
     series = collect_series(formation, [*group, "symbol"], F.col("session"), "log_price")
     columns = ", ".join(["symbol string", "partner string", *[f"{name} double" for name in _FIT]])
-    pairs = map_tiles(materialize(series.where(F.size("points") > MIN_STEPS)), group, best_partners, columns, block_size)
+    testable = materialize(series.where(F.size("points") > MIN_STEPS))
+    pairs = map_tiles(testable, group, best_partners, columns, block_size)
     strongest = F.min_by(F.struct(*pairs.columns), F.struct("test_statistic", "partner")).alias("pair")
     for rivals in ([F.col("symbol")], [F.least("symbol", "partner"), F.greatest("symbol", "partner")]):
         pairs = pairs.groupBy("trading_start", *rivals).agg(strongest).select("pair.*")

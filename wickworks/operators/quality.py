@@ -7,6 +7,7 @@ from wickworks.functions.cells import symbol_of_file
 from wickworks.functions.clock import utc_date
 from wickworks.functions.prices import OHLCV, PRICES, as_double
 from wickworks.functions.statistics import median_of_sorted
+from wickworks.functions.windows import by_date, preceding, so_far
 from wickworks.operators.bars import latest_versions, stock_files, typed_lines
 from wickworks.operators.joins import broadcast_if_small
 from wickworks.operators.ordered import SplitSeries
@@ -178,3 +179,36 @@ def price_spikes(
         .where((close > ratio * median) | (median > ratio * close))
         .select("row_id", "symbol", "datetime", "close", "neighbour_median")
     )
+
+
+def delivery_revisions(parts: DataFrame) -> DataFrame:
+    """From day parts by ``delivered_on``: each day's close and volume before and after every later download."""
+    downloads = Window.partitionBy("symbol", "date").orderBy("delivered_on")
+    states = {"before": preceding(downloads), "after": so_far(downloads)}
+    return parts.select(
+        "symbol",
+        "date",
+        "delivered_on",
+        F.min("delivered_on").over(states["before"]).alias("first_delivered_on"),
+        F.col("bar_count").alias("added_bars"),
+        *[F.max("last_bar").over(frame)["close"].alias(f"close_{state}") for state, frame in states.items()],
+        *[F.sum("volume").over(frame).alias(f"volume_{state}") for state, frame in states.items()],
+    ).where(F.col("first_delivered_on").isNotNull())
+
+
+def stale_price_runs(days: DataFrame, min_days: int = 3) -> DataFrame:
+    """The runs of at least ``min_days`` of a symbol's consecutive days that all have the same close."""
+    moved = F.col("close") != F.lag("close").over(by_date())
+    return (
+        days.withColumn("run", F.count_if(moved).over(so_far(by_date())))
+        .groupBy("symbol", "run")
+        .agg(
+            F.min("date").alias("start_date"),
+            F.max("date").alias("end_date"),
+            F.count("*").cast("int").alias("day_count"),
+            F.max("close").alias("close"),
+            F.sum("volume").alias("volume"),
+        )
+        .where(F.col("day_count") >= min_days)
+        .drop("run")
+    )

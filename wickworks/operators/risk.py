@@ -5,9 +5,10 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from wickworks.functions.prices import as_double
+from wickworks.functions.prices import as_double, simple_return, turnover
 from wickworks.functions.statistics import pearson
 from wickworks.functions.windows import BLOCK_ROWS, by_date, in_blocks, preceding, so_far
+from wickworks.operators.bars import with_market_return
 
 
 def yearly_highs_lows(days: DataFrame, calendar_days: int = 364) -> DataFrame:
@@ -20,7 +21,8 @@ def yearly_highs_lows(days: DataFrame, calendar_days: int = 364) -> DataFrame:
     laps = (
         days.repartition("symbol")
         .withColumn("borrowed", F.explode(F.lit([False, True])))
-        .withColumns({"lap": F.floor(day / calendar_days) + borrowed.cast("int"), "lap_day": F.pmod(day, calendar_days)})
+        .withColumn("lap", F.floor(day / calendar_days) + borrowed.cast("int"))
+        .withColumn("lap_day", F.pmod(day, calendar_days))
     )
     lap = Window.partitionBy("symbol", "lap")
     own_start = preceding(lap.orderBy("lap_day", borrowed))
@@ -76,11 +78,8 @@ def max_drawdown(days: DataFrame) -> DataFrame:
 
 def rolling_beta(returns: DataFrame, length: int = 60) -> DataFrame:
     """Slope, intercept and correlation of a symbol's latest returns against the equal-weighted market."""
-    market = returns.groupBy("date").agg(F.avg("daily_return").alias("market_return"))
-    # The market series has one row per date.
-    paired = returns.join(F.broadcast(market), "date")
     beta = F.try_divide("cov_xy", "cov_xx")
-    return _rolling_moments(paired, "market_return", "daily_return", length).select(
+    return _rolling_moments(with_market_return(returns), "market_return", "daily_return", length).select(
         "symbol",
         "date",
         beta.alias("beta"),
@@ -147,3 +146,26 @@ def value_at_risk(returns: DataFrame, length: int = 100, tail: int = 5) -> DataF
             (F.col("daily_return") < threshold).alias("breached"),
         )
     )
+
+
+def liquidity_measures(days: DataFrame) -> DataFrame:
+    """How hard each symbol is to trade in each month, judged by its days that have a return.
+
+    ``price_impact`` is the mean absolute return per million traded (Amihud, 2002). ``implied_spread`` is the
+    bid-ask spread that the bounce between consecutive returns implies (Roll, 1984), 0 if there is none.
+    """
+    move = F.col("move")
+    bounce = F.greatest(-F.covar_samp(move, "previous_move"), F.lit(0.0))
+    return (
+        days.withColumn("move", simple_return("close", F.lag("close").over(by_date())))
+        .withColumn("previous_move", F.lag(move).over(by_date()))
+        .where(move.isNotNull())
+        .groupBy("symbol", F.trunc("date", "month").alias("month"))
+        .agg(
+            F.count("*").cast("int").alias("day_count"),
+            F.avg(turnover()).alias("mean_turnover"),
+            F.avg(F.try_divide(1e6 * F.abs(move), turnover())).alias("price_impact"),
+            (2 * F.sqrt(bounce)).alias("implied_spread"),
+            F.avg((move == 0).cast("int")).alias("unchanged_share"),
+        )
+    )

@@ -152,7 +152,9 @@ def signal_forward_returns(days: DataFrame, horizons: Sequence[int] = (1, 5, 20)
         "above_average": exceeds("close", "moving_average"),
         "any_day": F.lit(True),
     }
-    forward = {f"after_{horizon}": simple_return(F.lead("close", horizon).over(by_date()), "close") for horizon in horizons}
+    forward = {
+        f"after_{horizon}": simple_return(F.lead("close", horizon).over(by_date()), "close") for horizon in horizons
+    }
     judged = materialize(
         indicators.with_indicators(with_earlier_days(with_prev_close(days)))
         .withColumns(forward)

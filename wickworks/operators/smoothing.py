@@ -1,5 +1,7 @@
 """Indicators with recursive smoothing, in which a symbol's whole history counts."""
 
+from collections.abc import Sequence
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -9,33 +11,36 @@ from wickworks.functions.prices import as_double, true_range
 from wickworks.operators.bars import with_prev_close
 from wickworks.operators.per_symbol import Arrays, per_symbol
 
+MACD_COLUMNS = "ema_12 double, ema_26 double, macd double, macd_signal double, histogram double"
+MACD_AVERAGES = ("ema_12", "ema_26", "macd_signal")
+
 
 def _smooth(values: np.ndarray, pull: float) -> np.ndarray:
     """Start at the first value, then move toward each value by ``pull`` of the distance."""
     return pd.Series(values).ewm(alpha=pull, adjust=False).mean().to_numpy()
 
 
-def macd(days: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9) -> DataFrame:
+def macd_lines(closes: np.ndarray, earlier: Sequence[float] | None = None) -> Arrays:
+    """The ``MACD_COLUMNS`` of a series, continuing from the ``earlier`` levels of the ``MACD_AVERAGES``, if any."""
+
+    def average(values: np.ndarray, span: int, level: float) -> np.ndarray:
+        return _smooth(np.concatenate([[level], values]), 2 / (span + 1))[1:]
+
+    fast_level, slow_level, signal_level = earlier or (closes[0], closes[0], 0.0)
+    fast, slow = average(closes, 12, fast_level), average(closes, 26, slow_level)
+    line = fast - slow
+    signal = average(line, 9, signal_level)
+    return {"ema_12": fast, "ema_26": slow, "macd": line, "macd_signal": signal, "histogram": line - signal}
+
+
+def macd(days: DataFrame) -> DataFrame:
     """Two exponential averages of the close, their difference, its own average, and the gap to that."""
 
     def step(history: Arrays) -> Arrays:
-        fast_average, slow_average = (_smooth(history["close"], 2 / (span + 1)) for span in (fast, slow))
-        line = fast_average - slow_average
-        signal_line = _smooth(line, 2 / (signal + 1))
-        return {
-            "date": history["date"],
-            f"ema_{fast}": fast_average,
-            f"ema_{slow}": slow_average,
-            "macd": line,
-            "macd_signal": signal_line,
-            "histogram": line - signal_line,
-        }
+        return {"date": history["date"], **macd_lines(history["close"])}
 
-    return per_symbol(
-        days.select("symbol", "date", as_double("close").alias("close")),
-        step,
-        f"date date, ema_{fast} double, ema_{slow} double, macd double, macd_signal double, histogram double",
-    )
+    closes = days.select("symbol", "date", as_double("close").alias("close"))
+    return per_symbol(closes, step, f"date date, {MACD_COLUMNS}")
 
 
 def smoothed_rsi_atr(days: DataFrame, period: int = 14) -> DataFrame:

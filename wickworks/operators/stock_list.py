@@ -99,7 +99,8 @@ def build_history(lines: DataFrame, editions: Sequence[dt.date]) -> DataFrame:
     """
     dates = F.lit(list(editions)).cast("array<date>")
     listings = _listings(lines.where(F.array_contains(dates, F.col("list_date"))))
-    listings = listings.withColumn("next_edition", F.get(dates, F.array_position(dates, F.col("list_date")).cast("int")))
+    edition_number = F.array_position(dates, F.col("list_date")).cast("int")
+    listings = listings.withColumn("next_edition", F.get(dates, edition_number))
     in_order = Window.partitionBy("symbol").orderBy("list_date")
     continues = (F.lag("next_edition").over(in_order) == F.col("list_date")) & (
         F.lag("listed").over(in_order) == F.col("listed")

@@ -29,6 +29,19 @@ def symbol_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     return corporate_actions.symbol_lineage(Market(spark, data_dir).table("corporate_actions"))
 
 
+def company_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the archive under each company's current symbol, so that indicators run on through a rename."""
+    source = Market(spark, data_dir)
+    attached = corporate_actions.company_history(source.archive_days, source.table("corporate_actions"))
+    return store(attached, output_dir, "company_history")
+
+
+def action_event_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How stocks did against the market in the five days before and after each kind of company action."""
+    source = Market(spark, data_dir)
+    return corporate_actions.event_study(source.archive_days, source.table("corporate_actions"))
+
+
 def moving_average_periods(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, periods: Sequence[int] = USUAL_PERIODS
 ) -> DataFrame:
@@ -108,6 +121,11 @@ def value_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk.value_at_risk(daily_returns(Market(spark, data_dir).archive_days))
 
 
+def liquidity_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stock's monthly turnover, price impact and implied spread, to gauge what trading a signal would cost."""
+    return risk.liquidity_measures(Market(spark, data_dir).archive_days)
+
+
 def market_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
     """How broad each day's move was: rising and falling stocks, their volumes, and the advance-decline line."""
     return market.market_breadth(Market(spark, data_dir).archive_days)

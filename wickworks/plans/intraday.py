@@ -29,6 +29,11 @@ def intraday_volume_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return intraday.volume_profile(within_sessions(market.minute_bars, market.calendar))
 
 
+def volume_at_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The price at which most of each stock's day traded, and the range that holds 70% of its volume."""
+    return intraday.volume_at_price(Market(spark, data_dir).minute_bars)
+
+
 def bar_return_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate tails and median of single-bar returns per sector and month, for setting alert thresholds."""
     return sketches.return_quantiles(_sector_bars(Market(spark, data_dir)))

@@ -1,13 +1,14 @@
-"""Checks on the delivered minute files and the live feed."""
+"""Checks on the minute files, the live feed and the end-of-day archive."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickworks.functions.prices import OHLCV
-from wickworks.operators import quality
+from wickworks.operators import corporate_actions, quality
 from wickworks.operators.bars import known_symbols
+from wickworks.operators.candles import day_parts
 from wickworks.plans.inputs import Market
-from wickworks.session import materialize, output_folder
+from wickworks.session import materialize, output_folder, run_concurrently
 from wickworks.sinks.parquet import Partitioning, Table, store
 
 
@@ -24,20 +25,23 @@ def quarantine_bad_lines(spark: SparkSession, data_dir: str, output_dir: str | N
     one pass over the lines writes both, and they are committed together.
     """
     market = Market(spark, data_dir)
-    clean = F.col("reasons") == ""
+    passes = F.col("reasons") == ""
     judged = quality.validate_lines(market.minute_lines, market.stocks).select(
         "row_id",
         "file_name",
-        *[F.when(clean, F.col(name)).alias(name) for name in ("symbol", "datetime", "date", *OHLCV)],
-        *[F.when(~clean, F.col(name)).alias(name) for name in ("raw", "reasons")],
-        F.when(clean, "clean").otherwise("quarantine").alias("verdict"),
+        *[F.when(passes, F.col(name)).alias(name) for name in ("symbol", "datetime", "date", *OHLCV)],
+        *[F.when(~passes, F.col(name)).alias(name) for name in ("raw", "reasons")],
+        F.when(passes, "clean").otherwise("quarantine").alias("verdict"),
     )
     path = f"{output_folder(spark, output_dir)}/validated_lines"
-    table = Table(spark, path, judged.schema, [Partitioning("verdict", "verdict")])
-    offered, written = market.minute_lines.count(), table.replace(judged, gather=False).row_count
-    if written != offered:
-        raise RuntimeError(f"{offered} lines were offered, but the clean and quarantine tables hold {written}")
-    return table.read().where(F.col("verdict") == "quarantine").select("row_id", "file_name", "reasons")
+    validated = Table(spark, path, judged.schema, [Partitioning("verdict", "verdict")])
+    validated.replace(judged, gather=False)
+    clean, quarantine = validated.read(["clean"]), validated.read(["quarantine"])
+    counted = [market.minute_lines, clean, quarantine]
+    offered, passed, failed = run_concurrently(spark, lambda rows: rows.count(), counted)
+    if passed + failed != offered:
+        raise RuntimeError(f"{offered} lines were offered, but {passed} are clean and {failed} in quarantine")
+    return quarantine.select("row_id", "file_name", "reasons")
 
 
 def deduplicate_minute_bars(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -64,3 +68,20 @@ def reconcile_feed_with_files(spark: SparkSession, data_dir: str, output_dir: st
 def price_spike_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Misprinted minute closes that stand far from their neighbours and would distort ranges and bands."""
     return quality.price_spikes(Market(spark, data_dir).minute_bars)
+
+
+def delivery_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days that a later download added bars to, to explain why a published close or volume has changed."""
+    market = Market(spark, data_dir)
+    return quality.delivery_revisions(day_parts(market.minute_lines, market.stocks, "delivered_on"))
+
+
+def stale_price_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs of three or more archive days with one and the same close, which make a stock look riskless."""
+    return quality.stale_price_runs(Market(spark, data_dir).archive_days)
+
+
+def split_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether prices confirm each announced split, and the jumps that look like a split but have none."""
+    market = Market(spark, data_dir)
+    return corporate_actions.audit_splits(market.archive_days, market.table("corporate_actions"))

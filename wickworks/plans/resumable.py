@@ -3,7 +3,6 @@
 import threading
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from wickworks.operators.bars import with_industry
 from wickworks.operators.candles import daily_summary

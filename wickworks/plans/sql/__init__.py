@@ -14,13 +14,14 @@ def definition(name: str, folder: Path = FOLDER) -> str:
     """The statement in ``<folder>/<name>.sql``, made self-contained."""
     parts: dict[str, str] = {}
 
-    def include(part: str, location: Path) -> None:
-        text = (location / f"{part}.sql").read_text()
+    def include(part: str) -> None:
+        own = folder / f"{part}.sql"
+        text = (own if own.exists() else FOLDER / own.name).read_text()
         for line in re.findall(r"^-- uses: (.+)$", text, re.MULTILINE):
             for used in line.split(", "):
-                include(used, FOLDER)
+                include(used)
         parts.setdefault(part, text)
 
-    include(name, folder)
+    include(name)
     common = ",\n".join(f"{part} AS (\n{text})" for part, text in parts.items())
     return f"WITH {common}\nSELECT * FROM {name}"

@@ -3,7 +3,8 @@ WITH positions AS (
     SELECT symbol, date, close, prev_close, f.period AS fast_period, s.period AS slow_period,
            lag(f.moving_average - s.moving_average > 1e-6, 1, false)
                OVER (PARTITION BY symbol, f.period, s.period ORDER BY date) AS held
-    FROM archive_days JOIN moving_average_periods f USING (symbol, date) JOIN moving_average_periods s USING (symbol, date)
+    FROM archive_days JOIN moving_average_periods f USING (symbol, date)
+    JOIN moving_average_periods s USING (symbol, date)
     WHERE f.period <= 20 AND s.period >= 50
 ), equities AS (
     SELECT *, held AND NOT lag(held) OVER run AS entered,

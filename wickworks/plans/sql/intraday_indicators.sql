@@ -12,7 +12,8 @@ SELECT symbol, datetime, close, prev_close,
             ELSE 100 * sum(greatest(change, 0)) OVER short / sum(abs(change)) OVER short END AS rsi_14,
        avg(close) OVER band + 2 * stddev_samp(close) OVER band AS bollinger_upper,
        avg(close) OVER band - 2 * stddev_samp(close) OVER band AS bollinger_lower,
-       avg(greatest(high::DOUBLE - low, abs(high::DOUBLE - prev_close), abs(low::DOUBLE - prev_close))) OVER short AS atr,
+       avg(greatest(high::DOUBLE - low, abs(high::DOUBLE - prev_close), abs(low::DOUBLE - prev_close)))
+           OVER short AS atr,
        sum(sign(change) * coalesce(volume::DOUBLE, 0)) OVER history AS obv
 FROM moves
 WINDOW history AS (PARTITION BY symbol ORDER BY datetime),

@@ -7,6 +7,7 @@ SELECT symbol, industry, date, close, moving_average, rsi_14, bollinger_upper, b
        CASE WHEN round(rsi_14, 4) > 70 THEN 'overbought' WHEN round(rsi_14, 4) < 30 THEN 'oversold'
             WHEN date IS NOT NULL THEN 'neutral' END AS rsi_zone,
        CASE WHEN date IS NOT NULL
-            THEN rank() OVER (PARTITION BY industry ORDER BY round(rsi_14, 4) DESC NULLS LAST) END::INT AS industry_rank,
+            THEN rank() OVER (PARTITION BY industry ORDER BY round(rsi_14, 4) DESC NULLS LAST)
+                END::INT AS industry_rank,
        (max(date) OVER () - date)::INT AS days_stale
 FROM stocks LEFT JOIN latest USING (symbol)

@@ -7,7 +7,8 @@ WITH RECURSIVE moves AS (
     SELECT symbol, max(date), max(n), avg(gain), avg(loss), avg(spread)
     FROM moves WHERE n <= 15 GROUP BY symbol HAVING count(*) = 14
     UNION ALL
-    SELECT m.symbol, m.date, m.n, (13 * w.gain + m.gain) / 14, (13 * w.loss + m.loss) / 14, (13 * w.spread + m.spread) / 14
+    SELECT m.symbol, m.date, m.n, (13 * w.gain + m.gain) / 14, (13 * w.loss + m.loss) / 14,
+           (13 * w.spread + m.spread) / 14
     FROM walk w JOIN moves m ON m.symbol = w.symbol AND m.n = w.n + 1
 )
 SELECT symbol, date, CASE WHEN loss = 0 THEN 100 ELSE 100 * gain / (gain + loss) END AS smoothed_rsi,

@@ -5,7 +5,8 @@ WITH trimmed AS (
     FROM minute_lines
 ), cast_cells AS (
     SELECT row_id, file_name, delivered_on,
-           CASE WHEN regexp_full_match(date, '\d{4}-\d\d-\d\d[ T]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?(Z|[+-]((0\d|1[0-7]):[0-5]\d|18:00))?')
+           CASE WHEN regexp_full_match(date, '\d{4}-\d\d-\d\d[ T]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?'
+                                             || '(Z|[+-]((0\d|1[0-7]):[0-5]\d|18:00))?')
                      AND date NOT LIKE '0000%'
                 THEN try_cast(regexp_replace(date, '(Z|[+-]\d\d:\d\d)$', '') AS TIMESTAMP)
                      - coalesce(try_cast(regexp_extract(date, '\+(\d\d:\d\d)$', 1) AS INTERVAL), INTERVAL 0 HOUR)

@@ -65,8 +65,7 @@ class Warehouse:
 
     def load_minute_lines(self, lines: DataFrame, stocks: DataFrame) -> int:
         """Start afresh from these lines, one delivery per ``delivered_on``; return the number of bars."""
-        written = self.parts.replace(_delivery_parts(lines, stocks))
-        self.deliveries.replace(self._delivery_rows(written.partitions))
+        self.parts.replace(_delivery_parts(lines, stocks))
         return self.parts.read().agg(F.sum("bar_count")).first()[0] or 0
 
     def replace_result(self, name: str, summary: DataFrame) -> int:
@@ -75,7 +74,10 @@ class Warehouse:
         return self.results[name].replace(result.labelled(result.calculate(summary))).row_count
 
     def replace_results(self, metrics: RunMetrics | None = None) -> None:
-        """Replace all result tables from the stored parts. One calculation and one shuffle serve all six."""
+        """Replace all result tables from the stored parts, and only then put their deliveries on record.
+
+        One calculation and one shuffle serve all six tables; ``metrics`` times their writes.
+        """
         metrics = metrics or RunMetrics()
         days = materialize(self.layout.gathered(with_indicators(_summary_from(self.parts.read()))))
 
@@ -83,6 +85,11 @@ class Warehouse:
             return self.results[name].replace(RESULTS[name].labelled(days), gather=False).row_count
 
         run_concurrently(self.spark, lambda name: metrics.measure(name, write, name), RESULTS)
+        self.deliveries.replace(self._delivery_rows(self.parts.partitions()))
+
+    def deliveries_on_record(self) -> set[str]:
+        """The names of the deliveries that the result tables reflect."""
+        return {row.delivery for row in self.deliveries.read().collect()}
 
     def numbered_on(self, lines: DataFrame) -> DataFrame:
         """Lines that are numbered from 0, such as those of a new download, renumbered to follow the stored ones."""
@@ -91,7 +98,7 @@ class Warehouse:
 
     def merge_delivery(self, delivery: str, lines: DataFrame, stocks: DataFrame) -> bool:
         """Fold in a delivery and record it; return False, changing nothing, if it is already on record."""
-        if not self.deliveries.read().where(F.col("delivery") == delivery).isEmpty():
+        if delivery in self.deliveries_on_record():
             log.info("delivery %s is already merged", delivery)
             return False
         self.fold_in(delivery, lines, stocks)

@@ -34,10 +34,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def stream_table(spark: SparkSession, landing_dir: str, name: str, files_per_batch: int = 1000) -> DataFrame:
-    """Follow a folder in which Parquet files with the columns of the named table keep arriving."""
-    return (
-        spark.readStream.schema(SCHEMAS[name])
-        .options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
-        .parquet(landing_dir)
-    )
+def stream_files(spark: SparkSession, folder: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
+    """Follow a folder, and the folders in it, in which Parquet files keep arriving."""
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    return spark.readStream.schema(schema).options(recursiveFileLookup=True, **limit).parquet(folder)

@@ -1,11 +1,14 @@
 """Alerts on live prices. Every message is judged on its own, and a correction withdraws nothing."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickworks.functions.clock import MINUTE, shifted
 from wickworks.functions.prices import exceeds, finite_positive, simple_return
 from wickworks.operators.joins import as_of_join
+from wickworks.session import cached
 from wickworks.streaming.base import BY_BATCH, BY_DATE, Arrival, JournalJob
 
 _PRICE_COLUMNS = "msg_id bigint, symbol string, datetime timestamp, close float"
@@ -63,7 +66,9 @@ class PriceJumps(JournalJob):
     A pair is appended by the batch that brings the second of its messages, and so only once.
     """
 
-    SPAN, THRESHOLD = 5 * MINUTE, 0.02
+    SPAN = 5 * MINUTE
+    THRESHOLD = 0.02
+    LEVEL_WIDTH = 0.001
 
     journal_columns = _PRICE_COLUMNS
     table_name = "price_jumps"
@@ -80,19 +85,38 @@ class PriceJumps(JournalJob):
         key = ["symbol", "datetime"]
         partner_times = F.array(*[shifted("datetime", offset) for offset in (-self.SPAN, 0, self.SPAN)])
         wanted = arrival.touched(*key).withColumn("datetime", F.explode(partner_times))
-        later = (
+        messages = (
             arrival.nearby(self.SPAN)
             .join(wanted, key, "left_semi")
             .groupBy(*key, "msg_id", "close")
             .agg(F.min("batch").alias("first_seen"))
         )
-        earlier = later.withColumn("datetime", shifted("datetime", self.SPAN)).toDF(
-            *key, "earlier_msg_id", "earlier_close", "earlier_seen"
+        with cached(messages):
+            jumps = (
+                self._pairs_far_apart(messages)
+                .withColumn("batch", F.greatest("first_seen", "earlier_first_seen"))
+                .withColumn("price_change", simple_return("close", "earlier_close"))
+                .where((F.col("batch") == arrival.batch_id) & (F.round(F.abs("price_change"), 9) > self.THRESHOLD))
+            )
+            self.table.replace_partitions(jumps)
+
+    def _pairs_far_apart(self, messages: DataFrame) -> DataFrame:
+        """Each message beside those of five minutes before whose close differs by about the threshold or more.
+
+        A bar can be corrected any number of times, so narrow price levels are matched before messages are.
+        Two much-corrected bars then cost only as much as the alerts that they give.
+        """
+        key = ["symbol", "datetime"]
+        later = messages.withColumn("level", F.floor(F.log("close") / self.LEVEL_WIDTH))
+        earlier = later.withColumn("datetime", shifted("datetime", self.SPAN)).withColumnsRenamed(
+            {name: f"earlier_{name}" for name in later.columns if name not in key}
         )
-        jumps = (
-            later.join(earlier, key)
-            .withColumn("batch", F.greatest("first_seen", "earlier_seen"))
-            .withColumn("price_change", simple_return("close", "earlier_close"))
-            .where((F.col("batch") == arrival.batch_id) & (F.round(F.abs("price_change"), 9) > self.THRESHOLD))
+        least_gap = math.floor(math.log1p(self.THRESHOLD) / self.LEVEL_WIDTH)
+        return (
+            later.select(*key, "level")
+            .distinct()
+            .join(earlier.select(*key, "earlier_level").distinct(), key)
+            .where(F.abs(F.col("level") - F.col("earlier_level")) >= least_gap)
+            .join(later, [*key, "level"])
+            .join(earlier, [*key, "earlier_level"])
         )
-        self.table.replace_partitions(jumps)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from wickworks.functions.clock import MINUTE, interval_start, seconds_between, shifted
 from wickworks.functions.prices import bar_changes, turnover
 from wickworks.operators.bars import feed_bars, known_symbols, latest_versions, with_industry
+from wickworks.operators.candles import candle_measures
 from wickworks.sinks.parquet import Table
 from wickworks.sources.tables import SCHEMAS
 from wickworks.streaming.base import BY_BATCH, BY_DATE, LATE_AFTER, Arrival, JournalJob, by_utc_date
@@ -25,7 +26,8 @@ class BarUpsert(JournalJob):
     def __init__(self, spark: SparkSession, stocks: DataFrame, output_dir: str | None = None):
         super().__init__(spark, output_dir)
         self.stocks = stocks
-        self.set_aside = Table(spark, f"{self.folder}/unknown_symbols", f"{self.journal_columns}, batch bigint", [BY_BATCH])
+        by_batch = f"{self.input_columns}, batch bigint"
+        self.set_aside = Table(spark, f"{self.folder}/unknown_symbols", by_batch, [BY_BATCH])
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         unknown = batch.join(self.stocks, "symbol", "left_anti")
@@ -59,18 +61,8 @@ class LiveDailySummary(JournalJob):
 
     def restate(self, arrival: Arrival) -> None:
         key = ["symbol", "date"]
-        days = (
-            feed_bars(arrival.sharing(*key))
-            .groupBy(*key)
-            .agg(
-                F.min_by("open", "datetime").alias("open"),
-                F.max("high").alias("high"),
-                F.min("low").alias("low"),
-                F.max_by("close", "datetime").alias("close"),
-                F.sum("volume").alias("volume"),
-                F.count("*").alias("bar_count"),
-            )
-        )
+        bars = feed_bars(arrival.sharing(*key))
+        days = bars.groupBy(*key).agg(*candle_measures("datetime"), F.count("*").alias("bar_count"))
         self.table.upsert(days.withColumns(bar_changes()), arrival.touched(*key), arrival.dates)
 
 

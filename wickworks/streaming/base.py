@@ -6,11 +6,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from wickworks.functions.clock import DAY, MINUTE, utc_date
 from wickworks.session import output_folder
 from wickworks.sinks.parquet import Partitioning, Table
+from wickworks.sources.tables import SCHEMAS, stream_files
 
 BY_DATE = Partitioning("date", "date")
 BY_BATCH = Partitioning("batch", "batch")
@@ -25,34 +26,27 @@ def by_utc_date(instant: str) -> Partitioning:
 
 
 class StreamJob(ABC):
-    """A job with its tables and progress in one folder, from which a new instance carries on.
+    """A job with its tables and progress in one folder, from which a new instance carries on."""
 
-    After a failure Spark replays the last batch under the same number, so :meth:`absorb` must leave the
-    same tables when it is repeated.
-    """
+    input_columns = SCHEMAS["bar_feed"]
+    files_per_batch: int | None = 10_000
 
     def __init__(self, spark: SparkSession, output_dir: str | None = None):
         self.spark = spark
         self.folder = output_folder(spark, output_dir)
 
+    def follow(self, landing_dir: str, interval: str | None = None) -> StreamingQuery:
+        """Start on a folder in which Parquet files with the ``input_columns`` keep arriving."""
+        return self.start(stream_files(self.spark, landing_dir, self.input_columns, self.files_per_batch), interval)
+
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Take a batch every ``interval``, such as ``"1 minute"``; without one, catch up and stop."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return (
-            self.prepare(stream)
-            .writeStream.foreachBatch(self.absorb)
-            .option("checkpointLocation", f"{self.folder}/progress")
-            .trigger(**trigger)
-            .start()
-        )
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        """The steps that need no state: filters, and joins with static tables."""
-        return stream
+        return self.writer(stream).option("checkpointLocation", f"{self.folder}/progress").trigger(**trigger).start()
 
     @abstractmethod
-    def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        """Bring the tables up to date with one batch of the prepared stream."""
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        """The job's work on the stream, up to its sink."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -89,8 +83,8 @@ class Arrival:
     def nearby(self, seconds: int) -> DataFrame:
         """All entries so far on the batch's dates, and at least those within so many seconds of them."""
         first, last = (F.unix_date(F.lit(date)).cast("long") * DAY for date in (min(self.dates), max(self.dates)))
-        span = F.col("datetime").between(F.timestamp_seconds(first - seconds), F.timestamp_seconds(last + DAY + seconds))
-        return self.journal.read(self.shifted_dates(-1, 0, 1)).where(span)
+        since, until = F.timestamp_seconds(first - seconds), F.timestamp_seconds(last + DAY + seconds)
+        return self.journal.read(self.shifted_dates(-1, 0, 1)).where(F.col("datetime").between(since, until))
 
 
 class JournalJob(StreamJob):
@@ -115,7 +109,15 @@ class JournalJob(StreamJob):
         )
         self.table = Table(spark, f"{self.folder}/{self.table_name}", self.table_columns, [self.table_partitioning])
 
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        return self.prepare(stream).writeStream.foreachBatch(self.absorb)
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        """The steps that need no state: filters, and joins with static tables."""
+        return stream
+
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
+        """Bring the tables up to date. After a failure Spark repeats this under the same batch number."""
         filed = self.journal.replace_partitions(self.entries(batch).withColumn("batch", F.lit(batch_id)))
         if filed.row_count:
             self.restate(Arrival(self.journal, batch_id, frozenset(map(dt.date.fromisoformat, filed.partitions))))

@@ -4,29 +4,26 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
 
 from wickworks.plans.warehouse import Warehouse
-from wickworks.sources.tables import stream_table
 from wickworks.streaming.alerts import BandAlerts, PriceJumps
 from wickworks.streaming.bars import BarUpsert, LiveDailySummary, SectorTurnover
 from wickworks.streaming.base import StreamJob
+from wickworks.streaming.charts import LiveCandles, LiveMacd
 from wickworks.streaming.indicators import IndicatorRefresh
 from wickworks.streaming.monitoring import FeedHealth, TradingSpells
 
 
 @dataclass(frozen=True)
 class Stream:
-    """A job, the table whose arriving rows it follows, and the static input that it takes from a warehouse."""
+    """A job, and the static input that it takes from a warehouse."""
 
     job: type[StreamJob]
-    follows: str
     static_input: Callable[[Warehouse], DataFrame] | None = None
 
-    def start(self, warehouse: Warehouse, landing_dir: str, output_dir: str, interval: str | None) -> StreamingQuery:
+    def create(self, warehouse: Warehouse, output_dir: str) -> StreamJob:
         inputs = [self.static_input(warehouse)] if self.static_input else []
-        job = self.job(warehouse.spark, *inputs, output_dir=output_dir)
-        return job.start(stream_table(warehouse.spark, landing_dir, self.follows), interval)
+        return self.job(warehouse.spark, *inputs, output_dir=output_dir)
 
 
 def _stocks(warehouse: Warehouse) -> DataFrame:
@@ -38,12 +35,14 @@ def _bands(warehouse: Warehouse) -> DataFrame:
 
 
 STREAMS = {
-    "indicator_refresh": Stream(IndicatorRefresh, "minute_lines", _stocks),
-    "bar_upsert": Stream(BarUpsert, "bar_feed", _stocks),
-    "daily_summary": Stream(LiveDailySummary, "bar_feed", _stocks),
-    "sector_turnover": Stream(SectorTurnover, "bar_feed", _stocks),
-    "band_alerts": Stream(BandAlerts, "bar_feed", _bands),
-    "price_jumps": Stream(PriceJumps, "bar_feed"),
-    "trading_spells": Stream(TradingSpells, "bar_feed"),
-    "feed_health": Stream(FeedHealth, "bar_feed"),
+    "indicator_refresh": Stream(IndicatorRefresh, _stocks),
+    "bar_upsert": Stream(BarUpsert, _stocks),
+    "daily_summary": Stream(LiveDailySummary, _stocks),
+    "sector_turnover": Stream(SectorTurnover, _stocks),
+    "band_alerts": Stream(BandAlerts, _bands),
+    "price_jumps": Stream(PriceJumps),
+    "trading_spells": Stream(TradingSpells),
+    "feed_health": Stream(FeedHealth),
+    "candles": Stream(LiveCandles),
+    "macd": Stream(LiveMacd),
 }

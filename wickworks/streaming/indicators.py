@@ -1,19 +1,29 @@
 """The daily summary and indicators, kept current as minute files land."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
 from wickworks.plans.warehouse import Warehouse
+from wickworks.sources.tables import SCHEMAS
 from wickworks.streaming.base import StreamJob
 
 
 class IndicatorRefresh(StreamJob):
-    """Fold each batch of minute lines into the six result tables, however old its dates."""
+    """Fold each batch of minute lines into the six result tables, however old its dates.
+
+    A batch is a delivery named after its number, so one that Spark repeats after a failure counts once.
+    """
+
+    input_columns = SCHEMAS["minute_lines"]
 
     def __init__(self, spark: SparkSession, stocks: DataFrame, output_dir: str | None = None):
         super().__init__(spark, output_dir)
         self.stocks = stocks
         self.warehouse = Warehouse(spark, self.folder)
 
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        return stream.writeStream.foreachBatch(self.absorb)
+
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         self.warehouse.fold_in(f"batch-{batch_id}", batch, self.stocks)
 
