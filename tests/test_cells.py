@@ -5,7 +5,6 @@ import random
 import re
 
 import numpy as np
-from pyspark.sql import functions as F
 
 from tests.markets import ODD_NUMBERS, ODD_TIMES, UTC
 from wickworks.functions.cells import parse_instant, parse_number, symbol_of_file
@@ -16,7 +15,7 @@ SPACE = " \t\n\x0b\f\r"
 
 
 def read(spark, reader, cells) -> dict:
-    rows = literal_rows(spark, [[cell] for cell in cells], "cell string").withColumn("value", reader(F.col("cell")))
+    rows = literal_rows(spark, [[cell] for cell in cells], "cell string").withColumn("value", reader("cell"))
     return {row["cell"]: row["value"] for row in rows.toArrow().to_pylist()}
 
 

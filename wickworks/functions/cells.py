@@ -1,7 +1,5 @@
 """Strict readers for the text cells of minute files. An unreadable cell becomes null."""
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,32 +12,34 @@ _ZONED_TIME = _CLOCK_TIME + r"(?:Z|[+-][0-9]{2}:[0-9]{2})\s*\z"
 _UNZONED_TIME = _CLOCK_TIME + r"\s*\z"
 
 
-def parse_number(cell: Column) -> Column:
-    """A decimal number, with optional sign and exponent, as a finite 32-bit float.
+def parse_number(cell: str) -> Column:
+    """The named column's decimal number, with optional sign and exponent, as a finite 32-bit float.
 
     A bare cast would also take ``nan``, ``1f`` and ``0x1p3``. None of those starts with 1 to 9 and ends
     in a digit, so the usual cell is spared the regular expression, which costs more than the cast.
     """
-    usual = cell.between("1", ":") & F.substring(cell, -1, 1).between("0", "9") & ~cell.contains(",")
-    number = F.when(usual | cell.rlike(_DECIMAL), cell.try_cast("float"))
+    starts_with_1_to_9 = f"{cell} >= '1' and {cell} < ':'"
+    usual = f"{starts_with_1_to_9} and contains('0123456789', substring({cell}, -1)) and not contains({cell}, ',')"
+    number = f"if({usual} or {cell} rlike r'{_DECIMAL}', try_cast({cell} as float), null)"
     # Modulo infinity, a finite number is itself and an overflow is NaN. A comparison would name the number
     # twice, and Spark would then parse it even for the lines that a later filter or join drops.
-    return F.nanvl(number % F.lit(math.inf).cast("float"), F.lit(None).cast("float"))
+    return F.expr(f"nanvl({number} % float('inf'), float(null))")
 
 
-def parse_instant(cell: Column) -> Column:
-    """``yyyy-MM-dd HH:mm:ss`` with optional ``T``, fraction and offset; no offset means UTC."""
-    as_utc = F.concat(F.btrim(cell, F.lit(_ASCII_SPACE)), F.lit("Z"))
-    return F.when(cell.rlike(_ZONED_TIME), cell).when(cell.rlike(_UNZONED_TIME), as_utc).try_cast("timestamp")
+def parse_instant(cell: str) -> Column:
+    """The named column's ``yyyy-MM-dd HH:mm:ss``, with optional ``T``, fraction and offset; no offset means UTC."""
+    text = F.col(cell)
+    as_utc = F.concat(F.btrim(text, F.lit(_ASCII_SPACE)), F.lit("Z"))
+    return F.when(text.rlike(_ZONED_TIME), text).when(text.rlike(_UNZONED_TIME), as_utc).try_cast("timestamp")
 
 
-def symbol_of_file(file_name: Column) -> Column:
+def symbol_of_file(file_name: str) -> Column:
     """The non-empty text before a final ``_minute.csv``; null for any other file name."""
-    length = F.length(file_name) - len(MINUTE_FILE_SUFFIX)
-    named = file_name.endswith(MINUTE_FILE_SUFFIX) & (file_name != MINUTE_FILE_SUFFIX)
-    return F.when(named, F.left(file_name, length))
+    name = F.col(file_name)
+    named = name.endswith(MINUTE_FILE_SUFFIX) & (name != MINUTE_FILE_SUFFIX)
+    return F.when(named, F.left(name, F.length(name) - len(MINUTE_FILE_SUFFIX)))
 
 
-def file_of_symbol(symbol: Column) -> Column:
+def file_of_symbol(symbol: str) -> Column:
     """The name of the file that holds a symbol's minute bars."""
     return F.concat(symbol, F.lit(MINUTE_FILE_SUFFIX))

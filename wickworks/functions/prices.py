@@ -1,9 +1,5 @@
 """Price arithmetic. Prices are stored as 32-bit floats and widened before any calculation."""
 
-import math
-import operator
-from functools import reduce
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,27 +11,32 @@ TOLERANCE = 1e-6
 
 
 def as_double(value: Column | str) -> Column:
-    return (F.col(value) if isinstance(value, str) else value).cast("double")
+    return F.expr(f"double({value})") if isinstance(value, str) else value.cast("double")
 
 
-def finite_positive(column: str) -> Column:
-    """Null for null. Spark sorts NaN above infinity, so the upper bound rules out both."""
-    return (F.col(column) > 0) & (F.col(column) < math.inf)
+def finite_positive(*columns: str) -> Column:
+    """Whether all the columns are. Spark sorts NaN above infinity, so the upper bound rules out both."""
+    return F.expr(" and ".join(f"{name} > 0 and {name} < float('inf')" for name in columns))
 
 
 def has_valid_prices() -> Column:
     """Whether all four prices are finite and positive; never null."""
-    return F.coalesce(reduce(operator.and_, map(finite_positive, PRICES)), F.lit(False))
+    return F.coalesce(finite_positive(*PRICES), F.lit(False))
 
 
 def traded_volume() -> Column:
     """The volume, with null and negative values counting as 0."""
-    return F.greatest("volume", F.lit(0))
+    return F.expr("greatest(volume, 0)")
 
 
 def turnover() -> Column:
     """The traded value of a bar."""
-    return as_double("close") * F.col("volume")
+    return F.expr("double(close) * volume")
+
+
+def close_change() -> Column:
+    """The move from the previous close."""
+    return F.expr("double(close) - prev_close")
 
 
 def simple_return(price: Column | str, base: Column | str) -> Column:
@@ -49,20 +50,17 @@ def exceeds(level: Column | str, other: Column | str) -> Column:
 
 def bar_changes(open_: str = "open", close: str = "close") -> dict[str, Column]:
     """Close minus open, and the same as a fraction of the open (0 where there is no open to divide by)."""
-    fraction = (as_double(close) - as_double(open_)) / as_double(open_)
     return {
-        "absolute_change": F.col(close) - F.col(open_),
-        "percentage_change": F.when(F.col(open_) != 0, fraction).otherwise(0.0),
+        "absolute_change": F.expr(f"{close} - {open_}"),
+        "percentage_change": F.expr(f"if({open_} != 0, (double({close}) - {open_}) / {open_}, 0)"),
     }
 
 
 def true_range() -> Column:
     """The bar's range, stretched to the previous close; terms with a null operand are skipped."""
-    high, low, previous = as_double("high"), as_double("low"), as_double("prev_close")
-    return F.greatest(high - low, F.abs(high - previous), F.abs(low - previous))
+    return F.expr("greatest(double(high) - low, abs(double(high) - prev_close), abs(double(low) - prev_close))")
 
 
 def signed_volume() -> Column:
     """The volume with the sign of the move from the previous close; 0 if anything is unknown."""
-    close, previous, volume = F.col("close"), F.col("prev_close"), F.col("volume")
-    return F.coalesce(F.when(close > previous, volume).when(close < previous, -volume), F.lit(0))
+    return F.expr("coalesce(case when close > prev_close then volume when close < prev_close then -volume end, 0)")

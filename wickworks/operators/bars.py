@@ -15,8 +15,8 @@ def typed_lines(lines: DataFrame, numbers: Sequence[str] = OHLCV) -> DataFrame:
     """Every minute line with its ``datetime``, UTC ``date`` and ``numbers`` read; what cannot be read is null."""
     # Spark would copy the parsing into any later filter on the time. It cannot push a filter through a
     # generator, so the one-element explode has each time parsed exactly once.
-    timed = lines.withColumn("datetime", F.explode(F.array(parse_instant(F.col("date")))))
-    return timed.withColumns({"date": utc_date("datetime"), **{name: parse_number(F.col(name)) for name in numbers}})
+    timed = lines.withColumn("datetime", F.explode(F.array(parse_instant("date"))))
+    return timed.withColumns({"date": utc_date("datetime"), **{name: parse_number(name) for name in numbers}})
 
 
 def timed_lines(lines: DataFrame, numbers: Sequence[str] = OHLCV) -> DataFrame:
@@ -26,7 +26,7 @@ def timed_lines(lines: DataFrame, numbers: Sequence[str] = OHLCV) -> DataFrame:
 
 def stock_files(stocks: DataFrame, *attributes: str) -> DataFrame:
     """The ``file_name`` under which each stock's minute bars are delivered, its symbol and other attributes."""
-    return stocks.select(file_of_symbol(F.col("symbol")).alias("file_name"), "symbol", *attributes)
+    return stocks.select(file_of_symbol("symbol").alias("file_name"), "symbol", *attributes)
 
 
 def known_symbols(rows: DataFrame, stocks: DataFrame) -> DataFrame:

@@ -65,8 +65,8 @@ def day_parts(lines: DataFrame, stocks: DataFrame, *apart_by: str) -> DataFrame:
     """
     parts = roll_up(timed_lines(lines, ["high", "low", "volume"]), ["file_name", "date", *apart_by])
     ends = {
-        "first_bar": F.col("first_bar").withField("open", parse_number(F.col("first_bar.open"))),
-        "last_bar": F.col("last_bar").withField("close", parse_number(F.col("last_bar.close"))),
+        "first_bar": F.col("first_bar").withField("open", parse_number("first_bar.open")),
+        "last_bar": F.col("last_bar").withField("close", parse_number("last_bar.close")),
     }
     return parts.withColumns(ends).join(stock_files(stocks, "industry"), "file_name").drop("file_name")
 

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from wickworks.functions.prices import as_double, signed_volume, true_range
+from wickworks.functions.prices import close_change, signed_volume, true_range
 from wickworks.functions.windows import by_date, rolling_mean, so_far, trailing
 
 # The customary periods, and the width of the bands in standard deviations.
@@ -35,9 +35,8 @@ def moving_average(period: int = MOVING_AVERAGE_PERIOD, window: WindowSpec | Non
 def rsi(period: int = RSI_PERIOD, window: WindowSpec | None = None) -> Column:
     """The relative strength index, from simple means of gains and losses; 100 when nothing was lost."""
     frame = trailing(window or by_date(), period)
-    change = as_double("close") - as_double("prev_close")
-    gains = F.sum(F.greatest(change, F.lit(0.0))).over(frame)
-    losses = F.sum(F.greatest(-change, F.lit(0.0))).over(frame)
+    gains = F.sum(F.greatest(close_change(), F.lit(0.0))).over(frame)
+    losses = F.sum(F.greatest(-close_change(), F.lit(0.0))).over(frame)
     return F.coalesce(100 - 100 / (1 + F.try_divide(gains, losses)), F.lit(100.0))
 
 

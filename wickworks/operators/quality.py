@@ -33,7 +33,7 @@ def audit_files(lines: DataFrame, stocks: DataFrame) -> DataFrame:
             F.max("datetime").alias("last_datetime"),
         )
     )
-    named_symbol = symbol_of_file(F.col("file_name"))
+    named_symbol = symbol_of_file("file_name")
     status = (
         F.when(F.col("line_count").isNull(), "no_file")
         .when(named_symbol.isNull(), "bad_name")

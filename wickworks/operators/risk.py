@@ -1,6 +1,6 @@
 """Per-symbol risk measures over a daily history."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -96,18 +96,21 @@ def _rolling_moments(days: DataFrame, x: str, y: str, length: int) -> DataFrame:
     """
     size = length if length % BLOCK_ROWS else BLOCK_ROWS
     moments = {"x": F.avg(x), "y": F.avg(y), "xx": F.var_pop(x), "yy": F.var_pop(y), "xy": F.covar_pop(x, y)}
-    blocks = [F.col("blocks")[number] for number in range(length // size)]
+    blocks = [f"blocks[{number}]" for number in range(length // size)]
 
     def block_moments(frame: WindowSpec) -> Column:
         return F.named_struct(*[part for name, moment in moments.items() for part in (F.lit(name), moment.over(frame))])
 
-    def mean(terms: list[Column]) -> Column:
-        return sum(terms) / len(terms)
+    def mean(terms: Iterable[str]) -> str:
+        return f"(({' + '.join(terms)}) / {len(blocks)})"
 
-    def covariance(a: str, b: str) -> Column:
-        of_a, of_b = ([block[side] - blocks[0][side] for block in blocks] for side in (a, b))
-        between = mean([u * v for u, v in zip(of_a, of_b, strict=True)]) - mean(of_a) * mean(of_b)
-        return mean([block[a + b] for block in blocks]) + between
+    def overall(moment: str) -> str:
+        return mean(f"{block}.{moment}" for block in blocks)
+
+    def covariance(a: str, b: str) -> str:
+        of_a, of_b = ([f"({block}.{side} - blocks[0].{side})" for block in blocks] for side in (a, b))
+        products = (f"{u} * {v}" for u, v in zip(of_a, of_b, strict=True))
+        return f"{overall(a + b)} + ({mean(products)} - {mean(of_a)} * {mean(of_b)})"
 
     history = {
         "position": F.row_number().over(by_date()),
@@ -116,8 +119,8 @@ def _rolling_moments(days: DataFrame, x: str, y: str, length: int) -> DataFrame:
     return (
         days.withColumns(history)
         .where(F.col("position") >= length)
-        .withColumns({f"mean_{side}": mean([block[side] for block in blocks]) for side in "xy"})
-        .withColumns({f"cov_{a}{b}": covariance(a, b) for a, b in ("xx", "yy", "xy")})
+        .withColumns({f"mean_{side}": F.expr(overall(side)) for side in "xy"})
+        .withColumns({f"cov_{a}{b}": F.expr(covariance(a, b)) for a, b in ("xx", "yy", "xy")})
     )
 
 

@@ -7,7 +7,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wickworks.functions.prices import as_double, true_range
+from wickworks.functions.prices import as_double, close_change, true_range
 from wickworks.operators.bars import with_prev_close
 from wickworks.operators.per_symbol import Arrays, per_symbol
 
@@ -59,11 +59,10 @@ def smoothed_rsi_atr(days: DataFrame, period: int = 14) -> DataFrame:
             "smoothed_atr": wilder(history["true_range"]),
         }
 
-    change = as_double("close") - as_double("prev_close")
     moves = (
         with_prev_close(days)
         .where(F.col("prev_close").isNotNull())
-        .select("symbol", "date", change.alias("change"), true_range().alias("true_range"))
+        .select("symbol", "date", close_change().alias("change"), true_range().alias("true_range"))
     )
     smoothed = per_symbol(moves, step, "date date, gain double, loss double, smoothed_atr double")
     gain, loss = F.col("gain"), F.col("loss")
