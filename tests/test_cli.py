@@ -13,6 +13,8 @@ from wickworks.cli import main
 from wickworks.plans.catalog import JOBS
 from wickworks.sinks.database import Database
 
+STOCK_LIST = "Company Name,Industry,Symbol,Series,ISIN Code\nAb,Mills,A&B,EQ,1\nCd,Mills,C,EQ,2\n"
+
 
 def write_closes(folder, symbol: str, closes: dict[int, float]) -> None:
     folder.mkdir(exist_ok=True)
@@ -31,7 +33,7 @@ def test_a_warehouse_is_run_merged_rebuilt_published_and_followed(spark, tmp_pat
         return stored.groupby("symbol").moving_average.apply(list).to_dict()
 
     stock_list = tmp_path / "list.csv"
-    stock_list.write_text("Company Name,Industry,Symbol,Series,ISIN Code\nAb,Mills,A&B,EQ,1\nCd,Mills,C,EQ,2\n")
+    stock_list.write_text(STOCK_LIST)
     write_closes(first, "A&B", {1: 10, 3: 20})
     write_closes(first, "C", {1: 7})
     command("run", "--stock-list", stock_list, "--minute-files", first)
@@ -60,6 +62,15 @@ def test_a_warehouse_is_run_merged_rebuilt_published_and_followed(spark, tmp_pat
     assert list(pd.read_parquet(warehouse / "live" / "band_alerts" / "band_alerts").side) == ["above"]
 
 
+def test_a_finished_resumable_run_is_not_repeated(spark, tmp_path):
+    (tmp_path / "list.csv").write_text(STOCK_LIST)
+    places = {"--warehouse": "warehouse", "--stock-list": "list.csv", "--minute-files": "files"}
+    for close in (7, 9):
+        write_closes(tmp_path / "files", "C", {1: close})
+        main(["run", "--resumable=night", *[f"{flag}={tmp_path / place}" for flag, place in places.items()]], spark)
+        assert list(pd.read_parquet(tmp_path / "warehouse" / "daily_summary").close) == [7]
+
+
 def test_a_job_writes_its_result(spark, awkward, tmp_path):
     main(["job", "max_drawdown", "--data", awkward, "--output", str(tmp_path)], spark)
     assert len(pd.read_parquet(tmp_path / "results" / "max_drawdown")) == len(defined(awkward, "max_drawdown"))

@@ -1,5 +1,7 @@
 """Every job that SQL can state returns exactly what its SQL definition does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.comparing import assert_same_rows, run_sql
@@ -9,13 +11,29 @@ from wickworks.plans.sql import FOLDER, definition
 DEFINED = [name for name in JOBS if (FOLDER / f"{name}.sql").exists()]
 
 
+@pytest.fixture(scope="module")
+def job_results(spark, request):
+    """The future rows for every selected case. They run side by side, as each alone leaves most cores idle."""
+
+    def rows(name: str, data_dir: str):
+        return JOBS[name](spark, data_dir).toArrow()
+
+    selected = [item.callspec.params for item in request.session.items if "job_results" in item.fixturenames]
+    cases = [(case["name"], case["market"]) for case in selected]
+    pool = ThreadPoolExecutor(6)
+    yield {(name, market): pool.submit(rows, name, request.getfixturevalue(market)) for name, market in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("market", ["awkward", "sample"])
 @pytest.mark.parametrize("name", DEFINED)
-def test_job_matches_its_definition(spark, data_dir, name):
-    expected = run_sql(data_dir, definition(name))
+def test_job_matches_its_definition(job_results, request, name, market):
+    expected = run_sql(request.getfixturevalue(market), definition(name))
     assert len(expected), "the market gives this job nothing to find"
-    assert_same_rows(JOBS[name](spark, data_dir), expected)
+    assert_same_rows(job_results[name, market].result(), expected)
 
 
+@pytest.mark.parametrize("market", ["empty"])
 @pytest.mark.parametrize("name", [name for name in JOBS if name not in DEFINED and name != "run_metrics"])
-def test_job_without_a_definition_copes_with_empty_tables(spark, empty, name):
-    assert JOBS[name](spark, empty).isEmpty()
+def test_job_without_a_definition_copes_with_empty_tables(job_results, name, market):
+    assert len(job_results[name, market].result()) == 0

@@ -2,6 +2,7 @@ import datetime as dt
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows
@@ -49,6 +50,17 @@ def test_a_failed_upsert_leaves_the_table_as_it_was(spark, table):
     assert contents(table.read()) == STORED
 
 
+def test_tasks_that_die_midway_neither_lose_nor_double_rows(spark, table):
+    def dying_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("made-up executor loss")
+
+    rows = spark.range(0, 3000, 1, 3).selectExpr("string(id) as symbol", "date '2024-01-15' as date", "1d as close")
+    assert table.replace(rows.mapInArrow(dying_once, SCHEMA), gather=False).row_count == 3000
+    assert contents(table.read()) == contents(rows)
+
+
 def test_a_table_is_not_updated_under_another_layout(spark, table):
     by_year = Table(spark, table.path, SCHEMA, [Partitioning("year", "year(date)")])
     with pytest.raises(ValueError, match="not partitioned by year"):

@@ -58,11 +58,19 @@ def test_steps_without_rows_report_zero(spark, empty):
     assert [step.row_count for step in run_metrics(spark, empty).collect()] == [0] * 9
 
 
-def test_a_replayed_delivery_writes_nothing(spark, awkward, tmp_path):
-    merge_new_delivery(spark, awkward, str(tmp_path))
-    files = files_under(tmp_path)
-    assert_same_rows(merge_new_delivery(spark, awkward, str(tmp_path)).drop("bars_from"), all_results(awkward))
-    assert files_under(tmp_path) == files
+def test_every_missed_download_is_merged_and_a_replay_writes_nothing(spark, awkward, tmp_path):
+    tables, output_dir = awkward_tables(), str(tmp_path / "out")
+    tables["minute_lines"] = [line for line in tables["minute_lines"] if line[-1].month == 2]
+    merge_new_delivery(spark, write_market(tmp_path / "first download", **tables), output_dir)
+    assert_same_rows(merge_new_delivery(spark, awkward, output_dir).drop("bars_from"), all_results(awkward))
+    files = files_under(output_dir)
+    merge_new_delivery(spark, awkward, output_dir)
+    assert files_under(output_dir) == files
+
+
+def test_a_name_cannot_lead_out_of_the_warehouse(spark, tmp_path):
+    with pytest.raises(ValueError, match="letter or digit"):
+        ResumableRun(Warehouse(spark, str(tmp_path)), "../stocks")
 
 
 def test_a_late_day_restates_later_rows_and_leaves_earlier_months_alone(spark, tmp_path):
@@ -106,8 +114,8 @@ def test_a_stopped_run_finishes_only_what_is_outstanding(spark, awkward, tmp_pat
 
     market = Market(spark, awkward)
     with pytest.raises(OSError, match="made-up failure"):
-        ResumableRun(Failing(spark, str(tmp_path))).attempt(market.minute_lines, market.stocks)
-    run = ResumableRun(Warehouse(spark, str(tmp_path)))
+        ResumableRun(Failing(spark, str(tmp_path)), "night").attempt(market.minute_lines, market.stocks)
+    run = ResumableRun(Warehouse(spark, str(tmp_path)), "night")
     with pytest.raises(IncompleteTable):
         run.read("rsi_14")
 
@@ -116,6 +124,7 @@ def test_a_stopped_run_finishes_only_what_is_outstanding(spark, awkward, tmp_pat
     assert finished <= files_under(tmp_path)
     assert run.completed() == {**dict.fromkeys(RESULTS, 1), "rsi_14": 2}
     assert_same_rows(run.warehouse.side_by_side(), all_results(awkward))
+    assert run.warehouse.deliveries_on_record() == {"2024-02-01", "2024-03-01", "2024-04-01"}
 
     files = files_under(tmp_path)
     assert run.attempt(market.minute_lines, market.stocks) == []

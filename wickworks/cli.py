@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wickworks.plans.catalog import JOBS, stores_tables
 from wickworks.plans.metrics import exposition_text
+from wickworks.plans.resumable import ResumableRun
 from wickworks.plans.runs import publish, run_market
 from wickworks.plans.warehouse import Warehouse
 from wickworks.session import build_session
@@ -23,9 +24,13 @@ Options = argparse.Namespace
 
 def run_command(spark: SparkSession, options: Options) -> None:
     """Load a stock list and a folder of minute files, and replace the daily summary and all indicators."""
-    stock_list = read_stock_list(spark, options.stock_list)
+    warehouse, stock_list = Warehouse(spark, options.warehouse), read_stock_list(spark, options.stock_list)
     lines = _minute_lines(spark, options, options.symbols)
-    run_market(Warehouse(spark, options.warehouse), stock_list, lines).show(truncate=False)
+    if options.resumable:
+        warehouse.load_stock_list(stock_list)
+        ResumableRun(warehouse, options.resumable).attempt(lines, warehouse.stocks.read())
+    else:
+        run_market(warehouse, stock_list, lines).show(truncate=False)
 
 
 def merge_command(spark: SparkSession, options: Options) -> None:
@@ -92,7 +97,8 @@ def build_parser() -> argparse.ArgumentParser:
 
     run = command("run", run_command, warehouse, files)
     run.add_argument("--stock-list", required=True, help="the stock list CSV")
-    run.add_argument("--symbols", nargs="+", help="read only these symbols' files, for a quick trial")
+    run.add_argument("--symbols", nargs="+", help="for a quick trial: the tables will hold only these symbols")
+    run.add_argument("--resumable", metavar="NAME", help="record each table; a rerun of this name skips those done")
 
     merge = command("merge", merge_command, warehouse, files)
     merge.add_argument("--delivery", required=True, help="a name for the download, such as 2024-05")

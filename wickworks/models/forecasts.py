@@ -10,9 +10,8 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +29,12 @@ HOLDOUT = dt.timedelta(days=90)
 
 # Added to a relative range before its logarithm is taken, since a flat day has none.
 _RANGE_FLOOR = 0.002
+# A wider range is a split or a misprint, and would inflate the recent means for weeks.
+_RANGE_CEILING = 0.2
+
+# How much an indicator is expected to matter beside the day's own return. Stocks move together, so in a
+# small market an unrestrained fit finds patterns in the indicators that do not last.
+_INDICATOR_PRIOR = 0.02
 
 
 @dataclass(frozen=True)
@@ -48,11 +53,6 @@ class LinearModel:
         model = estimator.fit(training)
         return cls({"intercept": model.intercept} | dict(zip(features, model.coefficients.toArray(), strict=True)))
 
-    def centred_on_median(self, examples: DataFrame, features: Mapping[str, Column], label: Column) -> "LinearModel":
-        """The model shifted so that it is as often too high as too low, which minimises its absolute error."""
-        shift = examples.agg(F.percentile_approx(label - self.score(features), 0.5, 1000)).first()[0] or 0.0
-        return LinearModel({**self.coefficients, "intercept": self.coefficients["intercept"] + shift})
-
     def save(self, spark: SparkSession, path: str) -> None:
         table = _model_table(spark, path)
         table.replace(literal_rows(spark, self.coefficients.items(), table.schema).coalesce(1))
@@ -98,16 +98,19 @@ def next_day_direction(days: DataFrame, model_path: str) -> DataFrame:
         "band_position": _ratio_or_zero(close - F.col("bollinger_middle"), F.col("bollinger_offset")),
         "range_position": _ratio_or_zero(2 * close - high - low, high - low),
     }
-    features = {
-        "day_return": F.tanh(F.col("day_return") / 0.03),
+    indicators = {
         "week_return": F.tanh(F.col("week_return") / 0.06),
         "rsi": F.col("rsi") / 50 - 1,
         "band_position": clamp(F.col("band_position"), -1.5, 1.5),
         "range_position": clamp(F.col("range_position"), -1.0, 1.0),
-        "unchanged": (F.col("day_return") == 0).cast("double"),
+    }
+    features = {
+        "day_return": F.tanh(F.col("day_return") / 0.03),
+        **{name: _INDICATOR_PRIOR * value for name, value in indicators.items()},
     }
     training, recent = _split(with_bollinger_bands(with_prev_close(days)), measures)
-    estimator = LogisticRegression(regParam=1e-3, tol=1e-5, maxIter=50)
+    # This penalty is about a standard normal prior on each coefficient, so it fades as the market grows.
+    estimator = GeneralizedLinearRegression(family="binomial", regParam=4 / max(training.count(), 1), tol=1e-3)
     LinearModel.fit(estimator, training, features, F.col("went_up")).save(days.sparkSession, model_path)
     log_odds = clamp(LinearModel.load(days.sparkSession, model_path).score(features), -10.0, 10.0)
     return recent.select("symbol", "date", "went_up", (1 / (1 + F.exp(-log_odds))).alias("up_probability"))
@@ -125,16 +128,16 @@ def range_forecast(days: DataFrame, model_path: str) -> DataFrame:
     }
     ranges = (
         with_prev_close(days)
-        .withColumn("relative_range", true_range() / F.col("prev_close"))
-        .withColumns({"log_range": F.log(relative_range + _RANGE_FLOOR), "recent_ranges": recent_ranges})
+        .withColumn("relative_range", true_range() / F.coalesce("prev_close", "open"))
+        .withColumn("log_range", F.log(clamp(relative_range, 0.0, _RANGE_CEILING) + _RANGE_FLOOR))
+        .withColumn("recent_ranges", recent_ranges)
     )
     baseline = F.log(F.col("baseline_range") + _RANGE_FLOOR)
-    features = {name: clamp(F.col(name) - baseline, -2.0, 2.0) for name in spans}
-    surprise = clamp(F.log(F.col("actual_range") + _RANGE_FLOOR) - baseline, -2.0, 2.0)
+    features = {name: clamp(F.col(name) - baseline, -1.0, 1.0) for name in spans}
+    surprise = clamp(F.log(F.col("actual_range") + _RANGE_FLOOR) - baseline, -1.0, 1.0)
     training, recent = _split(ranges, measures)
     estimator = LinearRegression(regParam=1e-3, solver="normal")
-    model = LinearModel.fit(estimator, training, features, surprise)
-    model.centred_on_median(training, features, surprise).save(days.sparkSession, model_path)
+    LinearModel.fit(estimator, training, features, surprise).save(days.sparkSession, model_path)
     correction = LinearModel.load(days.sparkSession, model_path).score(features)
     forecast = F.greatest(F.exp(baseline + correction) - _RANGE_FLOOR, F.lit(0.0))
     return recent.select("symbol", "date", "actual_range", "baseline_range", forecast.alias("forecast_range"))

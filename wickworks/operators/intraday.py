@@ -13,6 +13,7 @@ from wickworks.functions.clock import MINUTE, interval_start, seconds_between, s
 from wickworks.functions.prices import as_double, signed_volume, simple_return, turnover
 from wickworks.functions.windows import so_far
 from wickworks.operators.indicators import INDICATOR_COLUMNS, LOOKBACK, with_indicators
+from wickworks.operators.joins import broadcast_if_small
 from wickworks.operators.ordered import SplitSeries, running_max, running_min, running_sum
 from wickworks.session import materialize
 
@@ -123,42 +124,31 @@ def volume_profile(session_bars: DataFrame, slot_minutes: int = 15) -> DataFrame
 
 def opening_range_breakouts(session_bars: DataFrame, opening_minutes: int = 30) -> DataFrame:
     """Each session's opening range, the first later close outside it, and the return from there to the close."""
-    bars = materialize(session_bars.select(*SYMBOL_DAY, _slot(1).alias("minute"), "datetime", "high", "low", "close"))
-    # The minute of the breakout is found on whole minutes; only that minute's bars are then searched.
-    minutes = bars.groupBy(*SYMBOL_DAY, "minute").agg(
-        F.max("high").alias("high"),
-        F.min("low").alias("low"),
-        F.max("close").alias("highest_close"),
-        F.min("close").alias("lowest_close"),
-        F.max_by("close", "datetime").alias("close"),
-    )
-    opening, day = F.col("minute") < opening_minutes, Window.partitionBy(*SYMBOL_DAY)
-    opening_range = {
-        "range_high": F.max(F.when(opening, F.col("high"))).over(day),
-        "range_low": F.min(F.when(opening, F.col("low"))).over(day),
-    }
-    breaks_out = ~opening & F.expr("highest_close > range_high or lowest_close < range_low")
-    sessions = (
-        minutes.withColumns(opening_range)
-        .where(F.col("range_high").isNotNull())
-        .groupBy(*SYMBOL_DAY, *opening_range)
+    is_opening = (_slot(opening_minutes) == 0).alias("opening")
+    bars = materialize(session_bars.select(*SYMBOL_DAY, is_opening, "datetime", "high", "low", "close"))
+    opening, close = F.col("opening"), F.col("close")
+    sessions = materialize(
+        bars.groupBy(*SYMBOL_DAY)
         .agg(
-            F.min(F.when(breaks_out, F.col("minute"))).alias("minute"),
-            F.max_by("close", "minute").alias("last_close"),
+            F.max(F.when(opening, F.col("high"))).alias("range_high"),
+            F.min(F.when(opening, F.col("low"))).alias("range_low"),
+            F.max_by(close, "datetime").alias("last_close"),
         )
+        .where(F.col("range_high").isNotNull())
     )
-    outside_at = F.when(F.expr("close > range_high or close < range_low"), F.col("datetime"))
+    above, below = close > F.col("range_high"), close < F.col("range_low")
     breakouts = (
-        sessions.join(bars, [*SYMBOL_DAY, "minute"], "left")
-        .groupBy(*SYMBOL_DAY, *opening_range, "last_close")
-        .agg(F.min(outside_at).alias("breakout_time"), F.min_by("close", outside_at).alias("close"))
+        bars.join(broadcast_if_small(sessions), SYMBOL_DAY)
+        .where(~opening & (above | below))
+        .groupBy(*SYMBOL_DAY)
+        .agg(F.min("datetime").alias("breakout_time"), F.min_by(close, "datetime").alias("close"))
     )
-    direction = F.when(F.col("close") > F.col("range_high"), "up").when(F.col("close").isNotNull(), "down")
-    return breakouts.select(
+    return sessions.join(breakouts, SYMBOL_DAY, "left").select(
         *SYMBOL_DAY,
-        *opening_range,
+        "range_high",
+        "range_low",
         "breakout_time",
-        direction.alias("direction"),
+        F.when(above, "up").when(below, "down").alias("direction"),
         simple_return("last_close", "close").alias("return_to_close"),
     )
 

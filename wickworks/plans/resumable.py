@@ -5,9 +5,8 @@ import threading
 from pyspark.sql import DataFrame
 
 from wickworks.operators.bars import with_industry
-from wickworks.operators.candles import daily_summary
 from wickworks.plans.results import RESULTS, digest
-from wickworks.plans.warehouse import Warehouse
+from wickworks.plans.warehouse import Warehouse, checked_name
 from wickworks.session import literal_rows, run_concurrently
 from wickworks.sinks.parquet import Table
 
@@ -17,16 +16,17 @@ class IncompleteTable(LookupError):
 
 
 class ResumableRun:
-    """One run in a warehouse folder of its own. All that an attempt knows is the ledger in that folder.
+    """A named run in a warehouse. All that an attempt knows of earlier ones is the run's stored ledger.
 
     A table enters the ledger only after its write has committed. One that was begun and not entered is
     written again from the start, which replaces whatever the stopped attempt left.
     """
 
-    def __init__(self, warehouse: Warehouse):
+    def __init__(self, warehouse: Warehouse, name: str):
         self.warehouse = warehouse
+        path = f"{warehouse.folder}/run_ledgers/{checked_name(name)}"
         # A row without a table name marks the start of an attempt.
-        self.ledger = Table(warehouse.spark, f"{warehouse.folder}/run_ledger", "attempt int, table_name string")
+        self.ledger = Table(warehouse.spark, path, "attempt int, table_name string")
         self._ledger_lock = threading.Lock()
 
     def completed(self) -> dict[str, int]:
@@ -39,21 +39,24 @@ class ResumableRun:
 
     def attempt(self, lines: DataFrame, stocks: DataFrame) -> list[str]:
         """Write the outstanding tables and return their names. Only the daily summary reads ``lines``."""
-        entries = self._latest_entries()
+        warehouse, entries = self.warehouse, self._latest_entries()
         outstanding = [name for name in RESULTS if name not in entries]
+        if not outstanding:
+            return []
         number = max(entries.values(), default=0) + 1
-        if outstanding:
-            self._enter(number, None)
+        self._enter(number, None)
 
         def complete(name: str, summary: DataFrame) -> None:
-            self.warehouse.replace_result(name, summary)
+            warehouse.replace_result(name, summary)
             self._enter(number, name)
 
         if "daily_summary" in outstanding:
-            complete("daily_summary", daily_summary(lines, stocks))
-        stored = with_industry(self.warehouse.results["daily_summary"].read(), stocks)
+            warehouse.load_minute_lines(lines, stocks)
+            complete("daily_summary", warehouse.summary_of_parts())
+        stored = with_industry(warehouse.results["daily_summary"].read(), stocks)
         indicators = [name for name in outstanding if name != "daily_summary"]
-        run_concurrently(self.warehouse.spark, lambda name: complete(name, stored), indicators)
+        run_concurrently(warehouse.spark, lambda name: complete(name, stored), indicators)
+        warehouse.record_loaded_deliveries()
         return outstanding
 
     def report(self) -> DataFrame:

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from wickworks.operators import candles
 from wickworks.operators.bars import known_symbols, stock_files
 from wickworks.operators.indicators import with_indicators
+from wickworks.operators.joins import broadcast_if_small
 from wickworks.operators.stock_list import new_stocks
 from wickworks.plans.metrics import METRICS_SCHEMA, RunMetrics
 from wickworks.plans.results import DAY_KEY, RESULTS
-from wickworks.session import cached, literal_rows, materialize, output_folder, run_concurrently
+from wickworks.session import literal_rows, materialize, materialize_measuring, output_folder, run_concurrently
 from wickworks.sinks.parquet import Partitioning, Table
 from wickworks.sources.tables import SCHEMAS
 
@@ -64,10 +65,14 @@ class Warehouse:
         return offered
 
     def load_minute_lines(self, lines: DataFrame, stocks: DataFrame) -> int:
-        """Start afresh from these lines, one delivery per ``delivered_on``; return the number of bars."""
+        """Replace the parts with these lines', one delivery per ``delivered_on``; return the number of bars."""
         self.parts.replace(_delivery_parts(lines, stocks))
         return self.parts.read().agg(F.sum("bar_count")).first()[0] or 0
 
+    def summary_of_parts(self) -> DataFrame:
+        """The daily summary of everything loaded."""
+        return _summary_from(self.parts.read())
+
     def replace_result(self, name: str, summary: DataFrame) -> int:
         """Replace one result table from a daily summary; return the number of rows written."""
         result = RESULTS[name]
@@ -79,12 +84,16 @@ class Warehouse:
         One calculation and one shuffle serve all six tables; ``metrics`` times their writes.
         """
         metrics = metrics or RunMetrics()
-        days = materialize(self.layout.gathered(with_indicators(_summary_from(self.parts.read()))))
+        days = materialize(self.layout.gathered(with_indicators(self.summary_of_parts())))
 
         def write(name: str) -> int:
             return self.results[name].replace(RESULTS[name].labelled(days), gather=False).row_count
 
         run_concurrently(self.spark, lambda name: metrics.measure(name, write, name), RESULTS)
+        self.record_loaded_deliveries()
+
+    def record_loaded_deliveries(self) -> None:
+        """Note that the result tables now reflect exactly the stored parts."""
         self.deliveries.replace(self._delivery_rows(self.parts.partitions()))
 
     def deliveries_on_record(self) -> set[str]:
@@ -110,18 +119,18 @@ class Warehouse:
 
         The delivery's parts replace any of the same name, so repeating this after a failure is harmless.
         """
-        if not re.fullmatch(r"[A-Za-z0-9_.-]+", delivery):
-            raise ValueError(f"a delivery's name may hold letters, digits, '_', '.' and '-', got {delivery!r}")
-        self.parts.replace_partitions(candles.day_parts(lines, stocks).withColumn("delivery", F.lit(delivery)))
+        parts = candles.day_parts(lines, stocks).withColumn("delivery", F.lit(checked_name(delivery)))
+        if not self.parts.replace_partitions(parts).row_count:
+            return
         touched = self.parts.read([delivery]).groupBy("symbol").agg(F.min("date").alias("first_touched"))
         histories = with_indicators(_summary_from(self.parts.read().join(touched, "symbol"), "first_touched"))
-        with cached(histories.where(F.col("date") >= F.col("first_touched"))) as restated:
-            partitions = self.results["daily_summary"].partitions_of(restated)
+        restated, partitions = materialize_measuring(histories.where("date >= first_touched"), self.layout.values())
+        scope = broadcast_if_small(restated.select(*DAY_KEY))
 
-            def upsert(name: str) -> None:
-                self.results[name].upsert(RESULTS[name].labelled(restated), restated.select(*DAY_KEY), partitions)
+        def upsert(name: str) -> None:
+            self.results[name].upsert(RESULTS[name].labelled(restated), scope, partitions)
 
-            run_concurrently(self.spark, upsert, RESULTS)
+        run_concurrently(self.spark, upsert, RESULTS)
 
     def rebuild(self, symbols: DataFrame | Iterable[str], lines: DataFrame, stocks: DataFrame) -> None:
         """Recompute the chosen stocks from ``lines`` in every table that exists; others' rows stay as they are."""
@@ -145,6 +154,13 @@ class Warehouse:
         return literal_rows(self.spark, [[name] for name in deliveries], self.deliveries.schema).coalesce(1)
 
 
+def checked_name(name: str) -> str:
+    """The name of a delivery or a run, which becomes part of a path."""
+    if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_.-]*", name):
+        raise ValueError(f"a name is a letter or digit followed by letters, digits, '_', '.' or '-', got {name!r}")
+    return name
+
+
 def _delivery_parts(lines: DataFrame, stocks: DataFrame) -> DataFrame:
     parts = candles.day_parts(lines, stocks, "delivered_on")
     return parts.withColumn("delivery", F.col("delivered_on").cast("string"))

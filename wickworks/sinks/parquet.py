@@ -4,7 +4,7 @@ import logging
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,6 +23,10 @@ class Partitioning:
     column: str
     expression: str
 
+    def values(self) -> Column:
+        """The aggregate that lists the partitions in which some rows belong."""
+        return F.collect_set(F.expr(self.expression).cast("string"))
+
     def gathered(self, rows: DataFrame) -> DataFrame:
         """The rows shuffled so that a small partition lies in one task and a large one in many."""
         return rows.withColumn(self.column, F.expr(self.expression)).hint("rebalance", self.column)
@@ -77,11 +81,6 @@ class Table:
             raise ValueError(f"{self.path} is not partitioned by {self._unit}")
         return frozenset(value for _, value in folders)
 
-    def partitions_of(self, rows: DataFrame) -> frozenset[str]:
-        """The partitions that these rows belong in."""
-        value = F.expr(self.partition_by[0].expression).cast("string")
-        return frozenset(rows.agg(F.collect_set(value)).first()[0])
-
     def replace(self, rows: DataFrame, gather: bool = True) -> Written:
         """Make ``rows`` the whole contents of the table.
 
@@ -105,7 +104,7 @@ class Table:
         upsert can simply be repeated.
         """
         if partitions is None:
-            partitions = self.partitions_of(rows) | self._partitions_holding(scope)
+            partitions = {*rows.agg(self.partition_by[0].values()).first()[0], *self._partitions_holding(scope)}
         others = self._scan(partitions).join(scope, scope.columns, "left_anti")
         fresh = self._laid_out(rows)
         written = self._write(fresh.unionByName(others, allowMissingColumns=True), "overwrite", "dynamic")

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from wickworks.functions.clock import MINUTE, shifted
 from wickworks.functions.prices import exceeds, finite_positive, simple_return
-from wickworks.operators.joins import as_of_join
-from wickworks.session import cached
+from wickworks.operators.joins import as_of_join, broadcast_if_small
+from wickworks.session import materialize
 from wickworks.streaming.base import BY_BATCH, BY_DATE, Arrival, JournalJob
 
 _PRICE_COLUMNS = "msg_id bigint, symbol string, datetime timestamp, close float"
@@ -39,7 +39,7 @@ class BandAlerts(JournalJob):
     def entries(self, batch: DataFrame) -> DataFrame:
         messages = super().entries(batch)
         days = messages.select("symbol", "date").distinct()
-        in_force = as_of_join(days, self.bands, "symbol", "date", "band_date", strict=True)
+        in_force = broadcast_if_small(as_of_join(days, self.bands, "symbol", "date", "band_date", strict=True))
         above, below = exceeds("close", "bollinger_upper"), exceeds("bollinger_lower", "close")
         crossed = {
             "side": F.when(above, "above").otherwise("below"),
@@ -49,15 +49,16 @@ class BandAlerts(JournalJob):
 
     def restate(self, arrival: Arrival) -> None:
         key = ["symbol", "date", "side"]
+        touched = arrival.touched(*key)
         earliest = F.min(F.struct("datetime", "msg_id", "close", "band", "band_date"))
         alerts = (
-            arrival.sharing(*key)
+            arrival.matching(touched)
             .groupBy(*key)
             .agg(F.count_distinct("msg_id").alias("message_count"), earliest.alias("earliest"))
             .select(*key, "message_count", "earliest.*")
             .withColumnsRenamed({"datetime": "first_datetime", "close": "first_close"})
         )
-        self.table.upsert(alerts, arrival.touched(*key), arrival.dates)
+        self.table.upsert(alerts, touched, arrival.dates)
 
 
 class PriceJumps(JournalJob):
@@ -85,20 +86,19 @@ class PriceJumps(JournalJob):
         key = ["symbol", "datetime"]
         partner_times = F.array(*[shifted("datetime", offset) for offset in (-self.SPAN, 0, self.SPAN)])
         wanted = arrival.touched(*key).withColumn("datetime", F.explode(partner_times))
-        messages = (
+        messages = materialize(
             arrival.nearby(self.SPAN)
             .join(wanted, key, "left_semi")
             .groupBy(*key, "msg_id", "close")
             .agg(F.min("batch").alias("first_seen"))
         )
-        with cached(messages):
-            jumps = (
-                self._pairs_far_apart(messages)
-                .withColumn("batch", F.greatest("first_seen", "earlier_first_seen"))
-                .withColumn("price_change", simple_return("close", "earlier_close"))
-                .where((F.col("batch") == arrival.batch_id) & (F.round(F.abs("price_change"), 9) > self.THRESHOLD))
-            )
-            self.table.replace_partitions(jumps)
+        jumps = (
+            self._pairs_far_apart(messages)
+            .withColumn("batch", F.greatest("first_seen", "earlier_first_seen"))
+            .withColumn("price_change", simple_return("close", "earlier_close"))
+            .where((F.col("batch") == arrival.batch_id) & (F.round(F.abs("price_change"), 9) > self.THRESHOLD))
+        )
+        self.table.replace_partitions(jumps)
 
     def _pairs_far_apart(self, messages: DataFrame) -> DataFrame:
         """Each message beside those of five minutes before whose close differs by about the threshold or more.

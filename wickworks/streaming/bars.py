@@ -7,6 +7,7 @@ from wickworks.functions.clock import MINUTE, interval_start, seconds_between, s
 from wickworks.functions.prices import bar_changes, turnover
 from wickworks.operators.bars import feed_bars, known_symbols, latest_versions, with_industry
 from wickworks.operators.candles import candle_measures
+from wickworks.operators.joins import broadcast_if_small
 from wickworks.sinks.parquet import Table
 from wickworks.sources.tables import SCHEMAS
 from wickworks.streaming.base import BY_BATCH, BY_DATE, LATE_AFTER, Arrival, JournalJob, by_utc_date
@@ -35,10 +36,10 @@ class BarUpsert(JournalJob):
         super().absorb(known_symbols(batch, self.stocks), batch_id)
 
     def restate(self, arrival: Arrival) -> None:
-        key = ["symbol", "datetime"]
-        messages = arrival.sharing(*key).drop("batch", "date").distinct()
-        current = latest_versions(messages, key, "msg_id", F.count("*").alias("version_count"))
-        self.table.upsert(current, arrival.touched(*key), arrival.dates)
+        touched = arrival.touched("symbol", "datetime")
+        messages = arrival.matching(touched).drop("batch", "date").distinct()
+        current = latest_versions(messages, touched.columns, "msg_id", F.count("*").alias("version_count"))
+        self.table.upsert(current, touched, arrival.dates)
 
 
 class LiveDailySummary(JournalJob):
@@ -60,10 +61,10 @@ class LiveDailySummary(JournalJob):
         return known_symbols(stream, self.stocks)
 
     def restate(self, arrival: Arrival) -> None:
-        key = ["symbol", "date"]
-        bars = feed_bars(arrival.sharing(*key))
-        days = bars.groupBy(*key).agg(*candle_measures("datetime"), F.count("*").alias("bar_count"))
-        self.table.upsert(days.withColumns(bar_changes()), arrival.touched(*key), arrival.dates)
+        touched = arrival.touched("symbol", "date")
+        bars = feed_bars(arrival.matching(touched))
+        days = bars.groupBy("symbol", "date").agg(*candle_measures("datetime"), F.count("*").alias("bar_count"))
+        self.table.upsert(days.withColumns(bar_changes()), touched, arrival.dates)
 
 
 class SectorTurnover(JournalJob):
@@ -88,7 +89,7 @@ class SectorTurnover(JournalJob):
 
     def restate(self, arrival: Arrival) -> None:
         key = ["industry", "window_start"]
-        windows = self._in_windows(arrival.entries()).select(*key).distinct()
+        windows = broadcast_if_small(self._in_windows(arrival.entries()).select(*key).distinct())
         slots = F.array(*[shifted("window_start", offset) for offset in range(0, self.WIDTH, self.SLIDE)])
         messages = (
             arrival.nearby(self.WIDTH)

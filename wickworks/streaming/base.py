@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from wickworks.functions.clock import DAY, MINUTE, utc_date
+from wickworks.operators.joins import broadcast_if_small
 from wickworks.session import output_folder
 from wickworks.sinks.parquet import Partitioning, Table
 from wickworks.sources.tables import SCHEMAS, stream_files
@@ -63,19 +64,15 @@ class Arrival:
 
     def entries(self) -> DataFrame:
         """The batch's own entries."""
-        return self.on_its_dates().where(F.col("batch") == self.batch_id)
+        return self.journal.read(self.dates).where(F.col("batch") == self.batch_id)
 
     def touched(self, *keys: str) -> DataFrame:
-        """The distinct keys of the batch's entries."""
-        return self.entries().select(*keys).distinct()
+        """The distinct keys of the batch's entries, computed now and ready to be joined with."""
+        return broadcast_if_small(self.entries().select(*keys).distinct())
 
-    def on_its_dates(self) -> DataFrame:
-        """All entries so far on the batch's dates."""
-        return self.journal.read(self.dates)
-
-    def sharing(self, *keys: str) -> DataFrame:
-        """All entries so far that have the key of one of the batch's."""
-        return self.on_its_dates().join(self.touched(*keys), list(keys), "left_semi")
+    def matching(self, keys: DataFrame) -> DataFrame:
+        """All entries so far on the batch's dates that have one of these keys."""
+        return self.journal.read(self.dates).join(keys, keys.columns, "left_semi")
 
     def shifted_dates(self, *days: int) -> frozenset[dt.date]:
         return frozenset(date + dt.timedelta(shift) for date in self.dates for shift in days)

@@ -32,8 +32,9 @@ class TradingSpells(JournalJob):
 
     def restate(self, arrival: Arrival) -> None:
         key = ["symbol", "date"]
+        touched = arrival.touched(*key)
         quarter_hours = (
-            arrival.sharing(*key)
+            arrival.matching(touched)
             .groupBy(*key, interval_start("datetime", self.MAX_PAUSE))
             .agg(
                 F.min("datetime").alias("spell_start"),
@@ -41,11 +42,11 @@ class TradingSpells(JournalJob):
                 F.count_distinct("datetime").alias("bar_count"),
             )
         )
-        self.day_spells.upsert(self._joined(quarter_hours, key), arrival.touched(*key), arrival.dates)
+        self.day_spells.upsert(self._joined(quarter_hours, key), touched, arrival.dates)
 
         # Spells only grow, so none that ended before the eve of the batch's first date can have changed.
         eve = min(arrival.shifted_dates(-1))
-        symbols = arrival.touched("symbol")
+        symbols = touched.select("symbol")
         spells = self._joined(self.day_spells.read().join(symbols, "symbol", "left_semi"), ["symbol"])
         end_dates = [date for date in self.day_spells.partitions() if date >= eve.isoformat()]
         self.table.upsert(spells.where(utc_date("spell_end") >= eve), symbols, end_dates)
@@ -87,7 +88,8 @@ class FeedHealth(JournalJob):
         )
 
     def restate(self, arrival: Arrival) -> None:
-        messages = arrival.sharing("hour_start").groupBy("hour_start", "msg_id", "delay", "bad").count()
+        touched = arrival.touched("hour_start")
+        messages = arrival.matching(touched).groupBy("hour_start", "msg_id", "delay", "bad").count()
         hours = messages.groupBy("hour_start").agg(
             F.sum("count").alias("delivery_count"),
             F.count("*").alias("message_count"),
@@ -97,4 +99,4 @@ class FeedHealth(JournalJob):
             F.avg("delay").alias("mean_delay"),
             F.max("delay").alias("max_delay"),
         )
-        self.table.upsert(hours, arrival.touched("hour_start"), arrival.dates)
+        self.table.upsert(hours, touched, arrival.dates)
