@@ -11,15 +11,14 @@ from wickworks.session import build_session
 def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
     # The tests are many and short, so the JVM's optimising compiler would cost more than it saves.
-    java_options = f"-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Dderby.system.home={scratch}"
+    java_options = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
     settings = {
         "spark.sql.shuffle.partitions": "3",
         # No result may depend on the time zone of the session.
         "spark.sql.session.timeZone": "America/Los_Angeles",
-        "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.sql.warehouse.dir": str(scratch),
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": java_options,
+        "spark.driver.extraJavaOptions": f"{java_options} -Dderby.system.home={scratch}",
         "spark.ui.showConsoleProgress": "false",
     }
     # As on a cluster, a failed task gets another attempt.

@@ -55,6 +55,8 @@ def test_a_list_file_is_read_by_header_and_loads_only_once(spark, tmp_path):
         "OLD,Renamed,Mills,EQ,5,\n",
         encoding="utf-8",
     )
+    # A first load that failed leaves such a folder behind.
+    (tmp_path / "out" / "stocks").mkdir(parents=True)
     for _ in range(2):
         loaded = ingest_stock_list(str(tmp_path / "list.csv"), stock_table(spark, "OLD"), str(tmp_path / "out"))
         assert sorted(map(tuple, loaded.select("symbol", "company_name", "inserted").collect())) == [

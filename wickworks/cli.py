@@ -6,7 +6,7 @@ import logging
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from wickworks.plans.catalog import JOBS, stores_tables
 from wickworks.plans.metrics import exposition_text
@@ -16,7 +16,7 @@ from wickworks.plans.warehouse import Warehouse
 from wickworks.session import build_session
 from wickworks.sinks.database import Database
 from wickworks.sinks.parquet import store
-from wickworks.sources.csv_files import MINUTE_FILE_COLUMNS, read_minute_files, read_stock_list
+from wickworks.sources.csv_files import read_minute_files, read_stock_list
 from wickworks.streaming.catalog import STREAMS
 
 Options = argparse.Namespace
@@ -25,7 +25,7 @@ Options = argparse.Namespace
 def run_command(spark: SparkSession, options: Options) -> None:
     """Load a stock list and a folder of minute files, and replace the daily summary and all indicators."""
     warehouse, stock_list = Warehouse(spark, options.warehouse), read_stock_list(spark, options.stock_list)
-    lines = _minute_lines(spark, options, options.symbols)
+    lines = read_minute_files(spark, options.minute_files, symbols=options.symbols)
     if options.resumable:
         warehouse.load_stock_list(stock_list)
         ResumableRun(warehouse, options.resumable).attempt(lines, warehouse.stocks.read())
@@ -36,14 +36,15 @@ def run_command(spark: SparkSession, options: Options) -> None:
 def merge_command(spark: SparkSession, options: Options) -> None:
     """Merge a further download of minute files. A delivery that is already on record changes nothing."""
     warehouse = _existing_warehouse(spark, options)
-    lines = warehouse.numbered_on(_minute_lines(spark, options))
+    lines = warehouse.numbered_on(read_minute_files(spark, options.minute_files))
     warehouse.merge_delivery(options.delivery, lines, warehouse.stocks.read())
 
 
 def rebuild_command(spark: SparkSession, options: Options) -> None:
     """Recompute some symbols from all their minute files, leaving the other symbols as they are."""
     warehouse = _existing_warehouse(spark, options)
-    warehouse.rebuild(options.symbols, _minute_lines(spark, options, options.symbols), warehouse.stocks.read())
+    lines = read_minute_files(spark, options.minute_files, symbols=options.symbols)
+    warehouse.rebuild(options.symbols, lines, warehouse.stocks.read())
 
 
 def publish_command(spark: SparkSession, options: Options) -> None:
@@ -93,7 +94,6 @@ def build_parser() -> argparse.ArgumentParser:
     warehouse.add_argument("--warehouse", required=True, help="the folder of the stored tables")
     files = argparse.ArgumentParser(add_help=False)
     files.add_argument("--minute-files", required=True, help="a folder of <SYMBOL>_minute.csv files")
-    files.add_argument("--columns", nargs="+", default=MINUTE_FILE_COLUMNS, help="their leading columns, in order")
 
     run = command("run", run_command, warehouse, files)
     run.add_argument("--stock-list", required=True, help="the stock list CSV")
@@ -132,10 +132,6 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     options.action(spark or build_session(), options)
 
 
-def _minute_lines(spark: SparkSession, options: Options, symbols: Sequence[str] | None = None) -> DataFrame:
-    return read_minute_files(spark, options.minute_files, options.columns, symbols)
-
-
 def _existing_warehouse(spark: SparkSession, options: Options) -> Warehouse:
     warehouse = Warehouse(spark, options.warehouse)
     if not warehouse.stocks.exists():

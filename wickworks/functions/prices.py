@@ -34,6 +34,10 @@ def turnover() -> Column:
     return F.expr("double(close) * volume")
 
 
+def typical_price() -> Column:
+    return F.expr("(double(high) + low + close) / 3")
+
+
 def close_change() -> Column:
     """The move from the previous close."""
     return F.expr("double(close) - prev_close")

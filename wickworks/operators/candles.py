@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from wickworks.functions.cells import parse_number
 from wickworks.functions.clock import HOUR, MINUTE, each_period, interval_start
-from wickworks.functions.prices import OHLCV, bar_changes
+from wickworks.functions.prices import OHLCV, bar_changes, simple_return
 from wickworks.operators.bars import stock_files, timed_lines, with_prev_close
 
 SUMMARY_COLUMNS = ("symbol", "date", *OHLCV, "prev_close", "absolute_change", "percentage_change")
@@ -138,6 +138,12 @@ def close_months_ago(months: int) -> Column:
     return F.max("close").over(by_month.rangeBetween(-months, -months))
 
 
+def month_returns(days: DataFrame) -> DataFrame:
+    """Each symbol's ``month_return`` for the months in which, and just before which, it has a close."""
+    month_return = simple_return("close", close_months_ago(1)).alias("month_return")
+    return month_closes(days).select("symbol", "month", month_return).where(F.col("month_return").isNotNull())
+
+
 def splice_history(archive: DataFrame, summary: DataFrame) -> DataFrame:
     """Archive days and minute-file days as one history, in which the minute files win a shared date."""
 

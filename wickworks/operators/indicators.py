@@ -1,4 +1,4 @@
-"""The five technical indicators.
+"""The five technical indicators, and their near relatives.
 
 Each is a column over bars that have ``high``, ``low``, ``close``, ``volume`` and ``prev_close``. Windows
 count rows, not calendar days; a short history uses the rows there are; a null takes a place in its
@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from wickworks.functions.prices import close_change, signed_volume, true_range
+from wickworks.functions.prices import as_double, close_change, signed_volume, true_range, typical_price
 from wickworks.functions.windows import by_date, rolling_mean, so_far, trailing
 
 # The customary periods, and the width of the bands in standard deviations.
@@ -101,3 +101,31 @@ def moving_averages(days: DataFrame, periods: Sequence[int]) -> DataFrame:
         for period in periods
     ]
     return wide.select("symbol", "date", F.inline(F.array(*per_period)))
+
+
+def oscillators(days: DataFrame, period: int = 14, smoothing: int = 3) -> DataFrame:
+    """Two second opinions on the RSI, both on its scale and null where nothing moved.
+
+    ``stochastic_k`` is the close's place in the period's range and ``stochastic_d`` its short mean.
+    ``money_flow`` is the share of the period's traded value that came on rising and not on falling days.
+    """
+    frame, typical = trailing(by_date(), period), F.col("typical_price")
+    lowest, highest, flow = F.col("lowest"), F.col("highest"), F.col("flow")
+    context = {
+        "lowest": as_double(F.min("low").over(frame)),
+        "highest": F.max("high").over(frame),
+        "flow": F.signum(typical - F.lag(typical).over(by_date())) * typical * F.col("volume"),
+    }
+    inflow, total_flow = F.sum(F.greatest(flow, F.lit(0.0))).over(frame), F.sum(F.abs(flow)).over(frame)
+    return (
+        days.withColumn("typical_price", typical_price())
+        .withColumns(context)
+        .withColumn("stochastic_k", F.when(highest > lowest, 100 * (F.col("close") - lowest) / (highest - lowest)))
+        .select(
+            "symbol",
+            "date",
+            "stochastic_k",
+            F.avg("stochastic_k").over(trailing(by_date(), smoothing)).alias("stochastic_d"),
+            (100 * F.try_divide(inflow, total_flow)).alias("money_flow"),
+        )
+    )

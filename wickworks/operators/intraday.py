@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wickworks.functions.clock import MINUTE, interval_start, seconds_between, shifted
-from wickworks.functions.prices import as_double, signed_volume, simple_return, turnover
+from wickworks.functions.prices import as_double, signed_volume, simple_return, turnover, typical_price
 from wickworks.functions.windows import so_far
 from wickworks.operators.indicators import INDICATOR_COLUMNS, LOOKBACK, with_indicators
 from wickworks.operators.joins import broadcast_if_small
@@ -39,8 +39,7 @@ def intraday_indicators(bars: DataFrame, pieces: int | None = None) -> DataFrame
 
 def session_vwap(bars: DataFrame, pieces: int | None = None) -> DataFrame:
     """At every bar: the date's volume, volume-weighted typical price, high and low so far."""
-    typical_price = (as_double("high") + as_double("low") + as_double("close")) / 3
-    value = (typical_price * F.col("volume")).alias("value")
+    value = (typical_price() * F.col("volume")).alias("value")
     needed = bars.select(*SYMBOL_DAY, "datetime", "high", "low", "volume", value)
     running = SplitSeries(needed, SYMBOL_DAY, ["datetime"], pieces).running(
         cumulative_volume=running_sum("volume"),

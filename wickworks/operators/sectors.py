@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wickworks.functions.prices import as_double, bar_changes, simple_return, turnover
+from wickworks.functions.prices import as_double, bar_changes, turnover
 from wickworks.functions.statistics import pearson
 from wickworks.functions.windows import by_date, so_far
 from wickworks.operators.bars import latest_versions, with_industry
-from wickworks.operators.candles import close_months_ago, month_closes
+from wickworks.operators.candles import month_returns
 from wickworks.operators.indicators import MOVING_AVERAGE_PERIOD, moving_average
 from wickworks.operators.joins import as_of_join, broadcast_if_small, with_group_totals
 from wickworks.operators.ordered import SplitSeries, running_count, running_sum
@@ -120,16 +120,11 @@ def cap_index(adjusted: DataFrame, share_counts: DataFrame, stocks: DataFrame) -
 
 def sector_rotation(days: DataFrame, stocks: DataFrame) -> DataFrame:
     """The industries ranked by their stocks' mean monthly return, with the previous month's rank."""
-    returns = (
-        month_closes(days)
-        .withColumn("month_return", simple_return("close", close_months_ago(1)))
-        .where(F.col("month_return").isNotNull())
-    )
     best_first = Window.partitionBy("month").orderBy(F.round("mean_return", 9).desc(), "industry")
     by_month = Window.partitionBy("industry").orderBy("month")
     follows = F.lag("month").over(by_month) == F.add_months("month", -1)
     return (
-        with_industry(returns, stocks)
+        with_industry(month_returns(days), stocks)
         .groupBy("industry", "month")
         .agg(F.count("*").alias("stock_count"), F.avg("month_return").alias("mean_return"))
         .withColumn("sector_rank", F.row_number().over(best_first))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wickworks.operators import backtests, candles, corporate_actions, indicators, market, risk, signals, smoothing
 from wickworks.operators.bars import daily_returns
+from wickworks.operators.stock_list import build_history, edition_dates
 from wickworks.plans.inputs import Market
 from wickworks.sinks.parquet import store
 
@@ -60,6 +61,11 @@ def smoothed_rsi_atr(spark: SparkSession, data_dir: str) -> DataFrame:
     return smoothing.smoothed_rsi_atr(Market(spark, data_dir).archive_days)
 
 
+def stochastic_money_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stochastic oscillator and the money flow index, which confirm or question an RSI signal."""
+    return indicators.oscillators(Market(spark, data_dir).archive_days)
+
+
 def moving_average_crossovers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Golden and death crosses of the 50-period average over the 200-period one."""
     return signals.moving_average_crossovers(Market(spark, data_dir).archive_days)
@@ -140,3 +146,10 @@ def turnover_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def momentum_quintiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether winners keep winning: each month's return of five groups formed on the six months before."""
     return market.momentum_quintiles(Market(spark, data_dir).archive_days)
+
+
+def survivorship_bias(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much a backtest on today's stock list misstates each month's return of the stocks listed at the time."""
+    source = Market(spark, data_dir)
+    lines = source.table("stock_list")
+    return market.survivorship_bias(source.archive_days, build_history(lines, edition_dates(lines)))

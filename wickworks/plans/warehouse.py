@@ -55,9 +55,9 @@ class Warehouse:
     def load_stock_list(self, lines: DataFrame, initial_stocks: DataFrame | None = None) -> int:
         """Append the list's new stocks and return the number of lines offered.
 
-        A missing stock table is first created, from ``initial_stocks`` if they are given.
+        A missing or empty stock table is first filled with the ``initial_stocks``, if they are given.
         """
-        if initial_stocks is not None and not self.stocks.exists():
+        if initial_stocks is not None and self.stocks.read().isEmpty():
             self.stocks.replace(initial_stocks)
         offered = lines.count()
         inserted = self.stocks.append(new_stocks(lines, self.stocks.read())).row_count

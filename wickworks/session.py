@@ -19,6 +19,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Without this a stream would leave the checkpoints of every batch behind.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A run or a stream batch generates more than the default 100 classes, and would compile them again each time.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
