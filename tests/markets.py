@@ -51,7 +51,7 @@ def write_market(folder: Path, **tables: Iterable[Sequence]) -> str:
     """Write all eight tables; those not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)
     for name in SCHEMAS:
-        pq.write_table(arrow_table(name, tables.get(name, [])), folder / f"{name}.parquet")
+        pq.write_table(arrow_table(name, tables.get(name, [])), folder / f"{name}.parquet", row_group_size=500)
     return str(folder)
 
 

@@ -4,8 +4,10 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparing import physical_plan
+from tests.comparing import assert_same_rows, physical_plan, run_sql
 from wickworks.operators import joins
+from wickworks.plans.catalog import JOBS
+from wickworks.plans.sql import definition
 from wickworks.session import literal_rows
 
 
@@ -38,3 +40,27 @@ def test_a_side_is_broadcast_only_within_the_size_limit(spark, monkeypatch, limi
     large = spark.range(5_000_000).select((F.col("id") % 10).alias("key"))
     labels = large.distinct().withColumn("label", F.repeat(F.lit("x"), 100))
     assert ("Broadcast" in physical_plan(large.join(joins.broadcast_if_small(labels), "key"))) == is_broadcast
+
+
+@pytest.mark.parametrize("name", ["deduplicate_minute_bars", "opening_range_breakouts", "volume_at_price"])
+def test_hot_keys_are_split_when_no_side_is_small_enough_to_broadcast(spark, tmp_path, monkeypatch, name):
+    tables = awkward_tables()
+    lines = [line[1:] for line in tables["minute_lines"]]
+    copied = ("HOT_minute.csv", "2024-01-05 04:00:00", "1", "2", "1", "2", "10", None, dt.date(2024, 2, 1))
+    data_dir = write_market(tmp_path, **tables | {"minute_lines": numbered(lines + [copied] * (len(lines) // 2))})
+    limits = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "12",
+        "spark.sql.files.maxPartitionBytes": "40k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.05",
+    }
+    scaled_down = spark.newSession()
+    for setting, value in limits.items():
+        scaled_down.conf.set(setting, value)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    result = JOBS[name](scaled_down, data_dir)
+    assert_same_rows(result, run_sql(data_dir, definition(name)))
+    assert "skew=true" in physical_plan(result)
