@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, physical_plan, run_sql
+from tests.markets import awkward_tables, numbered, write_market
 from wickworks.operators import joins
 from wickworks.plans.catalog import JOBS
 from wickworks.plans.sql import definition
