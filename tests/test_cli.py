@@ -62,12 +62,14 @@ def test_a_warehouse_is_run_merged_rebuilt_published_and_followed(spark, tmp_pat
     assert list(pd.read_parquet(warehouse / "live" / "band_alerts" / "band_alerts").side) == ["above"]
 
 
-def test_a_finished_resumable_run_is_not_repeated(spark, tmp_path):
+def test_a_finished_trial_run_of_one_symbol_is_not_repeated(spark, tmp_path):
     (tmp_path / "list.csv").write_text(STOCK_LIST)
+    write_closes(tmp_path / "files", "A&B", {1: 10})
     places = {"--warehouse": "warehouse", "--stock-list": "list.csv", "--minute-files": "files"}
+    arguments = [f"{flag}={tmp_path / place}" for flag, place in places.items()]
     for close in (7, 9):
         write_closes(tmp_path / "files", "C", {1: close})
-        main(["run", "--resumable=night", *[f"{flag}={tmp_path / place}" for flag, place in places.items()]], spark)
+        main(["run", "--resumable=night", "--symbols=C", *arguments], spark)
         assert list(pd.read_parquet(tmp_path / "warehouse" / "daily_summary").close) == [7]
 
 
