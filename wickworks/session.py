@@ -50,9 +50,29 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
+def hadoop_path(spark: SparkSession, path: str) -> tuple:
+    """A path as Hadoop knows it, and the file system that holds it."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location, location.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+class ScratchFolder:
+    """A new folder of a unique name in the shared folder. It goes when the application ends, if not before."""
+
+    def __init__(self, spark: SparkSession):
+        self.path = f"{shared_folder(spark).rstrip('/')}/wickworks-{uuid.uuid4().hex}"
+        self._location, self._files = hadoop_path(spark, self.path)
+        self._files.mkdirs(self._location)
+        self._files.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        self._files.delete(self._location, True)
+        self._files.cancelDeleteOnExit(self._location)
+
+
 def output_folder(spark: SparkSession, requested: str | None = None) -> str:
-    """The requested folder, or else a new one inside the shared folder."""
-    return (requested or f"{shared_folder(spark).rstrip('/')}/wickworks-{uuid.uuid4().hex}").rstrip("/")
+    """The requested folder, or else a scratch folder that lasts as long as the application."""
+    return (requested or ScratchFolder(spark).path).rstrip("/")
 
 
 def materialize(rows: DataFrame) -> DataFrame:
