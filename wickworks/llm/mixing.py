@@ -100,7 +100,8 @@ def mix_sources(
     sources = literal_rows(spark, zip(range(len(names)), names, words, targets, quotas, lanes), SOURCES)
 
     documents = sizes.withColumnRenamed("source", "own").join(sources, F.col("own").eqNullSafe(F.col("source")))
-    slots = _draw_slots(spark, [ceil(quota / block_words) for quota in quotas], shard_blocks, seed)
+    draws = [_draws_for(quota, count, block_words) for quota, count in zip(quotas, words)]
+    slots = _draw_slots(spark, draws, shard_blocks, seed)
     spans = (
         _chosen_blocks(slots.join(sources, "number"), block_words, seed)
         .join(_packed(documents, block_words, seed), ["number", "block"])
@@ -169,6 +170,12 @@ def _packed(documents: DataFrame, block_words: int, seed: int) -> DataFrame:
     )
 
 
+def _draws_for(quota: int, source_size: int, block_words: int) -> int:
+    """How many blocks hold the quota, given that the last of every epoch is short."""
+    epochs, rest = divmod(quota, max(source_size, 1))
+    return epochs * ceil(source_size / block_words) + ceil(rest / block_words)
+
+
 def _draw_slots(spark: SparkSession, quotas: Sequence[int], shard_blocks: int, seed: int) -> DataFrame:
     """For every ``shard`` and ``slot``: the ``number`` of its source, and which ``draw`` from that source it is.
 
