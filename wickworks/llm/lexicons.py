@@ -1,6 +1,6 @@
 """Word lists for the toxicity model, and learning more of them from labelled documents.
 
-A *term* is the beginning of a word. One that ends in a space is a whole word.
+A *term* that ends in a space is a whole word. Any other is a stem, and stands for all longer words that begin with it.
 """
 
 from collections.abc import Sequence
@@ -12,6 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wickworks.llm.chunks import run_starts
 from wickworks.operators.joins import broadcast_if_small
 
 # Common insults in English, German, French and Spanish.
@@ -33,26 +34,28 @@ DISGUISES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a
 
 STEM_LENGTHS = range(3, 9)
 LONGEST_WORD = 40
-# The least share of toxic documents among those with a term, for the strong and the weak learned list.
-PRECISIONS = (0.9, 0.5)
+# The least share of a term's uses that lie in toxic documents, for the strong and the weak learned list.
+PRECISIONS = (0.95, 0.6)
+# What is left of a toxic example's weight after each chosen term that it has.
+DISCOUNT = 0.3
 MIN_TOXIC_DOCUMENTS = 3
 # The least log-likelihood ratio against chance; about one in 50,000 harmless terms reaches it.
 MIN_EVIDENCE = 9.0
 
 
 def has_term(words: pa.Array, terms: Sequence[str]) -> np.ndarray:
-    """Which of the words begin with a stem, or are a whole word, among ``terms``."""
+    """Which of the words one of the terms stands for."""
     whole = [term.removesuffix(" ") for term in terms if term.endswith(" ")]
     found = pc.is_in(words, value_set=pa.array(whole, pa.string()))
     if stems := [term for term in terms if not term.endswith(" ")]:
         escaped = ("".join(rf"\x{{{ord(character):x}}}" for character in stem) for stem in stems)
-        found = pc.or_(found, pc.match_substring_regex(words, f"^(?:{'|'.join(escaped)})"))
+        found = pc.or_(found, pc.match_substring_regex(words, f"^(?:{'|'.join(escaped)})."))
     return found.to_numpy(zero_copy_only=False)
 
 
 @dataclass(frozen=True)
 class Candidates:
-    """Terms that occur mostly in toxic examples, and every occurrence as the numbers of term and example."""
+    """Terms that are mostly used in toxic examples, and each use by a distinct word as numbers of term and example."""
 
     terms: list[str]
     term: np.ndarray
@@ -61,9 +64,9 @@ class Candidates:
     @classmethod
     def find(cls, examples: DataFrame, max_terms: int) -> "Candidates":
         """Count all stems and words of rows with ``example, toxic, words``; keep the ``max_terms`` most telling."""
-        words = F.transform(F.filter("words", lambda w: F.length(w) <= LONGEST_WORD), lambda w: F.concat(w, F.lit(" ")))
-        terms = F.transform(words, lambda word: F.array(word, *[F.substring(word, 1, n) for n in STEM_LENGTHS]))
-        uses = examples.select("example", "toxic", F.explode(F.array_distinct(F.flatten(terms))).alias("term"))
+        words = examples.withColumn("word", F.explode(F.array_distinct("words"))).where(F.length("word") <= LONGEST_WORD)
+        stems = [F.when(F.length("word") > length, F.substring("word", 1, length)) for length in STEM_LENGTHS]
+        uses = words.withColumn("term", F.explode(F.array(F.concat("word", F.lit(" ")), *stems))).dropna(subset="term")
         telling = (
             uses.groupBy("term")
             .agg(F.sum("toxic").alias("toxic"), F.count("*").alias("all"))
@@ -72,29 +75,35 @@ class Candidates:
             .limit(max_terms)
         )
         found = uses.join(broadcast_if_small(telling.select("term")), "term").select("term", "example").toArrow()
-        found = found.sort_by("term")
+        found = found.sort_by([("term", "ascending"), ("example", "ascending")])
         encoded = found["term"].combine_chunks().dictionary_encode()
         return cls(encoded.dictionary.to_pylist(), encoded.indices.to_numpy(), found["example"].to_numpy())
 
     def choose(self, toxic: np.ndarray, usable: np.ndarray) -> list[list[str]]:
-        """One list of terms for each of ``PRECISIONS``, learned from the ``usable`` examples.
+        """One list of terms for each of ``PRECISIONS``, learned from the ``usable`` examples."""
+        return [self._cover(usable & toxic, usable & ~toxic, precision) for precision in PRECISIONS]
 
-        The most telling term is taken and its examples are set aside, again and again. Words that merely keep
-        an insult company, as in copies of one text, are thus never taken. Of equals the longest wins.
+    def _cover(self, toxic: np.ndarray, clean: np.ndarray, precision: float) -> list[str]:
+        """Take the most telling term, of equals the longest, and discount its examples, again and again.
+
+        Words that merely keep an insult company, as in many copies of one text, soon have nothing left to tell.
         """
-        lists, unexplained = [], usable.copy()
-        lengths = np.array([len(term) for term in self.terms])
-        for precision in PRECISIONS:
-            lists.append([])
-            while (evidence := self._evidence(toxic, unexplained, precision)).max(initial=0) >= MIN_EVIDENCE:
-                best = np.lexsort((lengths, evidence))[-1]
-                lists[-1].append(self.terms[best])
-                unexplained[self.example[self.term == best]] = False
-        return lists
-
-    def _evidence(self, toxic: np.ndarray, among: np.ndarray, precision: float) -> np.ndarray:
-        hits, misses = (np.bincount(self.term, (among & side)[self.example], len(self.terms)) for side in (toxic, ~toxic))
-        chance = ((among & toxic).sum() + 1) / (among.sum() + 2)
-        share = (hits / np.maximum(hits + misses, 1)).clip(1e-9, 1 - 1e-9)
-        ratio = hits * np.log(share / chance) + misses * np.log((1 - share) / (1 - chance))
-        return np.where((hits >= MIN_TOXIC_DOCUMENTS) & (share >= max(precision, chance)), ratio, 0.0)
+        hits, misses = self._uses(toxic), self._uses(clean)
+        documents = np.bincount(self.term, toxic[self.example] & run_starts(self.term, self.example), len(self.terms))
+        eligible = (documents >= MIN_TOXIC_DOCUMENTS) & (hits >= precision * (hits + misses))
+        chance = (toxic.sum() + 1) / (toxic.sum() + clean.sum() + 2)
+        chosen, weights, lengths = [], toxic.astype(float), list(map(len, self.terms))
+        while eligible.any():
+            hits = self._uses(weights)
+            share = (hits / (hits + misses + 1e-9)).clip(min=chance)
+            evidence = eligible * (hits * np.log(share / chance) + misses * np.log((1 - share) / (1 - chance)))
+            best = np.lexsort((lengths, evidence))[-1]
+            if evidence[best] < MIN_EVIDENCE:
+                break
+            chosen.append(self.terms[best])
+            weights[self.example[self.term == best]] *= DISCOUNT
+            eligible &= [not term.startswith(chosen[-1]) and not chosen[-1].startswith(term) for term in self.terms]
+        return chosen
+
+    def _uses(self, weights: np.ndarray) -> np.ndarray:
+        return np.bincount(self.term, weights[self.example], len(self.terms))
