@@ -23,6 +23,7 @@ from wickworks.llm.scratch import releasing_shuffles, shuffle_partitions, stored
 from wickworks.llm.suffixes import SUFFIXES, VERDICTS, compare_windows, sparse_suffix_array
 from wickworks.session import ScratchFolder, literal_rows
 
+KEY, PLACE = ["seed", "copy"], ["context", "doc_id", "start", "length"]
 MATCHES = "seed long, context long, doc_id long, start int, length int"
 CLEANED = "doc_id long, n_bytes long, spans array<struct<start: int, stop: int>>, kept binary"
 SORTED_AT_ONCE = 16 * 2**20
@@ -80,23 +81,21 @@ class SuffixIndex:
             self._drop(self.levels.pop())
 
     def _merge_scan(self, batch: Level) -> DataFrame:
-        new = self.spark.table(batch.table).withColumn("new", F.lit(True))
-        old = [self._leads(level).withColumns({"shared": F.lit(False), "new": F.lit(False)}) for level in self.levels]
-        neighbours = Window.partitionBy("seed", "copy")
-        meets = (F.count("*").over(neighbours) > 1) & F.max("new").over(neighbours)
-        return (
-            reduce(DataFrame.unionByName, old, new)
-            .withColumn("matched", F.col("shared") | meets)
-            .where("matched")
-            .select(F.xxhash64("seed").alias("seed"), "context", "doc_id", "start", "length")
-        )
+        """The batch's suffixes that share their seed, and those of the levels that they share it with."""
+        suffixes = self.spark.table(batch.table)
+        twins = F.count("*").over(Window.partitionBy(*KEY)) > 1
+        found = [suffixes.withColumn("twins", twins).where("shared OR twins").select("seed", *PLACE)]
+        new = suffixes.where("copy = 0").select(*KEY, F.struct(*PLACE).alias("new")).hint("merge")
+        for level in self.levels:
+            found.append(new.join(self._leads(level, "old"), KEY).select("seed", F.inline(F.array("new", "old"))))
+        return reduce(DataFrame.unionByName, found).withColumn("seed", F.xxhash64("seed"))
 
     def _merge_equal_levels(self) -> None:
-        """Suffixes with one seed are all in the log already, so a merged level needs only one of them."""
         while len(self.levels) > 1 and self.levels[-1].batches == self.levels[-2].batches:
             older, newer = self.levels[-2:]
-            both = self._leads(older).unionByName(self._leads(newer)).dropDuplicates(["seed", "copy"])
-            self.levels[-2:] = [self._write_level(both, 2 * older.batches, shuffle=False)]
+            both = self._leads(older, "old").hint("merge").join(self._leads(newer, "new"), KEY, "full")
+            merged = both.withColumn("place", F.coalesce("old", "new")).select(*KEY, "place.*")
+            self.levels[-2:] = [self._write_level(merged, 2 * older.batches, shuffle=False)]
             self._drop(older)
             self._drop(newer)
 
@@ -130,15 +129,17 @@ class SuffixIndex:
             .select("doc_id", "start", "stop")
         )
 
-    def _leads(self, level: Level) -> DataFrame:
-        return self.spark.table(level.table).where("copy = 0")
+    def _leads(self, level: Level, name: str) -> DataFrame:
+        """One suffix for each seed, which is all that a merged level keeps: any others are in the log already."""
+        leads = self.spark.table(level.table).where("copy = 0")
+        return (leads.dropDuplicates(KEY) if level.batches == 1 else leads).select(*KEY, F.struct(*PLACE).alias(name))
 
     def _write_level(self, suffixes: DataFrame, batches: int, shuffle: bool) -> Level:
         level = Level(f"suffix_level_{uuid.uuid4().hex}", ScratchFolder(self.spark), batches)
-        suffixes = suffixes.repartition(self.buckets, "seed", "copy") if shuffle else suffixes
+        suffixes = suffixes.repartition(self.buckets, *KEY) if shuffle else suffixes
         # The second Parquet version stores sorted strings as the common prefix length and the rest.
         layout = {"parquet.writer.version": "v2", "parquet.enable.dictionary": "false", "compression": "zstd"}
-        writer = suffixes.write.bucketBy(self.buckets, "seed", "copy").sortBy("seed", "copy").options(**layout)
+        writer = suffixes.write.bucketBy(self.buckets, *KEY).sortBy(*KEY).options(**layout)
         with releasing_shuffles(self.spark):
             writer.saveAsTable(level.table, format="parquet", path=level.folder.path)
         return level
