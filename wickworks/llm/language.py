@@ -4,15 +4,14 @@ import sys
 import unicodedata
 from dataclasses import dataclass, replace
 from itertools import product
-from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wickworks.llm.chunks import map_chunks
-from wickworks.llm.corpus import identified, texts
+from wickworks.llm.chunks import map_chunks, run_starts
+from wickworks.llm.corpus import texts
 from wickworks.operators.joins import broadcast_if_small
 
 UNDETERMINED = "und"
@@ -119,13 +118,13 @@ def fit_language_model(
     """
     hasher = SubwordHasher(bucket_bits)
     sample = _sampled_features(docs, hasher, max_examples, seed)
-    labels = sample["lang"].to_pylist()
-    languages = tuple(sorted(set(labels)))
-    examples = list(zip(map(languages.index, labels), sample["buckets"].to_numpy(), sample["counts"].to_numpy()))
-    kept_back = sample["place"].to_numpy() % CALIBRATION_SHARE == 0
+    languages, firsts, labels = np.unique(sample["lang"].to_numpy(), return_index=True, return_inverse=True)
+    examples = list(zip(labels, sample["buckets"].to_numpy(), sample["counts"].to_numpy()))
+    text_number = np.cumsum(run_starts(labels, sample["turn"].to_numpy()))
+    kept_back = (text_number - text_number[firsts][labels] + 1) % CALIBRATION_SHARE == 0
     random = np.random.default_rng(seed)
     model = LanguageModel(
-        languages,
+        tuple(languages),
         hasher,
         np.zeros((2**bucket_bits, dimensions), np.float32),
         random.normal(0, dimensions**-0.5, (dimensions, len(languages))).astype(np.float32),
@@ -135,30 +134,39 @@ def fit_language_model(
 
 
 def _sampled_features(docs: DataFrame, hasher: SubwordHasher, max_examples: int, seed: int) -> pa.Table:
-    """Subword counts of the sampled texts and their excerpts, each no longer than the number of buckets."""
-    usable = identified(docs).where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    draws = usable.select("doc_id", "lang", F.xxhash64("doc_id", F.lit(seed)).alias("draw"))
-    per_language = ceil(max_examples / max(1, docs.select("lang").dropna().distinct().count()))
-    place = F.dense_rank().over(Window.partitionBy("lang").orderBy("draw"))
-    chosen = draws.withColumn("place", place).where(F.col("place") <= per_language).select("doc_id", "place")
-    sample = texts(usable, "lang").join(broadcast_if_small(chosen.distinct()), "doc_id").dropDuplicates(["doc_id"])
+    """Subword counts of the sampled texts and their excerpts, each no longer than the number of buckets.
+
+    Each language is thinned to its share where it lies, so the commonest one never meets in a task.
+    """
+    labelled = texts(docs, F.col("lang").cast("string")).where("lang IS NOT NULL")
+    sizes = broadcast_if_small(labelled.groupBy("lang").count())
+    draw = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(2**53)) / 2**53
+    sample = (
+        labelled.join(sizes, "lang")
+        .withColumn("turn", draw * F.col("count"))
+        .where(F.col("turn") < max_examples / max(1, sizes.count()))
+        .orderBy("turn")
+        .limit(max_examples)
+        .repartition(docs.sparkSession.sparkContext.defaultParallelism)
+    )
     shared = docs.sparkSession.sparkContext.broadcast(hasher)
 
     def features(chunk: pa.RecordBatch) -> dict:
         rows = []
         for doc in chunk.to_pylist():
-            random = np.random.default_rng([seed, doc["place"]])
+            random = np.random.default_rng([seed, abs(doc["doc_id"])])
             length = int(np.exp(random.uniform(*np.log(EXCERPT_LENGTHS))))
             start = random.integers(max(1, len(doc["text"]) - length))
             for whole, text in ((True, doc["text"]), (False, doc["text"][start : start + length])):
                 if len(buckets := shared.value(text)):
-                    rows.append((doc["lang"], doc["place"], whole, *np.unique_counts(buckets.astype(np.int32))))
-        names = ("lang", "place", "whole", "buckets", "counts")
+                    buckets, counts = np.unique_counts(buckets.astype(np.int32))
+                    rows.append((doc["lang"], doc["turn"], whole, buckets, counts.astype(np.float32)))
+        names = ("lang", "turn", "whole", "buckets", "counts")
         return {name: [row[column] for row in rows] for column, name in enumerate(names)}
 
-    schema = "lang string, place int, whole boolean, buckets array<int>, counts array<long>"
-    table = map_chunks(sample, features, schema).withColumn("counts", F.col("counts").cast("array<float>")).toArrow()
-    return table.sort_by([(name, "ascending") for name in ("place", "lang", "whole")])
+    schema = "lang string, turn double, whole boolean, buckets array<int>, counts array<float>"
+    in_order = [(name, "ascending") for name in ("lang", "turn", "whole")]
+    return map_chunks(sample, features, schema).toArrow().sort_by(in_order)
 
 
 def _descend(model: LanguageModel, examples: list[Example], steps: int, random: np.random.Generator) -> None:
