@@ -39,6 +39,7 @@ class Detector:
 ASSIGNED = r"""["']?\x20*[:=]\x20*["']?"""
 KEY_VALUE = r"([A-Za-z0-9+/_.=-]+)"
 HOST = r"([A-Za-z0-9][A-Za-z0-9.-]*[A-Za-z0-9](?::[0-9]+)?)"
+ACCOUNT_KEY = r"(?i:user(?:_?name)?|login|(?:user|client|app|account)_?s?id)"
 BOTH = (IDENTIFIER, ENDPOINT)
 
 STRONG = (
@@ -52,7 +53,7 @@ WEAK = (
     Detector("passcode", SECRET, rf"(?i:pass(?:word|wd|phrase)?|pwd|secret|[_-]key){ASSIGNED}{KEY_VALUE}", "...", BOTH),
     Detector("opaque", SECRET, r"[A-Za-z0-9+/_-]{32,}={0,2}", "(?=.*[a-z])(?=.*[A-Z]).*[0-9]", (IDENTIFIER,)),
     Detector("account", IDENTIFIER, r"://([^\s:/@]+):[^\s/@]+@"),
-    Detector("account", IDENTIFIER, rf"(?i:user(?:_?name)?|login|(?:user|client|app|account)_?s?id){ASSIGNED}([\w@.-]+)"),
+    Detector("account", IDENTIFIER, rf"{ACCOUNT_KEY}{ASSIGNED}([\w@.-]+)"),
     Detector("endpoint", ENDPOINT, rf"://(?:[^\s/@]+@)?{HOST}"),
     Detector("endpoint", ENDPOINT, rf"(?i:host(?:name)?|server|endpoint){ASSIGNED}(?:\w+://(?:[^\s/@]+@)?)?{HOST}"),
 )
@@ -81,8 +82,9 @@ def find_secrets(docs: DataFrame, reach: int = 256) -> DataFrame:
         first, last = (F.floor(edge / max(reach, 64)) for edge in (F.col("start") - margin, F.col("stop") + margin))
         return F.explode(F.sequence(first, last)).alias("bin")
 
-    secrets = parts.where(F.col("role") == SECRET).select("doc_id", "scope", "partners", finding.alias("a"), bins(reach))
-    others = parts.where(F.col("role") != SECRET).select("doc_id", "scope", finding.alias("b"), bins(0))
+    is_secret = F.col("role") == SECRET
+    secrets = parts.where(is_secret).select("doc_id", "scope", "partners", finding.alias("a"), bins(reach))
+    others = parts.where(~is_secret).select("doc_id", "scope", finding.alias("b"), bins(0))
     gap = F.greatest(F.col("a.start") - F.col("b.stop"), F.col("b.start") - F.col("a.stop"))
     linked = (
         secrets.join(others, ["doc_id", "scope", "bin"])

@@ -27,7 +27,12 @@ INSULTS = tuple(
 )
 # Second-person pronouns in the same languages.
 SECOND_PERSON = tuple(
-    "you your yours yourself you're u ur du dich dir dein deine euch tu toi vous votre tú usted ustedes vosotros".split()
+    """
+    you your yours yourself you're u ur
+    du dich dir dein deine euch
+    tu toi vous votre
+    tú usted ustedes vosotros
+    """.split()
 )
 # Characters that stand in for letters, to get past a filter.
 DISGUISES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s", "!": "i"}
@@ -64,7 +69,8 @@ class Candidates:
     @classmethod
     def find(cls, examples: DataFrame, max_terms: int) -> "Candidates":
         """Count all stems and words of rows with ``example, toxic, words``; keep the ``max_terms`` most telling."""
-        words = examples.withColumn("word", F.explode(F.array_distinct("words"))).where(F.length("word") <= LONGEST_WORD)
+        words = examples.withColumn("word", F.explode(F.array_distinct("words")))
+        words = words.where(F.length("word") <= LONGEST_WORD)
         stems = [F.when(F.length("word") > length, F.substring("word", 1, length)) for length in STEM_LENGTHS]
         uses = words.withColumn("term", F.explode(F.array(F.concat("word", F.lit(" ")), *stems))).dropna(subset="term")
         telling = (

@@ -12,6 +12,7 @@ from math import log, log10
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -70,8 +71,9 @@ def _scored_vocabulary(docs: DataFrame, lattice: Lattice) -> DataFrame:
 
     counts = map_chunks(docs, _word_counts, "text string, count long, uses long", SPLIT_AT_ONCE)
     counts = counts.groupBy("text").agg(F.sum("count").alias("count"), F.sum("uses").alias("uses"))
-    scored = map_chunks(counts, with_marginals, "word string, count long, uses long, log_marginal double", LATTICE_BYTES)
-    return stored(scored).withColumns({"known": F.signum("count"), "log_count": F.log10(F.col("count") + 1)})
+    schema = "word string, count long, uses long, log_marginal double"
+    scored = stored(map_chunks(counts, with_marginals, schema, LATTICE_BYTES))
+    return scored.withColumns({"known": F.signum("count"), "log_count": F.log10(F.col("count") + 1)})
 
 
 def _document_totals(docs: DataFrame, vocabulary: DataFrame, common_words: int) -> DataFrame:
@@ -99,7 +101,7 @@ def _word_counts(docs: pa.RecordBatch) -> dict:
     return {"text": words, "count": counts, "uses": uses}
 
 
-def _common_totals(docs: pa.RecordBatch, common) -> dict:
+def _common_totals(docs: pa.RecordBatch, common: Broadcast) -> dict:
     """Each document's totals over its common words, and the list of its other words."""
     owner, code, words = encoded_words(pc.ascii_lower(docs["text"]))
     entry = pc.index_in(words, value_set=common.value["word"]).fill_null(-1).to_numpy()[code]

@@ -26,8 +26,8 @@ class Words:
         bare = pc.utf8_trim(written, EDGE_MARKS)
         self.shouted = pc.and_(pc.utf8_is_upper(bare), pc.greater(pc.binary_length(bare), 2)).to_numpy(False)
         lower = pc.utf8_lower(bare)
-        self.disguised = ~pc.utf8_is_alpha(lower).to_numpy(False)
-        self.disguised[self.disguised] = pc.match_substring_regex(lower.filter(self.disguised), DISGUISED).to_numpy(False)
+        mixed, self.disguised = ~pc.utf8_is_alpha(lower).to_numpy(False), np.zeros(len(lower), bool)
+        self.disguised[mixed] = pc.match_substring_regex(lower.filter(mixed), DISGUISED).to_numpy(False)
         revealed = pc.replace_substring_regex(lower.filter(self.disguised), "[*._]", "")
         for disguise, letter in DISGUISES.items():
             revealed = pc.replace_substring(revealed, disguise, letter)

@@ -20,6 +20,7 @@ from wickworks.session import literal_rows
 
 FOLDS = 8
 CALIBRATION_FOLDS = 2
+BOOSTING = {"maxDepth": 3, "stepSize": 0.3, "minInstancesPerNode": 2}
 
 Lexicons = Sequence[Sequence[str]]
 
@@ -93,7 +94,7 @@ def fit_toxicity_model(
     rows = stored(examples.select("example", "toxic", "fold", features).repartition(1).sortWithinPartitions("example"))
     rows = rows.withColumn("features", array_to_vector(F.col("features")))
     kept_back = F.col("fold") >= FOLDS - CALIBRATION_FOLDS
-    booster = GBTClassifier(labelCol="toxic", maxIter=n_trees, maxDepth=3, stepSize=0.3, minInstancesPerNode=2, seed=seed)
+    booster = GBTClassifier(labelCol="toxic", maxIter=n_trees, seed=seed, **BOOSTING)
     trees = booster.fit(rows.where(~kept_back))
     # The two ends keep the curve meaningful where a small sample has examples of only one kind.
     ends = literal_rows(spark, [(0.0, 0), (1.0, 1)], "raw double, toxic int")
@@ -105,7 +106,8 @@ def fit_toxicity_model(
 def _sample(docs: DataFrame, labels: DataFrame, max_examples: int, seed: int) -> tuple[list[int], np.ndarray]:
     """The ids of a uniform sample of the labelled documents, and which of them are toxic."""
     marks = labels.select("doc_id", F.col("toxic").cast("int")).where("toxic IN (0, 1)")
-    known = marks.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).join(docs.select("doc_id"), "doc_id", "left_semi")
+    marks = marks.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    known = marks.join(docs.select("doc_id"), "doc_id", "left_semi")
     sample = known.orderBy(F.xxhash64("doc_id", F.lit(seed))).limit(max_examples).collect()
     return [row.doc_id for row in sample], np.array([row.toxic for row in sample], bool)
 
