@@ -21,7 +21,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep each long line in its first document only, and recount ``n_chars``. Every row stays, even if emptied."""
-    return line_dedup.drop_repeated_lines(docs, min_length=10).withColumn("n_chars", F.length("text").cast("long"))
+    cleaned = line_dedup.drop_repeated_lines(docs, min_length=10)
+    return cleaned.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
