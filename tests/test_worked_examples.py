@@ -50,6 +50,50 @@ def test_a_close_that_bounces_implies_a_spread_and_a_steady_one_none(spark, tmp_
     assert (steady.implied_spread, steady.price_impact, steady.unchanged_share) == (0, 0, 1)
 
 
+def test_a_split_is_no_loss_and_a_renamed_company_survives(spark, tmp_path):
+    month_ends, between = [dt.date(2023, 1, 31), dt.date(2023, 2, 28)], dt.date(2023, 2, 10)
+    closes = {"OLD": [100.0, None], "NEW": [None, 55.0], "LEAVES": [100.0, 55.0], "STAYS": [100.0, 110.0]}
+    editions = {dt.date(2023, 1, 1): ["OLD", "LEAVES", "STAYS"], dt.date(2023, 7, 1): ["NEW", "STAYS"]}
+    lines = [(date, symbol, "Mills", symbol, "EQ", symbol) for date, symbols in editions.items() for symbol in symbols]
+    splits = [(symbol, dt.date(2023, 2, 20), "split", 2.0, None, None, None) for symbol in ("NEW", "LEAVES")]
+    data_dir = write_market(
+        tmp_path,
+        daily_bars=archive_of(pd.DataFrame(closes, month_ends)),
+        stock_list=numbered(lines),
+        corporate_actions=numbered([("OLD", between, "rename", None, None, "NEW", None), *splits]),
+    )
+    (february,) = history.survivorship_bias(spark, data_dir).drop("month").collect()
+    assert tuple(february) == pytest.approx((3, 0.1, 2, 0.1, 0))
+
+
+def test_a_split_changes_neither_spread_nor_the_turnover_as_traded(spark, tmp_path):
+    closes = pd.DataFrame({"PLAIN": [100, 102, 100, 102, 100], "SPLITS": [100, 102, 50, 51, 50]}, WEEK, dtype=float)
+    split = ("SPLITS", WEEK[2], "split", 2.0, None, None, None)
+    data_dir = write_market(tmp_path, daily_bars=archive_of(closes), corporate_actions=numbered([split]))
+    plain, splits = history.liquidity_measures(spark, data_dir).orderBy("symbol").collect()
+    assert splits.implied_spread == pytest.approx(plain.implied_spread)
+    assert (plain.mean_turnover, splits.mean_turnover) == (101_000, 63_250)
+
+
+def test_the_event_study_follows_a_company_through_its_rename(spark, tmp_path):
+    closes = {"OLD": [10.0, 10.0, None, None, None], "NEW": [None, None, 12.0, 12.0, 12.0], "OTHER": [10.0] * 5}
+    rename = numbered([("OLD", WEEK[2], "rename", None, None, "NEW", None)])
+    data_dir = write_market(tmp_path, daily_bars=archive_of(pd.DataFrame(closes, WEEK)), corporate_actions=rename)
+    study = history.action_event_study(spark, data_dir).where("kind = 'rename'").select("day_offset", "mean_excess")
+    assert dict(study.collect()) == pytest.approx({-1: 0, 0: 0.1, 1: 0, 2: 0})
+
+
+def test_every_announced_split_gets_a_status(spark, tmp_path):
+    splits = [("A", WEEK[0] - dt.timedelta(9)), *[("A", WEEK[day]) for day in (0, 1, 2, 4)], ("B", WEEK[1])]
+    data_dir = write_market(
+        tmp_path,
+        daily_bars=archive_of(pd.DataFrame({"A": [100.0, 50.0, 50.0, 10.0]}, WEEK[:4])),
+        corporate_actions=numbered((*split, "split", 2.0, None, None, None) for split in splits),
+    )
+    statuses = [row.status for row in quality.split_audit(spark, data_dir).orderBy("symbol", "date").collect()]
+    assert statuses == [*["unverifiable"] * 2, "confirmed", "contradicted", "unannounced", *["unverifiable"] * 2]
+
+
 def test_the_value_area_leaves_out_thinly_traded_ends(spark):
     volumes = {90: 10, 95: 20, 100: 45, 105: 15, 110: 10}
     bars = [("A", "2024-01-01 04:00:00", *[price] * 4, volume) for price, volume in volumes.items()]

@@ -26,7 +26,24 @@ def splits_and_dividends(actions: DataFrame) -> DataFrame:
 
 
 def adjusted_prices(days: DataFrame, actions: DataFrame) -> DataFrame:
-    """The days scaled for every later split and dividend, so that an ex-date shows no false jump.
+    """The days scaled for every later split and dividend, so that an ex-date shows no false jump."""
+    return with_adjustments(days, actions).select(
+        "symbol",
+        "date",
+        "close",
+        "price_factor",
+        *[(F.col(name) * F.col("price_factor")).alias(f"adjusted_{name}") for name in PRICES],
+        (F.col("volume") * F.col("share_factor")).alias("adjusted_volume"),
+    )
+
+
+def adjusted_closes(days: DataFrame, actions: DataFrame) -> DataFrame:
+    """``symbol``, ``date`` and the adjusted ``close``."""
+    return with_adjustments(days, actions).selectExpr("symbol", "date", "close * price_factor as close")
+
+
+def with_adjustments(days: DataFrame, actions: DataFrame) -> DataFrame:
+    """Add the ``price_factor`` and ``share_factor`` that all later splits and dividends amount to.
 
     A dividend is measured against the last close before its ex-date, and ignored if it has none or
     would take all of it.
@@ -43,19 +60,7 @@ def adjusted_prices(days: DataFrame, actions: DataFrame) -> DataFrame:
         "price_factor": F.coalesce(F.product(factor).over(after), F.lit(1.0)),
         "share_factor": F.coalesce(F.product(ratio).over(after), F.lit(1.0)),
     }
-    return (
-        timeline.withColumn("retained", retained)
-        .withColumns(factors)
-        .where(is_day)
-        .select(
-            "symbol",
-            "date",
-            "close",
-            "price_factor",
-            *[(F.col(name) * F.col("price_factor")).alias(f"adjusted_{name}") for name in PRICES],
-            (F.col("volume") * F.col("share_factor")).alias("adjusted_volume"),
-        )
-    )
+    return timeline.withColumn("retained", retained).withColumns(factors).where(is_day).select(*days.columns, *factors)
 
 
 def symbol_lineage(actions: DataFrame) -> DataFrame:
@@ -85,7 +90,24 @@ def company_history(days: DataFrame, actions: DataFrame) -> DataFrame:
 
     Where chains of renames merge and several symbols traded on one date, the one fewest renames away counts.
     """
-    renames = symbol_lineage(actions).select("symbol", "ex_date", "current_symbol", "rename_count")
+    return _attached(days, symbol_lineage(actions))
+
+
+def under_current_symbols(rows: DataFrame, lineage: DataFrame, date: str) -> DataFrame:
+    """The rows with the ``symbol`` that their company has now. One dated on a rename may still bear the old one."""
+    renames = lineage.selectExpr("symbol", "ex_date as renamed_on", "current_symbol")
+    found = as_of_join(rows.select("symbol", date).distinct(), renames, "symbol", date, "renamed_on", forward=True)
+    renamed = rows.join(found, ["symbol", date]).withColumn("symbol", F.coalesce("current_symbol", "symbol"))
+    return renamed.select(*rows.columns)
+
+
+def company_closes(days: DataFrame, actions: DataFrame, lineage: DataFrame) -> DataFrame:
+    """Adjusted closes under each company's current symbol, so that a return runs through splits and renames."""
+    return adjusted_closes(_attached(days, lineage), under_current_symbols(actions, lineage, "ex_date"))
+
+
+def _attached(days: DataFrame, lineage: DataFrame) -> DataFrame:
+    renames = lineage.select("symbol", "ex_date", "current_symbol", "rename_count")
     claim = F.struct(F.zeroifnull("rename_count").alias("renames"), F.col("symbol").alias("traded_as"), *OHLCV)
     return with_prev_close(
         as_of_join(days, renames, "symbol", "date", "ex_date", strict=True, forward=True)
@@ -100,38 +122,44 @@ def audit_splits(days: DataFrame, actions: DataFrame, leeway: float = 1.25, jump
     """Announced split ratios beside the ratio that the overnight move implies, with a ``status``.
 
     A split is ``confirmed`` if the two agree within a factor of ``leeway``, and else ``contradicted``. A
-    move by a factor of ``jump`` or more without a split is ``unannounced``.
+    move by a factor of ``jump`` or more without a split is ``unannounced``. A split without a day on either
+    side of it is ``unverifiable``, and stands under its own ex-date.
     """
     splits = splits_and_dividends(actions).where(F.col("ratio").isNotNull()).drop("amount")
     is_day = F.col("close").isNotNull()
     # Going back in time, each split follows the first day on which it had effect.
     backwards = so_far(Window.partitionBy("symbol").orderBy(F.desc("date"), is_day.desc()))
+    day = F.when(is_day, F.col("date"))
+    has_eve = F.min(day).over(Window.partitionBy("symbol")) < F.col("date")
     implied, announced = F.col("implied_ratio"), F.col("announced_ratio")
     status = (
         F.when((implied / announced).between(1 / leeway, leeway), "confirmed")
+        .when(announced.isNotNull() & implied.isNull(), "unverifiable")
         .when(announced.isNotNull(), "contradicted")
         .when((implied >= jump) | (implied <= 1 / jump), "unannounced")
     )
     return (
         days.unionByName(splits, allowMissingColumns=True)
-        .withColumn("date", F.min(F.when(is_day, F.col("date"))).over(backwards))
+        .withColumn("date", F.coalesce(F.when(has_eve, F.min(day).over(backwards)), "date"))
         .groupBy("symbol", "date")
         .agg(F.product("ratio").alias("announced_ratio"), F.max("open").alias("open"), F.max("close").alias("close"))
         .withColumn("implied_ratio", F.lag(as_double("close")).over(by_date()) / F.col("open"))
         .select("symbol", "date", announced, implied, status.alias("status"))
-        .dropna(subset=["implied_ratio", "status"])
+        .dropna(subset="status")
     )
 
 
 def event_study(days: DataFrame, actions: DataFrame, reach: int = 5, max_wait_days: int = 7) -> DataFrame:
     """Per kind of action and day around its ex-date: the mean adjusted return in excess of the market's.
 
-    Day 0 is the symbol's first day with a return from the ex-date on, if that comes within ``max_wait_days``.
+    Companies are followed through their renames. Day 0 is the company's first day with a return from the
+    ex-date on, if that comes within ``max_wait_days``.
     """
-    returns = materialize(daily_returns(adjusted_prices(days, actions).withColumn("close", F.col("adjusted_close"))))
+    lineage = materialize(symbol_lineage(actions))
+    returns = materialize(daily_returns(company_closes(days, actions, lineage)))
     excess = with_market_return(returns).withColumn("excess", F.col("daily_return") - F.col("market_return"))
     around = F.array(*[F.lead("excess", offset).over(by_date()) for offset in range(-reach, reach + 1)])
-    announced = actions.select("symbol", "kind", "ex_date").distinct()
+    announced = under_current_symbols(actions.select("symbol", "kind", "ex_date"), lineage, "ex_date").distinct()
     ex_days = as_of_join(
         announced.drop("kind").distinct(),
         excess.select("symbol", "date", around.alias("around")),

@@ -106,14 +106,15 @@ def moving_averages(days: DataFrame, periods: Sequence[int]) -> DataFrame:
 def oscillators(days: DataFrame, period: int = 14, smoothing: int = 3) -> DataFrame:
     """Two second opinions on the RSI, both on its scale and null where nothing moved.
 
-    ``stochastic_k`` is the close's place in the period's range and ``stochastic_d`` its short mean.
+    ``stochastic_k`` is the close's place in the period's range and ``stochastic_d`` its short mean. A day
+    whose close lies outside its reported range has that range widened.
     ``money_flow`` is the share of the period's traded value that came on rising and not on falling days.
     """
     frame, typical = trailing(by_date(), period), F.col("typical_price")
     lowest, highest, flow = F.col("lowest"), F.col("highest"), F.col("flow")
     context = {
-        "lowest": as_double(F.min("low").over(frame)),
-        "highest": F.max("high").over(frame),
+        "lowest": as_double(F.min(F.least("low", "close")).over(frame)),
+        "highest": F.max(F.greatest("high", "close")).over(frame),
         "flow": F.signum(typical - F.lag(typical).over(by_date())) * typical * F.col("volume"),
     }
     inflow, total_flow = F.sum(F.greatest(flow, F.lit(0.0))).over(frame), F.sum(F.abs(flow)).over(frame)

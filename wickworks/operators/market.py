@@ -8,7 +8,6 @@ from wickworks.functions.windows import preceding, so_far
 from wickworks.operators.bars import with_prev_close
 from wickworks.operators.candles import close_months_ago, month_closes, month_returns
 from wickworks.operators.indicators import INDICATOR_COLUMNS, moving_average, with_indicators
-from wickworks.operators.joins import as_of_join
 from wickworks.operators.ordered import SplitSeries, running_count
 from wickworks.operators.signals import rsi_zone
 from wickworks.session import materialize
@@ -122,13 +121,14 @@ def momentum_quintiles(days: DataFrame, lookback_months: int = 6, pieces: int |
 
 def survivorship_bias(days: DataFrame, history: DataFrame) -> DataFrame:
     """Each month's mean return of the stocks listed at its start, and of those listed now, from the list's history."""
-    versions = history.select("symbol", "valid_from", "valid_to")
-    survivors = versions.where(F.col("valid_to").isNull()).select("symbol", F.lit(True).alias("survives"))
-    was_listed = F.expr("valid_from is not null and (valid_to is null or month < valid_to)")
-    of_listed, of_survivors = (F.when(member, F.col("month_return")) for member in (was_listed, F.col("survives")))
+    # A company has at most a few versions for each edition.
+    versions = history.groupBy("symbol").agg(F.collect_set(F.struct("valid_from", "valid_to")).alias("versions"))
+    was_listed = F.expr("exists(versions, v -> v.valid_from <= month and (v.valid_to is null or month < v.valid_to))")
+    survives = F.expr("exists(versions, v -> v.valid_to is null)")
+    of_listed, of_survivors = (F.when(member, F.col("month_return")) for member in (was_listed, survives))
     return (
-        as_of_join(month_returns(days), versions, "symbol", "month", "valid_from")
-        .join(survivors, "symbol", "left")
+        month_returns(days)
+        .join(versions, "symbol", "left")
         .groupBy("month")
         .agg(
             F.count(of_listed).alias("listed_count"),

@@ -156,11 +156,12 @@ def liquidity_measures(days: DataFrame) -> DataFrame:
 
     ``price_impact`` is the mean absolute return per million traded (Amihud, 2002). ``implied_spread`` is the
     bid-ask spread that the bounce between consecutive returns implies (Roll, 1984), 0 if there is none.
+    Returns are of closes times their ``price_factor``, so that a split is no move; turnover is as traded.
     """
-    move = F.col("move")
+    move, price = F.col("move"), F.col("close") * F.col("price_factor")
     bounce = F.greatest(-F.covar_samp(move, "previous_move"), F.lit(0.0))
     return (
-        days.withColumn("move", simple_return("close", F.lag("close").over(by_date())))
+        days.withColumn("move", simple_return(price, F.lag(price).over(by_date())))
         .withColumn("previous_move", F.lag(move).over(by_date()))
         .where(move.isNotNull())
         .groupBy("symbol", F.trunc("date", "month").alias("month"))
@@ -169,6 +170,6 @@ def liquidity_measures(days: DataFrame) -> DataFrame:
             F.avg(turnover()).alias("mean_turnover"),
             F.avg(F.try_divide(1e6 * F.abs(move), turnover())).alias("price_impact"),
             (2 * F.sqrt(bounce)).alias("implied_spread"),
-            F.avg((move == 0).cast("int")).alias("unchanged_share"),
+            F.avg((F.abs(move) < 1e-12).cast("int")).alias("unchanged_share"),
         )
     )

@@ -1,12 +1,12 @@
--- uses: adjusted_prices
+-- uses: company_closes
 WITH returns AS (
-    SELECT symbol, date, adjusted_close / lag(adjusted_close) OVER history - 1 AS move, row_number() OVER history AS day
-    FROM adjusted_prices WINDOW history AS (PARTITION BY symbol ORDER BY date) QUALIFY move IS NOT NULL
+    SELECT symbol, date, price / lag(price) OVER history - 1 AS move, row_number() OVER history AS day
+    FROM company_closes WINDOW history AS (PARTITION BY symbol ORDER BY date) QUALIFY move IS NOT NULL
 ), excesses AS (
     SELECT *, move - avg(move) OVER (PARTITION BY date) AS excess FROM returns
 ), events AS (
     SELECT a.symbol, kind, min(day) AS ex_day
-    FROM corporate_actions a JOIN returns r ON r.symbol = a.symbol AND r.date BETWEEN ex_date AND ex_date + 7
+    FROM company_actions a JOIN returns r ON r.symbol = a.symbol AND r.date BETWEEN ex_date AND ex_date + 7
     GROUP BY a.symbol, kind, ex_date
 ), means AS (
     SELECT kind, (day - ex_day)::INT AS day_offset, count(*) AS event_count, avg(excess) AS mean_excess,

@@ -12,3 +12,6 @@ SELECT n.symbol, date, product(ratio) AS announced_ratio, implied_ratio,
             WHEN implied_ratio >= 1.8 OR implied_ratio <= 1 / 1.8 THEN 'unannounced' END AS status
 FROM nights n LEFT JOIN splits s ON s.symbol = n.symbol AND ex_date > eve AND ex_date <= date
 GROUP BY n.symbol, date, implied_ratio HAVING status IS NOT NULL
+UNION ALL
+SELECT symbol, ex_date, ratio, NULL, 'unverifiable' FROM splits s
+WHERE NOT EXISTS (FROM nights n WHERE n.symbol = s.symbol AND ex_date > eve AND ex_date <= date)

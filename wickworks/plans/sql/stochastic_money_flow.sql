@@ -2,7 +2,7 @@
 WITH measured AS (
     SELECT symbol, date, (high + low + close) / 3 * volume AS value,
            high + low + close - lag(high + low + close) OVER history AS move,
-           min(low) OVER fortnight AS lowest, max(high) OVER fortnight AS highest,
+           min(least(low, close)) OVER fortnight AS lowest, max(greatest(high, close)) OVER fortnight AS highest,
            CASE WHEN highest > lowest THEN 100 * (close - lowest) / (highest - lowest) END AS stochastic_k
     FROM archive_days
     WINDOW history AS (PARTITION BY symbol ORDER BY date), fortnight AS (history ROWS 13 PRECEDING)
