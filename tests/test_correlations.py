@@ -73,7 +73,7 @@ def test_long_and_merging_chains_are_followed_to_their_ends(spark):
     assert sorted(map(tuple, ends.collect())) == [(-2, -2, 0), (-1, 100, 3), *[(n, 100, 100 - n) for n in range(101)]]
 
 
-def test_a_small_market_is_searched_exhaustively(spark, data_dir):
+def test_the_hashed_search_finds_what_brute_force_does(spark, data_dir):
     found = {(pair.symbol_a, pair.symbol_b): pair.similarity for pair in similar_stock_pairs(spark, data_dir).collect()}
     assert found and found == pytest.approx(alike_pairs(data_dir), abs=1e-12)
 
@@ -88,3 +88,5 @@ def test_hashing_finds_nearly_all_pairs_and_no_false_ones(spark, tmp_path):
     expected = alike_pairs(data_dir)
     assert len(expected) > 200 and len(pairs) >= 0.97 * len(expected)
     assert [pair.similarity for pair in pairs] == pytest.approx([expected.pop(pair[:2]) for pair in pairs])
+    found, expected = {pair[:2] for pair in similar_stock_pairs(spark, data_dir).collect()}, alike_pairs(data_dir)
+    assert found <= set(expected) and len(found) >= 0.97 * len(expected)

@@ -136,6 +136,16 @@ def test_factors_are_the_principal_directions(spark, data_dir, tmp_path):
     np.testing.assert_allclose(result.groupby("factor").explained_share.max(), shares, rtol=1e-6)
 
 
+def test_factors_of_a_history_of_many_decades(spark, tmp_path):
+    dates = weekdays(dt.date(1985, 1, 1), dt.date(2023, 12, 31))
+    returns = pd.DataFrame(np.random.default_rng(4).normal(0, 0.01, (len(dates), 4)), dates).add_prefix("S")
+    data_dir = write_market(tmp_path, daily_bars=archive_of(100 * (1 + returns).cumprod()))
+    result = learning.return_factors(spark, data_dir).toPandas()
+    assert len(result) == 3 * (len(dates) - 1) > 30_000
+    shares = np.linalg.svd(return_vectors(data_dir), compute_uv=False)[:3] ** 2 / 4
+    np.testing.assert_allclose(result.groupby("factor").explained_share.max(), shares, rtol=1e-6)
+
+
 def test_industries_are_recovered_for_unlabelled_and_mislabelled_stocks(spark, tmp_path):
     chance = np.random.default_rng(2)
     shared = np.tile(chance.normal(0, 0.01, (len(DATES), 3)), 6)

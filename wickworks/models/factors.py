@@ -1,5 +1,6 @@
 """The principal components of all stocks' daily returns, as a statistical risk model."""
 
+import logging
 from collections.abc import Iterator
 
 import numpy as np
@@ -13,31 +14,32 @@ from wickworks.operators.similarity import return_series, unit_vectors
 from wickworks.operators.tiles import as_matrix
 from wickworks.session import literal_rows
 
-# About thirty years of sessions, whose matrix takes 512 MB.
-MAX_DATES = 8000
+log = logging.getLogger(__name__)
+
+# So many directions are iterated beyond those asked for, which tells close factors apart in few passes.
+SPARE_DIRECTIONS = 29
+TOLERANCE = 1e-4
+MAX_PASSES = 100
 
 
 def return_factors(days: DataFrame, count: int = 3) -> tuple[DataFrame, DataFrame]:
     """The leading factors by date with the share of variance each explains, and each symbol's loadings.
 
-    Every symbol's returns are centred and scaled to length 1. Tasks add up their symbols' outer products,
-    so what is decomposed is a dates-by-dates matrix, whose size does not depend on the number of symbols.
+    Every symbol's returns are centred and scaled to length 1. The factors are found by block power iteration,
+    so nothing larger than the dates times a few dozen directions ever leaves the executors.
     """
     series = return_series(days)
     dates = series.select(F.explode("points.step").alias("step")).agg(F.collect_set("step")).first()[0]
     dates = np.array(sorted(dates), dtype=np.int32)
-    if len(dates) > MAX_DATES:
-        raise ValueError(f"{len(dates)} dates are too many for one factor model; fit it on a shorter period")
-    moments = _outer_products(series, dates)
-    variances, directions = np.linalg.eigh(moments)
-    shares = np.maximum(variances[::-1][:count], 0) / np.trace(moments)
-    directions = directions[:, ::-1][:, :count]
+    variances, directions = _leading_directions(series, dates, count)
+    shares = np.maximum(variances, 0) / max(series.count(), 1)
     # A direction and its opposite are the same factor; fix the sign so that reruns agree.
     directions = directions * np.where((directions**3).sum(axis=0) < 0, -1, 1)
 
     @F.arrow_udf("array<double>")
     def project(points: pa.Array) -> pa.Array:
-        return pa.array(list(_on_dates(points, dates) @ directions), pa.list_(pa.float64()))
+        rows, vectors = _on_dates(points, dates)
+        return pa.array(list(vectors @ directions[rows]), pa.list_(pa.float64()))
 
     values = [
         (int(dates[row]), factor + 1, value, shares[factor]) for (row, factor), value in np.ndenumerate(directions)
@@ -48,21 +50,41 @@ def return_factors(days: DataFrame, count: int = 3) -> tuple[DataFrame, DataFram
     return factors.withColumn("date", F.date_from_unix_date("date")), loadings.withColumn("factor", F.col("factor") + 1)
 
 
-def _on_dates(points: pa.Array, dates: np.ndarray) -> np.ndarray:
+def _leading_directions(series: DataFrame, dates: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each pass multiplies one block; the best directions are then sought among it and those of before."""
+    width = min(count + SPARE_DIRECTIONS, len(dates))
+    basis = images = np.empty((len(dates), 0))
+    residuals = np.random.default_rng(0).standard_normal((len(dates), width))
+    for _ in range(MAX_PASSES):
+        block = np.linalg.qr(np.hstack([basis, residuals])).Q[:, basis.shape[1] :]
+        basis, images = np.hstack([basis, block]), np.hstack([images, _times_moments(series, dates, block)])
+        variances, rotation = np.linalg.eigh(basis.T @ images)
+        variances, rotation = variances[::-1][: 3 * width], rotation[:, ::-1][:, : 3 * width]
+        basis, images = basis @ rotation, images @ rotation
+        residuals = (images - basis * variances)[:, :width]
+        errors = np.linalg.norm(residuals[:, :count], axis=0)
+        if (errors <= TOLERANCE * variances[:count] + 1e-12 * variances[:1]).all():
+            break
+    else:
+        log.warning("the factors have not settled after %d passes", MAX_PASSES)
+    return variances[:count], basis[:, :count]
+
+
+def _on_dates(points: pa.Array, dates: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Some symbols' vectors over their own dates, and the places of these among all."""
     steps, values = as_matrix(points)
-    vectors = np.zeros((len(values), len(dates)))
-    vectors[:, np.searchsorted(dates, steps)] = unit_vectors(values)
-    return vectors
+    return np.searchsorted(dates, steps), unit_vectors(values)
+
 
+def _times_moments(series: DataFrame, dates: np.ndarray, block: np.ndarray) -> np.ndarray:
+    """The sum of all symbols' outer products, times the block, without forming that sum."""
 
-def _outer_products(series: DataFrame, dates: np.ndarray) -> np.ndarray:
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((len(dates), len(dates)))
+        total = np.zeros_like(block)
         for batch in batches:
-            vectors = _on_dates(batch["points"], dates)
-            total += vectors.T @ vectors
-        if total.any():
-            yield pa.record_batch({"row": np.arange(len(dates)), "sums": list(total)})
+            rows, vectors = _on_dates(batch["points"], dates)
+            total[rows] += vectors.T @ (vectors @ block[rows])
+        yield pa.record_batch({"row": np.arange(len(dates)), "sums": pa.array(list(total), pa.list_(pa.float64()))})
 
     rows = (
         series.select("points")
@@ -72,4 +94,4 @@ def _outer_products(series: DataFrame, dates: np.ndarray) -> np.ndarray:
         .toArrow()
         .sort_by("row")
     )
-    return rows["sums"].combine_chunks().flatten().to_numpy().reshape(len(dates), len(dates))
+    return rows["sums"].combine_chunks().flatten().to_numpy().reshape(block.shape)

@@ -17,6 +17,7 @@ from wickworks.session import materialize
 
 # The similarity of two unrelated stocks, which share only the market's moves. It steers cost, not recall.
 _BACKGROUND_SIMILARITY = 0.3
+_BAND_WIDTHS = range(5, 33)
 
 
 def return_series(days: DataFrame) -> DataFrame:
@@ -34,10 +35,7 @@ def unit_vectors(values: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Hashing:
-    """Random-hyperplane hashing (Charikar, 2002): symbols meet if all ``bits`` of any band agree.
-
-    With no bits everything meets in one band, and the search is exhaustive.
-    """
+    """Random-hyperplane hashing (Charikar, 2002): symbols meet if all ``bits`` of any band agree."""
 
     bits: int
     bands: int
@@ -61,14 +59,15 @@ def _agreement(similarity: float) -> float:
 def similar_pairs(
     days: DataFrame,
     threshold: float = 0.85,
-    miss_rate: float = 0.01,
+    miss_rate: float = 0.002,
     block_size: int = BLOCK_SIZE,
     hashing: Hashing | None = None,
 ) -> DataFrame:
     """Pairs whose centred return vectors have a cosine of at least ``threshold``, with its exact value.
 
-    A small market is searched exhaustively. A large one is hashed into buckets first, which misses at
-    most ``miss_rate`` of the pairs on average. Whichever shuffles less is used, unless ``hashing`` is given.
+    Symbols are hashed into buckets, and only those that share one are compared. In a market of any size a
+    pair is missed with a chance of at most ``miss_rate``. Unless ``hashing`` is given, the bands are as wide
+    as keeps that promise with the least shuffling.
     """
 
     def matches(tile: Tile) -> Iterator[Arrays]:
@@ -86,7 +85,7 @@ def similar_pairs(
     series = return_series(days)
     if hashing is None:
         symbols = series.count()
-        options = [Hashing.for_recall(bits, threshold, miss_rate) for bits in range(33)]
+        options = [Hashing.for_recall(bits, threshold, miss_rate) for bits in _BAND_WIDTHS]
         hashing = min(options, key=lambda option: option.copies(symbols, block_size))
     columns = "symbol_a string, symbol_b string, similarity double"
     found = map_tiles(_in_buckets(series, hashing), ["band", "bucket"], matches, columns, block_size)
@@ -94,9 +93,6 @@ def similar_pairs(
 
 
 def _in_buckets(series: DataFrame, hashing: Hashing) -> DataFrame:
-    if not hashing.bits:
-        return series.withColumns({"band": F.lit(0), "bucket": F.lit(0)})
-
     @F.arrow_udf("array<bigint>")
     def signature(points: pa.Array) -> pa.Array:
         steps, values = as_matrix(points)
