@@ -2,6 +2,8 @@
 
 import contextlib
 import io
+from collections.abc import Iterator
+from pathlib import Path
 
 import duckdb
 import numpy as np
@@ -44,6 +46,19 @@ def inserted_one_by_one(lines: pa.Table, stocks: pa.Table) -> pa.Table:
     return pa.Table.from_pylist(inserted, stocks.schema)
 
 
+@contextlib.contextmanager
+def unreadable(root: Path, *folders: str) -> Iterator[None]:
+    """Deliberately corrupt the files under these patterns for a while, and fail if any is rewritten meanwhile."""
+    files = {file: file.read_bytes() for folder in folders for file in root.glob(f"{folder}/**/*.parquet")}
+    assert files, "nothing is being watched"
+    for file in files:
+        file.write_bytes(b"not to be read")
+    yield
+    for file, contents in files.items():
+        assert file.exists(), f"{file} was rewritten"
+        file.write_bytes(contents)
+
+
 def physical_plan(rows: DataFrame) -> str:
     with contextlib.redirect_stdout(io.StringIO()) as printed:
         rows.explain("formatted")

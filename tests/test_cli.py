@@ -8,9 +8,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.comparing import defined
-from tests.markets import arrow_table, at
+from tests.markets import arrow_table, at, stock_table
 from wickworks.cli import main
 from wickworks.plans.catalog import JOBS
+from wickworks.plans.runs import stock_overview
 from wickworks.sinks.database import Database
 
 STOCK_LIST = "Company Name,Industry,Symbol,Series,ISIN Code\nAb,Mills,A&B,EQ,1\nCd,Mills,C,EQ,2\n"
@@ -73,6 +74,22 @@ def test_a_finished_trial_run_of_one_symbol_is_not_repeated(spark, tmp_path):
         assert list(pd.read_parquet(tmp_path / "warehouse" / "daily_summary").close) == [7]
 
 
+def test_one_run_ends_in_the_database_and_times_that_step(spark, tmp_path):
+    (tmp_path / "list.csv").write_text(STOCK_LIST)
+    write_closes(tmp_path / "files", "C", {1: 7, 2: 9})
+    (tmp_path / "files" / "ZZZ_minute.csv").write_text("station,rainfall\nx,1\n")
+    database = Database.embedded(spark)
+    places = {"--warehouse": "warehouse", "--stock-list": "list.csv", "--minute-files": "files"}
+    for _ in range(2):
+        main(["run", f"--url={database.url}", *[f"{flag}={tmp_path / place}" for flag, place in places.items()]], spark)
+        overview = stock_overview(spark, database).select("symbol", "result_rows", "close", "moving_average")
+        assert sorted(overview.collect()) == [("A&B", 0, None, None), ("C", 12, 9, 8)]
+    steps = pd.read_parquet(tmp_path / "warehouse" / "run_metrics")
+    assert list(steps[steps.step == "publish_to_database"].row_count) == [12, 12]
+    with pytest.raises(Exception, match="duplicate key"):
+        database.insert("stocks", stock_table(spark, "C"))
+
+
 def test_a_job_writes_its_result(spark, awkward, tmp_path):
     main(["job", "max_drawdown", "--data", awkward, "--output", str(tmp_path)], spark)
     assert len(pd.read_parquet(tmp_path / "results" / "max_drawdown")) == len(defined(awkward, "max_drawdown"))

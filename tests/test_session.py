@@ -1,9 +1,10 @@
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from wickworks.session import materialize_measuring, output_folder
+from wickworks.session import ScratchFolder, materialize_measuring, output_folder, shared_folder
 
 
 def cluster_session(settings: dict) -> SimpleNamespace:
@@ -12,8 +13,16 @@ def cluster_session(settings: dict) -> SimpleNamespace:
     return SimpleNamespace(conf=settings, sparkContext=context)
 
 
-def test_intermediate_results_go_to_the_folder_that_the_cluster_names():
-    assert output_folder(cluster_session({"spark.checkpoint.dir": "/shared/"})).startswith("/shared/wickworks-")
+def test_intermediate_results_go_to_the_folder_that_the_cluster_names(spark):
+    assert shared_folder(cluster_session({"spark.checkpoint.dir": "/shared/"})) == "/shared/"
+    shared_folder(spark)
+    assert output_folder(spark).startswith(f"{shared_folder(spark)}/wickworks-")
+
+
+def test_a_scratch_folder_removes_only_itself(spark):
+    first, second = ScratchFolder(spark), ScratchFolder(spark)
+    first.remove()
+    assert [Path(folder.path.removeprefix("file:")).exists() for folder in (first, second)] == [False, True]
 
 
 def test_a_cluster_gets_no_machine_local_folder():

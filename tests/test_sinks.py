@@ -19,6 +19,11 @@ def contents(rows) -> list[tuple]:
     return sorted(map(tuple, rows.collect()))
 
 
+def failing_midway(spark):
+    close = "if(id < 99, 1d, raise_error('made-up failure')) as close"
+    return spark.range(0, 100, 1, 2).selectExpr("string(id) as symbol", "date '2024-01-15' as date", close)
+
+
 @pytest.fixture
 def table(spark, tmp_path):
     table = Table(spark, str(tmp_path / "closes"), SCHEMA, [Partitioning("month", "trunc(date, 'month')")])
@@ -50,6 +55,17 @@ def test_a_failed_upsert_leaves_the_table_as_it_was(spark, table):
     assert contents(table.read()) == STORED
 
 
+@pytest.mark.parametrize("partitioned", [True, False])
+def test_a_failed_replacement_leaves_the_table_as_it_was(spark, table, tmp_path, partitioned):
+    table = table if partitioned else Table(spark, str(tmp_path / "plain"), SCHEMA)
+    table.replace(literal_rows(spark, STORED, SCHEMA))
+    with pytest.raises(Exception, match="made-up failure"):
+        table.replace(failing_midway(spark), gather=False)
+    assert contents(table.read()) == STORED
+    table.replace(literal_rows(spark, [], SCHEMA))
+    assert table.read().isEmpty()
+
+
 def test_tasks_that_die_midway_neither_lose_nor_double_rows(spark, table):
     def dying_once(batches):
         yield from batches
@@ -75,6 +91,31 @@ def test_a_database_table_is_replaced_and_keeps_its_values(spark):
     assert_same_rows(database.read(spark, "closes", (JANUARY, FEBRUARY)), odd, tolerance=0)
 
 
+def test_a_failed_load_leaves_every_database_table_as_it_was(spark):
+    database, rows = Database.embedded(spark), literal_rows(spark, STORED, SCHEMA)
+    database.replace({"one": rows, "two": rows})
+    with pytest.raises(Exception, match="made-up failure"):
+        database.replace({"one": rows.limit(1), "two": failing_midway(spark)})
+    assert contents(database.read(spark, "one")) == contents(database.read(spark, "two")) == STORED
+    names = database.read(spark, "(SELECT tablename FROM sys.systables WHERE tabletype = 'T') own")
+    assert contents(names) == [("ONE",), ("TWO",)]
+
+
+def test_the_database_itself_refuses_a_second_row_with_a_key(spark):
+    def stocks(*keys):
+        return literal_rows(spark, keys, "symbol string, isin_code string")
+
+    database, distinct = Database.embedded(spark), [("A", "x"), ("A ", "x "), ("a", "X")]
+    database.insert("stocks", stocks(distinct[0]), unique=["symbol", "isin_code"])
+    database.insert("stocks", stocks(*distinct[1:]))
+    for clash in (("A", "y"), ("B", "x ")):
+        with pytest.raises(Exception, match="duplicate key"):
+            database.insert("stocks", stocks(("C", "z"), clash))
+    with pytest.raises(Exception, match="duplicate key"):
+        database.replace({"stocks": stocks(("C", "z"), ("D", "z"))})
+    assert contents(database.read(spark, "stocks").select("symbol", "isin_code")) == distinct
+
+
 @pytest.mark.parametrize("doubled_loads, recovers", [(1, True), (3, False)])
 def test_rows_that_a_repeated_task_doubled_do_not_pass_unnoticed(spark, monkeypatch, doubled_loads, recovers):
     database, rows = Database.embedded(spark), literal_rows(spark, STORED, SCHEMA)

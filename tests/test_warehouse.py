@@ -1,5 +1,6 @@
 """Whole runs and the upkeep of their tables: however they get there, the tables equal a fresh calculation."""
 
+import datetime as dt
 from pathlib import Path
 
 import pyarrow as pa
@@ -8,14 +9,17 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparing import assert_same_rows, inserted_one_by_one, run_sql
-from tests.markets import arrow_table, awkward_tables, minute_lines, stock_table, write_market
+from tests.comparing import assert_same_rows, inserted_one_by_one, run_sql, unreadable
+from tests.markets import arrow_table, awkward_tables, minute_lines, stock_table, weekdays, write_market
+from wickworks.operators.candles import daily_summary
+from wickworks.operators.indicators import with_indicators
 from wickworks.plans.inputs import Market
+from wickworks.plans.metrics import RunMetrics
 from wickworks.plans.results import RESULTS
 from wickworks.plans.resumable import IncompleteTable, ResumableRun
 from wickworks.plans.runs import full_market_run, merge_new_delivery, run_metrics
 from wickworks.plans.sql import definition
-from wickworks.plans.warehouse import BY_MONTH, BY_SECTOR, Warehouse
+from wickworks.plans.warehouse import Warehouse
 
 
 def all_results(data_dir: str) -> pa.Table:
@@ -90,9 +94,63 @@ def test_a_late_day_restates_later_rows_and_leaves_earlier_months_alone(spark, t
     assert january and files_under(tmp_path / "obv" / "month=2024-01-01") == january
 
 
-@pytest.mark.parametrize("layout", [BY_MONTH, BY_SECTOR], ids=["by month", "by sector"])
-def test_a_rebuild_changes_only_the_chosen_symbols(spark, awkward, tmp_path, layout):
-    market, warehouse = Market(spark, awkward), Warehouse(spark, str(tmp_path), layout)
+def test_a_new_day_reads_no_old_parts_and_only_the_rows_that_it_looks_back_on(spark, tmp_path):
+    def bars(symbol, first, last):
+        dates = weekdays(dt.date.fromisoformat(first), dt.date.fromisoformat(last))
+        return [(symbol, f"{date} 04:00:00", 50, 99, 1, 20 + date.toordinal() * 7 % 31, date.day) for date in dates]
+
+    old = bars("BUSY", "2023-01-01", "2023-12-31") + bars("HALTED", "2023-01-01", "2023-05-31")
+    new = [bar for symbol in ("BUSY", "HALTED", "FRESH") for bar in bars(symbol, "2024-01-02", "2024-01-02")]
+    warehouse, stocks = Warehouse(spark, str(tmp_path), buckets=2), stock_table(spark, "BUSY", "HALTED", "FRESH")
+    warehouse.load_minute_lines(minute_lines(spark, old), stocks)
+    warehouse.replace_results()
+    with unreadable(tmp_path, "day_parts", "[!s]*/month=2023-0[126789]-01"):
+        warehouse.merge_delivery("new", warehouse.numbered_on(minute_lines(spark, new)), stocks)
+    expected = with_indicators(daily_summary(minute_lines(spark, old + new), stocks))
+    assert_same_rows(warehouse.side_by_side(), expected.select(warehouse.side_by_side().columns))
+
+
+def test_a_failed_load_spoils_no_later_merge_and_settled_parts_are_compacted(spark, tmp_path):
+    def bar(hour, close):
+        return minute_lines(spark, [("A", f"2024-01-10 0{hour}:00:00", *[close] * 4, 10)])
+
+    warehouse, stocks = Warehouse(spark, str(tmp_path)), stock_table(spark, "A")
+    warehouse.load_minute_lines(bar(4, 5), stocks)
+    warehouse.replace_results()
+    failing = warehouse.parts.read().withColumn("high", F.raise_error("made-up failure").cast("float"))
+    with pytest.raises(Exception, match="made-up failure"):
+        warehouse.parts.replace(failing, gather=False)
+    # This one stands for a merge that failed just before it was recorded, and is repeated after another.
+    warehouse.fold_in("second", bar(5, 9), stocks)
+    warehouse.merge_delivery("third", bar(6, 7), stocks)
+    warehouse.merge_delivery("second", bar(5, 9), stocks)
+    assert warehouse.side_by_side().select("open", "high", "close", "volume").collect() == [(5, 9, 7, 30)]
+    assert warehouse.parts.read().count() == 2
+
+
+def test_a_rebuild_of_one_symbol_leaves_the_files_of_other_buckets_alone(spark, awkward, tmp_path):
+    market, warehouse = Market(spark, awkward), Warehouse(spark, str(tmp_path), buckets=3)
+    warehouse.load_minute_lines(market.minute_lines, market.stocks)
+    warehouse.replace_results()
+    before = files_under(tmp_path) - files_under(warehouse.months.path)
+    Warehouse(spark, str(tmp_path)).rebuild(["HOT"], market.minute_lines, market.stocks)
+    assert {file.parent.name for file in before} >= {f"bucket_of_3={bucket}" for bucket in range(3)}
+    assert len({file.parent.name for file in before - files_under(tmp_path)}) == 1
+
+
+def test_a_slow_calculation_shows_in_the_step_of_the_daily_summary(spark, tmp_path):
+    class Slow(Warehouse):
+        def summary_of_parts(self):
+            return super().summary_of_parts().where("java_method('java.lang.Thread', 'sleep', 3000L) is not null")
+
+    warehouse, metrics = Slow(spark, str(tmp_path)), RunMetrics()
+    warehouse.load_minute_lines(minute_lines(spark, [("A", "2024-01-10 04:00:00", *[1] * 5)]), stock_table(spark, "A"))
+    warehouse.replace_results(metrics)
+    assert {step.step: step.seconds for step in metrics.steps}["daily_summary"] > 3
+
+
+def test_a_rebuild_changes_only_the_chosen_symbols(spark, awkward, tmp_path):
+    market, warehouse = Market(spark, awkward), Warehouse(spark, str(tmp_path))
     warehouse.load_minute_lines(market.minute_lines.where("delivered_on < date '2024-04-01'"), market.stocks)
     warehouse.replace_results()
     stale = warehouse.side_by_side().toArrow()

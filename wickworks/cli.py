@@ -1,18 +1,21 @@
 """Turn minute bars and a stock list into daily summaries, indicators and market analytics."""
 
 import argparse
+import datetime as dt
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from functools import partial
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from wickworks.operators.stock_list import UNIQUE_KEYS
 from wickworks.plans.catalog import JOBS, stores_tables
 from wickworks.plans.metrics import exposition_text
 from wickworks.plans.resumable import ResumableRun
-from wickworks.plans.runs import publish, run_market
-from wickworks.plans.warehouse import Warehouse
+from wickworks.plans.runs import publish_results, run_market
+from wickworks.plans.warehouse import DEFAULT_BUCKETS, Warehouse
 from wickworks.session import build_session
 from wickworks.sinks.database import Database
 from wickworks.sinks.parquet import store
@@ -23,36 +26,38 @@ Options = argparse.Namespace
 
 
 def run_command(spark: SparkSession, options: Options) -> None:
-    """Load a stock list and a folder of minute files, and replace the daily summary and all indicators."""
-    warehouse, stock_list = Warehouse(spark, options.warehouse), read_stock_list(spark, options.stock_list)
-    lines = read_minute_files(spark, options.minute_files, symbols=options.symbols)
+    """Load a stock list and a folder of minute files, replace all results, and publish them if a URL is given."""
+    warehouse, database = Warehouse(spark, options.warehouse, options.buckets), options.url and _database(options)
+    stock_list = read_stock_list(spark, options.stock_list)
     if options.resumable:
         warehouse.load_stock_list(stock_list)
-        ResumableRun(warehouse, options.resumable).attempt(lines, warehouse.stocks.read())
+        stocks = warehouse.stocks.read()
+        ResumableRun(warehouse, options.resumable).attempt(_minute_lines(options, stocks), stocks)
+        if database:
+            publish_command(spark, options)
     else:
-        run_market(warehouse, stock_list, lines).show(truncate=False)
+        run_market(warehouse, stock_list, partial(_minute_lines, options), database=database).show(truncate=False)
 
 
 def merge_command(spark: SparkSession, options: Options) -> None:
     """Merge a further download of minute files. A delivery that is already on record changes nothing."""
     warehouse = _existing_warehouse(spark, options)
-    lines = warehouse.numbered_on(read_minute_files(spark, options.minute_files))
-    warehouse.merge_delivery(options.delivery, lines, warehouse.stocks.read())
+    stocks = warehouse.stocks.read()
+    warehouse.merge_delivery(options.delivery, warehouse.numbered_on(_minute_lines(options, stocks)), stocks)
 
 
 def rebuild_command(spark: SparkSession, options: Options) -> None:
     """Recompute some symbols from all their minute files, leaving the other symbols as they are."""
     warehouse = _existing_warehouse(spark, options)
-    lines = read_minute_files(spark, options.minute_files, symbols=options.symbols)
-    warehouse.rebuild(options.symbols, lines, warehouse.stocks.read())
+    stocks = warehouse.stocks.read()
+    warehouse.rebuild(options.symbols, _minute_lines(options, stocks), stocks)
 
 
 def publish_command(spark: SparkSession, options: Options) -> None:
     """Copy the stock table and the six result tables to a relational database."""
-    warehouse = _existing_warehouse(spark, options)
-    database = Database(options.url, _read_properties(options.properties) if options.properties else {})
-    database.replace({"stocks": warehouse.stocks.read()})
-    publish(database, warehouse.side_by_side())
+    warehouse, database = _existing_warehouse(spark, options), _database(options)
+    database.replace({"stocks": warehouse.stocks.read()}, UNIQUE_KEYS)
+    publish_results(warehouse, database)
 
 
 def metrics_command(spark: SparkSession, options: Options) -> None:
@@ -71,7 +76,9 @@ def stream_command(spark: SparkSession, options: Options) -> None:
     """Run one streaming job on a landing folder of Parquet files, carrying on from its stored progress."""
     warehouse = _existing_warehouse(spark, options)
     job = STREAMS[options.name].create(warehouse, f"{warehouse.folder}/live/{options.name}")
-    job.follow(options.landing, options.interval).awaitTermination()
+    if options.session_end:
+        job.end_session(options.session_end)
+    job.run(options.landing, options.interval)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -94,11 +101,16 @@ def build_parser() -> argparse.ArgumentParser:
     warehouse.add_argument("--warehouse", required=True, help="the folder of the stored tables")
     files = argparse.ArgumentParser(add_help=False)
     files.add_argument("--minute-files", required=True, help="a folder of <SYMBOL>_minute.csv files")
+    files.set_defaults(symbols=None)
+    login = argparse.ArgumentParser(add_help=False)
+    login.add_argument("--properties", type=Path, help="a file of key=value lines, such as user and password")
 
-    run = command("run", run_command, warehouse, files)
+    run = command("run", run_command, warehouse, files, login)
     run.add_argument("--stock-list", required=True, help="the stock list CSV")
     run.add_argument("--symbols", nargs="+", help="for a quick trial: the tables will hold only these symbols")
     run.add_argument("--resumable", metavar="NAME", help="record each table; a rerun of this name skips those done")
+    run.add_argument("--url", help="the JDBC URL of a database to publish to")
+    run.add_argument("--buckets", type=int, default=DEFAULT_BUCKETS, help="groups of symbols in a new warehouse")
 
     merge = command("merge", merge_command, warehouse, files)
     merge.add_argument("--delivery", required=True, help="a name for the download, such as 2024-05")
@@ -106,9 +118,8 @@ def build_parser() -> argparse.ArgumentParser:
     rebuild = command("rebuild", rebuild_command, warehouse, files)
     rebuild.add_argument("--symbols", nargs="+", required=True)
 
-    to_database = command("publish", publish_command, warehouse)
+    to_database = command("publish", publish_command, warehouse, login)
     to_database.add_argument("--url", required=True, help="a JDBC URL")
-    to_database.add_argument("--properties", type=Path, help="a file of key=value lines, such as user and password")
 
     command("metrics", metrics_command, warehouse)
 
@@ -122,6 +133,7 @@ def build_parser() -> argparse.ArgumentParser:
     stream.add_argument("name", choices=STREAMS, metavar="name")
     stream.add_argument("--landing", required=True, help="the folder in which files arrive")
     stream.add_argument("--interval", help="such as '1 minute'; without it the job catches up and stops")
+    stream.add_argument("--session-end", type=dt.datetime.fromisoformat, help="a time up to which all bars have landed")
     return parser
 
 
@@ -139,6 +151,15 @@ def _existing_warehouse(spark: SparkSession, options: Options) -> Warehouse:
     return warehouse
 
 
+def _minute_lines(options: Options, stocks: DataFrame) -> DataFrame:
+    chosen = stocks.where(stocks.symbol.isin(options.symbols)) if options.symbols else stocks
+    return read_minute_files(stocks.sparkSession, options.minute_files, chosen)
+
+
+def _database(options: Options) -> Database:
+    return Database(options.url, _read_properties(options.properties) if options.properties else {})
+
+
 def _read_properties(path: Path) -> dict[str, str]:
     pairs = [line.split("=", 1) for line in path.read_text().splitlines() if "=" in line and not line.startswith("#")]
     return {key.strip(): value.strip() for key, value in pairs}

@@ -28,13 +28,19 @@ def complete_lines(lines: DataFrame) -> DataFrame:
 
 
 def new_stocks(lines: DataFrame, stocks: DataFrame, lines_per_task: int = 100_000) -> DataFrame:
-    """The rows that inserting the lines one by one, in ``row_id`` order, would add to ``stocks``.
+    """The rows that inserting the lines one by one, in ``row_id`` order, would add to ``stocks``."""
+    return offer_stocks(lines, stocks, lines_per_task)[0]
+
+
+def offer_stocks(lines: DataFrame, stocks: DataFrame, lines_per_task: int = 100_000) -> tuple[DataFrame, int]:
+    """The ``new_stocks`` and the number of lines, which are read once.
 
     A line is skipped if its symbol or its security code is already held, and a skipped line blocks
     nothing. A pass admits, in parallel, every line that is the earliest claim on both its keys. That
     settles all but chains of lines that each share a key with the one before. So that a long chain does
     not cost a pass per link, every second pass walks the earliest ``lines_per_task`` open lines in order.
     """
+    lines, offered = materialize_measuring(lines, F.count(F.lit(1)))
     claims = (
         complete_lines(lines)
         .groupBy(*UNIQUE_KEYS)
@@ -42,16 +48,17 @@ def new_stocks(lines: DataFrame, stocks: DataFrame, lines_per_task: int = 100_00
         .select(*UNIQUE_KEYS, "first.*")
     )
     passes = itertools.cycle([_earliest_on_both_keys, partial(_walk_earliest, count=lines_per_task)])
-    undecided, remaining = materialize_measuring(_unblocked(claims, stocks), F.count("row_id"))
+    undecided, remaining = materialize_measuring(unblocked(claims, stocks), F.count("row_id"))
     inserted = undecided.limit(0)
     while remaining:
         admitted = materialize(next(passes)(undecided))
         inserted = inserted.unionByName(admitted)
-        undecided, remaining = materialize_measuring(_unblocked(undecided, admitted), F.count("row_id"))
-    return inserted.select(*STOCK_COLUMNS)
+        undecided, remaining = materialize_measuring(unblocked(undecided, admitted), F.count("row_id"))
+    return inserted.select(*STOCK_COLUMNS), offered
 
 
-def _unblocked(claims: DataFrame, holders: DataFrame) -> DataFrame:
+def unblocked(claims: DataFrame, holders: DataFrame) -> DataFrame:
+    """The claims that share neither symbol nor security code with any holder."""
     for key in UNIQUE_KEYS:
         claims = claims.join(holders.select(key), key, "left_anti")
     return claims

@@ -2,7 +2,9 @@
 
 import logging
 import time
-from collections.abc import Callable
+from collections import Counter
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -30,11 +32,20 @@ class RunMetrics:
         self.steps: list[Step] = []
         self._started_at = time.time_ns() // 1000
         self._clock = time.perf_counter()
+        self._seconds = Counter()
+
+    @contextmanager
+    def charging(self, step: str) -> Iterator[None]:
+        """Count the time of this block towards a step that is yet to be measured."""
+        start = time.perf_counter()
+        yield
+        self._seconds[step] += time.perf_counter() - start
 
     def measure(self, step: str, action: Callable[..., int], *arguments) -> None:
         """Carry out a step, which returns its number of rows."""
-        start = time.perf_counter()
-        done = Step(step, action(*arguments), time.perf_counter() - start)
+        with self.charging(step):
+            row_count = action(*arguments)
+        done = Step(step, row_count, self._seconds[step])
         self.steps.append(done)
         log.info("%s: %d rows in %.2f s", *done)
 

@@ -4,7 +4,6 @@ import threading
 
 from pyspark.sql import DataFrame
 
-from wickworks.operators.bars import with_industry
 from wickworks.plans.results import RESULTS, digest
 from wickworks.plans.warehouse import Warehouse, checked_name
 from wickworks.session import literal_rows, run_concurrently
@@ -53,7 +52,7 @@ class ResumableRun:
         if "daily_summary" in outstanding:
             warehouse.load_minute_lines(lines, stocks)
             complete("daily_summary", warehouse.summary_of_parts())
-        stored = with_industry(warehouse.results["daily_summary"].read(), stocks)
+        stored = warehouse.results["daily_summary"].read()
         indicators = [name for name in outstanding if name != "daily_summary"]
         run_concurrently(warehouse.spark, lambda name: complete(name, stored), indicators)
         warehouse.record_loaded_deliveries()

@@ -5,69 +5,78 @@ import re
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wickworks.functions.prices import OHLCV, PRICES, bar_changes
+from wickworks.functions.windows import preceding
 from wickworks.operators import candles
-from wickworks.operators.bars import known_symbols, stock_files
-from wickworks.operators.indicators import with_indicators
+from wickworks.operators.bars import known_symbols, stock_files, with_prev_close
+from wickworks.operators.indicators import LOOKBACK, with_indicators
 from wickworks.operators.joins import broadcast_if_small
-from wickworks.operators.stock_list import new_stocks
+from wickworks.operators.stock_list import offer_stocks
 from wickworks.plans.metrics import METRICS_SCHEMA, RunMetrics
 from wickworks.plans.results import DAY_KEY, RESULTS
 from wickworks.session import literal_rows, materialize, materialize_measuring, output_folder, run_concurrently
-from wickworks.sinks.parquet import Partitioning, Table
+from wickworks.sinks.parquet import Partitioning, Table, partition_folders
 from wickworks.sources.tables import SCHEMAS
 
 log = logging.getLogger(__name__)
 
-# Every update works with either layout. By month, a delivery rewrites only the months from its first
-# date on; by sector, a rebuild rewrites only the sectors of its symbols.
 BY_MONTH = Partitioning("month", "trunc(date, 'month')")
-BY_SECTOR = Partitioning("sector", "pmod(xxhash64(industry), 65536)")
+DEFAULT_BUCKETS = 4
 
 
 class Warehouse:
     """The tables under one folder; each is created by its first write.
 
     Beside the ``results`` it keeps ``parts``: what each delivery contributed to each symbol's day. With
-    them a late line restates its day without any minute file being read again.
+    them a late line restates its day without any minute file being read again. ``months`` counts each
+    symbol's days per month, and so tells how far back the rows lie that its indicators need.
+
+    All these are partitioned by month and by one of ``buckets`` hashes of the symbol, so a delivery rewrites
+    only its months and a rebuild only its buckets. An existing warehouse keeps the number that it has.
     """
 
-    def __init__(self, spark: SparkSession, output_dir: str | None = None, layout: Partitioning = BY_MONTH):
+    def __init__(self, spark: SparkSession, output_dir: str | None = None, buckets: int = DEFAULT_BUCKETS):
         self.spark = spark
         self.folder = output_folder(spark, output_dir)
-        self.layout = layout
+        for _, level in partition_folders(spark, f"{self.folder}/day_parts", 2)[:1]:
+            buckets = int(level.removeprefix("bucket_of_"))
+        layout = [BY_MONTH, Partitioning(f"bucket_of_{buckets}", f"pmod(xxhash64(symbol), {buckets})")]
+
+        def by_day(name: str, schema: str) -> Table:
+            return Table(spark, f"{self.folder}/{name}", schema, layout, DAY_KEY)
+
         self.stocks = Table(spark, f"{self.folder}/stocks", SCHEMAS["stocks"])
         self.deliveries = Table(spark, f"{self.folder}/deliveries", "delivery string")
         self.metrics = Table(spark, f"{self.folder}/run_metrics", METRICS_SCHEMA)
-        self.parts = Table(
+        self.parts = by_day("day_parts", f"symbol string, date date, {candles.PART_SCHEMA}, delivery string")
+        self.results = {name: by_day(name, result.schema) for name, result in RESULTS.items()}
+        self.months = Table(
             spark,
-            f"{self.folder}/day_parts",
-            f"symbol string, date date, industry string, {candles.PART_SCHEMA}, delivery string",
-            [Partitioning("delivery", "delivery")],
+            f"{self.folder}/symbol_months",
+            "symbol string, date date, day_count bigint, highest_row_id bigint",
+            [BY_MONTH],
         )
-        self.results = {
-            name: Table(spark, f"{self.folder}/{name}", result.schema, [layout], DAY_KEY)
-            for name, result in RESULTS.items()
-        }
 
     def load_stock_list(self, lines: DataFrame, initial_stocks: DataFrame | None = None) -> int:
         """Append the list's new stocks and return the number of lines offered.
 
-        A missing or empty stock table is first filled with the ``initial_stocks``, if they are given.
+        A missing or empty stock table starts as the ``initial_stocks``, if they are given.
         """
-        if initial_stocks is not None and self.stocks.read().isEmpty():
-            self.stocks.replace(initial_stocks)
-        offered = lines.count()
-        inserted = self.stocks.append(new_stocks(lines, self.stocks.read())).row_count
-        log.info("offered %d stock list lines, inserted %d", offered, inserted)
+        starting = initial_stocks is not None and (not self.stocks.exists() or self.stocks.read().isEmpty())
+        new, offered = offer_stocks(lines, initial_stocks if starting else self.stocks.read())
+        added = self.stocks.append(initial_stocks.select(new.columns).union(new) if starting else new).row_count
+        log.info("offered %d stock list lines; the stock table grew by %d rows", offered, added)
         return offered
 
     def load_minute_lines(self, lines: DataFrame, stocks: DataFrame) -> int:
         """Replace the parts with these lines', one delivery per ``delivered_on``; return the number of bars."""
-        self.parts.replace(_delivery_parts(lines, stocks))
-        return self.parts.read().agg(F.sum("bar_count")).first()[0] or 0
+        bars = Observation()
+        parts = self.parts.gathered(_delivery_parts(lines, stocks))
+        self.parts.replace(parts.observe(bars, F.sum("bar_count").alias("count")), gather=False)
+        return bars.get["count"] or 0
 
     def summary_of_parts(self) -> DataFrame:
         """The daily summary of everything loaded."""
@@ -81,10 +90,12 @@ class Warehouse:
     def replace_results(self, metrics: RunMetrics | None = None) -> None:
         """Replace all result tables from the stored parts, and only then put their deliveries on record.
 
-        One calculation and one shuffle serve all six tables; ``metrics`` times their writes.
+        One calculation and one shuffle serve all six tables. ``metrics`` times each table's write, and
+        charges the shared calculation to the daily summary.
         """
         metrics = metrics or RunMetrics()
-        days = materialize(self.layout.gathered(with_indicators(self.summary_of_parts())))
+        with metrics.charging("daily_summary"):
+            days = materialize(self.parts.gathered(with_indicators(self.summary_of_parts())))
 
         def write(name: str) -> int:
             return self.results[name].replace(RESULTS[name].labelled(days), gather=False).row_count
@@ -94,7 +105,9 @@ class Warehouse:
 
     def record_loaded_deliveries(self) -> None:
         """Note that the result tables now reflect exactly the stored parts."""
-        self.deliveries.replace(self._delivery_rows(self.parts.partitions()))
+        parts = self.parts.read()
+        records = {self.months: _month_counts(parts), self.deliveries: parts.select("delivery").distinct()}
+        run_concurrently(self.spark, lambda table: table.replace(records[table]), records)
 
     def deliveries_on_record(self) -> set[str]:
         """The names of the deliveries that the result tables reflect."""
@@ -102,35 +115,44 @@ class Warehouse:
 
     def numbered_on(self, lines: DataFrame) -> DataFrame:
         """Lines that are numbered from 0, such as those of a new download, renumbered to follow the stored ones."""
-        highest = self.parts.read().agg(F.max(F.greatest("first_bar.row_id", "last_bar.row_id"))).first()[0]
+        highest = self.months.read().agg(F.max("highest_row_id")).first()[0]
         return lines.withColumn("row_id", F.col("row_id") + (highest or 0) + 1)
 
     def merge_delivery(self, delivery: str, lines: DataFrame, stocks: DataFrame) -> bool:
         """Fold in a delivery and record it; return False, changing nothing, if it is already on record."""
-        if delivery in self.deliveries_on_record():
+        on_record = self.deliveries_on_record()
+        if delivery in on_record:
             log.info("delivery %s is already merged", delivery)
             return False
-        self.fold_in(delivery, lines, stocks)
-        self.deliveries.append(self._delivery_rows([delivery]))
+        self.fold_in(delivery, lines, stocks, settled=F.col("delivery").isin(list(on_record)))
+        self.deliveries.append(literal_rows(self.spark, [[delivery]], self.deliveries.schema))
         return True
 
-    def fold_in(self, delivery: str, lines: DataFrame, stocks: DataFrame) -> None:
+    def fold_in(self, delivery: str, lines: DataFrame, stocks: DataFrame, settled: Column | bool = False) -> None:
         """Upsert the days that the lines touch, and all later days of their symbols, in every result.
 
-        The delivery's parts replace any of the same name, so repeating this after a failure is harmless.
+        The delivery's parts replace any of the same name, so repeating this after a failure is harmless. The
+        parts of other deliveries that are ``settled``, and so will not be repeated, become one for each such day.
         """
-        parts = candles.day_parts(lines, stocks).withColumn("delivery", F.lit(checked_name(delivery)))
-        if not self.parts.replace_partitions(parts).row_count:
+        fresh = candles.day_parts(lines, stocks).withColumn("delivery", F.lit(checked_name(delivery)))
+        fresh, landed_in = materialize_measuring(fresh.drop("industry"), F.collect_set(self.parts.partition_of_row()))
+        if not landed_in:
             return
-        touched = self.parts.read([delivery]).groupBy("symbol").agg(F.min("date").alias("first_touched"))
-        histories = with_indicators(_summary_from(self.parts.read().join(touched, "symbol"), "first_touched"))
-        restated, partitions = materialize_measuring(histories.where("date >= first_touched"), self.layout.values())
+        days = broadcast_if_small(fresh.select(*DAY_KEY))
+        others = self.parts.read(landed_in).join(days, DAY_KEY, "left_semi").where(F.col("delivery") != delivery)
+        apart = F.when(~F.lit(settled), F.col("delivery")).alias("apart")
+        compacted = candles.merge_parts(others, [*DAY_KEY, apart], F.max("delivery").alias("delivery")).drop("apart")
+        self.parts.upsert(compacted.unionByName(fresh), days, landed_in)
+
+        touched = broadcast_if_small(fresh.groupBy("symbol").agg(F.min("date").alias("first_touched")))
+        restated, partitions = materialize_measuring(
+            self._restated(touched, landed_in), F.collect_set(self.parts.partition_of_row())
+        )
         scope = broadcast_if_small(restated.select(*DAY_KEY))
-
-        def upsert(name: str) -> None:
-            self.results[name].upsert(RESULTS[name].labelled(restated), scope, partitions)
-
-        run_concurrently(self.spark, upsert, RESULTS)
+        counts = _month_counts(self.parts.read(landed_in))
+        updates = {self.results[name]: (RESULTS[name].labelled(restated), scope, partitions) for name in RESULTS}
+        updates[self.months] = counts, counts.select(*DAY_KEY), {partition.split("/")[0] for partition in landed_in}
+        run_concurrently(self.spark, lambda table: table.upsert(*updates[table]), updates)
 
     def rebuild(self, symbols: DataFrame | Iterable[str], lines: DataFrame, stocks: DataFrame) -> None:
         """Recompute the chosen stocks from ``lines`` in every table that exists; others' rows stay as they are."""
@@ -139,23 +161,51 @@ class Warehouse:
         chosen = known_symbols(stocks, symbols)
         parts = materialize(_delivery_parts(lines.join(stock_files(chosen), "file_name", "left_semi"), chosen))
         summary = materialize(_summary_from(parts))
-        updates = {self.parts: parts} if self.parts.exists() else {}
+        updates = {self.parts: parts, self.months: _month_counts(parts)} if self.parts.exists() else {}
         for name, result in RESULTS.items():
             if self.results[name].exists():
                 updates[self.results[name]] = result.labelled(result.calculate(summary))
         run_concurrently(self.spark, lambda table: table.upsert(updates[table], chosen.select("symbol")), updates)
 
     def side_by_side(self) -> DataFrame:
-        """The six stored results joined into one row per symbol and date."""
+        """The six stored results as one row per symbol and date, by a single shuffle."""
         tables = [table.read().drop("period") for table in self.results.values()]
-        return reduce(lambda left, right: left.join(right, DAY_KEY), tables)
+        stacked = reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)
+        values = [F.expr(f"max({name}) AS {name}") for name in stacked.columns if name not in DAY_KEY]
+        return stacked.groupBy(*DAY_KEY).agg(*values)
+
+    def _restated(self, touched: DataFrame, landed_in: Iterable[str]) -> DataFrame:
+        """Each symbol's results from its ``first_touched`` day on, carrying on from the stored rows before it."""
+        behind, ahead = self._partitions_around(touched)
+
+        def of_touched(table: Table, partitions: Iterable[str], side: str) -> DataFrame:
+            return table.read(set(partitions)).join(touched, "symbol").where(f"date {side} first_touched")
+
+        key = [*DAY_KEY, "first_touched"]
+        # Earlier days come without their volume, since the stored balance has it already.
+        earlier = of_touched(self.results["daily_summary"], behind, "<").select(*key, *PRICES)
+        balances = of_touched(self.results["obv"], behind, "<").groupBy("symbol")
+        later = candles.as_candles(candles.merge_parts(of_touched(self.parts, [*ahead, *landed_in], ">="), key))
+        days = later.select(*key, *OHLCV).unionByName(earlier, allowMissingColumns=True)
+        return (
+            with_indicators(with_prev_close(days).withColumns(bar_changes()))
+            .where("date >= first_touched")
+            .join(balances.agg(F.max_by("obv", "date").alias("balance")), "symbol", "left")
+            .withColumn("obv", F.col("obv") + F.zeroifnull("balance"))
+        )
 
-    def _delivery_rows(self, deliveries: Iterable[str]) -> DataFrame:
-        return literal_rows(self.spark, [[name] for name in deliveries], self.deliveries.schema).coalesce(1)
+    def _partitions_around(self, touched: DataFrame) -> tuple[list[str], list[str]]:
+        """Where the symbols' last ``LOOKBACK`` rows before ``first_touched`` lie, however old, and their later ones."""
+        month, first_month = F.col("date"), F.trunc("first_touched", "month")
+        backwards = preceding(Window.partitionBy("symbol").orderBy(month.desc()))
+        rows_between = F.zeroifnull(F.sum(F.when(month < first_month, F.col("day_count"))).over(backwards))
+        needed = self.months.read().join(touched, "symbol").withColumn("gap", rows_between).where(f"gap < {LOOKBACK}")
+        sides = (month <= first_month, month >= first_month)
+        return needed.agg(*[F.collect_set(F.when(side, self.parts.partition_of_row())) for side in sides]).first()
 
 
 def checked_name(name: str) -> str:
-    """The name of a delivery or a run, which becomes part of a path."""
+    """The name of a delivery or a run, which may become part of a path."""
     if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_.-]*", name):
         raise ValueError(f"a name is a letter or digit followed by letters, digits, '_', '.' or '-', got {name!r}")
     return name
@@ -166,7 +216,13 @@ def _delivery_parts(lines: DataFrame, stocks: DataFrame) -> DataFrame:
     return parts.withColumn("delivery", F.col("delivered_on").cast("string"))
 
 
-def _summary_from(parts: DataFrame, *per_symbol: str) -> DataFrame:
+def _month_counts(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("symbol", F.trunc("date", "month").alias("date")).agg(
+        F.bit_count(F.bit_or(F.expr("shiftleft(1L, day(date))"))).cast("long").alias("day_count"),
+        F.max(F.greatest("first_bar.row_id", "last_bar.row_id")).alias("highest_row_id"),
+    )
+
+
+def _summary_from(parts: DataFrame) -> DataFrame:
     # Parts are already rolled up, so one shuffle by symbol serves both their merge and the windows.
-    by_symbol, industry = parts.repartition("symbol"), F.max("industry").alias("industry")
-    return candles.summarize_days(candles.merge_parts(by_symbol, [*DAY_KEY, *per_symbol], industry))
+    return candles.summarize_days(candles.merge_parts(parts.repartition("symbol"), DAY_KEY))

@@ -1,14 +1,14 @@
 """Plain Parquet tables that can be replaced, appended to, or updated partition by partition."""
 
 import logging
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wickworks.session import literal_rows, output_folder
+from wickworks.session import hadoop_path, literal_rows, output_folder, run_concurrently
 
 log = logging.getLogger(__name__)
 
@@ -23,13 +23,9 @@ class Partitioning:
     column: str
     expression: str
 
-    def values(self) -> Column:
-        """The aggregate that lists the partitions in which some rows belong."""
-        return F.collect_set(F.expr(self.expression).cast("string"))
 
-    def gathered(self, rows: DataFrame) -> DataFrame:
-        """The rows shuffled so that a small partition lies in one task and a large one in many."""
-        return rows.withColumn(self.column, F.expr(self.expression)).hint("rebalance", self.column)
+# Spark stages an overwrite only if the table has partitions, so a table without any gets a single one.
+WHOLE = Partitioning("part", "0")
 
 
 @dataclass(frozen=True)
@@ -43,7 +39,11 @@ class Written:
 class Table:
     """A Parquet folder with a declared schema. It reads as empty until the first write creates it.
 
-    The first of ``partition_by`` is the unit in which the table is read selectively and updated.
+    A *partition* is the unit in which the table is read selectively and updated. It is named by its values of
+    ``partition_by``, joined by slashes, and ``subfolders`` divide it further.
+
+    Every write stages its files and moves them in only once all its tasks have succeeded, so one that fails
+    leaves the earlier rows readable and can simply be repeated.
     """
 
     def __init__(
@@ -51,35 +51,53 @@ class Table:
         spark: SparkSession,
         path: str,
         schema: StructType | str,
-        partition_by: Sequence[Partitioning] = (),
+        partition_by: Sequence[Partitioning] = (WHOLE,),
         sort_by: Sequence[str] = (),
+        subfolders: Sequence[Partitioning] = (),
     ):
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.partition_by = tuple(partition_by)
         self.sort_by = tuple(sort_by)
+        self._location, self._files = hadoop_path(spark, path)
+        self._levels = {level.column: level.expression for level in (*partition_by, *subfolders)}
 
     @property
     def columns(self) -> list[str]:
         return self.schema.names
 
     def exists(self) -> bool:
-        location, files = self._location()
-        return files.exists(location)
+        return self._files.exists(self._location)
 
     def read(self, partitions: Collection | None = None) -> DataFrame:
         """All rows, or those of the given partitions without listing the others."""
-        return self._scan(partitions).select(*self.columns)
+        if partitions is None:
+            folders = [self.path] if self.exists() else []
+        else:
+            folders = sorted(map(self._folder, filter(self._holds, partitions)))
+        if not folders:
+            return literal_rows(self.spark, [], self.schema)
+        return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders).select(*self.columns)
 
     def partitions(self) -> frozenset[str]:
         """The partitions that have a folder."""
-        location, files = self._location()
-        names = [status.getPath().getName() for status in files.listStatus(location)] if files.exists(location) else []
-        folders = [name.split("=", 1) for name in names if "=" in name]
-        if any(column != self._unit for column, _ in folders):
-            raise ValueError(f"{self.path} is not partitioned by {self._unit}")
-        return frozenset(value for _, value in folders)
+        found = partition_folders(self.spark, self.path, len(self.partition_by))
+        columns = [level.column for level in self.partition_by]
+        if any(list(folder) != columns for folder in found):
+            raise ValueError(f"{self.path} is not partitioned by {', '.join(columns)}")
+        return frozenset("/".join(folder.values()) for folder in found)
+
+    def size_in_bytes(self, partitions: Collection) -> int:
+        return sum(self._files.getContentSummary(self._place(partition)).getLength() for partition in partitions)
+
+    def partition_of_row(self) -> Column:
+        """The name of the partition in which a row belongs."""
+        return F.concat_ws("/", *[F.expr(level.expression).cast("string") for level in self.partition_by])
+
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """The rows shuffled so that a small folder's rows lie in one task and a large one's in many."""
+        return self._with_levels(rows).hint("rebalance", *self._levels)
 
     def replace(self, rows: DataFrame, gather: bool = True) -> Written:
         """Make ``rows`` the whole contents of the table.
@@ -87,79 +105,78 @@ class Table:
         A shuffle first gathers each partition into few files. Rows that are gathered already, or that fall
         in just a couple of partitions, can do without.
         """
-        return self._write(self._laid_out(rows), "overwrite", "static", gather)
+        return self._overwrite(rows, {WHOLE.expression} if self.partition_by == (WHOLE,) else self.partitions(), gather)
 
     def append(self, rows: DataFrame) -> Written:
-        return self._write(self._laid_out(rows), "append", "static")
+        return self._write(rows, "append")
 
-    def replace_partitions(self, rows: DataFrame) -> Written:
+    def replace_partitions(self, rows: DataFrame, gather: bool = True) -> Written:
         """Replace just the folders that ``rows`` fall in; doing so twice equals doing it once."""
-        return self._write(self._laid_out(rows), "overwrite", "dynamic")
+        return self._write(rows, "overwrite", gather)
 
     def upsert(self, rows: DataFrame, scope: DataFrame, partitions: Collection | None = None) -> Written:
         """Swap the stored rows that match a row of ``scope``, on all its columns, for ``rows``.
 
-        Only the partitions concerned are rewritten. A caller who knows them saves the search by naming
-        them. Spark stages the new files and moves them in once every task has succeeded, so a failed
-        upsert can simply be repeated.
+        Only the partitions concerned are rewritten. A caller who knows them saves the search by naming them.
         """
         if partitions is None:
-            partitions = {*rows.agg(self.partition_by[0].values()).first()[0], *self._partitions_holding(scope)}
-        others = self._scan(partitions).join(scope, scope.columns, "left_anti")
-        fresh = self._laid_out(rows)
-        written = self._write(fresh.unionByName(others, allowMissingColumns=True), "overwrite", "dynamic")
-        # A dynamic overwrite passes over a partition that is left without rows.
-        for folder in self._folders({str(value) for value in partitions} - written.partitions):
-            fresh.drop(self._unit).limit(0).write.mode("overwrite").parquet(folder)
+            concerned = rows.select(*self.columns)
+            if self.partitions():
+                concerned = concerned.unionByName(self.read().join(scope, scope.columns, "left_semi"))
+            partitions = concerned.agg(F.collect_set(self.partition_of_row())).first()[0]
+        others = self.read(partitions).join(scope, scope.columns, "left_anti")
+        return self._overwrite(rows.select(*self.columns).unionByName(others), filter(self._holds, partitions))
+
+    def _holds(self, partition: object) -> bool:
+        return self._files.exists(self._place(partition))
+
+    def _place(self, partition: object):
+        return self._location.suffix(self._folder(partition).removeprefix(self.path))
+
+    def _folder(self, partition: object) -> str:
+        values = zip(self.partition_by, str(partition).split("/"), strict=True)
+        return "/".join([self.path, *[f"{level.column}={value}" for level, value in values]])
+
+    def _with_levels(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumns({name: F.expr(rule) for name, rule in self._levels.items() if name not in self.columns})
+
+    def _overwrite(self, rows: DataFrame, partitions: Iterable, gather: bool = True) -> Written:
+        """Make ``rows`` the contents of their own partitions and of the given ones."""
+        partitions = {str(partition) for partition in partitions}
+        written = self._write(rows, "overwrite", gather)
+        # A dynamic overwrite passes over a partition whose new contents are no rows.
+        if emptied := [self._folder(partition) for partition in partitions - written.partitions]:
+            no_rows = literal_rows(self.spark, [], self.schema).drop(*self._levels)
+            run_concurrently(self.spark, lambda folder: no_rows.write.parquet(folder, "overwrite"), emptied)
         return written
 
-    @property
-    def _unit(self) -> str:
-        return self.partition_by[0].column
-
-    def _location(self):
-        location = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
-        return location, location.getFileSystem(self.spark._jsc.hadoopConfiguration())
-
-    def _folders(self, partitions: Collection) -> list[str]:
-        """The folders of those of the partitions that exist."""
-        wanted = {str(value) for value in partitions}
-        return [f"{self.path}/{self._unit}={value}" for value in sorted(wanted and wanted & self.partitions())]
-
-    def _partitions_holding(self, scope: DataFrame) -> frozenset[str]:
-        if not self.partitions():
-            return frozenset()
-        matching = self._scan(None).join(scope, scope.columns, "left_semi")
-        return frozenset(matching.agg(F.collect_set(F.col(self._unit).cast("string"))).first()[0])
-
-    def _scan(self, partitions: Collection | None) -> DataFrame:
-        if partitions is None:
-            folders = [self.path] if self.exists() else []
-        else:
-            folders = self._folders(partitions)
-        if not folders:
-            return literal_rows(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders)
-
-    def _laid_out(self, rows: DataFrame) -> DataFrame:
-        derived = [level for level in self.partition_by if level.column not in self.columns]
-        return rows.select(*self.columns, *[F.expr(level.expression).alias(level.column) for level in derived])
-
-    def _write(self, rows: DataFrame, mode: str, overwrite_mode: str, gather: bool = True) -> Written:
-        levels = [level.column for level in self.partition_by]
-        measures = [F.count(F.lit(1)).alias("row_count")]
-        if levels:
-            rows = rows.hint("rebalance", *levels) if gather else rows
-            measures.append(F.collect_set(F.col(levels[0]).cast("string")).alias("partitions"))
+    def _write(self, rows: DataFrame, mode: str, gather: bool = True) -> Written:
+        rows = self._with_levels(rows).select(*dict.fromkeys([*self.columns, *self._levels]))
+        if gather and self.partition_by != (WHOLE,):
+            rows = rows.hint("rebalance", *self._levels)
+        columns = [level.column for level in self.partition_by]
+        values = ", ".join(f"string(place.{column})" for column in columns)
+        names = F.expr(f"transform(collect_set(struct({', '.join(columns)})), place -> concat_ws('/', {values}))")
         observation = Observation()
-        rows = rows.observe(observation, *measures)
+        rows = rows.observe(observation, F.count(F.lit(1)).alias("row_count"), names.alias("partitions"))
         if self.sort_by:
-            rows = rows.sortWithinPartitions(*levels, *self.sort_by)
-        writer = rows.write.mode(mode).option("partitionOverwriteMode", overwrite_mode)
-        writer.partitionBy(*levels).parquet(self.path)
+            rows = rows.sortWithinPartitions(*self._levels, *self.sort_by)
+        writer = rows.write.mode(mode).option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(*self._levels).parquet(self.path)
         observed = observation.get
         log.info("wrote %d rows to %s", observed["row_count"], self.path)
-        return Written(observed["row_count"], frozenset(observed.get("partitions", ())))
+        return Written(observed["row_count"], frozenset(observed["partitions"]))
+
+
+def partition_folders(spark: SparkSession, path: str, depth: int) -> list[dict[str, str]]:
+    """The columns and values of each folder that lies so many levels of partitions below ``path``."""
+    location, files = hadoop_path(spark, path)
+    found = [(location, {})] if files.exists(location) else []
+    for _ in range(depth):
+        children = [(status.getPath(), values) for parent, values in found for status in files.listStatus(parent)]
+        named = [(child, values, child.getName().split("=", 1)) for child, values in children]
+        found = [(child, values | dict([name])) for child, values, name in named if len(name) == 2]
+    return [values for _, values in found]
 
 
 def store(rows: DataFrame, output_dir: str | None, name: str) -> DataFrame:
