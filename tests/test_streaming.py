@@ -8,13 +8,14 @@ import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
-from tests.comparing import assert_same_rows, run_sql
+from tests.comparing import assert_same_rows, run_sql, unreadable
 from tests.markets import arrow_table, at, awkward_tables, stock_table
 from wickworks.plans.inputs import Market
 from wickworks.plans.sql import definition
 from wickworks.session import literal_rows
 from wickworks.streaming.alerts import BandAlerts, PriceJumps
 from wickworks.streaming.bars import BarUpsert, LiveDailySummary, SectorTurnover
+from wickworks.streaming.base import StreamJob
 from wickworks.streaming.charts import LiveCandles, LiveMacd
 from wickworks.streaming.indicators import IndicatorRefresh
 from wickworks.streaming.monitoring import FeedHealth, TradingSpells
@@ -132,6 +133,32 @@ def test_feed_health_counts_a_redelivered_message_once(play):
     ]
 
 
+@pytest.mark.parametrize(
+    "job_class", [BarUpsert, LiveDailySummary, SectorTurnover, BandAlerts, PriceJumps, TradingSpells, FeedHealth]
+)
+def test_an_afternoon_batch_neither_reads_nor_rewrites_the_morning_or_last_week(spark, tmp_path, job_class):
+    def job(name):
+        return job_class(spark, *inputs.get(job_class, []), output_dir=str(tmp_path / name))
+
+    def batch(minutes):
+        messages = [message(minute, minute, close=100.0 + minute % 60) for minute in minutes]
+        return spark.createDataFrame(arrow_table("bar_feed", messages))
+
+    bands = [("A", dt.date(2024, month, 1), 101.0, 99.0) for month in (1, 2, 3)]
+    bands = literal_rows(spark, bands, "symbol string, date date, bollinger_upper double, bollinger_lower double")
+    inputs = dict.fromkeys([BarUpsert, LiveDailySummary, SectorTurnover], [stock_table(spark, "A")])
+    inputs[BandAlerts] = [bands]
+    earlier, afternoon = [270 - 7 * MIDNIGHT, 270, 275], [570, 575]
+    stepwise, at_once = job("stepwise"), job("at once")
+    first, second = stepwise.prepare(batch(earlier)), stepwise.prepare(batch(afternoon))
+    stepwise.absorb(first, 0)
+    with unreadable(tmp_path / "stepwise", "*/slot=*", "*/da*=2024-04-22", "bands_in_force/month=2024-*"):
+        stepwise.absorb(second, 1)
+    at_once.absorb(at_once.prepare(batch(earlier + afternoon)), 0)
+    assert not at_once.result().isEmpty()
+    assert_same_rows(stepwise.result(), at_once.result())
+
+
 def test_refreshed_indicators_equal_the_batch_results(spark, awkward, play):
     lines = awkward_tables()["minute_lines"]
     batches = [lines[len(lines) // 2 :], [], lines[: len(lines) // 2]]
@@ -149,6 +176,21 @@ def test_a_candle_takes_timely_corrections_and_is_written_once_the_watermark_pas
     assert values(play(LiveCandles, batches).result(), "*") == [("A", time(0), 99, 101, 99, 101, 20, 2)]
 
 
+def test_an_unordered_backlog_loses_no_timely_message_and_the_last_candles_are_written(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(StreamJob, "files_per_batch", 1)
+    for number, symbol in enumerate("ABC"):
+        messages = [message(10 * number + step, 60 * step, symbol=symbol) for step in range(3)]
+        pq.write_table(arrow_table("bar_feed", messages), tmp_path / f"{symbol}.parquet")
+    candles, macd = LiveCandles(spark), LiveMacd(spark)
+    assert candles.run(str(tmp_path)) == 0 and candles.result().count() == 6
+    candles.end_session(time(120))
+    assert candles.run(str(tmp_path)) == macd.run(candles.table.path) == 0
+    expected = [(symbol, time(60 * step)) for symbol in "ABC" for step in range(3)]
+    assert all(values(job.result(), "symbol", "candle_start") == expected for job in (candles, macd))
+    pq.write_table(arrow_table("bar_feed", [message(99, 30)]), tmp_path / "held up.parquet")
+    assert candles.run(str(tmp_path)) == 1
+
+
 def test_live_macd_carries_its_averages_over_a_restart(spark, tmp_path):
     closes = pd.Series([100.0 + step * 7 % 11 for step in range(40)])
     messages = [message(step, 5 * step, close) for step, close in closes.items()]

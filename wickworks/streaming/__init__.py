@@ -2,6 +2,6 @@
 
 The jobs in ``charts`` give up on late messages, and so can leave their state to Spark and a watermark.
 For the others a correction may come days after its bar and must still count, so there is no time after
-which a state store could forget anything. They keep their state in tables partitioned by date instead:
-a batch reads only the dates it touches, and old dates cost nothing.
+which a state store could forget anything. They keep their state in tables partitioned by hour instead:
+a batch reads the messages of only the hours it touches, and all other hours cost nothing.
 """

@@ -1,15 +1,19 @@
 """Alerts on live prices. Every message is judged on its own, and a correction withdraws nothing."""
 
+import datetime as dt
 import math
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from wickworks.functions.clock import MINUTE, shifted
 from wickworks.functions.prices import exceeds, finite_positive, simple_return
-from wickworks.operators.joins import as_of_join, broadcast_if_small
+from wickworks.functions.windows import by_date
+from wickworks.operators.joins import broadcast_if_small
 from wickworks.session import materialize
-from wickworks.streaming.base import BY_BATCH, BY_DATE, Arrival, JournalJob
+from wickworks.sinks.parquet import Partitioning, Table
+from wickworks.streaming.base import BY_BATCH, Arrival, JournalJob, RollUpJob
 
 _PRICE_COLUMNS = "msg_id bigint, symbol string, datetime timestamp, close float"
 
@@ -18,47 +22,60 @@ def _priced(stream: DataFrame) -> DataFrame:
     return stream.where(finite_positive("close")).select("msg_id", "symbol", "datetime", "close")
 
 
-class BandAlerts(JournalJob):
-    """Per symbol, date and side: the messages that closed outside the Bollinger ``bands`` of the last day before."""
+class BandAlerts(RollUpJob):
+    """Per symbol, date and side: the messages that closed outside the Bollinger ``bands`` of the last day before.
 
+    At the start each day's bands are filed under the last date on which they are in force. A batch then reads
+    only those that had not expired by its first date, which for a live feed is each symbol's latest.
+    """
+
+    key = ("symbol", "date", "side")
     journal_columns = f"{_PRICE_COLUMNS}, side string, band double, band_date date"
     table_name = "band_alerts"
-    table_columns = (
+    table_columns = partial_columns = (
         "symbol string, date date, side string, message_count bigint, first_datetime timestamp, "
         "first_close float, band double, band_date date"
     )
-    table_partitioning = BY_DATE
 
     def __init__(self, spark: SparkSession, bands: DataFrame, output_dir: str | None = None):
         super().__init__(spark, output_dir)
-        self.bands = bands.selectExpr("symbol", "date as band_date", "bollinger_upper", "bollinger_lower")
+        self.bands = bands
+        self.in_force = Table(
+            spark,
+            f"{self.folder}/bands_in_force",
+            "symbol string, band_date date, until date, bollinger_upper double, bollinger_lower double",
+            [Partitioning("month", "trunc(until, 'month')")],
+        )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
+        until = F.coalesce(F.lead("date").over(by_date()), F.lit(dt.date.max))
+        self.in_force.replace(self.bands.withColumn("until", until).withColumnRenamed("date", "band_date"))
         return _priced(stream)
 
     def entries(self, batch: DataFrame) -> DataFrame:
-        messages = super().entries(batch)
-        days = messages.select("symbol", "date").distinct()
-        in_force = broadcast_if_small(as_of_join(days, self.bands, "symbol", "date", "band_date", strict=True))
+        days = broadcast_if_small(batch.select("symbol", "date").distinct())
+        first_month = (days.agg(F.min("date")).first()[0] or dt.date.max).replace(day=1)
+        bands = self.in_force.read([month for month in self.in_force.partitions() if month >= str(first_month)])
+        in_force = broadcast_if_small(bands.join(days, "symbol").where("band_date < date and date <= until"))
         above, below = exceeds("close", "bollinger_upper"), exceeds("bollinger_lower", "close")
         crossed = {
             "side": F.when(above, "above").otherwise("below"),
             "band": F.when(above, F.col("bollinger_upper")).otherwise(F.col("bollinger_lower")),
         }
-        return messages.join(in_force, ["symbol", "date"]).where(above | below).withColumns(crossed)
+        return batch.join(in_force, ["symbol", "date"]).where(above | below).withColumns(crossed)
 
-    def restate(self, arrival: Arrival) -> None:
-        key = ["symbol", "date", "side"]
-        touched = arrival.touched(*key)
-        earliest = F.min(F.struct("datetime", "msg_id", "close", "band", "band_date"))
-        alerts = (
-            arrival.matching(touched)
-            .groupBy(*key)
-            .agg(F.count_distinct("msg_id").alias("message_count"), earliest.alias("earliest"))
-            .select(*key, "message_count", "earliest.*")
-            .withColumnsRenamed({"datetime": "first_datetime", "close": "first_close"})
-        )
-        self.table.upsert(alerts, touched, arrival.dates)
+    def summarize(self, entries: DataFrame, key: Sequence[str]) -> DataFrame:
+        messages = entries.withColumnsRenamed({"datetime": "first_datetime", "close": "first_close"})
+        return _with_earliest(messages.groupBy(*key), F.count_distinct("msg_id"), "msg_id")
+
+    def roll_up(self, touched: DataFrame, dates: frozenset[dt.date]) -> None:
+        hours = self.partials_of(touched, dates).groupBy(*self.key)
+        self.table.upsert(_with_earliest(hours, F.sum("message_count")), touched, dates)
+
+
+def _with_earliest(groups: GroupedData, message_count: Column, *ties: str) -> DataFrame:
+    earliest = F.min(F.struct("first_datetime", *ties, "first_close", "band", "band_date"))
+    return groups.agg(message_count.alias("message_count"), earliest.alias("earliest")).select("*", "earliest.*")
 
 
 class PriceJumps(JournalJob):
@@ -87,7 +104,7 @@ class PriceJumps(JournalJob):
         partner_times = F.array(*[shifted("datetime", offset) for offset in (-self.SPAN, 0, self.SPAN)])
         wanted = arrival.touched(*key).withColumn("datetime", F.explode(partner_times))
         messages = materialize(
-            arrival.nearby(self.SPAN)
+            arrival.nearby()
             .join(wanted, key, "left_semi")
             .groupBy(*key, "msg_id", "close")
             .agg(F.min("batch").alias("first_seen"))

@@ -1,5 +1,8 @@
 """Live bars and their totals, revised as corrections and late messages come in."""
 
+import datetime as dt
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +13,7 @@ from wickworks.operators.candles import candle_measures
 from wickworks.operators.joins import broadcast_if_small
 from wickworks.sinks.parquet import Table
 from wickworks.sources.tables import SCHEMAS
-from wickworks.streaming.base import BY_BATCH, BY_DATE, LATE_AFTER, Arrival, JournalJob, by_utc_date
+from wickworks.streaming.base import BY_BATCH, LATE_AFTER, Arrival, JournalJob, RollUpJob, by_slot
 
 
 class BarUpsert(JournalJob):
@@ -22,7 +25,7 @@ class BarUpsert(JournalJob):
         "symbol string, datetime timestamp, msg_id bigint, open float, high float, low float, close float, "
         "volume bigint, received_at timestamp, version_count bigint"
     )
-    table_partitioning = by_utc_date("datetime")
+    table_partitioning = by_slot("datetime")
 
     def __init__(self, spark: SparkSession, stocks: DataFrame, output_dir: str | None = None):
         super().__init__(spark, output_dir)
@@ -37,21 +40,20 @@ class BarUpsert(JournalJob):
 
     def restate(self, arrival: Arrival) -> None:
         touched = arrival.touched("symbol", "datetime")
-        messages = arrival.matching(touched).drop("batch", "date").distinct()
+        messages = arrival.matching(touched).drop("batch", "date", "slot").distinct()
         current = latest_versions(messages, touched.columns, "msg_id", F.count("*").alias("version_count"))
-        self.table.upsert(current, touched, arrival.dates)
+        self.table.upsert(current, touched, arrival.slots)
 
 
-class LiveDailySummary(JournalJob):
+class LiveDailySummary(RollUpJob):
     """Each known stock's candle of the day so far. A corrected bar leaves no trace of its earlier version."""
 
     journal_columns = SCHEMAS["bar_feed"]
-    table_name = "daily_summary"
-    table_columns = (
-        "symbol string, date date, open float, high float, low float, close float, volume bigint, "
-        "bar_count bigint, absolute_change float, percentage_change double"
+    partial_columns = (
+        "symbol string, date date, open float, high float, low float, close float, volume bigint, bar_count bigint"
     )
-    table_partitioning = BY_DATE
+    table_name = "daily_summary"
+    table_columns = f"{partial_columns}, absolute_change float, percentage_change double"
 
     def __init__(self, spark: SparkSession, stocks: DataFrame, output_dir: str | None = None):
         super().__init__(spark, output_dir)
@@ -60,11 +62,13 @@ class LiveDailySummary(JournalJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         return known_symbols(stream, self.stocks)
 
-    def restate(self, arrival: Arrival) -> None:
-        touched = arrival.touched("symbol", "date")
-        bars = feed_bars(arrival.matching(touched))
-        days = bars.groupBy("symbol", "date").agg(*candle_measures("datetime"), F.count("*").alias("bar_count"))
-        self.table.upsert(days.withColumns(bar_changes()), touched, arrival.dates)
+    def summarize(self, entries: DataFrame, key: Sequence[str]) -> DataFrame:
+        return feed_bars(entries).groupBy(*key).agg(*candle_measures("datetime"), F.count("*").alias("bar_count"))
+
+    def roll_up(self, touched: DataFrame, dates: frozenset[dt.date]) -> None:
+        hours = self.partials_of(touched, dates)
+        days = hours.groupBy(*self.key).agg(*candle_measures("slot"), F.sum("bar_count").alias("bar_count"))
+        self.table.upsert(days.withColumns(bar_changes()), touched, dates)
 
 
 class SectorTurnover(JournalJob):
@@ -78,7 +82,7 @@ class SectorTurnover(JournalJob):
     journal_columns = f"{SCHEMAS['bar_feed']}, industry string"
     table_name = "sector_turnover"
     table_columns = "industry string, window_start timestamp, bar_count bigint, volume bigint, turnover double"
-    table_partitioning = by_utc_date("window_start")
+    table_partitioning = by_slot("window_start")
 
     def __init__(self, spark: SparkSession, stocks: DataFrame, output_dir: str | None = None):
         super().__init__(spark, output_dir)
@@ -90,18 +94,18 @@ class SectorTurnover(JournalJob):
     def restate(self, arrival: Arrival) -> None:
         key = ["industry", "window_start"]
         windows = broadcast_if_small(self._in_windows(arrival.entries()).select(*key).distinct())
-        slots = F.array(*[shifted("window_start", offset) for offset in range(0, self.WIDTH, self.SLIDE)])
+        steps = F.array(*[shifted("window_start", offset) for offset in range(0, self.WIDTH, self.SLIDE)])
         messages = (
-            arrival.nearby(self.WIDTH)
-            .withColumn("slot", interval_start("datetime", self.SLIDE))
-            .join(windows.withColumn("slot", F.explode(slots)), ["industry", "slot"], "left_semi")
+            arrival.nearby()
+            .withColumn("step", interval_start("datetime", self.SLIDE))
+            .join(windows.withColumn("step", F.explode(steps)), ["industry", "step"], "left_semi")
         )
         totals = (
             self._in_windows(feed_bars(messages, "industry"))
             .groupBy(*key)
             .agg(F.count("*").alias("bar_count"), F.sum("volume").alias("volume"), F.sum(turnover()).alias("turnover"))
         )
-        self.table.upsert(totals.join(windows, key, "left_semi"), windows, arrival.shifted_dates(-1, 0))
+        self.table.upsert(totals.join(windows, key, "left_semi"), windows, arrival.shifted_slots(-1, 0))
 
     def _in_windows(self, rows: DataFrame) -> DataFrame:
         window = F.window("datetime", f"{self.WIDTH} seconds", f"{self.SLIDE} seconds")

@@ -1,19 +1,23 @@
 """What all streaming jobs share: stored progress, and a journal from which results are restated."""
 
 import datetime as dt
+import logging
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from wickworks.functions.clock import DAY, MINUTE, utc_date
+from wickworks.functions.clock import DAY, HOUR, MINUTE, utc_date
 from wickworks.operators.joins import broadcast_if_small
 from wickworks.session import output_folder
 from wickworks.sinks.parquet import Partitioning, Table
 from wickworks.sources.tables import SCHEMAS, stream_files
 
+log = logging.getLogger(__name__)
+
 BY_DATE = Partitioning("date", "date")
 BY_BATCH = Partitioning("batch", "batch")
 
@@ -26,6 +30,11 @@ def by_utc_date(instant: str) -> Partitioning:
     return Partitioning("day", f"date_from_unix_date(cast(floor(unix_seconds({instant}) / {DAY}) as int))")
 
 
+def by_slot(instant: str) -> Partitioning:
+    """Partition a table by the *slot* of one of its timestamp columns: the hour, counted from 1970."""
+    return Partitioning("slot", f"floor(unix_seconds({instant}) / {HOUR})")
+
+
 class StreamJob(ABC):
     """A job with its tables and progress in one folder, from which a new instance carries on."""
 
@@ -36,6 +45,18 @@ class StreamJob(ABC):
         self.spark = spark
         self.folder = output_folder(spark, output_dir)
 
+    def run(self, landing_dir: str, interval: str | None = None) -> int:
+        """``follow`` a folder until the job stops. Warn of rows that came after their watermark, and count them."""
+        query, dropped, stopped = self.follow(landing_dir, interval), {}, False
+        while not stopped:
+            stopped = query.awaitTermination(10)
+            for batch in query.recentProgress:
+                rows = sum(state.numRowsDroppedByWatermark for state in batch.stateOperators)
+                if rows and batch.batchId not in dropped:
+                    dropped[batch.batchId] = rows
+                    log.warning("batch %d dropped %d rows that landed after the watermark", batch.batchId, rows)
+        return sum(dropped.values())
+
     def follow(self, landing_dir: str, interval: str | None = None) -> StreamingQuery:
         """Start on a folder in which Parquet files with the ``input_columns`` keep arriving."""
         return self.start(stream_files(self.spark, landing_dir, self.input_columns, self.files_per_batch), interval)
@@ -45,6 +66,9 @@ class StreamJob(ABC):
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return self.writer(stream).option("checkpointLocation", f"{self.folder}/progress").trigger(**trigger).start()
 
+    def end_session(self, closed_at: dt.datetime) -> None:
+        """Declare that all bars up to this time have landed. Only a job that waits for more has to know."""
+
     @abstractmethod
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         """The job's work on the stream, up to its sink."""
@@ -56,42 +80,45 @@ class StreamJob(ABC):
 
 @dataclass(frozen=True)
 class Arrival:
-    """A batch that has just entered the journal, and the dates that it touches."""
+    """A batch that has just entered the journal, and the slots that it touches."""
 
     journal: Table
     batch_id: int
-    dates: frozenset[dt.date]
+    slots: frozenset[int]
+
+    @property
+    def dates(self) -> frozenset[dt.date]:
+        return frozenset(dt.date(1970, 1, 1) + dt.timedelta(slot * HOUR // DAY) for slot in self.slots)
 
     def entries(self) -> DataFrame:
         """The batch's own entries."""
-        return self.journal.read(self.dates).where(F.col("batch") == self.batch_id)
+        return self.journal.read(self.slots).where(F.col("batch") == self.batch_id)
 
     def touched(self, *keys: str) -> DataFrame:
         """The distinct keys of the batch's entries, computed now and ready to be joined with."""
         return broadcast_if_small(self.entries().select(*keys).distinct())
 
     def matching(self, keys: DataFrame) -> DataFrame:
-        """All entries so far on the batch's dates that have one of these keys."""
-        return self.journal.read(self.dates).join(keys, keys.columns, "left_semi")
+        """All entries so far in the batch's slots that have one of these keys."""
+        return self.journal.read(self.slots).join(keys, keys.columns, "left_semi")
 
-    def shifted_dates(self, *days: int) -> frozenset[dt.date]:
-        return frozenset(date + dt.timedelta(shift) for date in self.dates for shift in days)
+    def shifted_slots(self, *shifts: int) -> frozenset[int]:
+        return frozenset(slot + shift for slot in self.slots for shift in shifts)
 
-    def nearby(self, seconds: int) -> DataFrame:
-        """All entries so far on the batch's dates, and at least those within so many seconds of them."""
-        first, last = (F.unix_date(F.lit(date)).cast("long") * DAY for date in (min(self.dates), max(self.dates)))
-        since, until = F.timestamp_seconds(first - seconds), F.timestamp_seconds(last + DAY + seconds)
-        return self.journal.read(self.shifted_dates(-1, 0, 1)).where(F.col("datetime").between(since, until))
+    def nearby(self) -> DataFrame:
+        """All entries so far in the batch's slots and in those next to them."""
+        return self.journal.read(self.shifted_slots(-1, 0, 1))
 
 
 class JournalJob(StreamJob):
     """A job that files each batch in a journal and then restates the result rows that the batch touches.
 
-    The journal has a folder per date and batch, which a replay overwrites. Results are computed from the
+    The journal has a folder per slot and batch, which a replay overwrites. Results are computed from the
     journal alone, so neither the batching nor the order of arrival can show in them.
     """
 
     journal_columns: str
+    filed_by = "datetime"
     table_name: str
     table_columns: str
     table_partitioning: Partitioning
@@ -101,8 +128,9 @@ class JournalJob(StreamJob):
         self.journal = Table(
             spark,
             f"{self.folder}/journal",
-            f"{self.journal_columns}, date date, batch bigint",
-            [BY_DATE, BY_BATCH],
+            f"{self.journal_columns}, date date, slot bigint, batch bigint",
+            [by_slot(self.filed_by)],
+            subfolders=[BY_BATCH],
         )
         self.table = Table(spark, f"{self.folder}/{self.table_name}", self.table_columns, [self.table_partitioning])
 
@@ -115,13 +143,15 @@ class JournalJob(StreamJob):
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         """Bring the tables up to date. After a failure Spark repeats this under the same batch number."""
-        filed = self.journal.replace_partitions(self.entries(batch).withColumn("batch", F.lit(batch_id)))
+        slot = F.expr(by_slot(self.filed_by).expression)
+        stamped = batch.withColumns({"date": utc_date(self.filed_by), "slot": slot, "batch": F.lit(batch_id)})
+        filed = self.journal.replace_partitions(self.entries(stamped))
         if filed.row_count:
-            self.restate(Arrival(self.journal, batch_id, frozenset(map(dt.date.fromisoformat, filed.partitions))))
+            self.restate(Arrival(self.journal, batch_id, frozenset(map(int, filed.partitions))))
 
     def entries(self, batch: DataFrame) -> DataFrame:
-        """The batch as journal rows, each with the ``date`` to file it under."""
-        return batch.withColumn("date", utc_date("datetime"))
+        """The batch as journal rows. It has ``date``, ``slot`` and ``batch`` already."""
+        return batch
 
     @abstractmethod
     def restate(self, arrival: Arrival) -> None:
@@ -129,3 +159,31 @@ class JournalJob(StreamJob):
 
     def result(self) -> DataFrame:
         return self.table.read()
+
+
+class RollUpJob(JournalJob):
+    """A journal job whose rows span many slots. It keeps ``partials`` by slot, and recomputes only touched ones."""
+
+    key: Sequence[str] = ("symbol", "date")
+    partial_columns: str
+    table_partitioning = BY_DATE
+
+    def __init__(self, spark: SparkSession, output_dir: str | None = None):
+        super().__init__(spark, output_dir)
+        self.partials = Table(spark, f"{self.folder}/partials", f"{self.partial_columns}, slot bigint", [BY_DATE])
+
+    def restate(self, arrival: Arrival) -> None:
+        touched = arrival.touched(*self.key, "slot")
+        self.partials.upsert(self.summarize(arrival.matching(touched), touched.columns), touched, arrival.dates)
+        self.roll_up(touched.select(*self.key), arrival.dates)
+
+    @abstractmethod
+    def summarize(self, entries: DataFrame, key: Sequence[str]) -> DataFrame:
+        """The partial results of whole slots; ``key`` includes the slot."""
+
+    @abstractmethod
+    def roll_up(self, touched: DataFrame, dates: frozenset[dt.date]) -> None:
+        """Store the rows of the touched keys anew, from their partial results."""
+
+    def partials_of(self, touched: DataFrame, dates: frozenset[dt.date]) -> DataFrame:
+        return self.partials.read(dates).join(touched, touched.columns, "left_semi")

@@ -1,5 +1,6 @@
 """Candles and MACD for live charts. A row is final once written, so Spark's state stays small."""
 
+import datetime as dt
 from collections.abc import Iterator
 
 import pandas as pd
@@ -8,18 +9,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from wickworks.functions.clock import seconds_between
+from wickworks.functions.clock import MINUTE, seconds_between
 from wickworks.functions.prices import OHLCV
 from wickworks.operators.bars import latest_versions, valid_bars
 from wickworks.operators.candles import candle_measures
 from wickworks.operators.smoothing import MACD_AVERAGES, MACD_COLUMNS, macd_lines
-from wickworks.sinks.parquet import Table
+from wickworks.session import literal_rows
+from wickworks.sinks.parquet import WHOLE, Table
+from wickworks.sources.tables import stream_files
 from wickworks.streaming.base import LATE_AFTER, StreamJob
 
 
 class AppendJob(StreamJob):
     """A job whose rows Spark's file sink appends, each exactly once, to its ``table``."""
 
+    # Files need not be in time order among themselves, so a backlog is one batch. If it were cut, its first
+    # part would move the watermark, or a symbol's averages, past rows that lie in the rest.
+    files_per_batch = None
+
     table_name: str
     table_columns: str
 
@@ -38,10 +45,11 @@ class LiveCandles(AppendJob):
     """Five-minute candles from the messages that came in time, each written ten minutes after its end.
 
     Until then a correction replaces its bar. A message dated after its own receipt is ignored, since it
-    would move the watermark past bars that are still to come.
+    would move the watermark past bars that are still to come. Once the feed falls silent nothing moves it,
+    so the last candles of a session wait for the next session or for ``end_session``.
     """
 
-    WIDTH = "5 minutes"
+    WIDTH = 5 * MINUTE
 
     table_name = "candles"
     table_columns = (
@@ -49,13 +57,26 @@ class LiveCandles(AppendJob):
         "volume bigint, bar_count bigint"
     )
 
+    def __init__(self, spark: SparkSession, output_dir: str | None = None):
+        super().__init__(spark, output_dir)
+        self.ticks = Table(spark, f"{self.folder}/ticks", "datetime timestamp")
+
+    def end_session(self, closed_at: dt.datetime) -> None:
+        """Have the next batch write all candles up to this time, by a tick without prices that moves the watermark."""
+        closed_at = closed_at.replace(tzinfo=closed_at.tzinfo or dt.UTC)
+        tick = closed_at + dt.timedelta(seconds=self.WIDTH + LATE_AFTER)
+        self.ticks.append(literal_rows(self.spark, [[tick]], self.ticks.schema))
+
     def writer(self, stream: DataFrame) -> DataStreamWriter:
+        # A pattern, unlike a folder, may match nothing yet.
+        ticks = stream_files(self.spark, f"{self.ticks.path}/{WHOLE.column}=*", self.ticks.schema)
         # An aggregation may have only one event-time key, so the bar's own time becomes a number.
         bar = F.unix_micros("datetime").alias("bar")
         messages = (
             stream.where(seconds_between("datetime", "received_at").between(0, LATE_AFTER))
+            .unionByName(ticks, allowMissingColumns=True)
             .withWatermark("datetime", f"{LATE_AFTER} seconds")
-            .select(F.window("datetime", self.WIDTH), "symbol", bar, "msg_id", *OHLCV)
+            .select(F.window("datetime", f"{self.WIDTH} seconds"), "symbol", bar, "msg_id", *OHLCV)
         )
         bars = valid_bars(latest_versions(messages, ["window", "symbol", "bar"], "msg_id"))
         candles = bars.groupBy("window", "symbol").agg(*candle_measures("bar"), F.count("*").alias("bar_count"))
@@ -66,8 +87,6 @@ class LiveMacd(AppendJob):
     """MACD candle by candle, following the table of the live candles. Its state is three numbers a symbol."""
 
     input_columns = LiveCandles.table_columns
-    # Candles come in time order only if whatever was committed together is read together.
-    files_per_batch = None
 
     table_name = "macd"
     table_columns = f"symbol string, candle_start timestamp, {MACD_COLUMNS}"

@@ -1,22 +1,23 @@
 """Watching the live feed itself: halts, outages, redeliveries and delay."""
 
+import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wickworks.functions.clock import HOUR, MINUTE, interval_start, seconds_between, utc_date
+from wickworks.functions.clock import HOUR, MINUTE, interval_start, seconds_between, shifted, utc_date
 from wickworks.functions.prices import has_valid_prices
 from wickworks.functions.windows import so_far
-from wickworks.sinks.parquet import Table
-from wickworks.streaming.base import BY_DATE, LATE_AFTER, Arrival, JournalJob, by_utc_date
+from wickworks.session import materialize_measuring
+from wickworks.streaming.base import LATE_AFTER, Arrival, JournalJob, RollUpJob, by_utc_date
 
 
-class TradingSpells(JournalJob):
+class TradingSpells(RollUpJob):
     """Each symbol's runs of bars without a pause of over 15 minutes. A late bar can join two runs.
 
     Bars within one quarter hour always belong together, so they are rolled up to quarter hours before any
-    window sees them. Spells are kept cut at midnight, so that a batch recomputes only its own dates.
+    window sees them.
     """
 
     MAX_PAUSE = 15 * MINUTE
@@ -25,40 +26,33 @@ class TradingSpells(JournalJob):
     table_name = "trading_spells"
     table_columns = "symbol string, spell_start timestamp, spell_end timestamp, bar_count bigint"
     table_partitioning = by_utc_date("spell_end")
+    partial_columns = f"{table_columns}, date date"
 
-    def __init__(self, spark: SparkSession, output_dir: str | None = None):
-        super().__init__(spark, output_dir)
-        self.day_spells = Table(spark, f"{self.folder}/day_spells", f"{self.table_columns}, date date", [BY_DATE])
-
-    def restate(self, arrival: Arrival) -> None:
-        key = ["symbol", "date"]
-        touched = arrival.touched(*key)
-        quarter_hours = (
-            arrival.matching(touched)
-            .groupBy(*key, interval_start("datetime", self.MAX_PAUSE))
-            .agg(
-                F.min("datetime").alias("spell_start"),
-                F.max("datetime").alias("spell_end"),
-                F.count_distinct("datetime").alias("bar_count"),
-            )
+    def summarize(self, entries: DataFrame, key: Sequence[str]) -> DataFrame:
+        return entries.groupBy(*key, interval_start("datetime", self.MAX_PAUSE)).agg(
+            F.min("datetime").alias("spell_start"),
+            F.max("datetime").alias("spell_end"),
+            F.count_distinct("datetime").alias("bar_count"),
         )
-        self.day_spells.upsert(self._joined(quarter_hours, key), touched, arrival.dates)
-
-        # Spells only grow, so none that ended before the eve of the batch's first date can have changed.
-        eve = min(arrival.shifted_dates(-1))
-        symbols = touched.select("symbol")
-        spells = self._joined(self.day_spells.read().join(symbols, "symbol", "left_semi"), ["symbol"])
-        end_dates = [date for date in self.day_spells.partitions() if date >= eve.isoformat()]
-        self.table.upsert(spells.where(utc_date("spell_end") >= eve), symbols, end_dates)
 
-    def _joined(self, stretches: DataFrame, key: Sequence[str]) -> DataFrame:
+    def roll_up(self, touched: DataFrame, dates: frozenset[dt.date]) -> None:
+        """A further date is read only where a spell comes close enough to midnight to go on there."""
+        symbols, read = touched.select("symbol"), frozenset()
+        edges = (shifted("spell_start", -self.MAX_PAUSE), shifted("spell_end", self.MAX_PAUSE))
+        within_reach = F.array_union(*[F.collect_set(utc_date(edge).cast("string")) for edge in edges])
+        while dates != read:
+            spells, reached = materialize_measuring(self._joined(self.partials_of(symbols, dates)), within_reach)
+            read, dates = dates, dates.union(map(dt.date.fromisoformat, reached))
+        self.table.upsert(spells, symbols, dates)
+
+    def _joined(self, stretches: DataFrame) -> DataFrame:
         """Disjoint stretches of bars, joined wherever the pause between them is short enough."""
-        in_order = Window.partitionBy(*key).orderBy("spell_start")
+        in_order = Window.partitionBy("symbol").orderBy("spell_start")
         pause = seconds_between(F.lag("spell_end").over(in_order), "spell_start")
         return (
             stretches.withColumn("resumes", pause > self.MAX_PAUSE)
             .withColumn("spell", F.count_if("resumes").over(so_far(in_order)))
-            .groupBy(*key, "spell")
+            .groupBy("symbol", "spell")
             .agg(
                 F.min("spell_start").alias("spell_start"),
                 F.max("spell_end").alias("spell_end"),
@@ -71,6 +65,7 @@ class FeedHealth(JournalJob):
     """Per hour of arrival: deliveries, distinct messages, late, early and bad ones, and their delay."""
 
     journal_columns = "hour_start timestamp, msg_id bigint, delay double, bad boolean"
+    filed_by = "received_at"
     table_name = "feed_health"
     table_columns = (
         "hour_start timestamp, delivery_count bigint, message_count bigint, late_count bigint, "
@@ -80,11 +75,10 @@ class FeedHealth(JournalJob):
 
     def entries(self, batch: DataFrame) -> DataFrame:
         return batch.select(
+            "*",
             interval_start("received_at", HOUR).alias("hour_start"),
-            "msg_id",
             seconds_between("datetime", "received_at").alias("delay"),
             (~has_valid_prices()).alias("bad"),
-            utc_date("received_at").alias("date"),
         )
 
     def restate(self, arrival: Arrival) -> None:
