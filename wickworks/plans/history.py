@@ -4,10 +4,21 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wickworks.operators import backtests, candles, corporate_actions, indicators, market, risk, signals, smoothing
+from wickworks.operators import (
+    backtests,
+    candles,
+    corporate_actions,
+    indicators,
+    market,
+    portfolios,
+    risk,
+    signals,
+    smoothing,
+)
 from wickworks.operators.bars import daily_returns
 from wickworks.operators.stock_list import build_history, edition_dates
 from wickworks.plans.inputs import Market
+from wickworks.session import materialize
 from wickworks.sinks.parquet import store
 
 USUAL_PERIODS = (5, 10, 20, 50, 100, 200)
@@ -107,6 +118,19 @@ def atr_trailing_stop_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtests.trailing_stop_trades(Market(spark, data_dir).archive_days)
 
 
+def portfolio_backtest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The equity of holding all stocks above their moving average, after costs; the monthly trades are stored."""
+    equity, weights = portfolios.trend_portfolio(Market(spark, data_dir).adjusted_closes)
+    store(weights, output_dir, "rebalancings")
+    return equity
+
+
+def portfolio_risk_simulation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sector's tail losses over 10 and 20 sessions, from resampled days on which stocks move as they did."""
+    source = Market(spark, data_dir)
+    return portfolios.simulated_tail_losses(source.adjusted_closes, source.stocks)
+
+
 def yearly_highs_lows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stock's rolling 52-week high and low, and the days that set new ones."""
     return risk.yearly_highs_lows(Market(spark, data_dir).archive_days)
@@ -129,7 +153,9 @@ def value_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def liquidity_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stock's monthly turnover, price impact and implied spread, to gauge what trading a signal would cost."""
-    return risk.liquidity_measures(Market(spark, data_dir).archive_days)
+    source = Market(spark, data_dir)
+    days = corporate_actions.with_adjustments(source.archive_days, source.table("corporate_actions"))
+    return risk.liquidity_measures(days)
 
 
 def market_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,7 +175,12 @@ def momentum_quintiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def survivorship_bias(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much a backtest on today's stock list misstates each month's return of the stocks listed at the time."""
+    """How much a backtest on today's stock list misstates each month's return of the stocks listed at the time.
+
+    Returns are adjusted for splits and dividends, and a company that has only changed its symbol survives.
+    """
     source = Market(spark, data_dir)
-    lines = source.table("stock_list")
-    return market.survivorship_bias(source.archive_days, build_history(lines, edition_dates(lines)))
+    lines, actions = source.table("stock_list"), source.table("corporate_actions")
+    lineage = materialize(corporate_actions.symbol_lineage(actions))
+    listed = corporate_actions.under_current_symbols(build_history(lines, edition_dates(lines)), lineage, "valid_from")
+    return market.survivorship_bias(corporate_actions.company_closes(source.archive_days, actions, lineage), listed)

@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wickworks.operators import bars, candles
+from wickworks.operators import bars, candles, corporate_actions
 from wickworks.sources.tables import read_table
 
 
@@ -42,6 +42,10 @@ class Market:
     def archive_days(self) -> DataFrame:
         return bars.archive_days(self.table("daily_bars"))
 
+    @property
+    def adjusted_closes(self) -> DataFrame:
+        return corporate_actions.adjusted_closes(self.archive_days, self.table("corporate_actions"))
+
     @property
     def feed_bars(self) -> DataFrame:
         return bars.feed_bars(self.table("bar_feed"))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wickworks.operators import correlations, pairs_trading, similarity
+from wickworks.operators import analogues, correlations, pairs_trading, similarity
 from wickworks.operators.bars import with_industry
 from wickworks.operators.corporate_actions import adjusted_prices
 from wickworks.plans.inputs import Market
@@ -32,6 +32,11 @@ def similar_stock_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return similarity.similar_pairs(Market(spark, data_dir).archive_days)
 
 
+def chart_analogues(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five past charts, of any stock, that are most like each stock's last 20 days, and what followed them."""
+    return analogues.chart_analogues(Market(spark, data_dir).adjusted_closes)
+
+
 def pairs_trading_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cointegrated pairs of each sector, found on two quarters of adjusted prices and traded in the next."""
     market = Market(spark, data_dir)
