@@ -10,6 +10,7 @@ seed and its ``copy`` number, which spreads a seed that is very common over all
 """
 
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from wickworks.llm.chunks import map_chunks, map_partitions, whole_groups
 from wickworks.llm.corpus import text_bytes
 from wickworks.llm.scratch import releasing_shuffles, shuffle_partitions, stored
-from wickworks.llm.suffixes import SUFFIXES, VERDICTS, compare_windows, sparse_suffix_array
+from wickworks.llm.suffixes import SPANS, SUFFIXES, VERDICTS, compare_windows, repeated_spans, sparse_suffix_array
 from wickworks.session import ScratchFolder, literal_rows
 
 KEY, PLACE = ["seed", "copy"], ["context", "doc_id", "start", "length"]
@@ -72,8 +73,12 @@ class SuffixIndex:
         Gives ``doc_id``, ``n_bytes``, the maximal removed ``spans`` and the bytes that are ``kept``.
         """
         docs = text_bytes(docs)
-        spans = self._repeated_spans(docs).groupBy("doc_id").agg(F.collect_list(F.array("start", "stop")).alias("cuts"))
-        return map_chunks(docs.join(spans, "doc_id", "left"), _cut_spans, CLEANED)
+        marked = docs
+        for name, spans in zip(("whole", "partial"), self._repeated_spans(docs)):
+            by_doc = spans.groupBy("doc_id").agg(F.collect_list(F.array("start", "stop")).alias(name))
+            marked = marked.join(by_doc, "doc_id", "left")
+        cuts = F.flatten(F.array_compact(F.array("whole", "partial")))
+        return map_chunks(marked.select("doc_id", "text", cuts.alias("cuts")), _cut_spans, CLEANED)
 
     def close(self) -> None:
         """Free the levels. Results stay readable, since they need only the logged matches."""
@@ -99,7 +104,7 @@ class SuffixIndex:
             self._drop(older)
             self._drop(newer)
 
-    def _repeated_spans(self, docs: DataFrame) -> DataFrame:
+    def _repeated_spans(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
         """A context found in two places is repeated whole; others that share a seed may be in part."""
         place = F.struct("doc_id", "start", "length")
         contexts = stored(
@@ -109,25 +114,21 @@ class SuffixIndex:
         )
         whole = self._matches.join(contexts.where("repeated"), ["seed", "context"], "left_semi")
         whole = whole.select("doc_id", "start", (F.col("start") + F.col("length")).alias("stop"))
-        return whole.unionByName(self._partial_repeats(contexts, docs))
+        return whole, self._partial_repeats(contexts, docs)
 
     def _partial_repeats(self, contexts: DataFrame, docs: DataFrame) -> DataFrame:
         variants = contexts.groupBy("seed").count().where("count > 1")
         parts = F.ceil(F.col("count") / self.crowd)
-        wanted = F.struct("seed", F.pmod("context", parts).alias("part"), (parts > 1).alias("crowded"), "start", "length")
+        wanted = F.struct("seed", parts.alias("parts"), F.pmod("context", parts).alias("part"), "start", "length")
         by_doc = contexts.join(variants, "seed").groupBy("doc_id").agg(F.collect_list(wanted).alias("wanted"))
-        schema = "seed long, part long, crowded boolean, doc_id long, start int, text binary"
+        schema = "seed long, parts long, part long, doc_id long, start int, text binary"
         excerpts = map_chunks(docs.join(by_doc, "doc_id"), _cut_contexts, schema)
-        by_seed = excerpts.repartition("seed", "part").distinct().sortWithinPartitions("seed")
-        compare = partial(compare_windows, window=self.window)
-        verdicts = map_partitions(by_seed, lambda batches: map(compare, whole_groups(batches, "seed")), VERDICTS)
-        # Settled spans only pass through, and are dealt by document so that they crowd no task.
-        alike = Window.partitionBy("seed", "name", F.when(F.col("repeated"), F.col("doc_id")))
-        return (
-            verdicts.withColumn("places", F.count("*").over(alike))
-            .where("repeated OR places > 1")
-            .select("doc_id", "start", "stop")
-        )
+        verdicts = self._by_group(excerpts.repartition("seed", "part").distinct(), "seed", compare_windows, VERDICTS)
+        return self._by_group(verdicts.repartition("route"), "route", repeated_spans, SPANS)
+
+    def _by_group(self, rows: DataFrame, key: str, work: Callable, schema: str) -> DataFrame:
+        work = partial(work, window=self.window)
+        return map_partitions(rows.sortWithinPartitions(key), lambda rows: map(work, whole_groups(rows, key)), schema)
 
     def _leads(self, level: Level, name: str) -> DataFrame:
         """One suffix for each seed, which is all that a merged level keeps: any others are in the log already."""
@@ -170,7 +171,7 @@ def _cut_contexts(docs: pa.RecordBatch) -> dict:
     texts, owners, wanted = docs["text"].to_pylist(), docs["wanted"].value_parent_indices(), docs["wanted"].flatten()
     places = zip(owners.to_pylist(), wanted.field("start").to_pylist(), wanted.field("length").to_pylist())
     return {
-        **{name: wanted.field(name) for name in ("seed", "part", "crowded", "start")},
+        **{name: wanted.field(name) for name in ("seed", "parts", "part", "start")},
         "doc_id": docs["doc_id"].take(owners),
         "text": [texts[owner][start : start + length] for owner, start, length in places],
     }

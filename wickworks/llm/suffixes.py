@@ -15,7 +15,8 @@ from xxhash import xxh3_64_intdigest
 from wickworks.llm.chunks import joined_bytes, places_within, run_starts
 
 SUFFIXES = "seed binary, copy int, shared boolean, context long, doc_id long, start int, length int"
-VERDICTS = "seed long, name long, repeated boolean, doc_id long, start int, stop int"
+SPANS = "doc_id long, start int, stop int"
+VERDICTS = "route long, doc_id long, start int, first int, last int, names array<long>, offsets array<int>"
 
 SLAB = 2**16
 POSITION_BITS = np.uint64(2**24 - 1)
@@ -53,31 +54,64 @@ def sparse_suffix_array(docs: pa.RecordBatch, window: int, seed_bytes: int) -> d
 def compare_windows(contexts: pa.RecordBatch, window: int) -> dict:
     """Sort all windows of contexts that share seeds, and find those that equal a neighbour.
 
-    Gives a ``repeated`` span for each context that has any. Of a ``crowded`` seed other tasks hold further
-    contexts, so each of its distinct windows is also passed on, under a hash that is its ``name``.
+    Gives the offsets of the ``first`` and ``last`` repeated window of each context that has any. A seed whose
+    contexts were dealt to several ``parts`` is not settled by that. The ``names`` (hashes) and ``offsets`` of its
+    distinct windows are passed on as well, over as many routes as it has parts, and equal names take one route.
     """
     data, borders = joined_bytes(contexts["text"])
-    seeds, doc_ids, starts = (contexts[name].to_numpy() for name in ("seed", "doc_id", "start"))
+    seeds, parts = contexts["seed"].to_numpy(), contexts["parts"].to_numpy()
     owner, offset = places_within((np.diff(borders) - window + 1).clip(min=0))
     names = _doubled(_at_every_byte(data, "<u8"), window - 7, _pair_name)[borders[owner] + offset].view(np.int64)
-    order = np.argsort(names)
-    leads = run_starts(names[order], seeds[owner[order]])
-    repeated = np.sort(order[~(leads & np.roll(leads, -1))])
-    # The windows of a context all overlap, so its first and last repeated ones delimit a single span.
-    opens = run_starts(owner[repeated])
-    firsts, lasts = repeated[opens], repeated[np.roll(opens, -1)]
-    undecided = order[leads & contexts["crowded"].to_numpy(zero_copy_only=False)[owner[order]]]
-    begins, ends = np.concatenate([firsts, undecided]), np.concatenate([lasts, undecided])
+    distinct, repeated = _distinct_and_repeated(names, seeds[owner])
+    settled, first, last = _extremes(owner[repeated], offset[repeated])
+
+    passed = np.flatnonzero(distinct & (parts > 1)[owner])
+    routes = seeds[owner[passed]] + names[passed] % parts[owner[passed]]
+    order = np.lexsort((routes, owner[passed]))
+    passed, routes = passed[order], routes[order]
+    heads = np.flatnonzero(run_starts(owner[passed], routes))
+    lists = np.concatenate([heads, np.full(len(settled) + 1, len(passed))])
+    rows, none = np.concatenate([owner[passed[heads]], settled]), np.full(len(heads), -1)
     return {
-        "seed": seeds[owner[begins]],
-        "name": names[begins],
-        "repeated": np.arange(len(begins)) < len(firsts),
-        "doc_id": doc_ids[owner[begins]],
-        "start": starts[owner[begins]] + offset[begins],
-        "stop": starts[owner[ends]] + offset[ends] + window,
+        # What is settled only passes through, so any route will do that crowds no task.
+        "route": np.concatenate([routes[heads], seeds[settled] ^ contexts["doc_id"].to_numpy()[settled]]),
+        "doc_id": contexts["doc_id"].take(rows),
+        "start": contexts["start"].take(rows),
+        "first": np.concatenate([none, first]),
+        "last": np.concatenate([none, last]),
+        "names": pa.ListArray.from_arrays(lists, names[passed]),
+        "offsets": pa.ListArray.from_arrays(lists, offset[passed].astype(np.int32)),
     }
 
 
+def repeated_spans(verdicts: pa.RecordBatch, window: int) -> dict:
+    """The spans that ``compare_windows`` settled, and those of the windows whose names meet on a route."""
+    first, last = verdicts["first"].to_numpy(), verdicts["last"].to_numpy()
+    owner = verdicts["names"].value_parent_indices().to_numpy()
+    names, offset = (verdicts[column].flatten().to_numpy() for column in ("names", "offsets"))
+    _, repeated = _distinct_and_repeated(names, verdicts["route"].to_numpy()[owner])
+    settled = np.flatnonzero(first >= 0)
+    met = _extremes(owner[repeated], offset[repeated])
+    rows, first, last = np.hstack([(settled, first[settled], last[settled]), met])
+    starts = verdicts["start"].to_numpy()[rows]
+    return {"doc_id": verdicts["doc_id"].take(rows), "start": starts + first, "stop": starts + last + window}
+
+
+def _distinct_and_repeated(names: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Mark one of every name in a group, and all of every name that a group has more than once."""
+    order = np.argsort(names)
+    leads = run_starts(names[order], groups[order])
+    distinct, repeated = np.empty((2, len(names)), bool)
+    distinct[order], repeated[order] = leads, ~(leads & np.roll(leads, -1))
+    return distinct, repeated
+
+
+def _extremes(owner: np.ndarray, offset: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each context with its first and last offset. Its windows all overlap, so these delimit a single span."""
+    opens = run_starts(owner)
+    return owner[opens], offset[opens], offset[np.roll(opens, -1)]
+
+
 def _contexts(data: np.ndarray, borders: np.ndarray, low: int, window: int, seed_bytes: int) -> np.ndarray:
     """Document, start, stop and anchor of the contexts whose windows start in the slab at ``low``."""
     ranks = (_at_every_byte(data[low : low + SLAB + window - 1], "<u8") ^ SCATTER) * SCATTER
