@@ -49,9 +49,10 @@ def test_odd_texts_and_repeats_at_the_very_limit(spark):
         *ODD_TEXTS,
         *(f"1{exact}1", f"2{exact}2", exact, f"3{short}3", f"4{short}4", short, short),
         *(halves[:150], halves[150:], halves, "z" * 200, "y" * 201, "é" * 5000, "abc" * 67 + "ab"),
+        *(prose(period, 40) + prose(period, 60)[:period] * (900 // period) + "." for period in (1, 7, 90, 160, 230)),
         *(long + long[65_400:65_900], f"5{long[131_000:131_201]}5"),
     ]
-    rows = [*enumerate(texts), *[(-1, prose("e", 100))] * 2, (None, halves), *[(99, f"{prose('f', 50)}{short}")] * 2]
+    rows = [*enumerate(texts), *[(-1, prose("e", 25_000))] * 2, (None, halves), *[(99, f"6{short}")] * 2]
     assert_matches_brute_force(remove_repeats(corpus(spark, rows), batches=3), rows, 200)
 
 
@@ -87,6 +88,10 @@ def test_suffixes_are_sorted_and_their_contexts_hold_every_window_once():
     assert len(suffixes["start"]) < len(text) / 50
 
 
+def test_periodic_text_is_sampled_no_more_densely_than_prose():
+    assert len(sparse_suffix_array(pa.record_batch({"doc_id": [7], "text": [b"a" * 10**6]}), 200, 48)["start"]) < 10**4
+
+
 def test_an_empty_corpus(spark):
     assert remove_repeats(corpus(spark, []), batches=1).collect() == []
 

@@ -32,19 +32,22 @@ def sparse_suffix_array(docs: pa.RecordBatch, window: int, seed_bytes: int) -> d
     """
     data, borders = joined_bytes(docs["text"])
     slabs = [_contexts(data, borders, low, window, seed_bytes) for low in range(0, len(data) - window + 1, SLAB)]
-    owners, starts, stops, anchors = np.hstack([np.empty((4, 0), np.int64), *slabs])
-    view = memoryview(data)
-    hashes = [xxh3_64_intdigest(view[start:stop]) for start, stop in zip(starts.tolist(), stops.tolist())]
-    seeds = _at_every_byte(data, f"S{seed_bytes}")[anchors]
-    order = np.argsort(seeds, kind="stable")
-    seeds = seeds[order]
+    owners, starts, stops, anchors = _rejoined(np.hstack([np.empty((4, 0), np.int64), *slabs]))
+    excerpts = map(memoryview(data).__getitem__, map(slice, starts.tolist(), stops.tolist()))
+    hashes = np.fromiter(map(xxh3_64_intdigest, excerpts), np.uint64).view(np.int64)
+    # Periodic text has one context at every period. Its first, its last and one per window cover the same bytes.
+    changes = run_starts(owners, hashes)
+    kept = np.flatnonzero(changes | np.roll(changes, -1) | run_starts((starts - borders[owners]) // window))
+    seeds = _at_every_byte(data, f"S{seed_bytes}")
+    order = kept[np.argsort(seeds[anchors[kept]], kind="stable")]
+    seeds = seeds[anchors[order]]
     sizes = np.diff(np.flatnonzero(run_starts(seeds)), append=len(seeds))
     run, copy = places_within(sizes)
     return {
         "seed": pa.Array.from_buffers(pa.binary(seed_bytes), len(seeds), [None, pa.py_buffer(seeds)]),
         "copy": copy,
         "shared": sizes[run] > 1,
-        "context": np.array(hashes, np.uint64).view(np.int64)[order],
+        "context": hashes[order],
         "doc_id": docs["doc_id"].to_numpy()[owners[order]],
         "start": (starts - borders[owners])[order],
         "length": (stops - starts)[order],
@@ -127,6 +130,15 @@ def _contexts(data: np.ndarray, borders: np.ndarray, low: int, window: int, seed
     return np.stack([owners, starts, stops, low + anchors[cuts[:-1]].astype(np.int64)])[:, inside]
 
 
+def _rejoined(contexts: np.ndarray) -> np.ndarray:
+    """Mend the contexts that a slab's border has cut, so that they depend on their document alone."""
+    _, _, stops, anchors = contexts
+    opens = run_starts(anchors)
+    whole = contexts[:, opens]
+    whole[2] = stops[np.roll(opens, -1)]
+    return whole
+
+
 def _at_every_byte(data: np.ndarray, kind: str) -> np.ndarray:
     """A view with one value of the given type starting at each byte."""
     return np.ndarray(max(0, len(data) - np.dtype(kind).itemsize + 1), kind, data, strides=(1,))
