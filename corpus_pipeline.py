@@ -12,6 +12,7 @@ from wickworks.llm import decontamination, line_dedup, simhash
 from wickworks.llm.corpus import read_corpus_table
 from wickworks.llm.queries import TOXIC_FROM, standard_mixture, standard_toxicity_model
 from wickworks.llm.scratch import stored
+from wickworks.session import ScratchFolder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,8 +52,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written to the shared folder and read back."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
+    """Apply the stages to the folder's documents. Each result lies in the shared folder until the next is there."""
+    docs, previous = read_corpus_table(spark, sf_dir, "documents"), None
     for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+        folder = ScratchFolder(spark)
+        docs = stored(stage(spark, docs, sf_dir), folder)
+        if previous:
+            previous.remove()
+        previous = folder
     return docs

@@ -23,7 +23,7 @@ Weights = Mapping[str | None, float] | Callable[[Sequence[str | None]], Sequence
 
 SOURCES = "number int, source string, source_size long, target double, quota long, lanes long"
 SHARDS_DRAWN_TOGETHER = 64
-SHUFFLE_ROUNDS = 48
+SHUFFLE_TURNS = 48
 
 
 @dataclass(frozen=True)
@@ -136,7 +136,7 @@ def permuted(index: Column, size: Column, key: Column) -> Column:
         partner = F.pmod(F.pmod(F.xxhash64(key, turn), size) - current, size)
         return F.when(F.xxhash64(key, turn, F.greatest(current, partner)) < 0, partner).otherwise(current)
 
-    return F.aggregate(F.sequence(F.lit(1), F.lit(SHUFFLE_ROUNDS)), index.cast("long"), swap_or_not)
+    return F.aggregate(F.sequence(F.lit(1), F.lit(SHUFFLE_TURNS)), index.cast("long"), swap_or_not)
 
 
 def _packed(documents: DataFrame, block_words: int, seed: int) -> DataFrame:

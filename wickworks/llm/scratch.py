@@ -25,10 +25,10 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(SHUFFLE_CLEANUP, before)
 
 
-def stored(rows: DataFrame) -> DataFrame:
+def stored(rows: DataFrame, folder: ScratchFolder | None = None) -> DataFrame:
     """Compute the rows once. Unlike with a checkpoint, Spark then knows their size and can prune their columns."""
     spark = rows.sparkSession
-    folder = f"{ScratchFolder(spark).path}/rows"
+    path = f"{(folder or ScratchFolder(spark)).path}/rows"
     with releasing_shuffles(spark):
-        rows.write.parquet(folder, compression="zstd")
-    return spark.read.schema(rows.schema).parquet(folder)
+        rows.write.parquet(path, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(path)

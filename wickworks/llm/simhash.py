@@ -23,6 +23,7 @@ from wickworks.llm.corpus import identified, text_bytes
 from wickworks.llm.scratch import shuffle_partitions, stored
 
 HASH_SEED = 42
+COUNTED_AT_ONCE = 2**15
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
@@ -73,7 +74,10 @@ def _fingerprint(text: bytes, shingle_words: int) -> bytes:
     words = text.lower().split()
     shingles = map(b" ".join, zip(*(words[skip:] for skip in range(min(shingle_words, len(words))))))
     hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(HASH_SEED)), "<u8")
-    votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
+    votes = np.zeros(64, np.uint32)
+    for start in range(0, len(hashes), COUNTED_AT_ONCE):
+        bits = np.unpackbits(hashes[start : start + COUNTED_AT_ONCE].view(np.uint8))
+        votes += bits.reshape(-1, 64).sum(axis=0, dtype=np.uint16)
     return np.packbits(votes > len(hashes) // 2).tobytes()
 
 
