@@ -12,6 +12,7 @@ class IndicatorRefresh(StreamJob):
     """Fold each batch of minute lines into the six result tables, however old its dates.
 
     A batch is a delivery named after its number, so one that Spark repeats after a failure counts once.
+    Spark never goes back further, so the parts of all earlier batches may be compacted.
     """
 
     input_columns = SCHEMAS["minute_lines"]
@@ -25,7 +26,7 @@ class IndicatorRefresh(StreamJob):
         return stream.writeStream.foreachBatch(self.absorb)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        self.warehouse.fold_in(f"batch-{batch_id}", batch, self.stocks)
+        self.warehouse.fold_in(f"batch-{batch_id}", batch, self.stocks, settled=True)
 
     def result(self) -> DataFrame:
         return self.warehouse.side_by_side()
