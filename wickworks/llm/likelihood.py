@@ -88,7 +88,8 @@ def _document_totals(docs: DataFrame, vocabulary: DataFrame, common_words: int)
     schema = f"doc_id long, n_words long, {', '.join(f'{term} double' for term in TERMS)}, rare array<string>"
     summing = map_chunks(docs.drop("training"), partial(_common_totals, common=shared), schema, SPLIT_AT_ONCE)
     begun = stored(summing.withColumn("row", F.monotonically_increasing_id()))
-    rare = begun.select("row", F.explode("rare").alias("word")).join(vocabulary, "word")
+    # Spark's estimate of a side ignores that it was exploded, and must not lead to a broadcast.
+    rare = begun.select("row", F.explode("rare").alias("word")).join(vocabulary.hint("merge"), "word")
     rest = rare.groupBy("row").agg(*[F.sum(term).alias(f"rare_{term}") for term in TERMS])
     totals = [(F.col(term) + F.zeroifnull(f"rare_{term}")).alias(term) for term in TERMS]
     return begun.join(rest, "row", "left").select("doc_id", "n_words", *totals)

@@ -128,8 +128,9 @@ def _cell_pairs(cells: DataFrame, max_distance: int) -> DataFrame:
         F.col("parts").alias("other_parts"),
         F.col("sole").alias("other_sole"),
     )
+    # Spark's estimate of a side ignores that it was exploded, and must not lead to a broadcast.
     apart = (
-        zeros.join(ones, ["value", "wildcard"])
+        zeros.join(ones.hint("merge"), ["value", "wildcard"])
         .where(F.zeroifnull(F.bit_count(F.col("sole").bitwiseXOR(F.col("other_sole")))) <= max_distance)
         .select("low", "value", "parts", F.col("value").bitwiseOR(flag).alias("other_value"), "other_parts")
     )
