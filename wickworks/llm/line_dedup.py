@@ -41,15 +41,16 @@ def keep_bitmaps(docs: DataFrame, min_length: int = 10) -> DataFrame:
     after = F.transform("lines", lambda line: line + 1)
     flips = F.sort_array(F.concat(F.array_except("lines", after), F.array_except(after, "lines")))
     by_doc = dropped.groupBy("doc_id").agg(F.collect_set("line").alias("lines"))
-    return stored(by_doc.select("doc_id", F.size("lines").cast("long").alias("n_dropped"), flips.alias("flips")))
+    return by_doc.select("doc_id", F.size("lines").cast("long").alias("n_dropped"), flips.alias("flips"))
 
 
 def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
     """For each row: the row itself as ``doc``, its ``n_lines`` and ``n_dropped``, and the text that is ``kept``."""
     rows = identified(docs).select(F.struct("*").alias("doc"))
     lines = F.split(F.coalesce("doc.text", F.lit("")), "\n").alias("lines")
+    # The bitmaps grow with the corpus, but are small beside the texts of a partition, which thus need no sort.
     return (
-        rows.join(bitmaps, F.col("doc.doc_id") == F.col("doc_id"), "left")
+        rows.join(bitmaps.hint("shuffle_hash"), F.col("doc.doc_id") == F.col("doc_id"), "left")
         .select("doc", lines, "n_dropped", "flips")
         .select(
             "doc",
