@@ -1,5 +1,6 @@
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -38,12 +39,11 @@ def test_the_excess_of_a_capped_source_is_shared_by_weight():
     assert capped_targets(120, [1, 1], [0, 10]) == [0, 10]
 
 
-def test_every_size_is_permuted_and_keys_differ(spark):
-    sizes = spark.range(1, 40).selectExpr("id AS size", "explode(sequence(0, id - 1)) AS index")
-    images = sizes.select("*", *[permuted(F.col("index"), F.col("size"), F.lit(key)).alias(key) for key in "ab"])
-    for size, rows in images.toPandas().groupby("size"):
-        assert sorted(rows["a"]) == sorted(rows["b"]) == list(range(size))
-        assert size < 10 or list(rows["index"]) != list(rows["a"]) != list(rows["b"])
+@pytest.mark.parametrize("size", [1, 2, 3, 16, 17, 1000])
+def test_every_size_is_permuted_and_keys_differ(size):
+    one, other = (permuted(np.arange(size), np.full(size, size), np.full(size, key)).tolist() for key in (0, 1))
+    assert sorted(one) == sorted(other) == list(range(size))
+    assert size < 10 or sorted(one) != one != other
 
 
 def test_blocks_hold_the_planned_words_whatever_the_partitioning(spark):

@@ -21,9 +21,12 @@ from wickworks.session import literal_rows
 
 Weights = Mapping[str | None, float] | Callable[[Sequence[str | None]], Sequence[float]]
 
-SOURCES = "number int, source string, source_size long, target double, quota long, lanes long"
+SOURCES = "number int, source string, source_size long, target double, lanes long"
+SLOTS = "shard long, slot int, number int, epoch long, block long, room long"
 SHARDS_DRAWN_TOGETHER = 64
 SHUFFLE_TURNS = 48
+# The shifts and multipliers of the SplitMix64 hash.
+SPLITMIX = ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1))
 
 
 @dataclass(frozen=True)
@@ -66,6 +69,64 @@ class Mixture:
         )
 
 
+@dataclass(frozen=True)
+class Schedule:
+    """Which block fills each slot, given each source's ``sizes`` and ``quotas`` in words.
+
+    A source's short last block ends every epoch, so the words before any of its draws follow from their number.
+    """
+
+    sizes: np.ndarray
+    quotas: np.ndarray
+    block_words: int
+    shard_blocks: int
+    seed: int
+
+    @property
+    def blocks(self) -> np.ndarray:
+        return -(-self.sizes // self.block_words)
+
+    @property
+    def draws(self) -> np.ndarray:
+        epochs, rest = np.divmod(self.quotas, self.sizes.clip(min=1))
+        return epochs * self.blocks - (-rest // self.block_words)
+
+    @property
+    def shards(self) -> int:
+        return ceil(self.draws.sum() / self.shard_blocks)
+
+    def slots(self, spark: SparkSession) -> DataFrame:
+        """For every ``shard`` and ``slot``: the source's ``number``, ``epoch``, ``block`` and ``room`` left."""
+
+        def draw(batches: Batches) -> Iterator[dict]:
+            for batch in batches:
+                for first in batch["id"].to_pylist():
+                    yield from self._draw_shards(range(first, min(self.shards, first + SHARDS_DRAWN_TOGETHER)))
+
+        tasks = min(self.shards // SHARDS_DRAWN_TOGETHER + 1, shuffle_partitions(spark))
+        return map_partitions(spark.range(0, self.shards, SHARDS_DRAWN_TOGETHER, tasks), draw, SLOTS)
+
+    def _draw_shards(self, shards: range) -> Iterator[dict]:
+        """Every run of shards owes an even part of each source's draws, so runs can be drawn side by side."""
+        phases = np.random.default_rng(self.seed).integers(self.shards, size=len(self.sizes))
+        due = [(self.draws.astype(object) * edge + phases) // self.shards for edge in (shards.start, shards.stop)]
+        drawn, goal = np.array(due, np.int64)
+        for shard in shards:
+            random = np.random.default_rng([self.seed, shard])
+            counts = _multinomial_within(random, (goal - drawn).sum() // (shards.stop - shard), goal - drawn)
+            number, nth = places_within(counts)
+            slots = {"shard": np.full(len(nth), shard), "slot": random.permutation(len(nth)), "number": number}
+            yield slots | self._blocks_drawn(number, drawn[number] + nth)
+            drawn = drawn + counts
+
+    def _blocks_drawn(self, number: np.ndarray, draw: np.ndarray) -> dict:
+        epoch, index = np.divmod(draw, self.blocks[number])
+        whole_blocks = self.sizes[number] // self.block_words
+        shuffled = permuted(index, whole_blocks.clip(min=1), _hashed(_hashed(number, self.seed), epoch))
+        room = self.quotas[number] - epoch * self.sizes[number] - index * self.block_words
+        return {"epoch": epoch, "block": np.where(index < whole_blocks, shuffled, index), "room": room}
+
+
 def mix_sources(
     docs: DataFrame,
     weights: Weights,
@@ -97,14 +158,14 @@ def mix_sources(
     targets = capped_targets(volume * sum(words), shares, [max_epochs * count for count in words])
     quotas = [min(round(target), floor(max_epochs * count)) for target, count in zip(targets, words)]
     lanes = [isqrt(total.docs) for total in totals]
-    sources = literal_rows(spark, zip(range(len(names)), names, words, targets, quotas, lanes), SOURCES)
+    sources = literal_rows(spark, zip(range(len(names)), names, words, targets, lanes), SOURCES)
 
     documents = sizes.withColumnRenamed("source", "own").join(sources, F.col("own").eqNullSafe(F.col("source")))
-    draws = [_draws_for(quota, count, block_words) for quota, count in zip(quotas, words)]
-    slots = _draw_slots(spark, draws, shard_blocks, seed)
+    schedule = Schedule(np.array(words, np.int64), np.array(quotas, np.int64), block_words, shard_blocks, seed)
+    # The slots are made from a few rows, so Spark would take them for small and broadcast them.
     spans = (
-        _chosen_blocks(slots.join(sources, "number"), block_words, seed)
-        .join(_packed(documents, block_words, seed), ["number", "block"])
+        _packed(documents, block_words, seed)
+        .join(schedule.slots(spark).hint("merge"), ["number", "block"])
         .withColumn("n_words", F.least("n_words", F.col("room") - F.col("position")))
         .where("n_words > 0")
     )
@@ -126,17 +187,25 @@ def capped_targets(total: float, weights: Sequence[float], caps: Sequence[float]
     return targets
 
 
-def permuted(index: Column, size: Column, key: Column) -> Column:
-    """The image of ``index`` under a pseudorandom permutation of ``0 .. size - 1``.
+def permuted(index: np.ndarray, size: np.ndarray, key: np.ndarray) -> np.ndarray:
+    """The image of each index under the pseudorandom permutation of ``0 .. size - 1`` that its key selects.
 
     This is the swap-or-not shuffle (Hoang, Morris and Rogaway, 2012), which needs no table and fits any size.
     """
+    for turn in range(SHUFFLE_TURNS):
+        turn_key = _hashed(key, turn)
+        partner = (turn_key % size - index) % size
+        index = np.where(_hashed(turn_key, np.maximum(index, partner)) < 0, partner, index)
+    return index
 
-    def swap_or_not(current: Column, turn: Column) -> Column:
-        partner = F.pmod(F.pmod(F.xxhash64(key, turn), size) - current, size)
-        return F.when(F.xxhash64(key, turn, F.greatest(current, partner)) < 0, partner).otherwise(current)
 
-    return F.aggregate(F.sequence(F.lit(1), F.lit(SHUFFLE_TURNS)), index.cast("long"), swap_or_not)
+def _hashed(key: np.ndarray, value: np.ndarray | int) -> np.ndarray:
+    for addend in (1, value):
+        bits = (key + addend).view(np.uint64)
+        for shift, multiplier in SPLITMIX:
+            bits = (bits ^ bits >> shift) * multiplier
+        key = bits.view(np.int64)
+    return key
 
 
 def _packed(documents: DataFrame, block_words: int, seed: int) -> DataFrame:
@@ -155,13 +224,14 @@ def _packed(documents: DataFrame, block_words: int, seed: int) -> DataFrame:
     placed = (
         laned.withColumn("start", words_before(F.xxhash64(F.lit(seed), "doc_id"), "number", "lane"))
         .join(lanes, ["number", "lane"])
-        .selectExpr("number", "doc_id", "lane_start + start AS start", "lane_start + start + size AS stop")
+        .selectExpr("number", "source", "doc_id", "lane_start + start AS start", "lane_start + start + size AS stop")
         .selectExpr("*", f"explode(sequence(start DIV {block_words}, (stop - 1) DIV {block_words})) AS block")
     )
     block_start = F.col("block") * block_words
     begins = F.greatest("start", block_start)
     return placed.select(
         "number",
+        "source",
         "block",
         "doc_id",
         (begins - block_start).alias("position"),
@@ -170,38 +240,6 @@ def _packed(documents: DataFrame, block_words: int, seed: int) -> DataFrame:
     )
 
 
-def _draws_for(quota: int, source_size: int, block_words: int) -> int:
-    """How many blocks hold the quota, given that the last of every epoch is short."""
-    epochs, rest = divmod(quota, max(source_size, 1))
-    return epochs * ceil(source_size / block_words) + ceil(rest / block_words)
-
-
-def _draw_slots(spark: SparkSession, quotas: Sequence[int], shard_blocks: int, seed: int) -> DataFrame:
-    """For every ``shard`` and ``slot``: the ``number`` of its source, and which ``draw`` from that source it is.
-
-    Groups of shards each get an even part of every quota, so that they can be drawn side by side.
-    """
-    shards = ceil(sum(quotas) / shard_blocks)
-    groups = ceil(shards / SHARDS_DRAWN_TOGETHER)
-    quotas = np.array(quotas, dtype=object)
-    phases = np.random.default_rng(seed).integers(max(shards, 1), size=len(quotas))
-
-    def draw(batches: Batches) -> Iterator[dict]:
-        for group in (group for batch in batches for group in batch["id"].to_pylist()):
-            own = range(group * SHARDS_DRAWN_TOGETHER, min(shards, (group + 1) * SHARDS_DRAWN_TOGETHER))
-            drawn, goal = (((quotas * edge + phases) // shards).astype(np.int64) for edge in (own.start, own.stop))
-            for shard in own:
-                random = np.random.default_rng([seed, shard])
-                counts = _multinomial_within(random, (goal - drawn).sum() // (own.stop - shard), goal - drawn)
-                number, nth = places_within(counts)
-                slots = random.permutation(len(nth))
-                yield {"shard": np.full(len(nth), shard), "slot": slots, "number": number, "draw": drawn[number] + nth}
-                drawn = drawn + counts
-
-    tasks = max(1, min(groups, shuffle_partitions(spark)))
-    return map_partitions(spark.range(groups, numPartitions=tasks), draw, "shard long, slot int, number int, draw long")
-
-
 def _multinomial_within(random: np.random.Generator, slots: int, owed: np.ndarray) -> np.ndarray:
     """Draw counts in proportion to what each source still owes, drawing again for any surplus."""
     counts = np.zeros_like(owed)
@@ -209,21 +247,3 @@ def _multinomial_within(random: np.random.Generator, slots: int, owed: np.ndarra
         room = owed - counts
         counts += np.minimum(random.multinomial(missing, room / room.sum()), room)
     return counts
-
-
-def _chosen_blocks(slots: DataFrame, block_words: int, seed: int) -> DataFrame:
-    """Add each slot's ``epoch`` and ``block``, and the ``room`` left in its source's quota.
-
-    A source's short last block ends every epoch, so the words before any draw follow from its number.
-    """
-    whole_blocks = F.expr(f"source_size DIV {block_words}")
-    blocks = f"greatest(1, (source_size + {block_words - 1}) DIV {block_words})"
-    epoch, index = F.expr(f"draw DIV {blocks}"), F.expr(f"draw % {blocks}")
-    shuffled = permuted(index, whole_blocks, F.xxhash64(F.lit(seed), "number", epoch))
-    return slots.withColumns(
-        {
-            "epoch": epoch,
-            "block": F.when(index < whole_blocks, shuffled).otherwise(index),
-            "room": F.col("quota") - epoch * F.col("source_size") - index * block_words,
-        }
-    )
