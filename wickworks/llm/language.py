@@ -104,7 +104,7 @@ class LanguageModel:
 def fit_language_model(
     docs: DataFrame,
     max_examples: int = 4000,
-    precision: float = 0.98,
+    precision: float = 0.995,
     bucket_bits: int = 17,
     dimensions: int = 16,
     steps: int = 20_000,
