@@ -17,6 +17,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a hot join key even where that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Rolled-up days are few bytes but much work, in windows and in files, so let small shuffles use all cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # Without this a stream would leave the checkpoints of every batch behind.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A run or a stream batch generates more than the default 100 classes, and would compile them again each time.
