@@ -120,7 +120,7 @@ def test_clusters_are_settled_and_tighter_than_volatility_quartiles(spark, data_
     assert list(((points.values[:, None] - means.values) ** 2).sum(axis=2).argmin(axis=1)) == list(members.cluster)
     quartiles = pd.qcut(traits.volatility.rank(method="first"), 4, labels=False)
     assert scatter(points, members.cluster) <= scatter(points, quartiles)
-    centres = pd.read_parquet(tmp_path / "cluster_centres").set_index("cluster").sort_index()
+    centres = pd.read_parquet(tmp_path / "cluster_centres").drop(columns="part").set_index("cluster").sort_index()
     np.testing.assert_allclose(centres, traits.groupby(members.cluster).mean(), atol=1e-9)
 
 

@@ -50,4 +50,5 @@ def test_splits_are_checked_on_the_first_day_that_they_affect(spark, tmp_path):
         (dates[2], 2, 2, "confirmed"),
         (dates[3], 5, 1, "contradicted"),
         (dates[4], None, 0.1, "unannounced"),
+        (dt.date(2023, 2, 1), 2, None, "unverifiable"),
     ]
