@@ -58,6 +58,19 @@ def test_dense_clusters_and_chains_in_small_tiles(spark, distance):
     assert {row.doc_id: row.component_id for row in linked.collect()} == brute_force(prints, distance)
 
 
+def test_a_crowded_cell_in_large_tiles(spark):
+    chance = random.Random(0)
+
+    def flipped(value, bits):
+        return value ^ sum(1 << bit for bit in chance.sample(range(42), bits))
+
+    strangers = [chance.getrandbits(42) for _ in range(1200)]
+    values = [*strangers, *[flipped(value, chance.choice([4, 5])) for value in strangers]]
+    prints = dict(enumerate(values + [flipped(0, chance.randrange(6)) for _ in range(1500)]))
+    linked = link_fingerprints(literal_rows(spark, prints.items(), "doc_id long, fingerprint long"))
+    assert {row.doc_id: row.component_id for row in linked.collect()} == brute_force(prints, 4)
+
+
 def test_a_long_path_is_one_component(spark):
     edges = [*[(node, node + 1) for node in range(300)], (1000, 1001)]
     labels = dict(component_labels(literal_rows(spark, edges, "a long, b long")).collect())

@@ -42,8 +42,12 @@ def map_chunks(
 
 def chunk_slices(values: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> list[slice]:
     """Cut an array of texts into runs of about ``chunk_bytes``, none of them empty."""
-    chunk = np.cumsum(pc.binary_length(values).to_numpy(), dtype=np.int64) // chunk_bytes
-    cuts = [*np.flatnonzero(run_starts(chunk)).tolist(), len(values)]
+    return bounded_runs(pc.binary_length(values).to_numpy(), chunk_bytes)
+
+
+def bounded_runs(sizes: np.ndarray, limit: int) -> list[slice]:
+    """Cut a sequence into runs whose sizes, apart from the first of each run, add up to less than ``limit``."""
+    cuts = [*np.flatnonzero(run_starts(np.cumsum(sizes, dtype=np.int64) // limit)).tolist(), len(sizes)]
     return [slice(start, stop) for start, stop in pairwise(cuts)]
 
 

@@ -4,7 +4,8 @@ Two fingerprints within d bits, cut into d // 2 + 1 segments, differ by at most
 The fingerprints with one value in one segment form a *cell*. Each cell is indexed under all variants of its
 value with one bit made a wildcard, and an equality join on these finds the cells one bit apart. A variant
 belongs to two cells at most, so that join has no hot key. The members of a cell, and of two such cells, are
-then verified in tiles of bounded size, each of which returns a spanning forest and not its pairs.
+then verified in tiles of bounded size, which return a spanning forest and not their pairs. Within a tile the
+bits are dealt to d + 1 *combs*, and only fingerprints that agree on a whole comb are compared.
 """
 
 from collections.abc import Iterator
@@ -13,17 +14,23 @@ from itertools import pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from wickworks.llm.chunks import Batches, map_chunks, map_partitions
+from wickworks.llm.chunks import Batches, bounded_runs, map_chunks, map_partitions, places_within
 from wickworks.llm.components import component_labels
 from wickworks.llm.corpus import identified, text_bytes
 from wickworks.llm.scratch import shuffle_partitions, stored
+from wickworks.llm.skew import salted_lookup
 
 HASH_SEED = 42
 COUNTED_AT_ONCE = 2**15
+SORTED_AT_ONCE = 2**14
+COMPARED_AT_ONCE = 2**16
+# An odd multiplier that scatters bits: 2^64 over the golden ratio.
+SCATTER = np.uint64(0x9E3779B97F4A7C15)
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
@@ -55,10 +62,10 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance:
     groups = near_duplicate_groups(docs, shingle_words, max_distance)
     firsts = stored(groups.where("doc_id = component_id").select("doc_id"))
     rows = identified(docs).select("doc_id", F.struct("*").alias("doc"))
-    return rows.join(firsts, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select("doc.*")
+    return rows.join(firsts.hint("shuffle_hash"), "doc_id", "left_semi").dropDuplicates(["doc_id"]).select("doc.*")
 
 
-def link_fingerprints(prints: DataFrame, max_distance: int = 4, tile_side: int = 256) -> DataFrame:
+def link_fingerprints(prints: DataFrame, max_distance: int = 4, tile_side: int = 2048) -> DataFrame:
     """Add ``component_id`` to rows of ``doc_id, fingerprint``. Equal fingerprints are searched for once."""
     if not 0 <= max_distance < 64:
         raise ValueError("The distance must be from 0 to 63 bits.")
@@ -66,8 +73,9 @@ def link_fingerprints(prints: DataFrame, max_distance: int = 4, tile_side: int =
     labels = component_labels(stored(_spanning_links(distinct, max_distance, tile_side))).toDF("fingerprint", "label")
     labelled = distinct.join(labels, "fingerprint", "left")
     labelled = stored(labelled.withColumn("label", F.coalesce("label", "fingerprint")))
-    components = labelled.join(labelled.groupBy("label").agg(F.min("first_id").alias("component_id")), "label")
-    return prints.join(components, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    firsts = labelled.groupBy("label").agg(F.min("first_id").alias("component_id"))
+    components = salted_lookup(labelled, firsts, ["label"], "fingerprint").select("fingerprint", "component_id")
+    return salted_lookup(prints, components, ["fingerprint"], "doc_id").select("doc_id", "fingerprint", "component_id")
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> bytes:
@@ -101,9 +109,10 @@ def _spanning_links(distinct: DataFrame, max_distance: int, tile_side: int) -> D
         )
     )
     blocks = (
-        members.join(cells, ["low", "high", "value"])
+        salted_lookup(members, cells, ["low", "high", "value"], "fingerprint")
         .groupBy("low", "value", F.pmod(F.xxhash64("fingerprint"), "parts").alias("part"))
         .agg(F.collect_list("fingerprint").alias("members"))
+        .hint("merge")
     )
     tiles = (
         _cell_pairs(cells.repartition(tasks, "low", "value"), max_distance)
@@ -138,18 +147,41 @@ def _cell_pairs(cells: DataFrame, max_distance: int) -> DataFrame:
 
 
 def _verified_forests(tiles: Batches, max_distance: int) -> Iterator[dict]:
+    """Verify many small tiles in one go and a large one in steps, so that memory is bounded either way."""
     for batch in tiles:
-        sides = (batch[name].to_numpy(zero_copy_only=False) for name in ("members", "others"))
-        nodes, roots = np.hstack([_tile_roots(members, others, max_distance) for members, others in zip(*sides)])
-        yield {"a": roots[nodes != roots], "b": nodes[nodes != roots]}
-
-
-def _tile_roots(members: np.ndarray, others: np.ndarray, max_distance: int) -> np.ndarray:
-    """The fingerprints of both sides, over the smallest that each is linked to within the tile."""
-    left, right = np.nonzero(np.bitwise_count((members[:, None] ^ others).view(np.uint64)) <= max_distance)
-    nodes = np.concatenate([members, others])
-    roots, right = nodes.copy(), right + len(members)
-    while (roots[left] != roots[right]).any():
-        np.minimum.at(roots, left, roots[right])
-        np.minimum.at(roots, right, roots[left])
-    return np.stack([nodes, roots])
+        sizes = sum(pc.list_value_length(side).to_numpy() for side in batch.columns)
+        for run in bounded_runs(sizes, SORTED_AT_ONCE):
+            members, others = batch[run].columns
+            nodes, numbers = np.unique_inverse(np.concatenate([members.flatten(), others.flatten()]))
+            member_nodes, other_nodes = np.split(numbers, [len(members.flatten())])
+            roots = np.arange(len(nodes))
+            for left, right in _close_pairs(members, others, max_distance):
+                roots = _united(roots, member_nodes[left], other_nodes[right])
+            linked = nodes[roots] != nodes
+            yield {"a": nodes[roots[linked]], "b": nodes[linked]}
+
+
+def _close_pairs(members: pa.Array, others: pa.Array, max_distance: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The places, in the flattened sides of some tiles, of the pairs within the distance; some more than once."""
+    ones, twos = (side.flatten().to_numpy().view(np.uint64) for side in (members, others))
+    one_tiles, two_tiles = (side.value_parent_indices().to_numpy().astype(np.uint64) for side in (members, others))
+    for first_bit in range(max_distance + 1):
+        comb = np.uint64(sum(1 << bit for bit in range(first_bit, 64, max_distance + 1)))
+        sought, offered = (ones & comb) + one_tiles * SCATTER, (twos & comb) + two_tiles * SCATTER
+        askers, offers = np.argsort(sought), np.argsort(offered)
+        starts, stops = (np.searchsorted(offered[offers], sought[askers], side) for side in ("left", "right"))
+        for run in bounded_runs(stops - starts, COMPARED_AT_ONCE):
+            asker, nth = places_within(stops[run] - starts[run])
+            left, right = askers[run][asker], offers[starts[run][asker] + nth]
+            close = np.bitwise_count(ones[left] ^ twos[right]) <= max_distance
+            yield left[close], right[close]
+
+
+def _united(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Every node's smallest relative, once the given pairs are related too."""
+    while (apart := roots[left] != roots[right]).any():
+        left, right = roots[left[apart]], roots[right[apart]]
+        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
+        while ((further := roots[roots]) != roots).any():
+            roots = further
+    return roots
