@@ -48,6 +48,14 @@ def test_no_match_is_lost_around_the_threshold_even_without_broadcasts(spark, mo
     assert sorted(find_contamination(corpus(spark, docs), corpus(spark, items, ITEMS)).collect()) == expected
 
 
+def test_a_prompt_that_all_items_share_counts_once_and_convicts_nobody(spark):
+    prompt = prose("prompt", 25)
+    items = [(key, f"{prompt} {prose(key, 20)}") for key in range(200)]
+    docs = [*[(key, f"{prompt} {prompt} {text}") for key, text in items[:100]], (500, f"{prompt} " * 50)]
+    found = sorted(find_contamination(corpus(spark, docs), corpus(spark, items, ITEMS)).collect())
+    assert found == [(key, key, 41, 41, 1) for key in range(100)]
+
+
 def test_odd_rows_on_both_sides(spark):
     item = prose("item", 12)
     items = corpus(spark, [(1, item), (1, item), (2, None), (3, "?!"), (4, "Yes"), (None, prose("clean", 30))], ITEMS)

@@ -39,13 +39,14 @@ def find_contamination(docs: DataFrame, items: DataFrame, threshold: float = 0.8
     item_shingles = _item_shingles(items, threshold, shingle_words)
     candidates = stored(_candidates(docs, _item_sketches(item_shingles, threshold), shingle_words))
     suspects = docs.join(broadcast_if_small(candidates.select("doc_id").distinct()), "doc_id", "left_semi")
+    wanted = broadcast_if_small(item_shingles.select("shingle").distinct())
+    held = _shingles(suspects, "doc_id", shingle_words).join(wanted, "shingle", "left_semi").select("doc_id", "shingle")
+    # Each candidate asks for its own item's shingles, so a prompt that many items share multiplies nothing.
     return (
-        _shingles(suspects, "doc_id", shingle_words)
-        .select("doc_id", "shingle")
-        .join(broadcast_if_small(item_shingles.drop("hash")), "shingle")
-        .join(candidates, ["doc_id", "item_id"], "left_semi")
+        candidates.join(broadcast_if_small(item_shingles.drop("hash")), "item_id")
+        .join(held.distinct().hint("merge"), ["doc_id", "shingle"], "left_semi")
         .groupBy("doc_id", "item_id", "n_shingles", "needed")
-        .agg(F.count_distinct("shingle").alias("n_shared"))
+        .agg(F.count("*").alias("n_shared"))
         .where("n_shared >= needed")
         .selectExpr("doc_id", "item_id", "n_shingles", "n_shared", "n_shared / n_shingles AS containment")
     )
