@@ -1,4 +1,5 @@
 import math
+import tracemalloc
 import zlib
 from collections import Counter
 from functools import cache
@@ -70,6 +71,30 @@ def test_the_marginal_sums_all_segmentations():
     assert long == pytest.approx(math.log(0.1) + 5000 * math.log(0.3))
 
 
+@pytest.mark.parametrize("slab_bytes", [1, 5, 17, 1000])
+def test_slabs_do_not_change_a_marginal(pieces, slab_bytes):
+    def plain(word):
+        forward = [1.0]
+        for stop in range(1, len(word) + 1):
+            forward.append(sum(forward[at] * math.exp(pieces.get(word[at:stop], -math.inf)) for at in range(stop)))
+        return math.log(forward[-1])
+
+    words = ["internationalization" * 3, "-" * 90, "a", "日本語の文章", *prose(0, 40).split()]
+    found = Lattice(pieces).log_marginals(pa.array(words), slab_bytes)
+    assert found.tolist() == pytest.approx([plain(f" {word}".encode()) for word in words], rel=1e-12)
+
+
+def test_a_text_without_spaces_takes_bounded_memory():
+    lattice, repeats = Lattice({b" ": -1.0, b"a": -2.0, b"b": -3.0, b"ab": -4.0}), 2_000_000
+    words = pa.array(["ab" * repeats])
+    tracemalloc.start()
+    (marginal,) = lattice.log_marginals(words)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert marginal == pytest.approx(-1 + repeats * math.log(math.exp(-5) + math.exp(-4)))
+    assert peak < 32 * 2**20
+
+
 def test_the_pieces_are_a_distribution_that_covers_every_byte(pieces):
     assert sum(map(math.exp, pieces.values())) == pytest.approx(1)
     assert all(bytes([byte]) in pieces for byte in range(256))

@@ -10,11 +10,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
-from wickworks.llm.chunks import joined_bytes, places_within, run_starts
+from wickworks.llm.chunks import joined_bytes, run_starts
 
 DEFAULT_VOCABULARY = "piece_bpe_32k.model"
 # The offset of the Zipf-Mandelbrot law, which keeps the first few ranks from taking most of the mass.
 RANK_OFFSET = 10
+SLAB_BYTES = 2**16
 
 
 def read_piece_scores(path: str | None = None) -> dict[bytes, float]:
@@ -52,27 +53,27 @@ class Lattice:
         # In this order the keys rise, so a node's number is the place of its key.
         self.keys = np.array([256 * nodes[prefix[:-1]] + prefix[-1] if prefix else -1 for prefix in nodes])
         self.scores = np.array([piece_scores.get(prefix, -np.inf) for prefix in nodes])
+        self.longest = max(map(len, piece_scores))
 
-    def log_marginals(self, words: pa.Array) -> np.ndarray:
+    def log_marginals(self, words: pa.Array, slab_bytes: int = SLAB_BYTES) -> np.ndarray:
         """The natural log probability of each word with its leading space, by the forward recursion.
 
-        The forward value of a position sums, over the pieces that end there, the piece's probability times the
-        value at its start. All words advance together, one byte in each step.
+        Every segmentation passes through each *joint*, a position that no piece spans, so a word's probability
+        is the product over the stretches between its joints. The words are read in slabs, each of which hands
+        its last forward values to the next, so a text without spaces needs no more working memory than any other.
         """
-        led = pc.binary_replace_slice(words.cast(pa.binary()), 0, 0, b" ")
-        data, borders = joined_bytes(led)
-        word, offset = places_within(np.diff(borders))
-        first, last, scores = self._pieces_in(data, borders[word + 1])
-        order = np.argsort(offset[last] * len(words) + word[last])
-        first, last, scores = first[order], last[order], scores[order]
-        # Each word has one more state than bytes.
-        sources, targets = first + word[first], last + word[last] + 1
-        forward = np.full(len(data) + len(words), -np.inf)
-        forward[borders[:-1] + np.arange(len(words))] = 0.0
-        steps = np.flatnonzero(run_starts(offset[last]))
-        for start, stop in pairwise([*steps.tolist(), len(order)]):
-            np.logaddexp.at(forward, targets[start:stop], forward[sources[start:stop]] + scores[start:stop])
-        return forward[borders[1:] + np.arange(len(words))]
+        data, borders = joined_bytes(pc.binary_replace_slice(words.cast(pa.binary()), 0, 0, b" "))
+        totals, carried = np.zeros(len(words)), np.zeros(1)
+        for low in range(0, len(data), slab_bytes):
+            start, stop = low + 1 - len(carried), min(low + slab_bytes, len(data))
+            seen = data[start : stop + self.longest]
+            word = np.searchsorted(borders, start + np.arange(len(seen)), side="right") - 1
+            pieces = self._pieces_in(seen, np.minimum(borders[word + 1] - start, len(seen)))
+            forward, joints = _forward(*pieces, carried, stop - start + 1)
+            np.add.at(totals, word[joints - 1], forward[joints])
+            forward[joints] = 0.0
+            carried = forward[-self.longest :]
+        return totals
 
     def _pieces_in(self, data: np.ndarray, word_ends: np.ndarray) -> list[np.ndarray]:
         """The first byte, last byte and score of every occurrence of a piece."""
@@ -87,3 +88,27 @@ class Lattice:
             alive &= starts + depth < word_ends[starts]
             starts, nodes = starts[alive], nodes[alive]
         return [np.concatenate(column) for column in zip(*found)]
+
+
+def _forward(
+    first: np.ndarray, last: np.ndarray, scores: np.ndarray, carried: np.ndarray, positions: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each position's log probability since the joint before it, given the first few; and the further joints.
+
+    The value of a position sums, over the pieces that end there, the piece's probability times the value at its
+    start. All stretches advance together, one byte in each step.
+    """
+    opened, closed = (np.bincount(edge + 1, minlength=positions)[:positions] for edge in (first, last))
+    is_joint = np.cumsum(opened - closed) == 0
+    is_joint[: len(carried)] = False
+    stretch_start = np.maximum.accumulate(is_joint * np.arange(positions))
+    due = np.flatnonzero((last + 1 >= len(carried)) & (last + 1 < positions))
+    steps = last[due] - stretch_start[last[due]]
+    order = np.argsort(steps, kind="stable")
+    first, last, scores = first[due[order]], last[due[order]], scores[due[order]]
+    # One more value, a certainty, stands in for a joint as the start of a piece.
+    forward = np.concatenate([carried, np.full(positions - len(carried), -np.inf), [0.0]])
+    sources, targets = np.where(is_joint[first], positions, first), last + 1
+    for start, stop in pairwise([*np.flatnonzero(run_starts(steps[order])).tolist(), len(order)]):
+        np.logaddexp.at(forward, targets[start:stop], forward[sources[start:stop]] + scores[start:stop])
+    return forward[:-1], np.flatnonzero(is_joint)
