@@ -1,4 +1,5 @@
 import math
+import struct
 import tracemalloc
 import zlib
 from collections import Counter
@@ -95,6 +96,21 @@ def test_a_text_without_spaces_takes_bounded_memory():
     assert peak < 32 * 2**20
 
 
+def test_the_scores_of_a_unigram_file_are_kept(tmp_path):
+    def field(content):
+        return b"\x0a" + bytes([len(content)]) + content
+
+    def piece(text, chance, kind=1):
+        return field(field(text.encode()) + struct.pack("<BfBB", 0x15, math.log(chance), 0x18, kind))
+
+    # A vocabulary made up for the test, in SentencePiece's file format. Kind 2 is the piece for unknown text.
+    chances = {"\N{LOWER ONE EIGHTH BLOCK}a": 0.4, "b": 0.3, "B": 0.2, "ab": 0.1}
+    path = tmp_path / "unigram.model"
+    path.write_bytes(piece("<unk>", 1, kind=2) + b"".join(piece(*entry) for entry in chances.items()))
+    scores = read_piece_scores(str(path))
+    assert [math.exp(scores[name] - scores[b"ab"]) for name in (b" a", b"b")] == pytest.approx([4, 5])
+
+
 def test_the_pieces_are_a_distribution_that_covers_every_byte(pieces):
     assert sum(map(math.exp, pieces.values())) == pytest.approx(1)
     assert all(bytes([byte]) in pieces for byte in range(256))

@@ -36,11 +36,12 @@ def read_piece_scores(path: str | None = None) -> dict[bytes, float]:
         single = np.array([len(piece) == 1 for piece in pieces])
         for group in (single, ~single):
             chances[group] = 1 / (np.arange(group.sum()) + RANK_OFFSET)
-    pooled = defaultdict(float, {bytes([byte]): chances.min() for byte in range(256)})
+    pooled = defaultdict(float)
     for piece, chance in zip(pieces, chances):
         spelling = piece.replace("\N{LOWER ONE EIGHTH BLOCK}", " ").encode().lower()
         if spelling.removeprefix(b" ") == b"".join(spelling.split()):
             pooled[spelling] += chance
+    pooled = {bytes([byte]): chances.min() for byte in range(256)} | pooled
     return dict(zip(pooled, np.log(np.array(list(pooled.values())) / sum(pooled.values())).tolist()))
 
 
