@@ -24,6 +24,7 @@ from wickworks.llm.scratch import stored
 SPLIT_AT_ONCE = 8 * 2**20
 LATTICE_BYTES = 2**17
 COMMON_WORD_BYTES = 32
+LONGEST_COMMON_WORD = 4096
 # What a word adds to its document's totals.
 TERMS = ("known", "log_count", "log_marginal")
 
@@ -41,8 +42,8 @@ def score_documents(
     ``piece_scores``, times that of ending after just so many words at the rate seen in training.
 
     A null or empty text is the end token alone. Repeated rows are each counted and scored, rows without a
-    ``doc_id`` take no part, and other columns are ignored. At most ``common_words`` short words are broadcast;
-    their number does not change the result.
+    ``doc_id`` take no part, and other columns are ignored. At most ``common_words`` words are broadcast, a long
+    one, such as a link, counting as several; their number does not change the result.
     """
     docs = texts(docs, F.coalesce(training, F.lit(False)).alias("training"))
     vocabulary = _scored_vocabulary(docs, Lattice(piece_scores))
@@ -77,9 +78,9 @@ def _scored_vocabulary(docs: DataFrame, lattice: Lattice) -> DataFrame:
 
 
 def _document_totals(docs: DataFrame, vocabulary: DataFrame, common_words: int) -> DataFrame:
-    short = vocabulary.where(F.octet_length("word") <= COMMON_WORD_BYTES)
+    short = vocabulary.where(F.octet_length("word") <= LONGEST_COMMON_WORD)
     # The numbers of uses are few, at most the square root of twice the corpus's words.
-    by_uses = short.groupBy("uses").count()
+    by_uses = short.groupBy("uses").agg(F.sum(F.ceil(F.octet_length("word") / COMMON_WORD_BYTES)).alias("count"))
     fitting = by_uses.withColumn("words", F.sum("count").over(Window.orderBy(F.desc("uses"))))
     fewest = fitting.where(F.col("words") <= common_words).agg(F.min("uses")).first()[0]
     common = short.where(F.col("uses") >= fewest).select("word", *TERMS).toArrow().combine_chunks()
