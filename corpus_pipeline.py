@@ -5,13 +5,15 @@ All but the last return the columns that they were given. In every stage a row w
 text counts as an empty one, further columns pass through whatever their names, and no rows give no rows.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickworks.llm import decontamination, line_dedup, simhash
 from wickworks.llm.corpus import read_corpus_table
 from wickworks.llm.queries import TOXIC_FROM, standard_mixture, standard_toxicity_model
-from wickworks.llm.scratch import stored
+from wickworks.llm.scratch import stored, stored_for_good
 from wickworks.session import ScratchFolder
 
 
@@ -61,3 +63,14 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             previous.remove()
         previous = folder
     return docs
+
+
+def run_resumably(spark: SparkSession, sf_dir: str, work_dir: str) -> DataFrame:
+    """Like ``run``, but each result stays under ``work_dir``, and a rerun starts at the first unfinished stage.
+
+    A finished stage is not compared with its input, so other documents need another ``work_dir``.
+    """
+    docs = read_corpus_table(spark, sf_dir, "documents")
+    for name, stage in STAGES:
+        docs = stored_for_good(spark, f"{work_dir}/{name}", partial(stage, spark, docs, sf_dir))
+    return docs

@@ -1,6 +1,7 @@
 """The insults and the texts around them are made up for the test."""
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.corpora import CLASHING, corpus, prose
@@ -40,5 +41,27 @@ def test_every_stage_takes_effect_and_spares_clean_documents(spark, tmp_path):
     assert {key for block in blocks for key in block.doc_ids} == left - {105}
 
 
+def test_a_rerun_starts_at_the_stage_that_failed(spark, tmp_path, monkeypatch):
+    folder = write_tables(spark, tmp_path, documents=[(key, "text", None, None, 4) for key in range(20)])
+    started = []
+
+    def thin(spark, docs, sf_dir):
+        started.append("thin")
+        return docs.where("doc_id < 10")
+
+    def shout(spark, docs, sf_dir):
+        failing = (F.col("doc_id") == 9) & F.lit("shout" not in started)
+        started.append("shout")
+        return docs.withColumn("text", F.when(failing, F.raise_error("cut off")).otherwise(F.upper("text")))
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("thin", thin), ("shout", shout)])
+    with pytest.raises(Exception, match="cut off"):
+        corpus_pipeline.run_resumably(spark, folder, f"{tmp_path}/work")
+    for _ in range(2):
+        result = corpus_pipeline.run_resumably(spark, folder, f"{tmp_path}/work")
+        assert sorted(result.select("doc_id", "text").collect()) == [(key, "TEXT") for key in range(10)]
+    assert started == ["thin", "shout", "shout"]
+
+
 def test_empty_tables(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path)).collect() == []

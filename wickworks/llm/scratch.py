@@ -1,11 +1,12 @@
 """Intermediate results as Parquet in the shared folder, where they outlive any executor."""
 
-from collections.abc import Iterator
+import uuid
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wickworks.session import ScratchFolder
+from wickworks.session import ScratchFolder, hadoop_path
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -27,8 +28,21 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
 
 def stored(rows: DataFrame, folder: ScratchFolder | None = None) -> DataFrame:
     """Compute the rows once. Unlike with a checkpoint, Spark then knows their size and can prune their columns."""
-    spark = rows.sparkSession
-    path = f"{(folder or ScratchFolder(spark)).path}/rows"
-    with releasing_shuffles(spark):
+    return _written(rows, f"{(folder or ScratchFolder(rows.sparkSession)).path}/rows")
+
+
+def stored_for_good(spark: SparkSession, folder: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """The rows that any application has finished writing under ``folder``, or else those of ``compute``.
+
+    Every attempt writes to a new subfolder, so what a failed one left is neither read nor removed.
+    """
+    markers, files = hadoop_path(spark, f"{folder}/*/_SUCCESS")
+    if finished := files.globStatus(markers):
+        return spark.read.parquet(finished[0].getPath().getParent().toString())
+    return _written(compute(), f"{folder}/{uuid.uuid4().hex}")
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    with releasing_shuffles(rows.sparkSession):
         rows.write.parquet(path, compression="zstd")
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
