@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from wickworks.llm.chunks import map_chunks, map_partitions, whole_groups
 from wickworks.llm.corpus import text_bytes
 from wickworks.llm.scratch import releasing_shuffles, shuffle_partitions, stored
+from wickworks.llm.skew import salted_lookup
 from wickworks.llm.suffixes import SPANS, SUFFIXES, VERDICTS, compare_windows, repeated_spans, sparse_suffix_array
 from wickworks.session import ScratchFolder, literal_rows
 
@@ -120,7 +121,8 @@ class SuffixIndex:
         variants = contexts.groupBy("seed").count().where("count > 1")
         parts = F.ceil(F.col("count") / self.crowd)
         wanted = F.struct("seed", parts.alias("parts"), F.pmod("context", parts).alias("part"), "start", "length")
-        by_doc = contexts.join(variants, "seed").groupBy("doc_id").agg(F.collect_list(wanted).alias("wanted"))
+        contested = salted_lookup(contexts, variants, ["seed"], "context")
+        by_doc = contested.groupBy("doc_id").agg(F.collect_list(wanted).alias("wanted"))
         schema = "seed long, parts long, part long, doc_id long, start int, text binary"
         excerpts = map_chunks(docs.join(by_doc, "doc_id"), _cut_contexts, schema)
         verdicts = self._by_group(excerpts.repartition("seed", "part").distinct(), "seed", compare_windows, VERDICTS)
