@@ -4,7 +4,7 @@ import pytest
 
 from tests.llm.corpora import corpus, prose, sample_rows
 from wickworks.llm import queries
-from wickworks.llm.language import SubwordHasher, fit_language_model
+from wickworks.llm.language import LanguageModel, SubwordHasher, fit_language_model
 
 LABELLED = "doc_id long, text string, lang string"
 # Three made-up languages, of which the first two share their letters.
@@ -45,6 +45,14 @@ def test_texts_without_letters_are_undetermined_and_a_strange_script_is_rejected
     assert strange.lang_pred in SYLLABLES and strange.rejected
 
 
+def test_a_saved_model_gives_the_same_answers(spark, model, tmp_path):
+    model.save(spark, f"{tmp_path}/model")
+    loaded = LanguageModel.load(spark, f"{tmp_path}/model")
+    docs = corpus(spark, enumerate([None, "ελληνικό", *[prose("new", 3, own) for own in SYLLABLES.values()]]))
+    assert sorted(loaded.predict(docs).collect()) == sorted(model.predict(docs).collect())
+    assert loaded.threshold == model.threshold
+
+
 def test_subwords_do_not_cross_word_borders():
     hasher = SubwordHasher(24)
     assert len(hasher("ab")) == 2 + 3 + 2 + 1

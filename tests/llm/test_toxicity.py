@@ -9,7 +9,7 @@ import pytest
 from tests.llm.corpora import ODD_TEXTS, corpus, prose, sample_rows
 from wickworks.llm import queries
 from wickworks.llm.tone import Words
-from wickworks.llm.toxicity import fit_toxicity_model
+from wickworks.llm.toxicity import ToxicityModel, fit_toxicity_model
 
 LABELS = "doc_id long, toxic int"
 
@@ -56,6 +56,15 @@ def test_odd_rows_stay_with_all_their_columns(spark, model):
     assert model.score(corpus(spark, [])).collect() == []
 
 
+def test_a_saved_model_gives_the_same_scores_and_is_not_overwritten(spark, model, tmp_path):
+    docs = corpus(spark, enumerate([None, text_with("a", "zorgxyz"), text_with("b", "idiot"), text_with("c")]))
+    for folder, original in {f"{tmp_path}/fitted": model, f"{tmp_path}/untaught": ToxicityModel(1.0)}.items():
+        original.save(spark, folder)
+        with pytest.raises(Exception, match="already exists"):
+            ToxicityModel(0.0).save(spark, folder)
+        assert sorted(ToxicityModel.load(spark, folder).score(docs).collect()) == sorted(original.score(docs).collect())
+
+
 def test_features_of_a_worked_example():
     features = Words(pa.array(["YOU are an 1d1ot!", "idiot", "you"])).features([["idiot "]])
     # Counts, densities, aimed insults, closeness, disguised insults, three rates of words and four of bytes.

@@ -7,12 +7,13 @@ from itertools import product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickworks.llm.chunks import map_chunks, run_starts
 from wickworks.llm.corpus import texts
 from wickworks.operators.joins import broadcast_if_small
+from wickworks.session import literal_rows
 
 UNDETERMINED = "und"
 LONGEST_SUBWORD = 4
@@ -23,6 +24,7 @@ LEARNING_RATE = 0.5
 MARK, LETTER = 1, 2
 # An odd multiplier that scatters bits: 2^32 over the golden ratio.
 SCATTER = np.uint32(0x9E3779B1)
+SAVED = "languages array<string>, bits int, embeddings array<float>, weights array<float>, calibration array<double>"
 
 # A label, the buckets of a text's subwords, and how often each occurs.
 Example = tuple[int, np.ndarray, np.ndarray]
@@ -70,6 +72,20 @@ class LanguageModel:
     half_length: float = 0.0
     threshold: float = 0.5
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "LanguageModel":
+        """The model that ``save`` wrote."""
+        saved = spark.read.schema(SAVED).parquet(folder).first()
+        embeddings = np.array(saved.embeddings, np.float32).reshape(2**saved.bits, -1)
+        weights = np.array(saved.weights, np.float32).reshape(embeddings.shape[1], len(saved.languages))
+        return cls(tuple(saved.languages), SubwordHasher(saved.bits), embeddings, weights, *saved.calibration)
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the model to a folder that does not exist yet, so that later corpora need no labels."""
+        calibration = (self.sharpness, self.half_length, self.threshold)
+        row = (self.languages, self.hasher.bits, self.embeddings.ravel(), self.weights.ravel(), calibration)
+        literal_rows(spark, [row], SAVED).write.parquet(folder)
+
     def predict(self, docs: DataFrame) -> DataFrame:
         """For each row: ``doc_id``, the likeliest ``lang_pred``, its probability as ``score``, and ``rejected``.
 

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickworks.llm.chunks import chunk_slices, map_chunks
@@ -21,6 +21,7 @@ from wickworks.session import literal_rows
 FOLDS = 8
 CALIBRATION_FOLDS = 2
 BOOSTING = {"maxDepth": 3, "stepSize": 0.3, "minInstancesPerNode": 2}
+SAVED = "base_rate double, lexicons array<array<string>>, has_trees boolean"
 
 Lexicons = Sequence[Sequence[str]]
 
@@ -34,6 +35,23 @@ class ToxicityModel:
     trees: GBTClassificationModel | None = None
     calibration: IsotonicRegressionModel | None = None
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "ToxicityModel":
+        """The model that ``save`` wrote."""
+        base_rate, lexicons, has_trees = spark.read.schema(SAVED).parquet(f"{folder}/lexicons").first()
+        if not has_trees:
+            return cls(base_rate)
+        trees = GBTClassificationModel.load(f"{folder}/trees")
+        return cls(base_rate, lexicons, trees, IsotonicRegressionModel.load(f"{folder}/calibration"))
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the model to a folder that holds none yet, so that later corpora need no labels."""
+        has_trees = self.trees is not None
+        literal_rows(spark, [(self.base_rate, self.lexicons, has_trees)], SAVED).write.parquet(f"{folder}/lexicons")
+        if has_trees:
+            self.trees.save(f"{folder}/trees")
+            self.calibration.save(f"{folder}/calibration")
+
     def score(self, docs: DataFrame) -> DataFrame:
         """For each row: ``doc_id``, and as ``score`` the probability that it is toxic.
 
