@@ -78,6 +78,13 @@ def test_a_long_path_is_one_component(spark):
     assert labels[1000] == labels[1001] != labels[0]
 
 
+def test_hubs_are_joined_by_a_shared_leaf_and_by_nothing_else(spark):
+    edges = [*[(hub, hub + leaf) for hub in (0, 1000, 2000) for leaf in range(1, 500)], (1000, 7), (7, 1000), (0, 0)]
+    labels = dict(component_labels(literal_rows(spark, edges, "a long, b long")).collect())
+    assert len(labels) == 1500 and len(set(labels.values())) == 2
+    assert all((label == labels[0]) == (node < 2000) for node, label in labels.items())
+
+
 def test_one_row_of_each_group_stays(spark):
     text, other = prose(1, 5000), prose(2, 50)
     rows = [(3, text), (3, text), (4, text.upper()), (5, f"{text} more"), (6, other), (7, None), (8, ""), (None, "x")]

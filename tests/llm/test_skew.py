@@ -13,3 +13,9 @@ def test_a_key_with_most_rows_is_spread_over_all_partitions(spark):
         joined = salted_lookup(rows, lookup, ["key"], "id").withColumn("task", F.spark_partition_id()).collect()
     assert sorted((row.id, row.value) for row in joined) == [(key, -max(key, 6000)) for key in range(6900)]
     assert max(Counter(row.task for row in joined).values()) < len(joined) / 2
+
+
+def test_a_left_lookup_keeps_the_rows_that_find_nothing(spark):
+    rows = spark.range(30).selectExpr("id", "nullif(id % 3, 2) AS key")
+    joined = salted_lookup(rows, spark.range(1).selectExpr("id AS key", "'found' AS value"), ["key"], "id", "left")
+    assert sorted(joined.select("id", "value").collect()) == [(key, None if key % 3 else "found") for key in range(30)]

@@ -1,32 +1,49 @@
 """Connected components by local contraction (Lacki, Mirrokni and Wlodarczyk, 2018)."""
 
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickworks.llm.scratch import stored
+from wickworks.llm.skew import salted_lookup
 
 
 def component_labels(edges: DataFrame) -> DataFrame:
     """``node`` and ``label`` for both ends of every edge ``a, b``. The label is some node of the component.
 
-    In each pass every node joins whichever of itself and its neighbours has the smallest hash, and the edges
+    In each pass every node joins whichever of itself and its neighbours comes first by ``_rank``, and the edges
     are restated between the groups. That about halves even a path, so the passes are few and ever smaller.
-    A node's neighbours are only ever aggregated, never gathered.
+    A node's neighbours are only ever aggregated, never gathered, and the joins are salted, so neither a hub nor
+    a component with most of the nodes crowds a task.
     """
     passes = []
     while not passes or not edges.isEmpty():
-        smaller = F.when(F.xxhash64("a", F.lit(len(passes))) < F.xxhash64("b", F.lit(len(passes))), F.col("a"))
-        offers = edges.select(F.explode(F.array("a", "b")).alias("node"), smaller.otherwise(F.col("b")).alias("label"))
-        best_offer = F.min_by("label", F.xxhash64("label", F.lit(len(passes))))
-        labels = stored(offers.groupBy("node").agg(best_offer.alias("label")))
+        rank = partial(_rank, finished_passes=len(passes))
+        first_end = F.when(rank("a") < rank("b"), F.col("a")).otherwise(F.col("b"))
+        offers = edges.select(F.explode(F.array("a", "b")).alias("node"), first_end.alias("label"))
+        labels = stored(offers.groupBy("node").agg(F.min_by("label", rank("label")).alias("label")))
         passes.append(labels)
-        between = edges.join(labels.toDF("a", "one"), "a").join(labels.toDF("b", "other"), "b").where("one != other")
-        edges = stored(between.selectExpr("least(one, other) AS a", "greatest(one, other) AS b").distinct())
+        edges = stored(_between_groups(edges, labels))
     return reduce(_relabelled, reversed(passes))
 
 
+def _rank(node: str, finished_passes: int) -> Column:
+    """An order of the nodes that lasts for two passes, in which any star contracts.
+
+    The first is by value, which settles at once a star around its smallest node. The later ones are random.
+    """
+    turn = finished_passes // 2
+    return F.xxhash64(node, F.lit(turn)) if turn else F.col(node)
+
+
+def _between_groups(edges: DataFrame, labels: DataFrame) -> DataFrame:
+    ends = edges.select(F.struct("a", "b").alias("edge"), F.explode(F.array("a", "b")).alias("node"))
+    labelled = salted_lookup(ends, labels, ["node"], "edge")
+    restated = labelled.groupBy("edge").agg(F.min("label").alias("a"), F.max("label").alias("b"))
+    return restated.where("a != b").select("a", "b").distinct()
+
+
 def _relabelled(later: DataFrame, earlier: DataFrame) -> DataFrame:
-    merged = earlier.join(later.toDF("label", "merged"), "label", "left")
+    merged = salted_lookup(earlier, later.toDF("label", "merged"), ["label"], "node", "left")
     return merged.select("node", F.coalesce("merged", "label").alias("label"))

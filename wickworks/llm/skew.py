@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from wickworks.llm.scratch import shuffle_partitions
 
 
-def salted_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
-    """The inner join of ``rows`` with a ``lookup`` of any size that has one row for each key.
+def salted_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """The inner or left join of ``rows`` with a ``lookup`` of any size that has one row for each key.
 
     A key's rows are dealt over all partitions by their column ``spread_by``, and its lookup row is copied just
     to the salts that they use, so a key that occurs once is not copied at all. ``rows`` is read twice.
     """
     salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(shuffle_partitions(rows.sparkSession))))
     copies = salted.select(*keys, "salt").distinct().join(lookup.hint("merge"), list(keys))
-    return salted.join(copies.hint("merge"), [*keys, "salt"]).drop("salt")
+    return salted.join(copies.hint("merge"), [*keys, "salt"], how).drop("salt")
