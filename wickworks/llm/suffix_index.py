@@ -113,7 +113,8 @@ class SuffixIndex:
             .agg(F.min(place).alias("first"), F.max(place).alias("last"))
             .select("seed", "context", "first.*", (F.col("first") != F.col("last")).alias("repeated"))
         )
-        whole = self._matches.join(contexts.where("repeated"), ["seed", "context"], "left_semi")
+        # Ruling out the lone contexts lets the document into the key, which spreads the copies of a common one.
+        whole = self._matches.join(contexts.where("NOT repeated"), ["seed", "context", "doc_id"], "left_anti")
         whole = whole.select("doc_id", "start", (F.col("start") + F.col("length")).alias("stop"))
         return whole, self._partial_repeats(contexts, docs)
 
