@@ -2,6 +2,7 @@ import hashlib
 import random
 import re
 from collections import Counter
+from functools import partial
 
 import pyarrow as pa
 import pytest
@@ -78,6 +79,25 @@ def test_levels_merge_like_a_binary_counter_and_lose_no_match(spark):
     assert_matches_brute_force(cleaned, rows, 60)
 
 
+def test_a_kept_index_carries_on_after_a_failed_and_a_repeated_batch(spark, tmp_path):
+    rows = [(key, f"{prose(key, 30)} {prose(f'shared {key % 2}', 30)}") for key in range(3)]
+    reopened = partial(SuffixIndex, spark, window=60, seed_bytes=16, home=f"{tmp_path}/kept index")
+    with reopened() as index:
+        index.add(corpus(spark, rows[:1]))
+        index.add(corpus(spark, rows[1:2]))
+        with pytest.raises(Exception, match="cut off"):
+            index.add(corpus(spark, rows).selectExpr("doc_id", "string(raise_error('cut off')) AS text"))
+    with finely_divided(spark, partitions=2), reopened() as index:
+        assert [level.batches for level in index.levels] == [1, 1]
+        index.add(corpus(spark, rows[1:]))
+        assert "Exchange" not in physical_plan(index._merge_scan(index.levels[-1]))
+    with reopened() as index:
+        assert [level.batches for level in index.levels] == [2, 1]
+        assert_matches_brute_force(index.without_repeats(corpus(spark, rows)), rows, 60)
+    with pytest.raises(ValueError, match="windows of 60"):
+        reopened(window=80)
+
+
 def test_suffixes_are_sorted_and_their_contexts_hold_every_window_once():
     text = prose(0, 30_000).encode()
     suffixes = sparse_suffix_array(pa.record_batch({"doc_id": [7], "text": [text]}), 200, 48)

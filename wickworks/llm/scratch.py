@@ -26,7 +26,20 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(SHUFFLE_CLEANUP, before)
 
 
-def stored(rows: DataFrame, folder: ScratchFolder | None = None) -> DataFrame:
+class LastingFolder:
+    """Stands in for a ``ScratchFolder`` whose contents later applications need, and so is never removed."""
+
+    def __init__(self, path: str):
+        self.path = path
+
+    def remove(self) -> None:
+        pass
+
+
+Folder = ScratchFolder | LastingFolder
+
+
+def stored(rows: DataFrame, folder: Folder | None = None) -> DataFrame:
     """Compute the rows once. Unlike with a checkpoint, Spark then knows their size and can prune their columns."""
     return _written(rows, f"{(folder or ScratchFolder(rows.sparkSession)).path}/rows")
 

@@ -20,39 +20,47 @@ from pyspark.sql import functions as F
 
 from wickworks.llm.chunks import map_chunks, map_partitions, whole_groups
 from wickworks.llm.corpus import text_bytes
-from wickworks.llm.scratch import releasing_shuffles, shuffle_partitions, stored
+from wickworks.llm.scratch import Folder, LastingFolder, releasing_shuffles, shuffle_partitions, stored
 from wickworks.llm.skew import salted_lookup
 from wickworks.llm.suffixes import SPANS, SUFFIXES, VERDICTS, compare_windows, repeated_spans, sparse_suffix_array
-from wickworks.session import ScratchFolder, literal_rows
+from wickworks.session import ScratchFolder, hadoop_path, literal_rows
 
 KEY, PLACE = ["seed", "copy"], ["context", "doc_id", "start", "length"]
 MATCHES = "seed long, context long, doc_id long, start int, length int"
 CLEANED = "doc_id long, n_bytes long, spans array<struct<start: int, stop: int>>, kept binary"
+STATE = "window int, seed_bytes int, buckets int, levels array<struct<path: string, batches: int>>, logs array<string>"
 SORTED_AT_ONCE = 16 * 2**20
 
 
 @dataclass(frozen=True)
 class Level:
     table: str
-    folder: ScratchFolder
+    folder: Folder
     batches: int
 
 
 class SuffixIndex:
     """An index that grows batch by batch and knows which strings of ``window`` bytes occur more than once.
 
-    It lives in the shared folder until it is closed. A longer seed means more suffixes and fewer false
-    matches. A seed with more than ``crowd`` different contexts is compared in several tasks. Neither
-    changes the result.
+    A longer seed means more suffixes and fewer false matches. A seed with more than ``crowd`` different
+    contexts is compared in several tasks. Neither changes the result, and nor does adding a batch twice.
+
+    Without a ``home`` it lives in the shared folder until it is closed. With one it is kept there, and a later
+    application carries on after the last batch that was added completely. Nothing in a home is ever removed,
+    not even the levels that were merged, and only one application at a time may add to it.
     """
 
-    def __init__(self, spark: SparkSession, window: int = 200, seed_bytes: int = 48, crowd: int = 1024):
+    def __init__(
+        self, spark: SparkSession, window: int = 200, seed_bytes: int = 48, crowd: int = 1024, home: str | None = None
+    ):
         if not 8 <= seed_bytes <= window:
             raise ValueError("A seed must be at least 8 bytes long, and no longer than the window.")
-        self.spark, self.window, self.seed_bytes, self.crowd = spark, window, seed_bytes, crowd
+        self.spark, self.window, self.seed_bytes, self.crowd, self.home = spark, window, seed_bytes, crowd, home
         self.buckets = min(shuffle_partitions(spark), int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
         self.levels: list[Level] = []
-        self._matches = literal_rows(spark, [], MATCHES)
+        self._logs: list[str] = []
+        if home:
+            self._reopen()
 
     def __enter__(self) -> "SuffixIndex":
         return self
@@ -65,8 +73,12 @@ class SuffixIndex:
         self._merge_equal_levels()
         build = partial(sparse_suffix_array, window=self.window, seed_bytes=self.seed_bytes)
         batch = self._write_level(map_chunks(text_bytes(docs), build, SUFFIXES, SORTED_AT_ONCE), 1, shuffle=True)
-        self._matches = self._matches.unionByName(stored(self._merge_scan(batch)))
+        log = self._new_folder("matches")
+        stored(self._merge_scan(batch), log)
+        self._logs.append(log.path)
         self.levels.append(batch)
+        if self.home:
+            self._record_state()
 
     def without_repeats(self, docs: DataFrame) -> DataFrame:
         """Cut the repeats out of the indexed documents, all of which ``docs`` must hold.
@@ -86,6 +98,37 @@ class SuffixIndex:
         while self.levels:
             self._drop(self.levels.pop())
 
+    def _new_folder(self, kind: str) -> Folder:
+        return LastingFolder(f"{self.home}/{kind}/{uuid.uuid4().hex}") if self.home else ScratchFolder(self.spark)
+
+    def _record_state(self) -> None:
+        """A batch belongs to the index once this one row is written."""
+        levels = [(level.folder.path, level.batches) for level in self.levels]
+        state = (self.window, self.seed_bytes, self.buckets, levels, self._logs)
+        literal_rows(self.spark, [state], STATE).write.parquet(f"{self.home}/states", "append")
+
+    def _reopen(self) -> None:
+        states = f"{self.home}/states"
+        location, files = hadoop_path(self.spark, states)
+        if not files.exists(location):
+            return
+        for state in self.spark.read.schema(STATE).parquet(states).orderBy(F.size("logs").desc()).take(1):
+            if (state.window, state.seed_bytes) != (self.window, self.seed_bytes):
+                raise ValueError(f"{self.home} has windows of {state.window} and seeds of {state.seed_bytes} bytes.")
+            self.buckets, self._logs = state.buckets, state.logs
+            self.levels = [self._attach_level(path, batches) for path, batches in state.levels]
+
+    def _attach_level(self, path: str, batches: int) -> Level:
+        level, key = Level(_new_table_name(), LastingFolder(path), batches), ", ".join(KEY)
+        layout = f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {self.buckets} BUCKETS"
+        self.spark.sql(f"CREATE TABLE {level.table} ({SUFFIXES}) USING parquet {layout} LOCATION {{path}}", path=path)
+        return level
+
+    def _matches(self) -> DataFrame:
+        if not self._logs:
+            return literal_rows(self.spark, [], MATCHES)
+        return self.spark.read.schema(MATCHES).parquet(*self._logs, recursiveFileLookup=True)
+
     def _merge_scan(self, batch: Level) -> DataFrame:
         """The batch's suffixes that share their seed, and those of the levels that they share it with."""
         suffixes = self.spark.table(batch.table)
@@ -107,14 +150,14 @@ class SuffixIndex:
 
     def _repeated_spans(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
         """A context found in two places is repeated whole; others that share a seed may be in part."""
-        place = F.struct("doc_id", "start", "length")
+        matches, place = self._matches(), F.struct("doc_id", "start", "length")
         contexts = stored(
-            self._matches.groupBy("seed", "context")
+            matches.groupBy("seed", "context")
             .agg(F.min(place).alias("first"), F.max(place).alias("last"))
             .select("seed", "context", "first.*", (F.col("first") != F.col("last")).alias("repeated"))
         )
         # Ruling out the lone contexts lets the document into the key, which spreads the copies of a common one.
-        whole = self._matches.join(contexts.where("NOT repeated"), ["seed", "context", "doc_id"], "left_anti")
+        whole = matches.join(contexts.where("NOT repeated"), ["seed", "context", "doc_id"], "left_anti")
         whole = whole.select("doc_id", "start", (F.col("start") + F.col("length")).alias("stop"))
         return whole, self._partial_repeats(contexts, docs)
 
@@ -139,7 +182,7 @@ class SuffixIndex:
         return (leads.dropDuplicates(KEY) if level.batches == 1 else leads).select(*KEY, F.struct(*PLACE).alias(name))
 
     def _write_level(self, suffixes: DataFrame, batches: int, shuffle: bool) -> Level:
-        level = Level(f"suffix_level_{uuid.uuid4().hex}", ScratchFolder(self.spark), batches)
+        level = Level(_new_table_name(), self._new_folder("levels"), batches)
         suffixes = suffixes.repartition(self.buckets, *KEY) if shuffle else suffixes
         # The second Parquet version stores sorted strings as the common prefix length and the rest.
         layout = {"parquet.writer.version": "v2", "parquet.enable.dictionary": "false", "compression": "zstd"}
@@ -170,6 +213,10 @@ def remove_repeats(docs: DataFrame, window: int = 200, batches: int = 4, **tunin
         return index.without_repeats(docs)
 
 
+def _new_table_name() -> str:
+    return f"suffix_level_{uuid.uuid4().hex}"
+
+
 def _cut_contexts(docs: pa.RecordBatch) -> dict:
     texts, owners, wanted = docs["text"].to_pylist(), docs["wanted"].value_parent_indices(), docs["wanted"].flatten()
     places = zip(owners.to_pylist(), wanted.field("start").to_pylist(), wanted.field("length").to_pylist())
