@@ -2,12 +2,14 @@
 
 import random
 import zlib
+from itertools import product
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
 from tests.llm.corpora import ODD_TEXTS, corpus, prose, sample_rows
-from wickworks.llm import queries
+from wickworks.llm import lexicons, queries
 from wickworks.llm.tone import Words
 from wickworks.llm.toxicity import ToxicityModel, fit_toxicity_model
 
@@ -48,6 +50,30 @@ def test_a_stem_is_learned_and_finds_unseen_words(spark, model):
     assert [score >= 0.7 for score in scores] == [True, True, False, True]
 
 
+@pytest.mark.parametrize("exact", [True, False])
+def test_many_copies_of_a_long_toxic_text_crowd_out_no_stem(spark, exact):
+    long = prose("long", 2500, ["".join(pair) for pair in product("cfghjvw", "aeiou")])
+    rows = [(key, text_with(key, *[f"zorg{prose(key, 1)}"] * (key % 10 == 0))) for key in range(300)]
+    rows += [(key, long if exact else f"{long} {key}") for key in range(300, 350)]
+    labels = spark.createDataFrame([(key, int(key % 10 == 0 or key >= 300)) for key, _ in rows], LABELS)
+    model = fit_toxicity_model(corpus(spark, rows), labels, n_trees=4)
+    assert all(learned == ["zorg"] if exact else "zorg" in learned for learned in model.lexicons[1:])
+    scores = sorted(model.score(corpus(spark, enumerate([text_with("a", "zorgxyz"), text_with("b")]))).collect())
+    assert [row.score >= 0.7 for row in scores] == [True, False]
+
+
+def test_the_lexicons_do_not_depend_on_the_size_of_a_page(spark, monkeypatch):
+    chance, insults = random.Random(0), ["zorgan", "zorgel", "quxxy", "vrell", "wyxam", "jofft"]
+    toxic = np.arange(400) % 5 == 0
+    rows = [(key, int(bad), text_with(key, *chance.sample(insults, 2 * bad)).split()) for key, bad in enumerate(toxic)]
+    examples = spark.createDataFrame(rows, "example int, toxic int, words array<string>")
+    subsets = [np.arange(400) < size for size in (400, 200, 0)]
+    at_once = lexicons.learn_lexicons(examples, toxic, subsets)
+    assert sorted(at_once[0][0]) == ["jofft ", "quxxy ", "vrell ", "wyxam ", "zorg"] and at_once[2] == [[], []]
+    monkeypatch.setattr(lexicons, "PAGE_TERMS", 3)
+    assert lexicons.learn_lexicons(examples, toxic, subsets) == at_once
+
+
 def test_odd_rows_stay_with_all_their_columns(spark, model):
     clean = [*enumerate(ODD_TEXTS), *[(20, text_with("d"))] * 2]
     docs = corpus(spark, [*clean, *[(30, text_with("e", "idiot"))] * 2, (None, "no id")])

@@ -3,16 +3,17 @@
 A *term* that ends in a space is a whole word. Any other is a stem, and stands for all longer words that begin with it.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wickworks.llm.chunks import run_starts
+from wickworks.llm.chunks import Batches, bounded_runs, map_partitions, run_starts
+from wickworks.llm.scratch import stored
 from wickworks.operators.joins import broadcast_if_small
 
 # Common insults in English, German, French and Spanish.
@@ -46,6 +47,9 @@ DISCOUNT = 0.3
 MIN_TOXIC_DOCUMENTS = 3
 # The least log-likelihood ratio against chance; about one in 50,000 harmless terms reaches it.
 MIN_EVIDENCE = 9.0
+# So many terms are fetched for a list, and so many uses rated in a task, at a time. No result depends on either.
+PAGE_TERMS = 500
+CHUNK_USES = 2**20
 
 
 def has_term(words: pa.Array, terms: Sequence[str]) -> np.ndarray:
@@ -58,6 +62,21 @@ def has_term(words: pa.Array, terms: Sequence[str]) -> np.ndarray:
     return found.to_numpy(zero_copy_only=False)
 
 
+def learn_lexicons(examples: DataFrame, toxic: np.ndarray, subsets: Sequence[np.ndarray]) -> list[list[list[str]]]:
+    """For each subset of the rows with ``example, toxic, words``, one list of terms for each of ``PRECISIONS``.
+
+    All stems and words take part. Their uses stay in Spark, and each list fetches those that tell it most, page
+    after page, until none reaches ``MIN_EVIDENCE``.
+    """
+    candidates = stored(_candidates(examples))
+    covers = [[Cover(usable & toxic, usable & ~toxic, precision) for precision in PRECISIONS] for usable in subsets]
+    unfinished = [cover for of_subset in covers for cover in of_subset]
+    while unfinished:
+        pages = _next_pages(candidates, unfinished)
+        unfinished = [cover for cover, page in zip(unfinished, pages) if cover.extend(page)]
+    return [[cover.chosen for cover in of_subset] for of_subset in covers]
+
+
 @dataclass(frozen=True)
 class Candidates:
     """Terms that are mostly used in toxic examples, and each use by a distinct word as numbers of term and example."""
@@ -67,49 +86,91 @@ class Candidates:
     example: np.ndarray
 
     @classmethod
-    def find(cls, examples: DataFrame, max_terms: int) -> "Candidates":
-        """Count all stems and words of rows with ``example, toxic, words``; keep the ``max_terms`` most telling."""
-        words = examples.withColumn("word", F.explode(F.array_distinct("words")))
-        words = words.where(F.length("word") <= LONGEST_WORD)
-        stems = [F.when(F.length("word") > length, F.substring("word", 1, length)) for length in STEM_LENGTHS]
-        uses = words.withColumn("term", F.explode(F.array(F.concat("word", F.lit(" ")), *stems))).dropna(subset="term")
-        telling = (
-            uses.groupBy("term")
-            .agg(F.sum("toxic").alias("toxic"), F.count("*").alias("all"))
-            .where((F.col("toxic") >= MIN_TOXIC_DOCUMENTS) & (F.col("toxic") >= min(PRECISIONS) * F.col("all")))
-            .orderBy((F.col("toxic") ** 3 / F.col("all") ** 2).desc(), "term")
-            .limit(max_terms)
-        )
-        found = uses.join(broadcast_if_small(telling.select("term")), "term").select("term", "example").toArrow()
-        found = found.sort_by([("term", "ascending"), ("example", "ascending")])
-        encoded = found["term"].combine_chunks().dictionary_encode()
-        return cls(encoded.dictionary.to_pylist(), encoded.indices.to_numpy(), found["example"].to_numpy())
-
-    def choose(self, toxic: np.ndarray, usable: np.ndarray) -> list[list[str]]:
-        """One list of terms for each of ``PRECISIONS``, learned from the ``usable`` examples."""
-        return [self._cover(usable & toxic, usable & ~toxic, precision) for precision in PRECISIONS]
-
-    def _cover(self, toxic: np.ndarray, clean: np.ndarray, precision: float) -> list[str]:
-        """Take the most telling term, of equals the longest, and discount its examples, again and again.
-
-        Words that merely keep an insult company, as in many copies of one text, soon have nothing left to tell.
-        """
-        hits, misses = self._uses(toxic), self._uses(clean)
-        documents = np.bincount(self.term, toxic[self.example] & run_starts(self.term, self.example), len(self.terms))
-        eligible = (documents >= MIN_TOXIC_DOCUMENTS) & (hits >= precision * (hits + misses))
-        chance = (toxic.sum() + 1) / (toxic.sum() + clean.sum() + 2)
-        chosen, weights, lengths = [], toxic.astype(float), list(map(len, self.terms))
-        while eligible.any():
-            hits = self._uses(weights)
-            share = (hits / (hits + misses + 1e-9)).clip(min=chance)
-            evidence = eligible * (hits * np.log(share / chance) + misses * np.log((1 - share) / (1 - chance)))
-            best = np.lexsort((lengths, evidence))[-1]
-            if evidence[best] < MIN_EVIDENCE:
-                break
-            chosen.append(self.terms[best])
-            weights[self.example[self.term == best]] *= DISCOUNT
-            eligible &= [not term.startswith(chosen[-1]) and not chosen[-1].startswith(term) for term in self.terms]
-        return chosen
-
-    def _uses(self, weights: np.ndarray) -> np.ndarray:
+    def of(cls, rows: pa.RecordBatch | pa.Table) -> "Candidates":
+        """From rows with a ``term`` and the sorted ``examples`` of its uses."""
+        term = np.repeat(np.arange(len(rows)), pc.list_value_length(rows["examples"]).to_numpy())
+        return cls(rows["term"].to_pylist(), term, pc.list_flatten(rows["examples"]).to_numpy())
+
+    def uses(self, weights: np.ndarray) -> np.ndarray:
         return np.bincount(self.term, weights[self.example], len(self.terms))
+
+    def documents(self, marked: np.ndarray) -> np.ndarray:
+        return np.bincount(self.term, marked[self.example] & run_starts(self.term, self.example), len(self.terms))
+
+
+class Cover:
+    """A list that takes the most telling term, of equals the longest, and discounts its examples, again and again.
+
+    Words that merely keep an insult company, as in many near copies of one text, soon have nothing left to tell.
+    """
+
+    def __init__(self, toxic: np.ndarray, clean: np.ndarray, precision: float):
+        self.toxic, self.clean, self.precision = toxic, clean, precision
+        self.chosen, self.weights = [], toxic.astype(float)
+
+    def evidence(self, candidates: Candidates) -> np.ndarray:
+        """What each term tells beyond the chosen ones. It never rises as more are chosen."""
+        hits, misses = candidates.uses(self.toxic), candidates.uses(self.clean)
+        eligible = candidates.documents(self.toxic) >= MIN_TOXIC_DOCUMENTS
+        eligible &= hits >= self.precision * (hits + misses)
+        chosen, stems = tuple(self.chosen), {term[:length] for term in self.chosen for length in STEM_LENGTHS}
+        eligible &= np.array([not term.startswith(chosen) and term not in stems for term in candidates.terms], bool)
+        chance = (self.toxic.sum() + 1) / (self.toxic.sum() + self.clean.sum() + 2)
+        hits = candidates.uses(self.weights)
+        share = (hits / (hits + misses + 1e-9)).clip(min=chance)
+        return eligible * (hits * np.log(share / chance) + misses * np.log((1 - share) / (1 - chance)))
+
+    def extend(self, page: Candidates) -> bool:
+        """Choose from the most telling terms while none outside them can be better; say if more must be fetched."""
+
+        def ranks() -> list[tuple]:
+            return list(zip(self.evidence(page).tolist(), map(len, page.terms), page.terms))
+
+        if not page.terms:
+            return False
+        full, before = len(page.terms) == PAGE_TERMS, len(self.chosen)
+        floor = max((MIN_EVIDENCE,), min(ranks())) if full else (MIN_EVIDENCE,)
+        while (best := max(ranks())) >= floor:
+            self.chosen.append(best[-1])
+            self.weights[page.example[page.term == page.terms.index(best[-1])]] *= DISCOUNT
+        return full and len(self.chosen) > before
+
+
+def _candidates(examples: DataFrame) -> DataFrame:
+    """Each stem and word that is mostly used in toxic examples, as ``term`` and the sorted ``examples`` of its uses."""
+    words = examples.withColumn("word", F.explode(F.array_distinct("words")))
+    words = words.where(F.length("word") <= LONGEST_WORD)
+    stems = [F.when(F.length("word") > length, F.substring("word", 1, length)) for length in STEM_LENGTHS]
+    uses = words.withColumn("term", F.explode(F.array(F.concat("word", F.lit(" ")), *stems))).dropna(subset="term")
+    telling = (
+        uses.groupBy("term")
+        .agg(F.sum("toxic").alias("toxic"), F.count("*").alias("all"))
+        .where((F.col("toxic") >= MIN_TOXIC_DOCUMENTS) & (F.col("toxic") >= min(PRECISIONS) * F.col("all")))
+    )
+    found = uses.join(broadcast_if_small(telling.select("term")), "term")
+    return found.groupBy("term").agg(F.sort_array(F.collect_list("example")).alias("examples"))
+
+
+def _next_pages(candidates: DataFrame, covers: Sequence[Cover]) -> Iterator[Candidates]:
+    """For each list, the ``PAGE_TERMS`` terms that now tell it most, of those that reach ``MIN_EVIDENCE``."""
+
+    def rate(batches: Batches) -> Iterator[dict]:
+        for batch in batches:
+            for piece in bounded_runs(pc.list_value_length(batch["examples"]).to_numpy(), CHUNK_USES):
+                terms, chunk = batch["term"][piece], Candidates.of(batch[piece])
+                evidence = np.array([cover.evidence(chunk) for cover in covers])
+                cover, term = np.nonzero(evidence >= MIN_EVIDENCE)
+                yield {"cover": cover, "term": terms.take(term), "evidence": evidence[cover, term]}
+
+    ranking = Window.partitionBy("cover").orderBy(F.desc("evidence"), F.length("term").desc(), F.desc("term"))
+    wanted = (
+        map_partitions(candidates, rate, "cover long, term string, evidence double")
+        .withColumn("place", F.row_number().over(ranking))
+        .where(F.col("place") <= PAGE_TERMS)
+        .groupBy("term")
+        .agg(F.collect_list("cover").alias("covers"))
+    )
+    found = candidates.join(F.broadcast(wanted), "term").toArrow()
+    wanted_by = found["covers"].to_pylist()
+    for number in range(len(covers)):
+        yield Candidates.of(found.filter(pa.array([number in numbers for numbers in wanted_by], pa.bool_())))

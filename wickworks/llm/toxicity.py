@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from wickworks.llm.chunks import chunk_slices, map_chunks
 from wickworks.llm.corpus import clean_text, identified, texts
-from wickworks.llm.lexicons import INSULTS, Candidates
+from wickworks.llm.lexicons import INSULTS, learn_lexicons
 from wickworks.llm.scratch import stored
 from wickworks.llm.tone import Words
 from wickworks.session import literal_rows
@@ -77,25 +77,26 @@ def fit_toxicity_model(
     labels: DataFrame,
     insults: Sequence[str] = INSULTS,
     max_examples: int = 12_000,
-    max_terms: int = 2000,
     n_trees: int = 16,
     seed: int = 0,
 ) -> ToxicityModel:
-    """Learn from the texts of at most ``max_examples`` documents that ``labels`` marks as ``toxic`` 1 or 0.
+    """Learn from at most ``max_examples`` distinct texts of documents that ``labels`` marks as ``toxic`` 1 or 0.
 
-    Other labels teach nothing, and a document that is marked both ways is toxic. Beside ``insults``, a strong
-    and a weak lexicon are learned out of at most ``max_terms`` candidates. An example's features come from
-    lexicons learned without its fold, so the trees see them work as they will on new text. A quarter of the
-    examples is kept from the trees, for the calibration.
+    Other labels teach nothing, and a document that is marked both ways is toxic. The copies of a text are one
+    example, which is toxic if at least half of them are. Beside ``insults``, a strong and a weak lexicon are
+    learned out of all the examples' words and stems. An example's features come from lexicons learned without
+    its fold, so the trees see them work as they will on new text. A quarter of the examples is kept from the
+    trees, for the calibration.
     """
     spark = docs.sparkSession
-    doc_ids, toxic = _sample(docs, labels, max_examples, seed)
+    doc_ids, digests, toxic = _sample(docs, labels, max_examples, seed)
     if toxic.all() or not toxic.any():
         return ToxicityModel(float(toxic.any()))
     folds = np.where(toxic, np.cumsum(toxic) - 1, np.cumsum(~toxic) - 1) % FOLDS
-    numbered = zip(doc_ids, range(len(toxic)), toxic.astype(int).tolist(), folds.tolist())
-    chosen = F.broadcast(literal_rows(spark, numbered, "doc_id long, example int, toxic int, fold int"))
-    examples = texts(docs).join(chosen, "doc_id").repartition(spark.sparkContext.defaultParallelism, "example")
+    numbered = zip(doc_ids, digests, range(len(toxic)), toxic.astype(int).tolist(), folds.tolist())
+    chosen = F.broadcast(literal_rows(spark, numbered, "doc_id long, digest string, example int, toxic int, fold int"))
+    examples = texts(docs).join(chosen, "doc_id").where(F.col("digest") == _digest()).drop("digest")
+    examples = examples.repartition(spark.sparkContext.defaultParallelism, "example")
     examples = stored(examples.dropDuplicates(["example"]))
 
     def with_words(chunk: pa.RecordBatch) -> dict:
@@ -104,8 +105,9 @@ def fit_toxicity_model(
     words = stored(map_chunks(examples, with_words, "example int, toxic int, words array<string>"))
     insulting = F.arrays_overlap("words", F.lit(list(insults)).cast("array<string>"))
     unlisted = np.isin(np.arange(len(toxic)), words.where(~insulting).select("example").toArrow()["example"])
-    candidates, given = Candidates.find(words.where(~insulting), max_terms), [f"{word} " for word in insults]
-    by_fold = [[given, *candidates.choose(toxic, unlisted & (folds != fold))] for fold in range(FOLDS)]
+    subsets = [*(unlisted & (folds != fold) for fold in range(FOLDS)), unlisted]
+    given = [f"{word} " for word in insults]
+    *by_fold, lexicons = ([given, *learned] for learned in learn_lexicons(words.where(~insulting), toxic, subsets))
 
     features = _features(by_fold, F.col("text"), F.col("fold")).alias("features")
     # The sample is bounded and narrow by now. In one partition and in order, every fit of it is the same.
@@ -118,16 +120,22 @@ def fit_toxicity_model(
     ends = literal_rows(spark, [(0.0, 0), (1.0, 1)], "raw double, toxic int")
     outcomes = _raw_scores(trees, rows.where(kept_back)).select("raw", "toxic").union(ends)
     calibration = IsotonicRegression(featuresCol="raw", labelCol="toxic", predictionCol="score").fit(outcomes)
-    return ToxicityModel(float(toxic.mean()), [given, *candidates.choose(toxic, unlisted)], trees, calibration)
+    return ToxicityModel(float(toxic.mean()), lexicons, trees, calibration)
 
 
-def _sample(docs: DataFrame, labels: DataFrame, max_examples: int, seed: int) -> tuple[list[int], np.ndarray]:
-    """The ids of a uniform sample of the labelled documents, and which of them are toxic."""
+def _sample(docs: DataFrame, labels: DataFrame, size: int, seed: int) -> tuple[list[int], list[str], np.ndarray]:
+    """A uniform sample of the distinct labelled texts: a document of each, their digests, and which are toxic."""
     marks = labels.select("doc_id", F.col("toxic").cast("int")).where("toxic IN (0, 1)")
     marks = marks.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    known = marks.join(docs.select("doc_id"), "doc_id", "left_semi")
-    sample = known.orderBy(F.xxhash64("doc_id", F.lit(seed))).limit(max_examples).collect()
-    return [row.doc_id for row in sample], np.array([row.toxic for row in sample], bool)
+    known = texts(docs).select("doc_id", _digest().alias("digest")).join(marks, "doc_id").distinct()
+    distinct = known.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), (F.avg("toxic") >= 0.5).alias("toxic"))
+    sample = distinct.orderBy(F.xxhash64("doc_id", F.lit(seed)), "digest").limit(size).collect()
+    toxic = np.array([row.toxic for row in sample], bool)
+    return [row.doc_id for row in sample], [row.digest for row in sample], toxic
+
+
+def _digest() -> Column:
+    return F.sha2("text", 256)
 
 
 def _features(choices: Sequence[Lexicons], text: Column, choice: Column) -> Column:
