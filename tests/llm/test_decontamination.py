@@ -56,13 +56,23 @@ def test_a_prompt_that_all_items_share_counts_once_and_convicts_nobody(spark):
     assert found == [(key, key, 41, 41, 1) for key in range(100)]
 
 
+def test_items_shorter_than_a_shingle_are_found_wherever_they_stand(spark):
+    items = list(enumerate(["one", "two words", "just three words", "now there are four", "and here are five words"]))
+    forms = ("{0} {1}", "{1} {0}, {1} {0}", "{1} {0}", "{0}", "so {0}")
+    quotes = [(item, form.format(text.upper(), prose(item, 30))) for item, text in items for form in forms]
+    clean = [(100, f"{prose(0, 30)} someone words two just three now there are {prose(1, 30)} four"), (101, "two")]
+    docs = corpus(spark, [*enumerate(text for _, text in quotes), *clean])
+    found = sorted(find_contamination(docs, corpus(spark, items, ITEMS)).collect())
+    assert found == [(key, item, 1, 1, 1) for key, (item, _) in enumerate(quotes)]
+
+
 def test_odd_rows_on_both_sides(spark):
     item = prose("item", 12)
     items = corpus(spark, [(1, item), (1, item), (2, None), (3, "?!"), (4, "Yes"), (None, prose("clean", 30))], ITEMS)
     hidden = " ".join([prose(1, 30_000), item.upper().replace(" ", ",\n"), prose(2, 30_000)])
-    clean = [*enumerate(ODD_TEXTS), (20, "yes it is"), *[(21, prose("clean", 30))] * 2]
-    docs = corpus(spark, [*clean, (30, hidden), (30, hidden), (31, "yes."), (None, item)])
-    assert sorted(find_contamination(docs, items).collect()) == [(30, 1, 8, 8, 1), (31, 4, 1, 1, 1)]
+    clean = [*enumerate(ODD_TEXTS), (20, "yesterday it was"), *[(21, prose("clean", 30))] * 2]
+    docs = corpus(spark, [*clean, (30, hidden), (30, hidden), (31, "yes."), (32, "yes it is"), (None, item)])
+    assert sorted(find_contamination(docs, items).collect()) == [(30, 1, 8, 8, 1), (31, 4, 1, 1, 1), (32, 4, 1, 1, 1)]
     kept = drop_contaminated(docs, items)
     assert kept.columns == docs.columns and sorted(kept.select("doc_id", "text").collect()) == clean
 

@@ -8,8 +8,13 @@ An item's sketch is a bottom-k MinHash, with k above the number of shingles that
 may lack. A document's sketch is all its hashes up to the highest in the sketches of the partitions that it is
 long enough for, so it grows with the document. A document that contains an item must then share part of its
 sketch, wherever the shingles stand, and the search loses no match. Candidates are verified on the words.
+
+Items shorter than a shingle form further partitions, for which the documents are shingled at the items' own widths.
 """
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,8 +33,8 @@ def find_contamination(docs: DataFrame, items: DataFrame, threshold: float = 0.8
     """The documents and items such that the document has at least ``threshold`` of the item's distinct shingles.
 
     ``items`` has ``item_id`` and ``text``. Gives ``doc_id, item_id, n_shingles, n_shared, containment``.
-    Words are runs of letters and digits in lower case, so punctuation and layout hide nothing. A text with too
-    few words is one shingle, so such an item matches only a document of just those words. A text that is null
+    Words are runs of letters and digits in lower case, so punctuation and layout hide nothing. An item with too
+    few words is one shorter shingle, and matches every document that has those words in a row. A text that is null
     or has no word matches nothing. On either side, rows that share an id are one text, rows without an id take
     no part, other columns are ignored, and an empty table gives no rows.
     """
@@ -37,13 +42,14 @@ def find_contamination(docs: DataFrame, items: DataFrame, threshold: float = 0.8
         raise ValueError("The threshold must be above 0 and at most 1.")
     docs = texts(docs)
     item_shingles = _item_shingles(items, threshold, shingle_words)
-    candidates = stored(_candidates(docs, _item_sketches(item_shingles, threshold), shingle_words))
+    widths = sorted({shingle_words, *(row.width for row in item_shingles.select("width").distinct().collect())})
+    candidates = stored(_candidates(docs, _item_sketches(item_shingles, threshold), widths))
     suspects = docs.join(broadcast_if_small(candidates.select("doc_id").distinct()), "doc_id", "left_semi")
     wanted = broadcast_if_small(item_shingles.select("shingle").distinct())
-    held = _shingles(suspects, "doc_id", shingle_words).join(wanted, "shingle", "left_semi").select("doc_id", "shingle")
+    held = _document_shingles(suspects, widths).join(wanted, "shingle", "left_semi").select("doc_id", "shingle")
     # Each candidate asks for its own item's shingles, so a prompt that many items share multiplies nothing.
     return (
-        candidates.join(broadcast_if_small(item_shingles.drop("hash")), "item_id")
+        candidates.join(broadcast_if_small(item_shingles.drop("hash", "width")), "item_id")
         .join(held.distinct().hint("merge"), ["doc_id", "shingle"], "left_semi")
         .groupBy("doc_id", "item_id", "n_shingles", "needed")
         .agg(F.count("*").alias("n_shared"))
@@ -70,6 +76,12 @@ def _shingles(rows: DataFrame, key: str, width: int) -> DataFrame:
     )
 
 
+def _document_shingles(docs: DataFrame, widths: Sequence[int]) -> DataFrame:
+    """The documents' shingles at each ``width``."""
+    by_width = [_shingles(docs, "doc_id", width).withColumn("width", F.lit(width)) for width in widths]
+    return reduce(DataFrame.union, by_width)
+
+
 def _needed(size: Column, threshold: float) -> Column:
     """The fewest of ``size`` shingles that reach the threshold, allowing for its binary rounding."""
     return F.ceil(size * threshold - 1e-9)
@@ -78,7 +90,8 @@ def _needed(size: Column, threshold: float) -> Column:
 def _item_shingles(items: DataFrame, threshold: float, width: int) -> DataFrame:
     distinct = _shingles(items.where("item_id IS NOT NULL"), "item_id", width).drop("positions").distinct()
     sized = distinct.withColumn("n_shingles", F.count("*").over(Window.partitionBy("item_id")))
-    return stored(sized.withColumn("needed", _needed(F.col("n_shingles"), threshold)))
+    needed, own_width = _needed(F.col("n_shingles"), threshold), F.size(F.split("shingle", " "))
+    return stored(sized.withColumns({"needed": needed, "width": own_width}))
 
 
 def _item_sketches(shingles: DataFrame, threshold: float) -> DataFrame:
@@ -91,18 +104,18 @@ def _item_sketches(shingles: DataFrame, threshold: float) -> DataFrame:
         shingles.join(common, "hash")
         .withColumn("place", F.row_number().over(Window.partitionBy("item_id").orderBy("common", "hash")))
         .where(F.col("place") <= length)
-        .select("hash", "item_id", "needed", partition.alias("partition"), (length - may_lack).alias("hits"))
+        .select("hash", "item_id", "needed", "width", partition.alias("partition"), (length - may_lack).alias("hits"))
     )
 
 
-def _candidates(docs: DataFrame, sketches: DataFrame, width: int) -> DataFrame:
+def _candidates(docs: DataFrame, sketches: DataFrame, widths: Sequence[int]) -> DataFrame:
     # Partitions double in size, so there are a few dozen at most.
-    partitions = sketches.groupBy("partition").agg(F.min("needed"), F.max("hash")).collect()
+    partitions = sketches.groupBy("width", "partition").agg(F.min("needed"), F.max("hash")).collect()
     in_sketch = F.lit(False)
-    for _, shortest_holder, ceiling in partitions:
-        in_sketch |= (F.col("positions") >= shortest_holder) & (F.col("hash") <= ceiling)
+    for width, _, shortest_holder, ceiling in partitions:
+        in_sketch |= (F.col("width") == width) & (F.col("positions") >= shortest_holder) & (F.col("hash") <= ceiling)
     return (
-        _shingles(docs, "doc_id", width)
+        _document_shingles(docs, widths)
         .where(in_sketch)
         .join(broadcast_if_small(sketches.select("hash", "item_id", "hits")), "hash")
         .groupBy("doc_id", "item_id", "hits")
