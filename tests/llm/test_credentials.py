@@ -67,11 +67,25 @@ def test_weak_parts_alone_are_not(spark):
     assert findings(spark, *texts) == [set()] * len(texts)
 
 
-def test_a_link_ends_with_the_scope_and_the_reach(spark):
-    gaps = ["\n\n", "\n[other]\n", " " * 257, " " * 256]
+def test_a_link_ends_with_the_scope_only(spark):
+    gaps = ["\n\n", "\n[other]\n", " " * 257, " " * 256, "\n" + "retries = 3\n" * 5000]
     alone, both = {("access", ACCESS, False)}, {("access", ACCESS, True), ("opaque", OPAQUE, True)}
     texts = [text for gap in gaps for text in (f"{ACCESS}{gap}{OPAQUE}", f"{' ' * 200}{OPAQUE}{gap}{ACCESS}")]
-    assert findings(spark, *texts) == [alone] * 6 + [both] * 2
+    assert findings(spark, *texts) == [alone] * 4 + [both] * 6
+
+
+def test_beyond_the_reach_a_secret_takes_its_nearest_partner(spark):
+    far = " " * 1000
+    texts = [f"user=ann{far}{far}pwd: abc{far}user=bob{far}host=a.invalid", f"user=bob{far}pwd: abc\n\nuser=ann"]
+    texts += [f"user=ann{' ' * gap}{OPAQUE} user=bob" for gap in (257, 256)]
+    ann, bob, opaque = ("account", "ann", True), ("account", "bob", True), ("opaque", OPAQUE, True)
+    assert findings(spark, *texts, f"user=bob{far}token=abcdef", f"host=a.invalid{far}{OPAQUE}") == [
+        *[{bob, ("passcode", "abc", True)}] * 2,
+        {bob, opaque},
+        {ann, bob, opaque},
+        {bob, ("assign", "abcdef", True)},
+        set(),
+    ]
 
 
 def test_an_empty_corpus(spark):

@@ -2,13 +2,16 @@
 
 A credential has up to three parts: an identifier, a secret and an endpoint. Some shapes are telling enough to be
 reported on their own. Others, such as a user name, a host or a random-looking string, are everywhere, and are
-reported only where an interval join finds a complementary part close by and in the same scope.
+reported only with a complementary part in the same scope. An interval join links a secret to all that are close
+by, and the nearest is linked to it at any distance.
 """
 
 import re
-from bisect import bisect_right
-from collections.abc import Iterator
+from bisect import bisect_left, bisect_right
+from collections import defaultdict, namedtuple
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from operator import attrgetter
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -61,16 +64,21 @@ KINDS = tuple(dict.fromkeys(detector.kind for detector in STRONG + WEAK))
 
 # A scope ends at a blank line, or before the heading of a section in a settings file.
 SCOPE_BREAK = re.compile(r"\n[ \t\r]*(?:\n|\[[\w .-]+\])")
-PART_COLUMNS = ("doc_id", "scope", "kind", "role", "strong", "partners", "start", "stop")
-PARTS = "doc_id long, scope int, kind string, role string, strong boolean, partners array<string>, start int, stop int"
+Part = namedtuple("Part", "scope kind role strong partners start stop")
+PART_COLUMNS = ("doc_id", *Part._fields, "paired")
+PARTS = (
+    "doc_id long, scope int, kind string, role string, strong boolean, partners array<string>, start int, stop int, "
+    "paired boolean"
+)
 
 
 def find_secrets(docs: DataFrame, reach: int = 256) -> DataFrame:
     """A row for each finding: ``doc_id, kind, role, start, stop``, and whether it is ``linked`` to another part.
 
     Offsets count code points, and ``stop`` is exclusive. Each detector takes its leftmost matches that do not
-    overlap. Findings of ``STRONG`` detectors are always reported, and those of ``WEAK`` ones only if linked: a
-    secret and a partner of it, in one scope, with at most ``reach`` code points between them.
+    overlap. Findings of ``STRONG`` detectors are always reported, and those of ``WEAK`` ones only if linked. A
+    secret is linked to the nearest partner in its scope, however far away, and to every other partner there with
+    at most ``reach`` code points between them.
 
     A null or empty text has no findings. Rows that share a ``doc_id`` are one document, rows without one take
     no part, and other columns are ignored. No secret's text leaves the task that found it.
@@ -92,7 +100,7 @@ def find_secrets(docs: DataFrame, reach: int = 256) -> DataFrame:
         .select("doc_id", F.explode(F.array("a", "b")).alias("part"), F.lit(True).alias("linked"))
     )
     return (
-        linked.union(parts.where("strong").select("doc_id", finding, F.lit(False)))
+        linked.union(parts.where("strong OR paired").select("doc_id", finding, "paired"))
         .groupBy("doc_id", "part")
         .agg(F.max("linked").alias("linked"))
         .select("doc_id", "part.*", "linked")
@@ -103,11 +111,15 @@ def _parts_of_chunk(docs: pa.RecordBatch) -> dict:
     """One pass of an automaton rules out most documents before any is searched detector by detector."""
     anything = "|".join(detector.pattern for detector in STRONG + WEAK)
     suspects = docs.filter(pc.match_substring_regex(docs["text"], anything)).to_pylist()
-    parts = [(doc["doc_id"], *part) for doc in suspects for part in _parts(doc["text"])]
+    parts = []
+    for doc in suspects:
+        own = list(_parts(doc["text"]))
+        paired = _paired(own)
+        parts += [(doc["doc_id"], *part, part in paired) for part in own]
     return {name: [part[place] for part in parts] for place, name in enumerate(PART_COLUMNS)}
 
 
-def _parts(text: str) -> Iterator[tuple]:
+def _parts(text: str) -> Iterator[Part]:
     breaks, taken = [found.start() for found in SCOPE_BREAK.finditer(text)], set()
     for detector in STRONG + WEAK:
         pattern, strong = re.compile(detector.pattern, re.ASCII), detector in STRONG
@@ -115,4 +127,26 @@ def _parts(text: str) -> Iterator[tuple]:
             span = found.span(pattern.groups)
             if (strong or span not in taken) and re.match(detector.value, found[pattern.groups]):
                 taken.add(span)
-                yield bisect_right(breaks, span[0]), detector.kind, detector.role, strong, detector.partners, *span
+                scope = bisect_right(breaks, span[0])
+                yield Part(scope, detector.kind, detector.role, strong, detector.partners, *span)
+
+
+def _paired(parts: Sequence[Part]) -> set[Part]:
+    """Each secret of a text that has a partner in its scope, and its nearest one, of equals the earlier."""
+    start, stop = attrgetter("start"), attrgetter("stop")
+    by_start, by_stop, paired = defaultdict(list), defaultdict(list), set()
+    for edge, ordered in ((start, by_start), (stop, by_stop)):
+        for part in sorted(parts, key=edge):
+            ordered[part.scope, part.role].append(part)
+    for secret in parts:
+        neighbours = []
+        for role in secret.partners:
+            before, after = by_stop[secret.scope, role], by_start[secret.scope, role]
+            if place := bisect_right(before, secret.start, key=stop):
+                neighbours.append((secret.start - before[place - 1].stop, before[place - 1]))
+            if (place := bisect_left(after, secret.stop, key=start)) < len(after):
+                neighbours.append((after[place].start - secret.stop, after[place]))
+        if neighbours:
+            _, _, nearest = min((gap, part.start, part) for gap, part in neighbours)
+            paired |= {secret, nearest}
+    return paired
