@@ -19,7 +19,7 @@ BASE = (
 
 def base_spans(text):
     found = [
-        (match.start(group), order, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
         for order, (kind, pattern, group, shortest) in enumerate(BASE)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= shortest
@@ -52,6 +52,16 @@ def test_the_query_keeps_every_base_span(spark, sample, tmp_path):
     assert all(sum(row[column] for row in found) for column in (1, 2, 3))
 
 
+def test_an_assignment_is_listed_from_its_key(spark, tmp_path):
+    docs = corpus(spark, [(1, f"😀 Token = '{'0f' * 12}'")])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    (row,) = queries.secret_findings(spark, str(tmp_path)).collect()
+    assert row.spans == "assign:2:35,hex:11:35"
+    assert row.base_sha256 == hashlib.sha256(row.spans.encode()).hexdigest()
+    parts = find_secrets(docs).select("kind", "match_start", "start", "stop").collect()
+    assert sorted(map(tuple, parts)) == [("assign", 2, 11, 35), ("hex", 11, 11, 35)]
+
+
 def test_weak_parts_are_reported_beside_their_complement(spark):
     settings = ("user=bob\npwd: abc", "host=a.invalid token=abcdef")
     assert findings(spark, f"é {ACCESS} {OPAQUE}", "db://ann:tiny@db.invalid:5432/x", *settings) == [
