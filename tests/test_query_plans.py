@@ -1,13 +1,16 @@
 """The shapes of the plans that decide whether the core jobs scale."""
 
 import re
+from itertools import pairwise
 
 import pytest
 
 from tests.comparing import physical_plan
+from wickworks.functions.prices import OHLCV
 from wickworks.operators import candles
 from wickworks.plans.catalog import JOBS
 from wickworks.plans.inputs import Market
+from wickworks.session import literal_rows
 
 
 def shuffles(plan: str) -> list[list[str]]:
@@ -42,3 +45,23 @@ def test_restatements_collapse_before_the_only_shuffle_by_symbol(spark, awkward,
 
 def test_top_movers_are_cut_down_before_they_are_shuffled(spark, awkward):
     assert "row_number(), 10, Partial" in physical_plan(JOBS["top_movers"](spark, awkward))
+
+
+@pytest.mark.parametrize("apart_by", [(), ("delivered_on",)])
+def test_minute_lines_are_rolled_up_without_being_sorted(spark, awkward, apart_by):
+    market = Market(spark, awkward)
+    plan = physical_plan(candles.day_parts(market.minute_lines, market.stocks, *apart_by))
+    assert "HashAggregate" in plan and "Sort" not in plan and "ObjectHash" not in plan
+
+
+def test_a_roll_up_keeps_extreme_times_and_row_ids(spark):
+    times = [-62_135_596_800 * 10**6, -1, 0, 1, 253_402_300_799 * 10**6]
+    ordered = [(time, row_id) for time in times for row_id in (None, -(2**63), -1, 0, 2**63 - 1)]
+    pairs = list(enumerate(pairwise(ordered)))
+    rows = [(key, *bar, price) for key, pair in pairs for bar, price in zip(pair, (None, 2.0))]
+    bars = literal_rows(spark, rows[::-1], "key int, micros bigint, row_id bigint, price float").selectExpr(
+        "key", "row_id", "timestamp_micros(micros) as datetime", *[f"price as {name}" for name in OHLCV]
+    )
+    ends = [cell for end in ("first_bar", "last_bar") for cell in (f"unix_micros({end}.datetime)", f"{end}.row_id")]
+    found = candles.roll_up(bars, ["key"]).selectExpr("key", *ends, "first_bar.open", "last_bar.close").collect()
+    assert sorted(map(tuple, found)) == [(key, *first, *last, None, 2.0) for key, (first, last) in pairs]

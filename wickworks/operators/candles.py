@@ -26,6 +26,9 @@ PART_SCHEMA = (
 # Intraday candles are aligned to the usual opening, 03:45 UTC.
 USUAL_OPENING = 3 * HOUR + 45 * MINUTE
 
+# As decimal literals: how many values a row id can take, with null as the first, and the place of 0 among them.
+_ROW_IDS, _ID_ZERO = f"{2**64 + 1}BD", f"{2**63 + 1}BD"
+
 
 def merge_parts(parts: DataFrame, keys: Sequence[Column | str], *measures: Column) -> DataFrame:
     """One part per key, with any further aggregates."""
@@ -41,13 +44,32 @@ def merge_parts(parts: DataFrame, keys: Sequence[Column | str], *measures: Colum
 
 
 def roll_up(bars: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
-    """One part per key, from bars ordered by time and then by ``row_id``."""
-    single_bars = {
-        "first_bar": F.struct("datetime", "row_id", "open"),
-        "last_bar": F.struct("datetime", "row_id", "close"),
-        "bar_count": F.lit(1),
+    """One part per key, from bars ordered by time and then by ``row_id``.
+
+    Both are packed into one number, since Spark would sort all of a task's bars to aggregate a struct or a
+    text. With numbers alone it keeps just one entry for each key.
+    """
+    position = F.expr(f"cast(unix_micros(datetime) as decimal(19)) * {_ROW_IDS} + coalesce(row_id + {_ID_ZERO}, 0)")
+
+    def bar_at(end: str, price: str) -> Column:
+        within = f"pmod({end}, cast({_ROW_IDS} as decimal(38)))"
+        instant = F.expr(f"timestamp_micros(({end} - {within}) div {_ROW_IDS}) as datetime")
+        return F.struct(instant, F.expr(f"try_cast({within} - {_ID_ZERO} as bigint) as row_id"), price)
+
+    measures = {
+        "first_bar": F.min("position"),
+        "last_bar": F.max("position"),
+        "open": F.min_by("open", "position"),
+        "close": F.max_by("close", "position"),
+        "high": F.max("high"),
+        "low": F.min("low"),
+        "volume": F.sum("volume"),
+        "bar_count": F.count("*"),
     }
-    return merge_parts(bars.withColumns(single_bars), keys)
+    groups = bars.withColumn("position", position).groupBy(*keys)
+    parts = groups.agg(*[measure.alias(name) for name, measure in measures.items()])
+    ends = {"first_bar": bar_at("first_bar", "open"), "last_bar": bar_at("last_bar", "close")}
+    return parts.withColumns(ends).drop("open", "close")
 
 
 def as_candles(parts: DataFrame) -> DataFrame:
@@ -60,15 +82,10 @@ def day_parts(lines: DataFrame, stocks: DataFrame, *apart_by: str) -> DataFrame:
     """One part per known symbol, UTC date and any further line columns, with the stock's industry.
 
     The lines are rolled up where they are read and meet the stock table afterwards, so no minute line is
-    ever shuffled, however large the stock table or the busiest file. Only a day's first open and last
-    close count, so those cells stay text until they are picked.
+    ever shuffled, however large the stock table or the busiest file.
     """
-    parts = roll_up(timed_lines(lines, ["high", "low", "volume"]), ["file_name", "date", *apart_by])
-    ends = {
-        "first_bar": F.col("first_bar").withField("open", parse_number("first_bar.open")),
-        "last_bar": F.col("last_bar").withField("close", parse_number("last_bar.close")),
-    }
-    return parts.withColumns(ends).join(stock_files(stocks, "industry"), "file_name").drop("file_name")
+    parts = roll_up(timed_lines(lines), ["file_name", "date", *apart_by])
+    return parts.join(stock_files(stocks, "industry"), "file_name").drop("file_name")
 
 
 def summarize_days(parts: DataFrame) -> DataFrame:
