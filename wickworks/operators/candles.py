@@ -15,6 +15,7 @@ from wickworks.functions.cells import parse_number
 from wickworks.functions.clock import HOUR, MINUTE, each_period, interval_start
 from wickworks.functions.prices import OHLCV, bar_changes, simple_return
 from wickworks.operators.bars import stock_files, timed_lines, with_prev_close
+from wickworks.session import spread_by
 
 SUMMARY_COLUMNS = ("symbol", "date", *OHLCV, "prev_close", "absolute_change", "percentage_change")
 PART_SCHEMA = (
@@ -118,12 +119,12 @@ def intraday_candles(bars: DataFrame, widths: Sequence[int] = (5, 15, 60)) -> Da
     def start(instant: str, minutes: Column | int) -> Column:
         return interval_start(instant, minutes * MINUTE, USUAL_OPENING)
 
-    narrow = as_candles(roll_up(bars, ["symbol", start("datetime", narrowest).alias("narrow_start")]))
-    # No candle crosses a span, so the narrow ones are shuffled once and only then copied for each width.
+    # No candle crosses a span, so one shuffle serves all widths. It comes first, because narrow candles can be
+    # nearly as many as the bars, and a task that rolled up all it reads would have to hold them.
+    spans = spread_by(bars.withColumn("span", start("datetime", math.lcm(*widths))), "symbol", "span")
+    narrow = as_candles(roll_up(spans, ["symbol", "span", start("datetime", narrowest).alias("narrow_start")]))
     return (
-        narrow.withColumn("span", start("narrow_start", math.lcm(*widths)))
-        .repartition("symbol", "span")
-        .withColumn("width_minutes", F.explode(F.lit(sorted(set(widths)))))
+        narrow.withColumn("width_minutes", F.explode(F.lit(sorted(set(widths)))))
         .groupBy("symbol", "span", "width_minutes", start("narrow_start", F.col("width_minutes")).alias("candle_start"))
         .agg(*candle_measures("narrow_start"), F.sum("bar_count").alias("bar_count"))
         .drop("span")

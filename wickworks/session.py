@@ -1,10 +1,12 @@
 """The Spark session and the shared folder in which jobs keep intermediate results."""
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -27,6 +29,9 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Compressed bars grow some fortyfold in a task's sorts and hash tables.
+FILE_BYTES_PER_TASK = 4 * 2**20
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. No result depends on them."""
@@ -58,6 +63,18 @@ def hadoop_path(spark: SparkSession, path: str) -> tuple:
     return location, location.getFileSystem(spark._jsc.hadoopConfiguration())
 
 
+def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
+    """The rows shuffled by the keys, into more partitions the larger the files are that they come from.
+
+    Spark sizes a shuffle by the session's settings and its compressed bytes, which leaves too many rows in a
+    task that then multiplies them. Input that is small, or not from files, is still left to Spark.
+    """
+    spark = rows.sparkSession
+    places = (hadoop_path(spark, unquote(name)) for name in rows.inputFiles())
+    tasks = math.ceil(sum(files.getFileStatus(location).getLen() for location, files in places) / FILE_BYTES_PER_TASK)
+    return rows.repartition(tasks, *keys) if tasks > spark.sparkContext.defaultParallelism else rows.repartition(*keys)
+
+
 class ScratchFolder:
     """A new folder of a unique name in the shared folder. It goes when the application ends, if not before."""
 
