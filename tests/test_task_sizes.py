@@ -4,7 +4,7 @@ import math
 from pathlib import Path
 
 from tests.comparing import assert_same_rows, run_sql
-from wickworks.operators import candles
+from wickworks.operators import candles, risk
 from wickworks.plans.inputs import Market
 from wickworks.plans.sql import definition
 
@@ -23,3 +23,11 @@ def test_intraday_candles_take_tasks_in_proportion_to_the_lines(spark, awkward,
     rows = candles.intraday_candles(market.minute_bars)
     assert rows.rdd.getNumPartitions() == tasks
     assert_same_rows(rows, run_sql(awkward, definition("intraday_candles")))
+
+
+def test_yearly_extremes_take_tasks_in_proportion_to_the_archive(spark, awkward, monkeypatch):
+    market = Market(spark, awkward)
+    tasks = share_out(monkeypatch, market, "daily_bars")
+    rows = risk.yearly_highs_lows(market.archive_days)
+    assert rows.rdd.getNumPartitions() == tasks
+    assert_same_rows(rows, run_sql(awkward, definition("yearly_highs_lows")))

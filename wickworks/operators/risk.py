@@ -9,6 +9,7 @@ from wickworks.functions.prices import as_double, simple_return, turnover
 from wickworks.functions.statistics import pearson
 from wickworks.functions.windows import BLOCK_ROWS, by_date, in_blocks, preceding, so_far
 from wickworks.operators.bars import with_market_return
+from wickworks.session import spread_by
 
 
 def yearly_highs_lows(days: DataFrame, calendar_days: int = 364) -> DataFrame:
@@ -19,7 +20,7 @@ def yearly_highs_lows(days: DataFrame, calendar_days: int = 364) -> DataFrame:
     """
     day, borrowed = F.unix_date("date"), F.col("borrowed")
     laps = (
-        days.repartition("symbol")
+        spread_by(days, "symbol")
         .withColumn("borrowed", F.explode(F.lit([False, True])))
         .withColumn("lap", F.floor(day / calendar_days) + borrowed.cast("int"))
         .withColumn("lap_day", F.pmod(day, calendar_days))
