@@ -2,6 +2,7 @@
 
 import datetime as dt
 import random
+import tracemalloc
 
 import numpy as np
 import pandas as pd
@@ -11,6 +12,7 @@ from tests.comparing import assert_same_rows, defined, return_vectors, run_sql
 from tests.markets import archive_of, weekdays, write_market
 from wickworks.operators import correlations, graphs
 from wickworks.operators.similarity import Hashing, similar_pairs
+from wickworks.operators.tiles import Tile
 from wickworks.plans.inputs import Market
 from wickworks.plans.relations import correlation_spanning_tree, similar_stock_pairs
 from wickworks.plans.sql import definition
@@ -90,3 +92,21 @@ def test_hashing_finds_nearly_all_pairs_and_no_false_ones(spark, tmp_path):
     assert [pair.similarity for pair in pairs] == pytest.approx([expected.pop(pair[:2]) for pair in pairs])
     found, expected = {pair[:2] for pair in similar_stock_pairs(spark, data_dir).collect()}, alike_pairs(data_dir)
     assert found <= set(expected) and len(found) >= 0.97 * len(expected)
+
+
+def with_peak_bytes(action):
+    tracemalloc.start()
+    try:
+        return action(), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_the_forest_of_a_full_tile_takes_little_memory():
+    values, nodes = np.random.default_rng(3).normal(size=(2000, 500)), np.arange(2000)
+    tile = Tile(nodes.astype(str), np.arange(500), values, nodes[::2], nodes[1::2], False)
+    (parents, found, links), peak = with_peak_bytes(lambda: correlations._strongest_parents(tile, -1.0))
+    children = np.flatnonzero(parents != nodes)
+    assert len(children) == 1999 and set(links) == {1000}
+    assert found[children] == pytest.approx(np.corrcoef(values)[children, parents[children]], abs=1e-12)
+    assert peak < 40 * 2**20

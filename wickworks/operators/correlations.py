@@ -5,6 +5,7 @@ such dates and neither is constant on them. Correlations are compared at nine de
 the earlier symbol.
 """
 
+from collections import namedtuple
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,12 +16,15 @@ from wickworks.operators import graphs
 from wickworks.operators.bars import daily_returns, with_industry
 from wickworks.operators.joins import with_group_totals
 from wickworks.operators.per_symbol import Arrays
-from wickworks.operators.tiles import BLOCK_SIZE, Tile, collect_series, map_tiles
+from wickworks.operators.tiles import BLOCK_SIZE, Tile, collect_series, map_tiles, strips
 from wickworks.session import materialize
 
 MIN_DATES = 60
 DECIMALS = 9
 
+# Some rows of a tile, with 0 in all three matrices where a symbol has no return.
+_Side = namedtuple("_Side", "rows centred squared present")
+
 
 def industry_series(days: DataFrame, stocks: DataFrame) -> DataFrame:
     """The stored return series of the known stocks that have enough returns for a correlation."""
@@ -97,19 +101,13 @@ def _tile_forests(series: DataFrame, threshold: float, block_size: int) -> DataF
     """
 
     def reduce_tile(tile: Tile) -> Iterator[Arrays]:
-        size = len(tile.symbols)
-        correlation = np.full((size, size), np.nan)
-        for own, others, part in tile.directions(_correlate(tile)[0]):
-            correlation[np.ix_(own, others)] = part
-        strength = np.round(correlation, DECIMALS)
-        linked = strength >= threshold
-        nodes, parents = np.arange(size), _strongest_parents(strength, linked)
+        parents, correlation, link_counts = _strongest_parents(tile, threshold)
         yield {
             "symbol": tile.symbols,
             "parent": tile.symbols[parents],
-            "weight": strength[nodes, parents],
-            "correlation": correlation[nodes, parents],
-            "link_count": linked.sum(axis=1),
+            "weight": np.round(correlation, DECIMALS),
+            "correlation": correlation,
+            "link_count": link_counts,
         }
 
     columns = "symbol string, parent string, weight double, correlation double, link_count bigint"
@@ -122,39 +120,65 @@ def _edges(forests: DataFrame) -> DataFrame:
     )
 
 
-def _strongest_parents(strength: np.ndarray, linked: np.ndarray) -> np.ndarray:
-    """Prim's algorithm: each node's parent in the maximum spanning forest, or itself for a root."""
-    size = len(strength)
-    nodes = np.arange(size)
+def _strongest_parents(tile: Tile, threshold: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Prim's algorithm: each node's parent in the maximum spanning forest, their correlation, and its links.
+
+    A root is its own parent. A node's correlations are a row or a column of the left-by-right matrix, so no
+    matrix of all the tile's symbols with each other is needed.
+    """
+    size, neighbours = len(tile.symbols), {}
+    for own, others, rows in tile.directions(_correlate(tile)[0]):
+        neighbours |= {node: (others, row) for node, row in zip(own, rows, strict=True)}
     unreachable, taken = np.iinfo(np.int64).max - 1, np.iinfo(np.int64).max
-    parents, cheapest = nodes.copy(), np.full(size, unreachable)
+    parents, cheapest = np.arange(size), np.full(size, unreachable)
+    to_parent, link_counts = np.full(size, np.nan), np.zeros(size, np.int64)
     for _ in range(size):
         node = cheapest.argmin()
         cheapest[node] = taken
-        near = np.flatnonzero(linked[node] & (cheapest != taken))
+        others, correlation = neighbours[node]
+        strength = np.round(correlation, DECIMALS)
+        linked = strength >= threshold
+        link_counts[node] = linked.sum()
+        places = np.flatnonzero(linked & (cheapest[others] != taken))
+        near = others[places]
         # One integer orders the edges by falling strength and then by their two ends.
-        weakness = np.rint((1 - strength[node, near]) * 10**DECIMALS).astype(np.int64)
+        weakness = np.rint((1 - strength[places]) * 10**DECIMALS).astype(np.int64)
         cost = (weakness * size + np.minimum(node, near)) * size + np.maximum(node, near)
         better = cost < cheapest[near]
         cheapest[near[better]], parents[near[better]] = cost[better], node
-    return parents
+        to_parent[near[better]] = correlation[places[better]]
+    return parents, to_parent, link_counts
 
 
 def _correlate(tile: Tile) -> tuple[np.ndarray, np.ndarray]:
     """Left-by-right matrices of the correlations (NaN where there is none) and of the shared dates."""
-    present = (~np.isnan(tile.values)).astype(float)
     # Measured from the median, a series that is mostly flat is exactly zero there.
-    centred = np.nan_to_num(tile.values - np.nanmedian(tile.values, axis=1, keepdims=True))
-    x, has_x, y, has_y = centred[tile.left], present[tile.left], centred[tile.right].T, present[tile.right].T
+    medians = np.concatenate([np.nanmedian(tile.values[strip], axis=1) for strip in strips(len(tile.values))])
+
+    def side(rows: np.ndarray) -> _Side:
+        centred = tile.values[rows] - medians[rows, None]
+        missing = np.isnan(centred)
+        centred[missing] = 0.0
+        return _Side(rows, centred, centred * centred, (~missing).astype(float))
+
+    shape, right = (len(tile.left), len(tile.right)), side(tile.right)
+    correlation, dates = np.empty(shape), np.empty(shape, np.int32)
+    for strip in strips(len(tile.left)):
+        correlation[strip], dates[strip] = _correlate_sides(tile, side(tile.left[strip]), right)
+    return correlation, dates
+
+
+def _correlate_sides(tile: Tile, left: _Side, right: _Side) -> tuple[np.ndarray, np.ndarray]:
+    x, has_x, y, has_y = left.centred, left.present, right.centred.T, right.present.T
     dates, sum_x, sum_y = has_x @ has_y, x @ has_y, has_x @ y
-    square_x, square_y = (x * x) @ has_y, has_x @ (y * y)
-    eligible = (dates >= MIN_DATES) & (square_x > 0) & (square_y > 0) & (tile.left[:, None] != tile.right)
+    square_x, square_y = left.squared @ has_y, has_x @ right.squared.T
+    eligible = (dates >= MIN_DATES) & (square_x > 0) & (square_y > 0) & (left.rows[:, None] != right.rows)
     with np.errstate(divide="ignore", invalid="ignore"):
         spread_x, spread_y = square_x - sum_x**2 / dates, square_y - sum_y**2 / dates
         correlation = (x @ y - sum_x * sum_y / dates) / (np.sqrt(spread_x) * np.sqrt(spread_y))
     # These sums cancel for a series that is almost constant on the shared dates; such pairs are redone.
     for row, column in np.argwhere(eligible & ((spread_x < 1e-4 * square_x) | (spread_y < 1e-4 * square_y))):
-        pair = tile.values[[tile.left[row], tile.right[column]]]
+        pair = tile.values[[left.rows[row], right.rows[column]]]
         pair = pair[:, ~np.isnan(pair).any(axis=0)]
         correlation[row, column] = np.corrcoef(pair)[0, 1] if np.ptp(pair, axis=1).all() else np.nan
     return np.where(eligible, np.clip(correlation, -1, 1), np.nan), dates.astype(np.int32)

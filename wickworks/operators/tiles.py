@@ -20,6 +20,8 @@ from wickworks.operators.joins import broadcast_if_small
 
 # A tile of two such blocks works on a handful of 8 MB matrices.
 BLOCK_SIZE = 1000
+# Steps that need many temporary arrays take a tile's symbols so many at a time.
+STRIP_SIZE = 100
 
 
 @dataclass(frozen=True)
@@ -49,13 +51,19 @@ def collect_series(rows: DataFrame, keys: Sequence[str], step: Column, value: st
     return rows.groupBy(*keys).agg(F.collect_list(point).alias("points"))
 
 
+def strips(rows: int) -> list[slice]:
+    """So many rows cut into runs of ``STRIP_SIZE``."""
+    return [slice(start, start + STRIP_SIZE) for start in range(0, rows, STRIP_SIZE)]
+
+
 def as_matrix(points: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """A column of ``points`` as its sorted distinct steps and a matrix with a column for each, NaN in the gaps."""
-    flat = pc.list_flatten(points)
-    steps, columns = np.unique(pc.struct_field(flat, "step").to_numpy(), return_inverse=True)
-    rows = np.repeat(np.arange(len(points)), pc.list_value_length(points).to_numpy())
+    steps = np.sort(pc.unique(pc.struct_field(pc.list_flatten(points), "step")).to_numpy())
     matrix = np.full((len(points), len(steps)), np.nan)
-    matrix[rows, columns] = pc.struct_field(flat, "value").to_numpy()
+    for strip in strips(len(points)):
+        flat, lengths = pc.list_flatten(points[strip]), pc.list_value_length(points[strip]).to_numpy()
+        columns = np.searchsorted(steps, pc.struct_field(flat, "step").to_numpy())
+        matrix[strip][np.repeat(np.arange(len(lengths)), lengths), columns] = pc.struct_field(flat, "value").to_numpy()
     return steps, matrix
 
 
@@ -75,13 +83,16 @@ def map_tiles(
     outputs = list(arrow_schema)[len(group) :]
 
     def run(members: pa.Table) -> pa.Table:
-        members = members.sort_by("symbol")
+        # The series are put in order as rows of their matrix, which spares a copy of all their points.
+        order, points = pc.sort_indices(members["symbol"]).to_numpy(), members["points"]
+        members = members.drop_columns("points").take(order)
         block, first, second = (members[name].to_numpy() for name in ("block", "first_block", "second_block"))
         left, right = np.flatnonzero(block == first), np.flatnonzero(block == second)
         results = [arrow_schema.empty_table()]
         if len(left) and len(right):
-            symbols = members["symbol"].to_numpy()
-            tile = Tile(symbols, *as_matrix(members["points"]), left, right, first[0] == second[0])
+            steps, values = as_matrix(points)
+            values = values[order]
+            tile = Tile(members["symbol"].to_numpy(), steps, values, left, right, first[0] == second[0])
             for found in compare(tile):
                 arrays = [pa.array(found[field.name], field.type, from_pandas=True) for field in outputs]
                 keys = [pa.repeat(members[key][0], len(arrays[0])) for key in group]
