@@ -20,15 +20,48 @@ def pieces():
     return read_piece_scores()
 
 
+def plain_uses(words, chances):
+    uses = Counter()
+    for word in words:
+        spans = [(start, stop) for start in range(len(word)) for stop in range(start + 1, len(word) + 1)]
+        edges = [(start, stop, chances[word[start:stop]]) for start, stop in spans if word[start:stop] in chances]
+        forward, backward = [1.0] + [0.0] * len(word), [0.0] * len(word) + [1.0]
+        for start, stop, chance in edges:
+            forward[stop] += forward[start] * chance
+        for start, stop, chance in reversed(edges):
+            backward[start] += chance * backward[stop]
+            uses[word[start:stop]] += forward[start] * chance * backward[stop] / forward[-1]
+    return uses
+
+
+def plain_fit(words, pieces):
+    start = Counter({piece: math.exp(score) for piece, score in pieces.items()})
+    stems = [b" " + word for word, count in words.items() if count > 1 and len(word) <= 15]
+    start.update({stem: 1 / len(stems) for stem in stems})
+    mass = start.total()
+    chances = prior = {piece: share / mass for piece, share in start.items()}
+    for _ in range(2):
+        uses = plain_uses([b" " + word for word in words], chances)
+        total = uses.total() + 1000
+        chances = {piece: (uses[piece] + 1000 * share) / total for piece, share in prior.items()}
+    return chances
+
+
 def brute_force(rows, pieces, is_training):
     @cache
     def chance(rest):
-        cuts = [cut for cut in range(1, len(rest) + 1) if rest[:cut] in pieces]
-        return sum(math.exp(pieces[rest[:cut]]) * chance(rest[cut:]) for cut in cuts) if rest else 1.0
+        cuts = [cut for cut in range(1, len(rest) + 1) if rest[:cut] in fitted]
+        return sum(fitted[rest[:cut]] * chance(rest[cut:]) for cut in cuts) if rest else 1.0
+
+    def word_chance(word):
+        spelled = (0.75 * len(words) + 1) * chance(b" " + word)
+        return (max(counts[word] - 0.75, 0) + spelled) / (total - counts[None] + 1)
 
     tokens = [(key, [*(text or "").encode().lower().split(), None]) for key, text in rows if key is not None]
     counts = Counter(token for key, own in tokens if is_training(key) for token in own)
     total = counts.total()
+    words = {word: count for word, count in counts.items() if word}
+    fitted = plain_fit(words, pieces)
     ending = (counts[None] + 1) / (total + 2)
     return [
         pytest.approx(
@@ -38,7 +71,7 @@ def brute_force(rows, pieces, is_training):
                 sum(token in counts for token in own),
                 total,
                 sum(math.log10((counts[token] + 1) / (total + len(counts) + 1)) for token in own),
-                sum(math.log10(chance(b" " + word) * (1 - ending)) for word in own[:-1]) + math.log10(ending),
+                sum(math.log10(word_chance(word) * (1 - ending)) for word in own[:-1]) + math.log10(ending),
             ),
             rel=1e-9,
         )
@@ -64,6 +97,27 @@ def test_odd_rows_however_many_words_are_broadcast(spark, pieces, common_words,
     assert list(map(tuple, sorted(scores.collect()))) == brute_force(rows, pieces, lambda key: key < trained_below)
 
 
+def test_held_out_texts_score_near_the_word_counts_and_teach_nothing(spark, pieces):
+    def held_out(rows):
+        scores = score_documents(corpus(spark, rows), pieces, F.col("doc_id") > 1)
+        return scores.where("doc_id = 1").first()
+
+    rows = [(key, prose(key, 1000)) for key in range(1, 30)]
+    found = held_out(rows)
+    assert 1.15 * found.base_score < found.score < 0
+    assert held_out([*rows, (0, prose(1, 1000) + " qxzj" * 500)]).score == pytest.approx(found.score, rel=1e-12)
+
+
+@pytest.mark.parametrize("slab_bytes", [7, 40, 1000])
+def test_expected_uses_are_those_of_all_segmentations(pieces, slab_bytes):
+    words = ["a", "internationalization" * 3, "日本語の文章", *prose(0, 40).split()]
+    spelled = [f" {word}".encode() for word in words]
+    slabs = [word[at : at + slab_bytes] for word in spelled for at in range(0, len(word), slab_bytes)]
+    expected = plain_uses(slabs, {piece: math.exp(score) for piece, score in pieces.items()})
+    found = Lattice(pieces).expected_uses(pa.array(words), slab_bytes)
+    assert found.tolist() == pytest.approx([expected[piece] for piece in pieces], rel=1e-9)
+
+
 def test_the_marginal_sums_all_segmentations():
     chances = {b" ": 0.1, b"a": 0.2, b"b": 0.3, b" a": 0.15, b"ab": 0.25}
     lattice = Lattice({piece: math.log(chance) for piece, chance in chances.items()})

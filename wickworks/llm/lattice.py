@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
-from wickworks.llm.chunks import joined_bytes, run_starts
+from wickworks.llm.chunks import chunk_slices, joined_bytes, run_starts
 
 DEFAULT_VOCABULARY = "piece_bpe_32k.model"
 # The offset of the Zipf-Mandelbrot law, which keeps the first few ranks from taking most of the mass.
@@ -54,6 +54,7 @@ class Lattice:
         # In this order the keys rise, so a node's number is the place of its key.
         self.keys = np.array([256 * nodes[prefix[:-1]] + prefix[-1] if prefix else -1 for prefix in nodes])
         self.scores = np.array([piece_scores.get(prefix, -np.inf) for prefix in nodes])
+        self.piece_nodes = np.array([nodes[piece] for piece in piece_scores])
         self.longest = max(map(len, piece_scores))
 
     def log_marginals(self, words: pa.Array, slab_bytes: int = SLAB_BYTES) -> np.ndarray:
@@ -63,34 +64,60 @@ class Lattice:
         is the product over the stretches between its joints. The words are read in slabs, each of which hands
         its last forward values to the next, so a text without spaces needs no more working memory than any other.
         """
-        data, borders = joined_bytes(pc.binary_replace_slice(words.cast(pa.binary()), 0, 0, b" "))
+        data, borders = joined_bytes(_led_by_space(words))
         totals, carried = np.zeros(len(words)), np.zeros(1)
         for low in range(0, len(data), slab_bytes):
             start, stop = low + 1 - len(carried), min(low + slab_bytes, len(data))
             seen = data[start : stop + self.longest]
             word = np.searchsorted(borders, start + np.arange(len(seen)), side="right") - 1
-            pieces = self._pieces_in(seen, np.minimum(borders[word + 1] - start, len(seen)))
-            forward, joints = _forward(*pieces, carried, stop - start + 1)
+            first, last, nodes = self._pieces_in(seen, np.minimum(borders[word + 1] - start, len(seen)))
+            forward, joints = _forward(first, last, self.scores[nodes], carried, stop - start + 1)
             np.add.at(totals, word[joints - 1], forward[joints])
             forward[joints] = 0.0
             carried = forward[-self.longest :]
         return totals
 
+    def expected_uses(self, words: pa.Array, slab_bytes: int = SLAB_BYTES) -> np.ndarray:
+        """How often each piece, in the order given, is expected to occur in the segmentations of the words.
+
+        An occurrence has the share of its stretch's probability that passes through it, by the forward and the
+        backward recursion. A word longer than a slab is counted slab by slab, which bounds the working memory.
+        """
+        spelled, uses = _led_by_space(words), np.zeros(len(self.keys))
+        for run in chunk_slices(spelled, slab_bytes):
+            data, borders = joined_bytes(spelled[run])
+            # Only the first word of a run can be longer than a slab.
+            for start, stop in pairwise([*range(0, borders[1], slab_bytes), len(data)]):
+                size, word_ends = stop - start, borders[np.searchsorted(borders, np.arange(start, stop), side="right")]
+                first, last, nodes = self._pieces_in(data[start:stop], np.minimum(word_ends, stop) - start)
+                scores = self.scores[nodes]
+                forward, joints = _forward(first, last, scores, np.zeros(1), size + 1)
+                backward, mirrored = _forward(size - 1 - last, size - 1 - first, scores, np.zeros(1), size + 1)
+                stretch = np.repeat(forward[joints], np.diff(joints, prepend=0))[last]
+                forward[joints] = backward[mirrored] = 0.0
+                shares = np.exp(forward[first] + scores + backward[size - 1 - last] - stretch)
+                uses += np.bincount(nodes, shares, len(uses))
+        return uses[self.piece_nodes]
+
     def _pieces_in(self, data: np.ndarray, word_ends: np.ndarray) -> list[np.ndarray]:
-        """The first byte, last byte and score of every occurrence of a piece."""
+        """The first byte, last byte and node of every occurrence of a piece."""
         starts, nodes, depth, found = np.arange(len(data)), np.zeros(len(data), np.int64), 0, []
         while len(starts):
             keys = 256 * nodes + data[starts + depth]
             nodes = np.searchsorted(self.keys, keys, side="right") - 1
             alive = self.keys[nodes] == keys
             complete = alive & (self.scores[nodes] > -np.inf)
-            found.append((starts[complete], starts[complete] + depth, self.scores[nodes[complete]]))
+            found.append((starts[complete], starts[complete] + depth, nodes[complete]))
             depth += 1
             alive &= starts + depth < word_ends[starts]
             starts, nodes = starts[alive], nodes[alive]
         return [np.concatenate(column) for column in zip(*found)]
 
 
+def _led_by_space(words: pa.Array) -> pa.Array:
+    return pc.binary_replace_slice(words.cast(pa.binary()), 0, 0, b" ")
+
+
 def _forward(
     first: np.ndarray, last: np.ndarray, scores: np.ndarray, carried: np.ndarray, positions: int
 ) -> tuple[np.ndarray, np.ndarray]:

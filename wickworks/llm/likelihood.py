@@ -1,13 +1,16 @@
 """Scoring documents by their likelihood under a subword lattice, beside a word-count baseline.
 
+The model is learned from the training rows. The pieces' probabilities are fitted by expectation maximisation, and
+each training word is one further edge across its own lattice, weighted by its discounted count.
+
 No piece spans two words, so a document's lattice is the chain of its words' lattices and its marginal is the
 product of theirs. Each distinct word of the corpus is therefore scored once. The commonest words are looked up
 where the documents lie, which takes every hot key out of the join that brings in the scores of all the others.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from functools import partial
-from math import log, log10
+from math import exp, log, log10
 
 import numpy as np
 import pyarrow as pa
@@ -16,15 +19,21 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wickworks.llm.chunks import encoded_words, map_chunks
+from wickworks.llm.chunks import Batches, encoded_words, map_chunks, map_partitions
 from wickworks.llm.corpus import texts
 from wickworks.llm.lattice import Lattice
-from wickworks.llm.scratch import stored
+from wickworks.llm.scratch import shuffle_partitions, stored
 
 SPLIT_AT_ONCE = 8 * 2**20
 LATTICE_BYTES = 2**17
 COMMON_WORD_BYTES = 32
 LONGEST_COMMON_WORD = 4096
+STEMS, LONGEST_STEM = 2**15, 15
+FITTING_PASSES = 2
+# The starting probabilities count as so many uses of pieces, which keeps every piece possible.
+PRIOR_USES = 1000
+# What each training word gives up of its count to the words that have to be spelled from pieces.
+DISCOUNT = 0.75
 # What a word adds to its document's totals.
 TERMS = ("known", "log_count", "log_marginal")
 
@@ -38,17 +47,20 @@ def score_documents(
     for which ``training`` is true are counted: ``train_tokens`` is their N tokens, V of them distinct, and
     ``n_known`` is a document's tokens with a count c above 0. ``base_score`` sums log10((c + 1) / (N + V + 1)).
 
-    ``score`` is the log10 probability of the text: that of its words over all segmentations into the pieces of
-    ``piece_scores``, times that of ending after just so many words at the rate seen in training.
+    ``score`` is the log10 probability of the text: that of its words over all segmentations, times that of ending
+    after just so many words at the rate seen in training. A word is taken whole, if training has it, or spelled
+    from pieces; ``piece_scores`` are where the fitting of those starts. An unknown word thus pays for its
+    spelling, whereas ``base_score`` charges all unknown words alike.
 
     A null or empty text is the end token alone. Repeated rows are each counted and scored, rows without a
     ``doc_id`` take no part, and other columns are ignored. At most ``common_words`` words are broadcast, a long
     one, such as a link, counting as several; their number does not change the result.
     """
     docs = texts(docs, F.coalesce(training, F.lit(False)).alias("training"))
-    vocabulary = _scored_vocabulary(docs, Lattice(piece_scores))
+    counts = _counted_words(docs)
     ends = docs.where("training").count()
-    words, distinct = vocabulary.agg(F.zeroifnull(F.sum("count")), F.count_if(F.col("count") > 0)).first()
+    words, distinct = counts.agg(F.zeroifnull(F.sum("count")), F.count_if(F.col("count") > 0)).first()
+    vocabulary = _scored_vocabulary(counts, _fitted_lattice(counts.where("count > 0"), piece_scores), words, distinct)
     log_total = log10(words + ends + distinct + (ends > 0) + 1)
     end_rate = (ends + 1) / (words + ends + 2)
     n_words = F.col("n_words")
@@ -62,35 +74,87 @@ def score_documents(
     )
 
 
-def _scored_vocabulary(docs: DataFrame, lattice: Lattice) -> DataFrame:
-    """Every word of the corpus, its ``count`` in training and its ``uses`` anywhere, and its ``TERMS``."""
-    shared = docs.sparkSession.sparkContext.broadcast(lattice)
+def _counted_words(docs: DataFrame) -> DataFrame:
+    """Every word of the corpus as ``text``, with its ``count`` in training and its ``uses`` anywhere."""
+    counts = map_chunks(docs, _word_counts, "text string, count long, uses long", SPLIT_AT_ONCE)
+    return stored(counts.groupBy("text").agg(F.sum("count").alias("count"), F.sum("uses").alias("uses")))
 
-    def with_marginals(words: pa.RecordBatch) -> dict:
-        marginals = shared.value.log_marginals(words["text"]) / log(10)
-        return {"word": words["text"], "count": words["count"], "uses": words["uses"], "log_marginal": marginals}
 
-    counts = map_chunks(docs, _word_counts, "text string, count long, uses long", SPLIT_AT_ONCE)
-    counts = counts.groupBy("text").agg(F.sum("count").alias("count"), F.sum("uses").alias("uses"))
-    schema = "word string, count long, uses long, log_marginal double"
-    scored = stored(map_chunks(counts, with_marginals, schema, LATTICE_BYTES))
+def _fitted_lattice(words: DataFrame, piece_scores: Mapping[bytes, float]) -> Lattice:
+    """The given pieces and the commonest short words, as stems, with probabilities fitted to all the words.
+
+    Each word counts once however common it is, since the pieces serve to spell the rare ones.
+    """
+    short = words.where((F.col("count") > 1) & (F.octet_length("text") <= LONGEST_STEM))
+    stems = [f" {row.text}".encode() for row in _commonest(short, "count", STEMS).select("text").collect()]
+    start = {piece: exp(score) for piece, score in piece_scores.items()}
+    start |= {stem: start.get(stem, 0.0) + 1 / len(stems) for stem in sorted(stems)}
+    prior = PRIOR_USES * np.array(list(start.values())) / sum(start.values())
+
+    def lattice_of(uses: np.ndarray) -> Lattice:
+        return Lattice(dict(zip(start, np.log(uses / uses.sum()).tolist())))
+
+    lattice = lattice_of(prior)
+    for _ in range(FITTING_PASSES):
+        lattice = lattice_of(prior + _expected_uses(words, lattice))
+    return lattice
+
+
+def _expected_uses(words: DataFrame, lattice: Lattice) -> np.ndarray:
+    """Each piece's expected uses in all the words. One row per piece comes back from the cluster."""
+    shared = words.sparkSession.sparkContext.broadcast(lattice)
+
+    def count(batches: Batches) -> Iterator[dict]:
+        uses = np.zeros(len(shared.value.piece_nodes))
+        for batch in batches:
+            uses += shared.value.expected_uses(batch["text"])
+        yield {"piece": np.flatnonzero(uses), "uses": uses[uses > 0]}
+
+    counted = map_partitions(_dealt_out(words.select("text")), count, "piece long, uses double")
+    totals = counted.groupBy("piece").agg(F.sum("uses").alias("uses")).toArrow()
+    return np.bincount(totals["piece"].to_numpy(), totals["uses"].to_numpy(), len(lattice.piece_nodes))
+
+
+def _scored_vocabulary(counts: DataFrame, lattice: Lattice, total: int, distinct: int) -> DataFrame:
+    """The counted words with their ``TERMS``, given the ``total`` and ``distinct`` words of training."""
+    shared = counts.sparkSession.sparkContext.broadcast(lattice)
+
+    def with_marginals(words: pa.RecordBatch) -> dict:
+        count = words["count"].to_numpy()
+        whole = np.log(count - DISCOUNT, where=count > 0, out=np.full(len(count), -np.inf))
+        spelled = log(DISCOUNT * distinct + 1) + shared.value.log_marginals(words["text"])
+        marginals = np.logaddexp(whole, spelled) / log(10) - log10(total + 1)
+        return {"text": words["text"], "count": count, "uses": words["uses"], "log_marginal": marginals}
+
+    schema = "text string, count long, uses long, log_marginal double"
+    scored = stored(map_chunks(_dealt_out(counts), with_marginals, schema, LATTICE_BYTES))
     return scored.withColumns({"known": F.signum("count"), "log_count": F.log10(F.col("count") + 1)})
 
 
+def _dealt_out(words: DataFrame) -> DataFrame:
+    """Stored words are few bytes but much work, so their files alone would make too few tasks."""
+    return words.repartition(shuffle_partitions(words.sparkSession), "text")
+
+
+def _commonest(words: DataFrame, frequency: str, most: int) -> DataFrame:
+    """At most so many words of the highest ``frequency``, a long one counting as several. Equals stay together."""
+    # The frequencies are few, at most the square root of twice the corpus's words.
+    sizes = words.groupBy(frequency).agg(F.sum(F.ceil(F.octet_length("text") / COMMON_WORD_BYTES)).alias("size"))
+    fitting = sizes.withColumn("words", F.sum("size").over(Window.orderBy(F.desc(frequency))))
+    fewest = fitting.where(F.col("words") <= most).agg(F.min(frequency)).first()[0]
+    return words.where(F.col(frequency) >= fewest)
+
+
 def _document_totals(docs: DataFrame, vocabulary: DataFrame, common_words: int) -> DataFrame:
-    short = vocabulary.where(F.octet_length("word") <= LONGEST_COMMON_WORD)
-    # The numbers of uses are few, at most the square root of twice the corpus's words.
-    by_uses = short.groupBy("uses").agg(F.sum(F.ceil(F.octet_length("word") / COMMON_WORD_BYTES)).alias("count"))
-    fitting = by_uses.withColumn("words", F.sum("count").over(Window.orderBy(F.desc("uses"))))
-    fewest = fitting.where(F.col("words") <= common_words).agg(F.min("uses")).first()[0]
-    common = short.where(F.col("uses") >= fewest).select("word", *TERMS).toArrow().combine_chunks()
+    short = vocabulary.where(F.octet_length("text") <= LONGEST_COMMON_WORD)
+    common = _commonest(short, "uses", common_words).select("text", *TERMS).toArrow().combine_chunks()
     shared = docs.sparkSession.sparkContext.broadcast(common)
 
     schema = f"doc_id long, n_words long, {', '.join(f'{term} double' for term in TERMS)}, rare array<string>"
     summing = map_chunks(docs.drop("training"), partial(_common_totals, common=shared), schema, SPLIT_AT_ONCE)
     begun = stored(summing.withColumn("row", F.monotonically_increasing_id()))
     # Spark's estimate of a side ignores that it was exploded, and must not lead to a broadcast.
-    rare = begun.select("row", F.explode("rare").alias("word")).join(vocabulary.hint("merge"), "word")
+    rare = begun.select("row", F.explode("rare").alias("text")).join(vocabulary.hint("merge"), "text")
     rest = rare.groupBy("row").agg(*[F.sum(term).alias(f"rare_{term}") for term in TERMS])
     totals = [(F.col(term) + F.zeroifnull(f"rare_{term}")).alias(term) for term in TERMS]
     return begun.join(rest, "row", "left").select("doc_id", "n_words", *totals)
@@ -106,7 +170,7 @@ def _word_counts(docs: pa.RecordBatch) -> dict:
 def _common_totals(docs: pa.RecordBatch, common: Broadcast) -> dict:
     """Each document's totals over its common words, and the list of its other words."""
     owner, code, words = encoded_words(pc.ascii_lower(docs["text"]))
-    entry = pc.index_in(words, value_set=common.value["word"]).fill_null(-1).to_numpy()[code]
+    entry = pc.index_in(words, value_set=common.value["text"]).fill_null(-1).to_numpy()[code]
     found = entry >= 0
     rare_counts = np.bincount(owner[~found], minlength=len(docs))
     owners, entries = owner[found], entry[found]
