@@ -6,6 +6,7 @@ import tracemalloc
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from tests.comparing import assert_same_rows, defined, return_vectors, run_sql
@@ -110,3 +111,12 @@ def test_the_forest_of_a_full_tile_takes_little_memory():
     assert len(children) == 1999 and set(links) == {1000}
     assert found[children] == pytest.approx(np.corrcoef(values)[children, parents[children]], abs=1e-12)
     assert peak < 40 * 2**20
+
+
+def test_the_edges_of_a_group_are_not_held_as_python_objects():
+    a, b = (np.char.add("N", ends.astype(str)) for ends in np.triu_indices(400, 1))
+    weights = np.random.default_rng(4).integers(0, 50, len(a)) / 50
+    edges = pa.table({"a": a, "b": b, "u": a, "v": b, "weight": weights})
+    forest, peak = with_peak_bytes(lambda: graphs._kruskal(edges).to_pydict())
+    assert set(zip(forest["a"], forest["b"])) == greedy_forest(zip(a.tolist(), b.tolist(), weights.tolist()))
+    assert len(set(forest["root"])) == 1 and peak < 2 * 2**20

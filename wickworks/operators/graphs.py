@@ -8,6 +8,7 @@ from collections.abc import Iterator
 from functools import reduce
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
@@ -108,9 +109,11 @@ def _relabel(edges: DataFrame, roots: DataFrame) -> DataFrame:
 
 
 def _kruskal(edges: pa.Table) -> pa.Table:
-    edges = edges.sort_by([("weight", "descending"), ("a", "ascending"), ("b", "ascending")])
-    ends = list(zip(edges["u"].to_pylist(), edges["v"].to_pylist(), strict=True))
-    parent = {node: node for pair in ends for node in pair}
+    """The nodes are numbered and the edges stay in Arrow, so Python holds no object for each edge."""
+    order = pc.sort_indices(edges, [("weight", "descending"), ("a", "ascending"), ("b", "ascending")])
+    nodes = pc.unique(pa.chunked_array([*edges["u"].chunks, *edges["v"].chunks]))
+    us, vs = (memoryview(pc.index_in(edges[end], nodes).to_numpy()) for end in "uv")
+    parent = list(range(len(nodes)))
 
     def root(node):
         while parent[node] != node:
@@ -119,9 +122,9 @@ def _kruskal(edges: pa.Table) -> pa.Table:
         return node
 
     kept = []
-    for index, (u, v) in enumerate(ends):
-        if root(u) != root(v):
-            parent[root(u)] = root(v)
+    for index in memoryview(order.to_numpy()):
+        u, v = root(us[index]), root(vs[index])
+        if u != v:
+            parent[u] = v
             kept.append(index)
-    roots = pa.array([root(ends[index][0]) for index in kept], edges["u"].type)
-    return edges.take(kept).append_column("root", roots)
+    return edges.take(kept).append_column("root", nodes.take([root(us[index]) for index in kept]))
