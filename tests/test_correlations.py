@@ -11,7 +11,7 @@ import pytest
 
 from tests.comparing import assert_same_rows, defined, return_vectors, run_sql
 from tests.markets import archive_of, weekdays, write_market
-from wickworks.operators import correlations, graphs
+from wickworks.operators import correlations, graphs, similarity
 from wickworks.operators.similarity import Hashing, similar_pairs
 from wickworks.operators.tiles import Tile
 from wickworks.plans.inputs import Market
@@ -120,3 +120,24 @@ def test_the_edges_of_a_group_are_not_held_as_python_objects():
     forest, peak = with_peak_bytes(lambda: graphs._kruskal(edges).to_pydict())
     assert set(zip(forest["a"], forest["b"])) == greedy_forest(zip(a.tolist(), b.tolist(), weights.tolist()))
     assert len(set(forest["root"])) == 1 and peak < 2 * 2**20
+
+
+def test_whole_series_go_only_where_a_pair_first_meets(spark, tmp_path, monkeypatch):
+    chance, dates = np.random.default_rng(9), weekdays(dt.date(2023, 1, 2), dt.date(2023, 6, 30))
+    returns = pd.DataFrame(chance.normal(0, 0.02, (len(dates), 60)), dates).add_prefix("S")
+    # A jump makes for a coarse outline.
+    returns.iloc[50, 0] = 3.0
+    returns["TWIN"] = returns["S0"] + chance.normal(0, 0.1, len(dates))
+    data_dir = write_market(tmp_path, daily_bars=archive_of(100 * (1 + returns).cumprod()))
+    map_tiles, sent = similarity.map_tiles, []
+
+    def watched(series, *arguments):
+        if dict(series.dtypes)["points"] != "binary":
+            sent.extend(row.symbol for row in series.select("symbol").collect())
+        return map_tiles(series, *arguments)
+
+    monkeypatch.setattr(similarity, "map_tiles", watched)
+    ((pair, cosine),) = alike_pairs(data_dir).items()
+    found = similar_pairs(Market(spark, data_dir).archive_days, threshold=round(cosine, 9)).collect()
+    assert list(map(tuple, found)) == [(*pair, pytest.approx(cosine, abs=1e-12))]
+    assert sorted(sent) == list(pair)

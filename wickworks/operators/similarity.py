@@ -1,16 +1,20 @@
 """Searching the whole market for pairs of stocks whose returns are almost alike."""
 
 import math
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickworks.operators.bars import daily_returns
 from wickworks.operators.correlations import DECIMALS, MIN_DATES
+from wickworks.operators.joins import broadcast_if_small
 from wickworks.operators.per_symbol import Arrays
 from wickworks.operators.tiles import BLOCK_SIZE, Tile, as_matrix, collect_series, map_tiles
 from wickworks.session import materialize
@@ -18,6 +22,8 @@ from wickworks.session import materialize
 # The similarity of two unrelated stocks, which share only the market's moves. It steers cost, not recall.
 _BACKGROUND_SIMILARITY = 0.3
 _BAND_WIDTHS = range(5, 33)
+# More than any rounding of a similarity, so that none decides which pairs are looked at.
+_LEEWAY = 1e-6
 
 
 def return_series(days: DataFrame) -> DataFrame:
@@ -47,7 +53,7 @@ class Hashing:
         return cls(bits, 1 if meets == 1 else math.ceil(math.log(miss_rate) / math.log1p(-meets)))
 
     def copies(self, symbols: int, block_size: int) -> float:
-        """About how many times each series is shuffled."""
+        """About how many times each symbol's outline is shuffled."""
         bucket = symbols * _agreement(_BACKGROUND_SIMILARITY) ** self.bits
         return self.bands * max(1.0, bucket / block_size)
 
@@ -68,6 +74,9 @@ def similar_pairs(
     Symbols are hashed into buckets, and only those that share one are compared. In a market of any size a
     pair is missed with a chance of at most ``miss_rate``. Unless ``hashing`` is given, the bands are as wide
     as keeps that promise with the least shuffling.
+
+    Only an *outline* of each series, at a byte for each return, goes to all its buckets. The series itself follows
+    just to those where the outlines show a possible new partner. Their errors are known, so this loses no pair.
     """
 
     def matches(tile: Tile) -> Iterator[Arrays]:
@@ -88,20 +97,67 @@ def similar_pairs(
         options = [Hashing.for_recall(bits, threshold, miss_rate) for bits in _BAND_WIDTHS]
         hashing = min(options, key=lambda option: option.copies(symbols, block_size))
     columns = "symbol_a string, symbol_b string, similarity double"
-    found = map_tiles(_in_buckets(series, hashing), ["band", "bucket"], matches, columns, block_size)
+    buckets, outlines = ["band", "bucket"], _in_buckets(series, hashing)
+    screen = partial(_with_new_partner, threshold=threshold)
+    wanted = map_tiles(outlines, buckets, screen, "symbol string", block_size, _unpack, ["error", "earlier"])
+    members = series.join(broadcast_if_small(wanted.distinct()), "symbol")
+    found = map_tiles(members, buckets, matches, columns, block_size)
     return found.groupBy("symbol_a", "symbol_b").agg(F.max("similarity").alias("similarity"))
 
 
 def _in_buckets(series: DataFrame, hashing: Hashing) -> DataFrame:
-    @F.arrow_udf("array<bigint>")
-    def signature(points: pa.Array) -> pa.Array:
+    """Per symbol and ``band``: its ``bucket``, its ``earlier`` ones, and its outline's ``points`` and ``error``."""
+
+    @F.arrow_udf("struct<signature: array<bigint>, points: binary, error: double>")
+    def outlined(points: pa.Array) -> pa.Array:
         steps, values = as_matrix(points)
+        vectors = unit_vectors(values)
         # Seeding by the date gives every task the same hyperplanes without sending them.
         planes = np.stack(
             [np.random.default_rng(int(step) % 2**32).standard_normal(hashing.bands * hashing.bits) for step in steps]
         )
-        signs = (unit_vectors(values) @ planes > 0).reshape(len(values), hashing.bands, hashing.bits)
-        return pa.array(list(signs @ (1 << np.arange(hashing.bits))), pa.list_(pa.int64()))
-
-    signed = materialize(series.withColumn("signature", signature("points")))
-    return signed.select("symbol", "points", F.posexplode("signature").alias("band", "bucket"))
+        signs = (vectors @ planes > 0).reshape(len(values), hashing.bands, hashing.bits)
+        signature = pa.array(list(signs @ (1 << np.arange(hashing.bits))), pa.list_(pa.int64()))
+        return pa.StructArray.from_arrays([signature, *_pack(steps, vectors)], ["signature", "points", "error"])
+
+    signed = materialize(series.select("symbol", outlined("points").alias("outline")).select("symbol", "outline.*"))
+    placed = signed.select("*", F.posexplode("signature").alias("band", "bucket"))
+    return placed.withColumn("earlier", F.slice("signature", 1, F.col("band"))).drop("signature")
+
+
+def _pack(steps: np.ndarray, vectors: np.ndarray) -> tuple[pa.Array, pa.Array]:
+    """The outlines of unit vectors, and how far each, scaled to length 1, lies from its vector."""
+    outlines, errors = [], []
+    for vector in vectors:
+        levels = np.rint(127 * vector / np.abs(vector).max())
+        used = np.flatnonzero(levels)
+        gaps = np.diff(steps[used], prepend=0).astype("<i4")
+        outlines.append(zlib.compress(gaps.tobytes() + levels[used].astype(np.int8).tobytes()))
+        errors.append(np.linalg.norm(vector - levels / np.linalg.norm(levels)))
+    return pa.array(outlines, pa.binary()), pa.array(errors, pa.float64())
+
+
+def _unpack(outlines: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """Outlines as their sorted distinct steps and a matrix of unit vectors with a column for each."""
+    packed = [zlib.decompress(outline) for outline in outlines.to_pylist()]
+    own_steps = [np.frombuffer(data, "<i4", len(data) // 5).cumsum(dtype=np.int32) for data in packed]
+    steps = np.sort(pc.unique(pa.array(np.concatenate(own_steps))).to_numpy())
+    matrix = np.zeros((len(packed), len(steps)))
+    for row, own, data in zip(matrix, own_steps, packed, strict=True):
+        row[steps.searchsorted(own)] = np.frombuffer(data, np.int8, offset=own.nbytes)
+    return steps, matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+
+
+def _with_new_partner(tile: Tile, threshold: float) -> Iterator[Arrays]:
+    """The symbols of a tile of outlines that may reach the threshold with one they met in no earlier band.
+
+    By the triangle inequality, two outlines are no further apart than their vectors plus both their errors.
+    """
+    error = tile.details["error"].to_numpy()
+    reach = math.sqrt(2 * (1 - threshold + _LEEWAY)) + error[tile.left, None] + error[tile.right]
+    near = tile.values[tile.left] @ tile.values[tile.right].T >= 1 - reach**2 / 2
+    rows, columns = np.nonzero(np.triu(near, 1) if tile.diagonal else near)
+    ends = np.stack([tile.left[rows], tile.right[columns]])
+    for buckets in pc.list_flatten(tile.details["earlier"]).to_numpy().reshape(len(error), -1).T:
+        ends = ends[:, buckets[ends[0]] != buckets[ends[1]]]
+    yield {"symbol": tile.symbols[np.unique(ends)]}

@@ -29,7 +29,8 @@ class Tile:
     """Two blocks of series, to be compared with each other; on the diagonal they are the same block.
 
     ``symbols`` is sorted. ``values`` has a row per symbol and a column per entry of ``steps``, with NaN
-    where a symbol has no value. ``left`` and ``right`` are the row numbers of the two blocks.
+    where a symbol has no value. ``left`` and ``right`` are the row numbers of the two blocks. ``details``
+    has the further columns that were asked for, in the order of ``symbols``.
     """
 
     symbols: np.ndarray
@@ -38,6 +39,7 @@ class Tile:
     left: np.ndarray
     right: np.ndarray
     diagonal: bool
+    details: pa.Table | None = None
 
     def directions(self, *matrices: np.ndarray) -> list[tuple[np.ndarray, ...]]:
         """``(rows, partners, *matrices)`` as seen from each block, given left-by-right matrices."""
@@ -73,10 +75,13 @@ def map_tiles(
     compare: Callable[[Tile], Iterable[Mapping[str, np.ndarray]]],
     columns: str,
     block_size: int = BLOCK_SIZE,
+    unpack: Callable[[pa.ChunkedArray], tuple[np.ndarray, np.ndarray]] = as_matrix,
+    details: Sequence[str] = (),
 ) -> DataFrame:
     """Run ``compare`` on every tile of every group, and return the group's keys and its ``columns``.
 
     ``series`` has the group's keys, ``symbol`` and ``points``. It is read twice, so it should be stored.
+    Points in another form than that of ``collect_series`` need their own ``unpack``.
     """
     schema = StructType([*[series.schema[key] for key in group], *StructType.fromDDL(columns)])
     arrow_schema = to_arrow_schema(schema)
@@ -90,9 +95,9 @@ def map_tiles(
         left, right = np.flatnonzero(block == first), np.flatnonzero(block == second)
         results = [arrow_schema.empty_table()]
         if len(left) and len(right):
-            steps, values = as_matrix(points)
-            values = values[order]
-            tile = Tile(members["symbol"].to_numpy(), steps, values, left, right, first[0] == second[0])
+            steps, values = unpack(points)
+            symbols, values = members["symbol"].to_numpy(), values[order]
+            tile = Tile(symbols, steps, values, left, right, first[0] == second[0], members.select(details))
             for found in compare(tile):
                 arrays = [pa.array(found[field.name], field.type, from_pandas=True) for field in outputs]
                 keys = [pa.repeat(members[key][0], len(arrays[0])) for key in group]
@@ -105,6 +110,6 @@ def map_tiles(
         .withColumn("block", F.pmod(F.xxhash64("symbol"), F.col("blocks")))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumns({"first_block": F.least("block", "other"), "second_block": F.greatest("block", "other")})
-        .select(*group, "first_block", "second_block", "block", "symbol", "points")
+        .select(*group, "first_block", "second_block", "block", "symbol", "points", *details)
     )
     return placed.groupBy(*group, "first_block", "second_block").applyInArrow(run, schema)
