@@ -1,7 +1,9 @@
 """Plain Parquet tables that can be replaced, appended to, or updated partition by partition."""
 
 import logging
-from collections.abc import Collection, Iterable, Sequence
+import threading
+from collections.abc import Collection, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -12,6 +14,9 @@ from wickworks.session import hadoop_path, literal_rows, output_folder, run_conc
 
 log = logging.getLogger(__name__)
 
+OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+_open_files_lock = threading.RLock()
+
 
 @dataclass(frozen=True)
 class Partitioning:
@@ -168,6 +173,20 @@ class Table:
         return Written(observed["row_count"], frozenset(observed["partitions"]))
 
 
+@contextmanager
+def writing_unsorted(spark: SparkSession, folders: int) -> Iterator[None]:
+    """Have the writes in this block keep a file open in so many folders, and not sort a task's rows by folder."""
+    # The setting is the session's, so blocks that overlapped would put back each other's value.
+    with _open_files_lock:
+        before = spark.conf.get(OPEN_FILES)
+        # Spark falls back on sorting as soon as the limit is reached.
+        spark.conf.set(OPEN_FILES, max(int(before), folders + 1))
+        try:
+            yield
+        finally:
+            spark.conf.set(OPEN_FILES, before)
+
+
 def partition_folders(spark: SparkSession, path: str, depth: int) -> list[dict[str, str]]:
     """The columns and values of each folder that lies so many levels of partitions below ``path``."""
     location, files = hadoop_path(spark, path)
