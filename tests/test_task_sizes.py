@@ -6,7 +6,9 @@ from pathlib import Path
 from tests.comparing import assert_same_rows, run_sql
 from wickworks.operators import candles, risk
 from wickworks.plans.inputs import Market
+from wickworks.plans.runs import merge_new_delivery
 from wickworks.plans.sql import definition
+from wickworks.plans.warehouse import Warehouse
 
 
 def share_out(monkeypatch, market: Market, *tables: str) -> int:
@@ -31,3 +33,14 @@ def test_yearly_extremes_take_tasks_in_proportion_to_the_archive(spark, awkward,
     rows = risk.yearly_highs_lows(market.archive_days)
     assert rows.rdd.getNumPartitions() == tasks
     assert_same_rows(rows, run_sql(awkward, definition("yearly_highs_lows")))
+
+
+def test_merged_results_are_read_back_by_tasks_in_proportion_to_the_tables(spark, awkward, tmp_path, monkeypatch):
+    merge_new_delivery(spark, awkward, str(tmp_path))
+    warehouse = Warehouse(spark, str(tmp_path))
+    size = sum(file.stat().st_size for name in warehouse.results for file in (tmp_path / name).rglob("*.parquet"))
+    share = size // (spark.sparkContext.defaultParallelism + 5)
+    monkeypatch.setattr("wickworks.session.FILE_BYTES_PER_TASK", share)
+    rows = merge_new_delivery(spark, awkward, str(tmp_path))
+    assert warehouse.side_by_side().rdd.getNumPartitions() == rows.rdd.getNumPartitions() == math.ceil(size / share)
+    assert_same_rows(rows, run_sql(awkward, definition("merge_new_delivery")))

@@ -17,7 +17,14 @@ from wickworks.operators.joins import broadcast_if_small
 from wickworks.operators.stock_list import offer_stocks
 from wickworks.plans.metrics import METRICS_SCHEMA, RunMetrics
 from wickworks.plans.results import DAY_KEY, RESULTS
-from wickworks.session import literal_rows, materialize, materialize_measuring, output_folder, run_concurrently
+from wickworks.session import (
+    literal_rows,
+    materialize,
+    materialize_measuring,
+    output_folder,
+    run_concurrently,
+    spread_by,
+)
 from wickworks.sinks.parquet import Partitioning, Table, partition_folders
 from wickworks.sources.tables import SCHEMAS
 
@@ -172,7 +179,8 @@ class Warehouse:
         tables = [table.read().drop("period") for table in self.results.values()]
         stacked = reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)
         values = [F.expr(f"max({name}) AS {name}") for name in stacked.columns if name not in DAY_KEY]
-        return stacked.groupBy(*DAY_KEY).agg(*values)
+        # A table has each day once, so grouping before the shuffle would hold all that a task reads and merge nothing.
+        return spread_by(stacked, *DAY_KEY).groupBy(*DAY_KEY).agg(*values)
 
     def _restated(self, touched: DataFrame, landed_in: Iterable[str]) -> DataFrame:
         """Each symbol's results from its ``first_touched`` day on, carrying on from the stored rows before it."""
