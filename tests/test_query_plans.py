@@ -5,12 +5,13 @@ from itertools import pairwise
 
 import pytest
 
-from tests.comparing import physical_plan
+from tests.comparing import assert_same_rows, physical_plan
 from wickworks.functions.prices import OHLCV
 from wickworks.operators import candles
 from wickworks.plans.catalog import JOBS
 from wickworks.plans.inputs import Market
-from wickworks.session import literal_rows
+from wickworks.plans.warehouse import Warehouse
+from wickworks.session import literal_rows, materialize
 
 
 def shuffles(plan: str) -> list[list[str]]:
@@ -33,6 +34,25 @@ def test_minute_lines_are_rolled_up_before_they_meet_a_large_stock_table(spark,
     assert "Broadcast" not in plan and shuffles(plan)[0] == ["file_name", "date"]
 
 
+@pytest.mark.parametrize("limit, is_prefiltered", [(10**6, True), (0, False)])
+def test_a_rebuild_shuffles_no_minute_line(spark, awkward, tmp_path, monkeypatch, limit, is_prefiltered):
+    def recording(rows):
+        plans.append(physical_plan(rows))
+        return materialize(rows)
+
+    plans, without_broadcasts = [], spark.newSession()
+    without_broadcasts.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr("wickworks.operators.joins.BROADCAST_BYTES", limit)
+    monkeypatch.setattr("wickworks.plans.warehouse.materialize", recording)
+    market, warehouse = Market(without_broadcasts, awkward), Warehouse(without_broadcasts, str(tmp_path))
+    warehouse.replace_result("daily_summary", market.daily_summary.where("symbol = 'a&b'"))
+    warehouse.rebuild(["HOT"], market.minute_lines, market.stocks)
+    assert shuffles(plans[0])[0] == ["file_name", "date", "delivered_on"]
+    assert ("Broadcast" in plans[0]) == is_prefiltered
+    expected = market.daily_summary.where("symbol in ('a&b', 'HOT')").drop("industry")
+    assert_same_rows(warehouse.results["daily_summary"].read(), expected)
+
+
 def test_only_the_cells_that_a_result_needs_are_read(spark, awkward):
     plan = physical_plan(JOBS["all_indicators"](spark, awkward).select("symbol", "date", "rsi_14"))
     assert "ReadSchema: struct<row_id:bigint,file_name:string,date:string,close:string>" in plan

@@ -47,12 +47,27 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     before it finds out. Beyond the limit the join does shuffle, and Spark splits its hot keys. Columns
     must be text or of a fixed size.
     """
-    texts = [F.zeroifnull(F.octet_length(name)) for name, kind in rows.dtypes if kind == "string"]
-    stored, size = materialize_measuring(rows, F.sum(sum(texts, F.lit(16 * len(rows.columns)))))
-    return F.broadcast(stored) if (size or 0) <= BROADCAST_BYTES else stored
+    stored, is_small = _measured(rows)
+    return F.broadcast(stored) if is_small else stored
+
+
+def prefiltered(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that match one of ``keys`` if those are small enough to broadcast, and otherwise all rows.
+
+    It never shuffles the rows, and only saves work ahead of a step that drops the others anyway.
+    """
+    stored, is_small = _measured(keys)
+    return rows.join(F.broadcast(stored), keys.columns, "left_semi") if is_small else rows
 
 
 def with_group_totals(rows: DataFrame, keys: Sequence[str], *totals: Column) -> DataFrame:
     """Add aggregates of each row's group, without a window that would gather the group in one task."""
     rows = materialize(rows)
     return rows.join(broadcast_if_small(rows.groupBy(*keys).agg(*totals)), list(keys))
+
+
+def _measured(rows: DataFrame) -> tuple[DataFrame, bool]:
+    """The rows computed, and whether they take at most ``BROADCAST_BYTES``."""
+    texts = [F.zeroifnull(F.octet_length(name)) for name, kind in rows.dtypes if kind == "string"]
+    stored, size = materialize_measuring(rows, F.sum(sum(texts, F.lit(16 * len(rows.columns)))))
+    return stored, (size or 0) <= BROADCAST_BYTES

@@ -13,7 +13,7 @@ from wickworks.functions.windows import preceding
 from wickworks.operators import candles
 from wickworks.operators.bars import known_symbols, stock_files, with_prev_close
 from wickworks.operators.indicators import LOOKBACK, with_indicators
-from wickworks.operators.joins import broadcast_if_small
+from wickworks.operators.joins import broadcast_if_small, prefiltered
 from wickworks.operators.stock_list import offer_stocks
 from wickworks.plans.metrics import METRICS_SCHEMA, RunMetrics
 from wickworks.plans.results import DAY_KEY, RESULTS
@@ -166,7 +166,7 @@ class Warehouse:
         if not isinstance(symbols, DataFrame):
             symbols = literal_rows(self.spark, [[symbol] for symbol in symbols], "symbol string")
         chosen = known_symbols(stocks, symbols)
-        parts = materialize(_delivery_parts(lines.join(stock_files(chosen), "file_name", "left_semi"), chosen))
+        parts = materialize(_delivery_parts(prefiltered(lines, stock_files(chosen).select("file_name")), chosen))
         summary = materialize(_summary_from(parts))
         updates = {self.parts: parts, self.months: _month_counts(parts)} if self.parts.exists() else {}
         for name, result in RESULTS.items():
